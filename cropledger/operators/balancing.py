@@ -1,0 +1,71 @@
+"""Keeping joins and tasks even: checked broadcasts, splittable hot keys and busy cores."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BROADCAST_LIMIT_BYTES = 4 << 20
+
+# Spark gives a scan task at least this much input, however many cores are idle.
+_MIN_SPLIT_BYTES = 4 << 20
+
+
+def source_bytes(table: DataFrame) -> int:
+    """The size of a scan as Spark knows it without running a job; huge where it is unknown."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_if_small(lookup: DataFrame, made_from: Sequence[DataFrame]) -> DataFrame:
+    """Ask for a broadcast only if the tables that bound ``lookup`` are known to be small.
+
+    Otherwise the join is planned as a shuffle, which adaptive execution may still revise.
+    """
+    small = sum(map(source_bytes, made_from)) <= BROADCAST_LIMIT_BYTES
+    return F.broadcast(lookup) if small else lookup
+
+
+def join_back(
+    rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join an aggregate to the rows of its groups in such a way that a hot group is split.
+
+    A plain join would reuse the aggregate's partitioning, and adaptive execution splits skewed
+    partitions only between two fresh shuffles. Adding the keys' hash as a further key brings
+    that shuffle about at the price of moving one row per group.
+    """
+    key_hash = F.hash(*keys)
+    return (
+        rows.withColumn("key_hash", key_hash)
+        .join(per_group.withColumn("key_hash", key_hash), [*keys, "key_hash"], how)
+        .drop("key_hash")
+    )
+
+
+def spread(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """Deal ``rows`` out to all cores if their ``source`` is too small to be split that far."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if source_bytes(source) < cores * _MIN_SPLIT_BYTES else rows
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the actions in the block. Lost partitions are recomputed from lineage."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent actions as overlapping Spark jobs; wait for all, then raise any failure."""
+    in_session = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        started = [pool.submit(in_session(action)) for action in actions]
+    for action in started:
+        action.result()
