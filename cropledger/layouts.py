@@ -56,7 +56,7 @@ class Balance:
 class Sheet:
     """How the rows of one sheet become facts.
 
-    A row is active if its quantities, plus the byte lengths of ``counted_texts``, sum above 0.
+    A row is active if its weights, plus the byte lengths of ``counted_texts``, sum above 0.
 
     Attributes:
         name: The sheet's exact name.
@@ -99,6 +99,11 @@ class Sheet:
         """The quantity columns, in cell order."""
         return [name for name in self.cells.values() if self.table.columns[name] == QUANTITY]
 
+    @property
+    def weights(self) -> list[str]:
+        """The quantities in kg, which are all but the picked area."""
+        return [name for name in self.quantities if name != "area"]
+
 
 Layout = tuple[Sheet, ...]
 

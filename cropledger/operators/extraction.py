@@ -89,7 +89,7 @@ def _value(sheet: Sheet, column: str) -> str | None:
 
 
 def _is_inactive(sheet: Sheet) -> str:
-    terms = [_value(sheet, column) for column in sheet.quantities]
+    terms = [_value(sheet, column) for column in sheet.weights]
     terms += [f"octet_length({_value(sheet, column)})" for column in sheet.counted_texts]
     return f"{' + '.join(terms)} <= 0"
 

@@ -17,7 +17,8 @@ WITH parsed AS (
 SELECT *, try_cast(amount AS decimal(18, 3)) AS quantity,
        CASE WHEN is_header THEN 'header'
             WHEN len(cells) < width THEN 'short_row'
-            WHEN sum(if(bytes_count, strlen(cell), amount)) OVER line <= 0 THEN 'inactive'
+            WHEN sum(if(bytes_count, strlen(cell), amount)) FILTER (column_name != 'area')
+                 OVER line <= 0 THEN 'inactive'
             WHEN bool_or(layout = 'v2' AND tag = 7 AND column_name = 'transfer_order' AND cell = '')
                  OVER line THEN 'missing_order'
             WHEN CASE WHEN layout = 'v3' AND tag IN (11, 12, 13)
