@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -19,9 +20,9 @@ from cropledger.operators.screening import modified_in_month, screen_files
 from cropledger.sources.catalogues import Catalogues
 from cropledger.sources.decoders import Decoder, decode_any
 from cropledger.sources.drop_folder import read_drop_folder, with_content
-from cropledger.sources.store import Store, Transaction
+from cropledger.sources.store import Store, Transaction, storage_day
 from cropledger.sources.workbooks import decode_files, outcomes_of
-from cropledger.tables import FACT_TABLES, REFUSED_FILES, REFUSED_ROWS, UPLOADS, Table
+from cropledger.tables import FACT_TABLES, HARVEST, REFUSED_FILES, REFUSED_ROWS, UPLOADS, Table
 
 log = logging.getLogger(__name__)
 
@@ -59,13 +60,13 @@ class Load:
         extractor: The rules that the rows were judged by.
         rows: The judged rows of the files that load.
         outcomes: One row per opened file; ``refusal`` is null if it loads.
-        file_count: How many files load.
+        files_per_day: How many files load for each report day.
     """
 
     extractor: Extractor
     rows: DataFrame
     outcomes: DataFrame
-    file_count: int
+    files_per_day: Counter[str]
 
     def ledger_entries(self) -> DataFrame:
         """One row per file that loads, even if it yields no facts."""
@@ -97,17 +98,17 @@ def open_workbooks(
     """
     extractor = Extractor(options.layout, catalogues, options.compat)
     wanted = candidates.withColumn("upload_id", upload_id("filename")).select(*UPLOADS.columns)
-    decoded = decode_files(spread(with_content(wanted, files), files), options.decoder)
+    decoded = decode_files(spread(with_content(wanted, files)), options.decoder)
     with ExitStack() as caches:
         rows = caches.enter_context(cached(extractor.judge_each(decoded)))
         outcomes = caches.enter_context(cached(_choose_files(outcomes_of(rows), precedence)))
-        loading = outcomes.where("refusal IS NULL")
-        file_count = loading.count()
+        per_day = outcomes.where("refusal IS NULL").groupBy(storage_day(HARVEST)).count()
+        files_per_day = Counter(dict(per_day.collect()))
         if precedence is not None:
             rows = rows.join(outcomes.where("refusal = 'duplicate_name'"), "path", "left_anti")
         if options.compat:
             rows = abandon_sheets(rows)
-        yield Load(extractor, rows, outcomes, file_count)
+        yield Load(extractor, rows, outcomes, files_per_day)
 
 
 def _choose_files(outcomes: DataFrame, precedence: Column | None) -> DataFrame:
@@ -142,8 +143,8 @@ def stage_import(
     catalogues: Catalogues,
     options: ImportOptions = DEFAULT_OPTIONS,
     check_facts: Callable[[Transaction], None] | None = None,
-) -> int:
-    """Write one import into an open transaction and return the number of files that load.
+) -> Counter[str]:
+    """Write one import into an open transaction and count the files that load per report day.
 
     ``check_facts`` runs after the facts are written and before the ledger is. It can read them
     from the transaction and raise to stop the run.
@@ -160,13 +161,13 @@ def stage_import(
         open_workbooks(listing.where(is_candidate), files, catalogues, options, precedence) as load,
     ):
         refusals = {REFUSED_FILES: _new_refusals(transaction, listing.where(~is_candidate), load)}
-        transaction.append_all(load.contents() | refusals if load.file_count else refusals)
+        transaction.append_all(load.contents() | refusals if load.files_per_day else refusals)
         if check_facts:
             check_facts(transaction)
-        if load.file_count:
+        if load.files_per_day:
             transaction.append(UPLOADS, load.ledger_entries())
-    log.info("%d new workbooks for %s", load.file_count, transaction.store.root)
-    return load.file_count
+    log.info("%d new workbooks for %s", load.files_per_day.total(), transaction.store.root)
+    return load.files_per_day
 
 
 def import_files(
@@ -182,7 +183,7 @@ def import_files(
     whole, so a stopped run is simply started again, and running it twice adds nothing.
     """
     with store.transaction() as transaction:
-        return stage_import(transaction, files, catalogues, options, check_facts)
+        return stage_import(transaction, files, catalogues, options, check_facts).total()
 
 
 def import_drop_folder(

@@ -17,7 +17,7 @@ from cropledger.functions.stamps import date_text
 from cropledger.sources.catalogues import Catalogues
 from cropledger.sources.folder import TableFolder
 from cropledger.sources.store import MIXED_DAYS, Store
-from cropledger.tables import FORECAST, HARVEST, Table, TableSource
+from cropledger.tables import FORECAST, HARVEST, DayFolders, Table, TableSource
 
 
 def copy_tables(source: TableSource, store: Store, tables: Iterable[Table]) -> None:
@@ -72,11 +72,12 @@ def refresh_forecast_names(store: Store, catalogues: Catalogues) -> DataFrame:
     return transaction.read(annotated)
 
 
-def compact(store: Store, table: Table, most_folders: int = 1) -> None:
-    """Rewrite the days that many small runs have scattered, and split adopted data by day."""
+def compact(store: Store, table: Table) -> None:
+    """Rewrite the days that lie in several folders, along with the rows not yet split by day."""
     with store.transaction() as transaction:
         folders = transaction.folders(table)
-        if table.daily and MIXED_DAYS in folders:
-            transaction.replace(table, transaction.read(table))
-        elif days := [day for day, held in folders.items() if len(held) > most_folders]:
+        days = [day for day, held in folders.items() if len(held) > 1]
+        if MIXED_DAYS in folders and table.day_folders is not DayFolders.NEVER:
+            days.append(MIXED_DAYS)
+        if days:
             transaction.replace(table, transaction.read(table, days), days)

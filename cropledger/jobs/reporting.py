@@ -16,10 +16,9 @@ from cropledger.operators.latest import FARM_DAY_PRODUCT, dated, merge_harvest
 from cropledger.operators.report import report_history
 from cropledger.operators.snapshots import derive_snapshots
 from cropledger.sources.catalogues import Catalogues
-from cropledger.sources.store import Store, Transaction
+from cropledger.sources.store import Store, Transaction, days_of
 from cropledger.tables import (
     DAILY_REPORTS,
-    FACT_TABLES,
     FORECAST,
     HARVEST,
     LATEST_HARVEST,
@@ -65,19 +64,19 @@ def import_and_report(
     Returns the number of files loaded. Facts and reports become visible in the same step.
     """
     with store.transaction() as transaction:
-        file_count = stage_import(transaction, files, catalogues, options)
-        if days := transaction.changed_days(*FACT_TABLES):
+        files_per_day = stage_import(transaction, files, catalogues, options)
+        if days := list(files_per_day):
             _stage_snapshots(transaction, days)
             harvest, snapshots = transaction.read(HARVEST, days), transaction.read(SNAPSHOTS, days)
             transaction.replace(DAILY_REPORTS, report_history(harvest, snapshots, catalogues), days)
-    return file_count
+    return files_per_day.total()
 
 
-def stage_latest_harvest(transaction: Transaction, harvest: DataFrame) -> None:
-    """Fold picking lines into the latest-harvest table, rewriting only their days."""
-    lines = dated(harvest)
-    days = transaction.shared_days(LATEST_HARVEST, lines)
-    merged = merge_harvest(transaction.read(LATEST_HARVEST, days), lines)
+def stage_latest_harvest(
+    transaction: Transaction, dated_harvest: DataFrame, days: Collection[str]
+) -> None:
+    """Fold picking lines into the latest-harvest table, rewriting only the ``days`` they are on."""
+    merged = merge_harvest(transaction.read(LATEST_HARVEST, days), dated_harvest)
     transaction.replace(LATEST_HARVEST, merged, days)
 
 
@@ -87,11 +86,12 @@ def merge_uploads(harvest: DataFrame, store: Store) -> None:
     The store remembers which uploads it has merged, so merging one again changes nothing.
     """
     with store.transaction() as transaction:
-        fresh = harvest.join(transaction.read(MERGED_UPLOADS), "upload_id", "left_anti")
-        transaction.together(
-            partial(stage_latest_harvest, transaction, fresh),
-            partial(transaction.append, MERGED_UPLOADS, fresh.select("upload_id").distinct()),
-        )
+        fresh = dated(harvest).join(transaction.read(MERGED_UPLOADS), "upload_id", "left_anti")
+        if days := days_of(LATEST_HARVEST, fresh):
+            transaction.together(
+                partial(stage_latest_harvest, transaction, fresh, days),
+                partial(transaction.append, MERGED_UPLOADS, fresh.select("upload_id").distinct()),
+            )
 
 
 def merge_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def replace_resent(
             cached(_resent_files(files, ledger)) as candidates,
             open_workbooks(candidates, files, catalogues, options, _newest_first()) as load,
         ):
-            if not load.file_count:
+            if not load.files_per_day:
                 return 0
             names = load.ledger_entries().select(name_key("filename").alias("name_key"))
             new_rows = load.contents() | {UPLOADS: load.ledger_entries()}
@@ -66,4 +66,4 @@ def replace_resent(
                         for table in (*FACT_TABLES, REFUSED_ROWS, UPLOADS)
                     )
                 )
-            return load.file_count
+            return load.files_per_day.total()

@@ -16,18 +16,18 @@ BROADCAST_LIMIT_BYTES = 4 << 20
 _MIN_SPLIT_BYTES = 4 << 20
 
 
-def source_bytes(table: DataFrame) -> int:
-    """The size of a scan as Spark knows it without running a job; huge where it is unknown."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def source_bytes(rows: DataFrame) -> int:
+    """The size of everything that ``rows`` reads, found without a job; huge if it is unknown."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
 
 
-def broadcast_if_small(lookup: DataFrame, made_from: Sequence[DataFrame]) -> DataFrame:
-    """Ask for a broadcast only if the tables that bound ``lookup`` are known to be small.
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Ask for a broadcast only if the tables behind ``lookup`` are known to be small.
 
     Otherwise the join is planned as a shuffle, which adaptive execution may still revise.
     """
-    small = sum(map(source_bytes, made_from)) <= BROADCAST_LIMIT_BYTES
-    return F.broadcast(lookup) if small else lookup
+    return F.broadcast(lookup) if source_bytes(lookup) <= BROADCAST_LIMIT_BYTES else lookup
 
 
 def join_back(
@@ -47,10 +47,10 @@ def join_back(
     )
 
 
-def spread(rows: DataFrame, source: DataFrame) -> DataFrame:
-    """Deal ``rows`` out to all cores if their ``source`` is too small to be split that far."""
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores, ahead of costly work, if their scan is too small to split."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if source_bytes(source) < cores * _MIN_SPLIT_BYTES else rows
+    return rows.repartition(cores) if source_bytes(rows) < cores * _MIN_SPLIT_BYTES else rows
 
 
 @contextmanager

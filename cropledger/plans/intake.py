@@ -52,8 +52,7 @@ def _imported_files(store: Store) -> DataFrame:
 
 
 def _decoded(inputs: Inputs, decoder: Decoder) -> DataFrame:
-    files = inputs.read(LANDING_FILES)
-    return decode_files(spread(files.select("path", "content"), files), decoder)
+    return decode_files(spread(inputs.read(LANDING_FILES).select("path", "content")), decoder)
 
 
 def screen_landing_files(spark: SparkSession, folder: str) -> DataFrame:

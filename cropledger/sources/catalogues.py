@@ -31,19 +31,19 @@ class Catalogues:
 
     def products(self) -> DataFrame:
         """Every product, with ``product_name`` and ``category_id``."""
-        return broadcast_if_small(self._products, made_from=[self._products])
+        return broadcast_if_small(self._products)
 
     def categorised_products(self) -> DataFrame:
         """The products whose category exists, with ``product_name`` and ``category_name``."""
         named = self._products.join(self._categories, "category_id").select(
             "product_code", "product_name", "category_name"
         )
-        return broadcast_if_small(named, made_from=[self._products, self._categories])
+        return broadcast_if_small(named)
 
     def outbound_products(self) -> DataFrame:
         """The codes that may leave as standard-grade produce."""
         codes = self._outbound_products.distinct()
-        return broadcast_if_small(codes, made_from=[self._outbound_products])
+        return broadcast_if_small(codes)
 
     def mark_members(self, rows: DataFrame, catalogue: Catalogue) -> DataFrame:
         """Add ``in_<catalogue>``: true where the row's code is listed, else null.

@@ -21,22 +21,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropledger.functions.stamps import leading_date
-from cropledger.operators.balancing import concurrently
+from cropledger.operators.balancing import concurrently, source_bytes
 from cropledger.sources.filesystem import FileSystem
-from cropledger.tables import UPLOADS, Table
+from cropledger.tables import UPLOADS, DayFolders, Table
 
 # Days are named yyyy-MM-dd. These two names stand for rows without a date and for folders that
 # are not split by day.
 UNDATED = "undated"
 MIXED_DAYS = "mixed"
 
+# Splitting a small write by day would only make tiny files. Every read of a day has to scan the
+# unsplit folders, though, so a table gets only a few of them.
+SMALL_WRITE_BYTES = 128 << 20
+_SMALL_WRITE_FILES = 8
+_MOST_UNSPLIT_FOLDERS = 8
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job published while this one ran. Nothing was changed; run it again."""
 
 
-def _day(table: Table) -> Column:
-    if not table.daily:
+def storage_day(table: Table) -> Column:
+    """The name of the day that a row of ``table`` belongs to."""
+    if table.day_folders is DayFolders.NEVER:
         return F.lit(MIXED_DAYS)
     day = F.col("report_date") if "report_date" in table.columns else leading_date("stamp")
     return F.coalesce(day.cast("string"), F.lit(UNDATED))
@@ -44,7 +51,7 @@ def _day(table: Table) -> Column:
 
 def days_of(table: Table, rows: DataFrame) -> list[str]:
     """The days under which ``rows`` would be stored in ``table``. The calendar bounds the list."""
-    return sorted(day for (day,) in rows.select(_day(table)).distinct().collect())
+    return sorted(day for (day,) in rows.select(storage_day(table)).distinct().collect())
 
 
 class StoreVersion:
@@ -58,15 +65,10 @@ class StoreVersion:
 
     def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
         """The rows of ``table``, or of some days of it without opening the others' folders."""
-        by_day = self._folders.get(table.name, {})
-        chosen = by_day if days is None else by_day.keys() & {*days, MIXED_DAYS}
-        paths = [self.store.resolve(folder) for day in sorted(chosen) for folder in by_day[day]]
-        spark = self.store.spark
-        if not paths:
-            return table.conform(spark.range(1).limit(0))
-        rows = spark.read.schema(table.ddl).parquet(*paths)
-        if days is not None and MIXED_DAYS in by_day:
-            return rows.where(_day(table).isin(*days))
+        held = self._days_holding(table, days)
+        rows = self._read_folders(table, held)
+        if days is not None and MIXED_DAYS in held:
+            return rows.where(storage_day(table).isin(*days))
         return rows
 
     def read_facts(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
@@ -77,32 +79,35 @@ class StoreVersion:
         """The folders that hold each day of ``table``."""
         return {day: list(held) for day, held in self._folders.get(table.name, {}).items()}
 
-    def shared_days(self, table: Table, rows: DataFrame) -> list[str]:
-        """The days of ``rows`` on which ``table`` may hold something to merge them with."""
-        return days_of(table, rows) if self._folders.get(table.name) else []
-
     def has_batch(self, stream_id: str, batch_id: int) -> bool:
         """Whether this micro-batch of a stream has been applied."""
         return batch_id <= self._batches.get(stream_id, -1)
 
+    def _days_holding(self, table: Table, days: Collection[str] | None) -> set[str]:
+        """The names under which the folders with rows of ``days`` are listed."""
+        listed = set(self._folders.get(table.name, ()))
+        if days is None:
+            return listed
+        return listed & {*days, MIXED_DAYS} if days else set()
+
+    def _read_folders(self, table: Table, days: Collection[str]) -> DataFrame:
+        if not days:
+            return table.conform(self.store.spark.range(1).limit(0))
+        folders = (folder for day in sorted(days) for folder in self._folders[table.name][day])
+        return self.store.spark.read.schema(table.ddl).parquet(*map(self.store.resolve, folders))
+
 
 class Transaction(StoreVersion):
     """Changes that only their author can read until they are published."""
 
     def __init__(self, store: Store, number: int, contents: Mapping[str, dict]) -> None:
         super().__init__(store, number, contents)
-        self._changed_days: dict[str, set[str]] = {}
         self._initial_json = self._to_json()
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to ``table``.
-
-        Rebalancing gathers a small day into one file and spreads a huge one over many tasks.
-        """
+        """Add rows to ``table``."""
         folder = f"{table.name}/{uuid4().hex}"
-        dated = table.conform(rows).withColumn("day", _day(table))
-        balanced = dated.hint("rebalance", "day") if table.daily else dated.hint("rebalance")
-        balanced.write.partitionBy("day").parquet(self.store.resolve(folder))
+        self._arranged(table, rows).write.partitionBy("day").parquet(self.store.resolve(folder))
         for name in self.store.files.names(self.store.resolve(folder)):
             if name.startswith("day="):
                 self._add_folder(table, name.removeprefix("day="), f"{folder}/{name}")
@@ -113,14 +118,12 @@ class Transaction(StoreVersion):
 
     def replace(self, table: Table, rows: DataFrame, days: Collection[str] | None = None) -> None:
         """Drop all of ``table``, or the given days of it, and add ``rows`` instead."""
-        by_day = self._folders.get(table.name, {})
-        dropped = set(by_day) if days is None else by_day.keys() & {*days, MIXED_DAYS}
-        if days is not None and MIXED_DAYS in by_day:
-            paths = map(self.store.resolve, by_day[MIXED_DAYS])
-            mixed = self.store.spark.read.schema(table.ddl).parquet(*paths)
-            rows = table.conform(rows).unionByName(mixed.where(~_day(table).isin(*days)))
-        self._folders[table.name] = {day: by_day[day] for day in by_day.keys() - dropped}
-        self._changed_days.setdefault(table.name, set()).update(dropped)
+        dropped = self._days_holding(table, days)
+        if days is not None and MIXED_DAYS in dropped:
+            others = self._read_folders(table, [MIXED_DAYS]).where(~storage_day(table).isin(*days))
+            rows = table.conform(rows).unionByName(others)
+        for day in dropped:
+            del self._folders[table.name][day]
         self.append(table, rows)
 
     def adopt(self, table: Table, path: str) -> None:
@@ -131,10 +134,6 @@ class Transaction(StoreVersion):
         """Run writes to different tables as concurrent Spark jobs."""
         concurrently(self.store.spark, *writes)
 
-    def changed_days(self, *tables: Table) -> list[str]:
-        """The days on which this transaction has changed any of ``tables``."""
-        return sorted({day for table in tables for day in self._changed_days.get(table.name, ())})
-
     def record_batch(self, stream_id: str, batch_id: int) -> None:
         """Note that these changes apply a micro-batch, so that a replay of it can be skipped."""
         self._batches[stream_id] = batch_id
@@ -149,9 +148,23 @@ class Transaction(StoreVersion):
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.store.root} changed during this run") from error
 
+    def _arranged(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows with the ``day`` that names their folder, dealt out for well-sized files.
+
+        Rebalancing gathers a small day into one file and spreads a huge one over many tasks.
+        """
+        rows = table.conform(rows)
+        unsplit = rows.withColumn("day", F.lit(MIXED_DAYS))
+        has_room = len(self.folders(table).get(MIXED_DAYS, ())) < _MOST_UNSPLIT_FOLDERS
+        is_small = has_room and source_bytes(rows) <= SMALL_WRITE_BYTES
+        if is_small and table.day_folders is not DayFolders.ALWAYS:
+            return unsplit.coalesce(_SMALL_WRITE_FILES)
+        if table.day_folders is DayFolders.NEVER:
+            return unsplit.hint("rebalance")
+        return rows.withColumn("day", storage_day(table)).hint("rebalance", "day")
+
     def _add_folder(self, table: Table, day: str, folder: str) -> None:
         self._folders.setdefault(table.name, {}).setdefault(day, []).append(folder)
-        self._changed_days.setdefault(table.name, set()).add(day)
 
     def _to_json(self) -> str:
         folders = {name: by_day for name, by_day in self._folders.items() if by_day}

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cropledger.functions.filenames import name_key
 from cropledger.operators.latest import dated
-from cropledger.sources.store import Store, Transaction
+from cropledger.sources.store import Store, Transaction, days_of
 from cropledger.streaming.runner import start_stream
 from cropledger.tables import UPLOAD_ACTIVITY, UPLOAD_TALLIES
 
@@ -33,7 +33,7 @@ def _activity(tallies: DataFrame) -> DataFrame:
 def _count_uploads(transaction: Transaction, entries: DataFrame) -> None:
     tallies = entries.groupBy(entries.columns).agg(F.count("*").alias("upload_count"))
     transaction.append(UPLOAD_TALLIES, tallies)
-    days = transaction.changed_days(UPLOAD_TALLIES)
+    days = days_of(UPLOAD_TALLIES, entries)
     recounted = _activity(transaction.read(UPLOAD_TALLIES, days))
     is_recounted = F.col("report_date").cast("string").isin(days)
     others = transaction.read(UPLOAD_ACTIVITY).where(~is_recounted)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,32 +12,35 @@ from cropledger.jobs.reporting import stage_latest_harvest
 from cropledger.operators.latest import dated, latest_snapshots
 from cropledger.operators.report import reports_by_day, stack_figures
 from cropledger.sources.catalogues import Catalogues
-from cropledger.sources.store import Store, Transaction
+from cropledger.sources.store import Store, Transaction, days_of
 from cropledger.streaming.runner import start_stream
 from cropledger.tables import DAILY_REPORTS, FARM_SNAPSHOTS, LATEST_HARVEST, LATEST_SNAPSHOTS
 
 
-def _upsert_snapshots(transaction: Transaction, snapshots: DataFrame) -> None:
-    arrived = LATEST_SNAPSHOTS.conform(dated(snapshots))
-    days = transaction.shared_days(LATEST_SNAPSHOTS, arrived)
-    contenders = transaction.read(LATEST_SNAPSHOTS, days).unionByName(arrived)
+def _stage_snapshots(transaction: Transaction, arrived: DataFrame, days: Collection[str]) -> None:
+    stored = transaction.read(LATEST_SNAPSHOTS, days)
+    contenders = stored.unionByName(LATEST_SNAPSHOTS.conform(arrived))
     transaction.replace(LATEST_SNAPSHOTS, latest_snapshots(contenders), days)
 
 
+def _upsert_snapshots(transaction: Transaction, batch: DataFrame) -> None:
+    _stage_snapshots(transaction, batch, days_of(LATEST_SNAPSHOTS, batch))
+
+
 def start_latest_snapshots(
     snapshots: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Upsert each farm's latest snapshot per day and product; an older stamp never wins."""
-    identified = snapshots.where("farm IS NOT NULL AND product_code IS NOT NULL")
+    identified = dated(snapshots).where("farm IS NOT NULL AND product_code IS NOT NULL")
     return start_stream(identified, store, "latest_snapshots", _upsert_snapshots, interval)
 
 
 def _update_reports(transaction: Transaction, batch: DataFrame, catalogues: Catalogues) -> None:
+    days = days_of(DAILY_REPORTS, batch)
     transaction.together(
-        partial(stage_latest_harvest, transaction, batch.where("is_harvest")),
-        partial(_upsert_snapshots, transaction, batch.where("NOT is_harvest")),
+        partial(stage_latest_harvest, transaction, batch.where("is_harvest"), days),
+        partial(_stage_snapshots, transaction, batch.where("NOT is_harvest"), days),
     )
-    days = transaction.changed_days(LATEST_HARVEST, LATEST_SNAPSHOTS)
     figures = stack_figures(
         transaction.read(LATEST_HARVEST, days), transaction.read(LATEST_SNAPSHOTS, days)
     )
@@ -56,6 +60,6 @@ def start_daily_reports(
     """
     lines = harvest.selectExpr("farm", "product_code", "stamp", "harvest_kg", "true AS is_harvest")
     figures = snapshots.selectExpr(*FARM_SNAPSHOTS.columns, "false AS is_harvest")
-    both = lines.unionByName(figures, allowMissingColumns=True)
+    both = dated(lines.unionByName(figures, allowMissingColumns=True))
     update = partial(_update_reports, catalogues=catalogues)
     return start_stream(both, store, "daily_reports", update, interval)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from enum import Enum, auto
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -12,13 +13,21 @@ QUANTITY = "decimal(18,3)"
 TOTAL = "decimal(38,3)"
 
 
+class DayFolders(Enum):
+    """When the store splits a table's rows into one folder per day."""
+
+    NEVER = auto()
+    UNLESS_SMALL = auto()
+    ALWAYS = auto()
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name and column types. A ``daily`` table is stored in one folder per day."""
+    """A table's name, column types and arrangement in a store."""
 
     name: str
     columns: Mapping[str, str]
-    daily: bool = False
+    day_folders: DayFolders = DayFolders.NEVER
 
     @property
     def ddl(self) -> str:
@@ -85,7 +94,7 @@ SHEET_ROWS = Table(
 FARM_SNAPSHOTS = Table(
     "farm_snapshots",
     {**_typed("string", "farm", "product_code", "stamp"), **_typed(QUANTITY, *SNAPSHOT_MEASURES)},
-    daily=True,
+    DayFolders.UNLESS_SMALL,
 )
 REPORT_REQUESTS = Table(
     "report_requests",
@@ -118,7 +127,7 @@ HARVEST = Table(
         **_typed("string", "sheet", "plot", "harvest_date", "picker", "production_order"),
         **_typed(QUANTITY, "harvest_kg", "residue_kg", "area"),
     },
-    daily=True,
+    DayFolders.UNLESS_SMALL,
 )
 MOVEMENTS = Table(
     "movements",
@@ -168,7 +177,7 @@ MOVEMENTS = Table(
         "standard_destination": "string",
         "standard_sold": QUANTITY,
     },
-    daily=True,
+    DayFolders.UNLESS_SMALL,
 )
 FORECAST = Table(
     "forecast",
@@ -177,7 +186,7 @@ FORECAST = Table(
         **_typed("string", "sheet", "product_name", "category_name"),
         **_typed(QUANTITY, *FORECAST_DAYS, *FORECAST_WEEKDAYS, "next_week_total", *FORECAST_MONTHS),
     },
-    daily=True,
+    DayFolders.UNLESS_SMALL,
 )
 FACT_TABLES = (HARVEST, MOVEMENTS, FORECAST)
 
@@ -209,18 +218,18 @@ _FARM_DAY_PRODUCT = {"farm": "string", "report_date": "date", "product_code": "s
 SNAPSHOTS = Table(
     "snapshots",
     {**_typed("string", "farm", "product_code", "stamp"), **_typed(TOTAL, *SNAPSHOT_MEASURES)},
-    daily=True,
+    DayFolders.UNLESS_SMALL,
 )
 LATEST_HARVEST = Table(
     "latest_harvest",
     {**_FARM_DAY_PRODUCT, "stamp": "string", "line_count": "bigint", "harvest_kg": TOTAL},
-    daily=True,
+    DayFolders.UNLESS_SMALL,
 )
 MERGED_UPLOADS = Table("merged_uploads", {"upload_id": "string"})
 LATEST_SNAPSHOTS = Table(
     "latest_snapshots",
     {**_FARM_DAY_PRODUCT, "stamp": "string", **_typed(QUANTITY, *SNAPSHOT_MEASURES)},
-    daily=True,
+    DayFolders.UNLESS_SMALL,
 )
 DAILY_REPORTS = Table(
     "daily_reports",
@@ -230,7 +239,7 @@ DAILY_REPORTS = Table(
         **_typed("string", "product_code", "product_name", "category_name"),
         **_typed(TOTAL, *REPORT_MEASURES),
     },
-    daily=True,
+    DayFolders.ALWAYS,
 )
 TRANSFER_LEGS = Table(
     "transfer_legs",
@@ -239,7 +248,7 @@ TRANSFER_LEGS = Table(
         **_typed("string", "row_id", "grade", "direction", "transfer_order"),
         "kg": QUANTITY,
     },
-    daily=True,
+    DayFolders.UNLESS_SMALL,
 )
 TRANSFER_PAIRS = Table(
     "transfer_pairs",
@@ -257,7 +266,7 @@ UPLOAD_TALLIES = Table(
         **_typed("string", "farm", "stamp", "name_key"),
         "upload_count": "bigint",
     },
-    daily=True,
+    DayFolders.UNLESS_SMALL,
 )
 UPLOAD_ACTIVITY = Table(
     "upload_activity",

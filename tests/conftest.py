@@ -55,7 +55,9 @@ def catalogues(spark, catalogue_folder) -> Catalogues:
 
 
 @pytest.fixture
-def store(spark, tmp_path) -> Store:
+def store(spark, tmp_path, monkeypatch) -> Store:
+    """An empty store that treats every write as a large one and splits it by day."""
+    monkeypatch.setattr("cropledger.sources.store.SMALL_WRITE_BYTES", 0)
     return Store(spark, str(tmp_path / "store"))
 
 

@@ -10,7 +10,7 @@ import pytest
 from cropledger.jobs import maintenance
 from cropledger.sources.folder import TableFolder
 from cropledger.sources.scratch import scratch_folder
-from cropledger.sources.store import UNDATED, ConcurrentWriteError, Transaction
+from cropledger.sources.store import MIXED_DAYS, UNDATED, ConcurrentWriteError, Store, Transaction
 from cropledger.tables import FORECAST, HARVEST, UPLOADS
 from tests.builders import frame, values, write_tables
 
@@ -63,6 +63,18 @@ def test_reading_a_day_opens_only_its_folder(store):
     assert row_ids(store.read(HARVEST, [UNDATED])) == "c"
 
 
+def test_only_a_few_small_writes_stay_unsplit(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for _ in range(9):
+        append(store, HARVEST, LINES[:2])
+    folders = {day: len(held) for day, held in store.current().folders(HARVEST).items()}
+    assert folders == {MIXED_DAYS: 8, "2016-04-15": 1, "2016-04-16": 1}
+    assert row_ids(store.read(HARVEST, ["2016-04-15"])) == "a" * 9
+    maintenance.compact(store, HARVEST)
+    assert len(store.current().folders(HARVEST)[MIXED_DAYS]) == 1
+    assert row_ids(store.read(HARVEST)) == "a" * 9 + "b" * 9
+
+
 def test_adopted_data_is_read_in_place_and_never_changed(spark, store, tmp_path):
     folder = TableFolder(spark, write_tables(tmp_path / "old", {HARVEST: LINES}))
     original = Path(folder.path(HARVEST)).read_bytes()
