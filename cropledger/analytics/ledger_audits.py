@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cropledger.functions.filenames import name_key
 from cropledger.functions.quantities import total, totals
 from cropledger.layouts import PREMIUM_CLOSING_STOCK, Balance
-from cropledger.operators.balancing import join_back
+from cropledger.operators.balancing import computed_once, join_back
 from cropledger.operators.latest import dated, greatest_row, on_sheets, with_trimmed_code
 from cropledger.sources.catalogues import Catalogues
 from cropledger.sources.store import StoreVersion
@@ -247,6 +247,7 @@ def wrong_totals(movements: DataFrame, forecast: DataFrame) -> DataFrame:
             forecast.selectExpr("row_id", *copied, f"{_comparison(WEEK_BALANCE)} AS figure"),
         ]
     )
+    checks = computed_once(checks, "figure", F.col("figure"))
     return checks.where("figure.reported != figure.computed").selectExpr(
         "row_id",
         "figure.name AS total_name",

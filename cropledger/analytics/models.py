@@ -33,6 +33,7 @@ SHARES = (*SHARE_CATEGORIES, "other_share")
 _COEFFICIENT_DECIMALS = 5
 _MIN_TRAINING_CASES = 30
 _CLUSTERING_ATTEMPTS = 20
+_MIXES_PER_TASK = 500_000
 
 
 def _clipped(value: str, limit: float) -> str:
@@ -153,11 +154,11 @@ def expiry_risk(movements: DataFrame, catalogues: Catalogues, cutoff: date) -> D
     """
     days = cut_lineage(_expiry_cases(movements, catalogues))
     is_past = f"report_date < DATE '{cutoff.isoformat()}'"
-    category_rates = (
-        days.where(is_past)
-        .groupBy("category_name")
-        .agg(F.expr("(sum(label) + 1) / (count(*) + 5) AS category_rate"))
-    )
+    # There is one rate per category in the catalogue, smoothed toward one loss in five days.
+    rates = days.where(is_past).groupBy("category_name")
+    category_rate = F.lit(1 / 5)
+    for name, rate in rates.agg(F.expr("(sum(label) + 1) / (count(*) + 5)")).collect():
+        category_rate = F.when(F.col("category_name") == name, rate).otherwise(category_rate)
     features = {
         "log_opening": "log1p(opening)",
         "log_inflow": "log1p(inflow)",
@@ -166,10 +167,8 @@ def expiry_risk(movements: DataFrame, catalogues: Catalogues, cutoff: date) -> D
         "category_odds": "ln(category_rate / (1 - category_rate))",
         "own_rate": "(coalesce(past_losses, 0) + 10 * category_rate) / (past_days + 10)",
     }
-    cases = (
-        join_back(days, category_rates, ["category_name"], "left")
-        .fillna({"category_rate": 1 / 5})
-        .selectExpr("*", *(f"{value} AS {name}" for name, value in features.items()))
+    cases = days.withColumn("category_rate", category_rate).selectExpr(
+        "*", *(f"{value} AS {name}" for name, value in features.items())
     )
     regression = LogisticRegression(regParam=1e-2, maxIter=20, tol=1e-4)
     log_odds = _fit_linear(regression, cases.where(is_past), list(features))
@@ -202,18 +201,19 @@ def category_mix(harvest: DataFrame, catalogues: Catalogues) -> DataFrame:
 
 def peer_groups(mixes: DataFrame, groups: int = 4) -> DataFrame:
     """Add ``cluster_no``, grouping farms by k-means over their shares until no farm moves."""
-    # The seeding samples by position, so the rows get a position that depends only on the farm.
-    parts = mixes.sparkSession.sparkContext.defaultParallelism
-    placed = mixes.repartition(parts, "farm").sortWithinPartitions("farm")
-    farms = _with_vector(cut_lineage(placed), SHARES)
-    wanted = farms.select(*SHARES).distinct().limit(groups).count()
+    mixes = cut_lineage(mixes)
+    distinct_mixes = mixes.select(*SHARES).distinct().count()
+    wanted = min(groups, distinct_mixes)
     if wanted < 2:
-        return farms.select(*mixes.columns, F.lit(0).alias("cluster_no"))
-    k_means = KMeans(k=wanted, initSteps=wanted, tol=0.0, maxIter=1000, predictionCol="cluster_no")
-    with cached(farms.select("features")) as points:
+        return mixes.withColumn("cluster_no", F.lit(0))
+    # The seeding samples by position, so the farms get positions that depend on the data alone.
+    parts = groups + distinct_mixes // _MIXES_PER_TASK
+    placed = mixes.repartition(parts, "farm").sortWithinPartitions("farm")
+    k_means = KMeans(k=wanted, initSteps=wanted, tol=1e-6, maxIter=1000, predictionCol="cluster_no")
+    with cached(_with_vector(placed, SHARES)) as points:
         for seed in range(_CLUSTERING_ATTEMPTS):
             model = k_means.setSeed(seed).fit(points)
             sizes = model.summary.clusterSizes
             if len(sizes) == wanted and all(sizes):
-                return model.transform(farms).drop("features")
+                return model.transform(_with_vector(mixes, SHARES)).drop("features")
     raise RuntimeError(f"k-means left a group empty {_CLUSTERING_ATTEMPTS} times")

@@ -107,11 +107,15 @@ def lane_losses(movements: DataFrame) -> DataFrame:
 
 def network_groups(movements: DataFrame) -> DataFrame:
     """Each farm's group of farms linked by transfers, named after its first member."""
-    named = as_legs(movements).select("farm", "other_farm").distinct()
-    ends = [F.nullif(clean_farm_name(column), F.lit("")) for column in named.columns]
-    # Both functions skip nulls, so a farm without a partner is paired with itself.
-    ordered = named.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    pairs = cut_lineage(ordered.distinct())
+    names = ("farm", "other_farm")
+    named = as_legs(movements).select(*names).distinct()
+    pairs = cut_lineage(
+        named.withColumns({name: F.nullif(clean_farm_name(name), F.lit("")) for name in names})
+        .where("farm IS NOT NULL")
+        # Both functions skip nulls, so a farm without a partner is paired with itself.
+        .select(F.greatest(*names).alias("high"), F.least(*names).alias("low"))
+        .distinct()
+    )
     farms = (
         pairs.where("low IS NOT NULL")
         .selectExpr("explode(array(high, low)) AS node", "high != low AS is_link")

@@ -135,6 +135,12 @@ def _compact(store: Store, _: Arguments) -> None:
         maintenance.compact(store, table)
 
 
+def _unused(store: Store, _: Arguments) -> None:
+    """Print the folders that may be deleted while no job is running."""
+    for folder in store.unlisted_folders():
+        print(folder)
+
+
 def _export(store: Store, arguments: Arguments) -> None:
     """Append the ledger and facts to a relational database."""
     export_tables(store.current(), _database(store.spark, arguments.database))
@@ -211,6 +217,7 @@ def build_parser() -> argparse.ArgumentParser:
     on_store(_backfill_harvest_dates)
     on_store(_refresh_forecast_names)
     on_store(_compact)
+    on_store(_unused)
     on_store(_export).add_argument("database", help=settings_help)
 
     query = commands.add_parser(

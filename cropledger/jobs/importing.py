@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.functions.filenames import upload_id
-from cropledger.layouts import V3, Layout, sheets_filling
+from cropledger.layouts import V3, Layout, tables_filled
 from cropledger.operators.balancing import cached, join_back, spread
 from cropledger.operators.extraction import Extractor, abandon_sheets, refused_rows
 from cropledger.operators.screening import modified_in_month, screen_files
@@ -22,7 +22,7 @@ from cropledger.sources.decoders import Decoder, decode_any
 from cropledger.sources.drop_folder import read_drop_folder, with_content
 from cropledger.sources.store import Store, Transaction, storage_day
 from cropledger.sources.workbooks import decode_files, outcomes_of
-from cropledger.tables import FACT_TABLES, HARVEST, REFUSED_FILES, REFUSED_ROWS, UPLOADS, Table
+from cropledger.tables import HARVEST, REFUSED_FILES, REFUSED_ROWS, UPLOADS, Table
 
 log = logging.getLogger(__name__)
 
@@ -78,10 +78,8 @@ class Load:
 
     def contents(self) -> dict[Table, DataFrame]:
         """Every row of a known sheet, as a fact or as a refused row."""
-        filled = (table for table in FACT_TABLES if sheets_filling(self.extractor.layout, table))
-        return {table: self.facts(table) for table in filled} | {
-            REFUSED_ROWS: refused_rows(self.rows)
-        }
+        facts = {table: self.facts(table) for table in tables_filled(self.extractor.layout)}
+        return {**facts, REFUSED_ROWS: refused_rows(self.rows)}
 
 
 @contextmanager
@@ -195,12 +193,12 @@ def import_drop_folder(
 
 def import_sheet_rows(sheet_rows: DataFrame, store: Store, extractor: Extractor) -> None:
     """Append the facts of workbooks that another system has decoded and keeps the ledger for."""
-    filled = [table for table in FACT_TABLES if sheets_filling(extractor.layout, table)]
-    with store.transaction() as transaction:
-        transaction.append_all({table: extractor.extract(sheet_rows, table) for table in filled})
+    judged, tables = extractor.judge(spread(sheet_rows)), tables_filled(extractor.layout)
+    with store.transaction() as transaction, cached(judged) if len(tables) > 1 else nullcontext():
+        transaction.append_all({table: extractor.facts(judged, table) for table in tables})
 
 
 def quarantine_rows(sheet_rows: DataFrame, store: Store, extractor: Extractor) -> None:
     """Append the rows that ``import_sheet_rows`` refuses to the quarantine table."""
     with store.transaction() as transaction:
-        transaction.append(REFUSED_ROWS, refused_rows(extractor.judge(sheet_rows)))
+        transaction.append(REFUSED_ROWS, refused_rows(extractor.judge(spread(sheet_rows))))

@@ -304,6 +304,11 @@ def sheets_filling(layout: Layout, table: Table) -> Layout:
     return tuple(sheet for sheet in layout if sheet.table is table)
 
 
+def tables_filled(layout: Layout) -> list[Table]:
+    """The fact tables that the layout's sheets fill."""
+    return list(dict.fromkeys(sheet.table for sheet in layout))
+
+
 V2: Layout = requiring_orders(tuple(map(_middle_version, V3)), tags=(7,))
 V1: Layout = tuple(_oldest_version(sheet) for sheet in V2 if sheet.tag != 13)
 

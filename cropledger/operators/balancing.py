@@ -1,4 +1,4 @@
-"""Keeping joins and tasks even: checked broadcasts, splittable hot keys and busy cores."""
+"""Steering how Spark runs a plan: checked broadcasts, splittable hot keys, work done once."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 4 << 20
@@ -53,6 +53,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if source_bytes(rows) < cores * _MIN_SPLIT_BYTES else rows
 
 
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that is about to be filtered on.
+
+    Spark pushes a filter below a projection by evaluating the column's expression again. It does
+    not do so for a generator, even one that yields exactly one row.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions in the block. Lost partitions are recomputed from lineage."""

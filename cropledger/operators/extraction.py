@@ -28,7 +28,7 @@ from cropledger.layouts import (
 )
 from cropledger.operators.balancing import join_back
 from cropledger.sources.catalogues import Catalogues
-from cropledger.tables import FORECAST, HARVEST, QUANTITY, REFUSED_ROWS, Table
+from cropledger.tables import FORECAST, HARVEST, QUANTITY, REFUSED_ROWS, TOTAL, Table
 
 _IS_HEADER = {
     HeaderRule.BLANK: "product_code = ''",
@@ -45,8 +45,14 @@ def select_sheets(sheet_rows: DataFrame, layout: Layout) -> DataFrame:
 
 def number_sheets(sheet_rows: DataFrame, layout: Layout) -> DataFrame:
     """Add ``sheet_no``: the sheet's place in the layout from 1, or 0 for an unknown sheet."""
-    names = F.lit([sheet.name for sheet in layout])
-    return sheet_rows.withColumn("sheet_no", F.array_position(names, F.col("sheet_name")))
+    place = F.array_position(F.lit([sheet.name for sheet in layout]), F.col("sheet_name"))
+    return sheet_rows.withColumn("sheet_no", place.cast("int"))
+
+
+def sheet_constant(layout: Layout, literal: Callable[[Sheet], object]) -> str:
+    """SQL that looks up ``literal(sheet)`` for a numbered row's sheet; null for ``None``."""
+    literals = ("NULL" if value is None else str(value) for value in map(literal, layout))
+    return f"get(array(NULL, {', '.join(literals)}), sheet_no)"
 
 
 def by_sheet(layout: Layout, expression: Callable[[Sheet], object]) -> str:
@@ -61,7 +67,7 @@ def by_sheet(layout: Layout, expression: Callable[[Sheet], object]) -> str:
 
 def with_product_code(sheet_rows: DataFrame, layout: Layout) -> DataFrame:
     """Number the sheets and add each row's ``product_code`` and ``is_header``."""
-    code_cell = by_sheet(layout, lambda sheet: f"get(cells, {sheet.code_cell})")
+    code_cell = f"get(cells, {sheet_constant(layout, lambda sheet: sheet.code_cell)})"
     is_header = by_sheet(layout, lambda sheet: _IS_HEADER[sheet.header_rule])
     return (
         number_sheets(sheet_rows, layout)
@@ -89,7 +95,11 @@ def _value(sheet: Sheet, column: str) -> str | None:
 
 
 def _is_inactive(sheet: Sheet) -> str:
-    terms = [_value(sheet, column) for column in sheet.weights]
+    if sheet.recomputed or sheet.weights != sheet.quantities:
+        terms = [_value(sheet, column) for column in sheet.weights]
+    else:
+        # Sheets that share this expression share one branch, which keeps the generated code small.
+        terms = [f"aggregate(quantities, CAST(0 AS {TOTAL}), (sum, kg) -> sum + kg)"]
     terms += [f"octet_length({_value(sheet, column)})" for column in sheet.counted_texts]
     return f"{' + '.join(terms)} <= 0"
 
@@ -104,8 +114,8 @@ def _is_unknown(sheet: Sheet) -> str:
 
 def _fatal_cause(layout: Layout) -> str:
     """SQL for why the legacy importer gave up on a sheet at this row; null if it went on."""
-    code_cell = by_sheet(layout, lambda sheet: sheet.code_cell)
-    width = by_sheet(layout, lambda sheet: sheet.width)
+    code_cell = sheet_constant(layout, lambda sheet: sheet.code_cell)
+    width = sheet_constant(layout, lambda sheet: sheet.width)
     name_lookup_fails = by_sheet(
         layout,
         lambda sheet: sheet.catalogue is Catalogue.CATEGORISED_PRODUCTS and _is_unknown(sheet),
@@ -116,36 +126,37 @@ def _fatal_cause(layout: Layout) -> str:
                     WHEN {name_lookup_fails} THEN 'unknown_product' END"""
 
 
-def _mark_abandoned(rows: DataFrame, sheet_key: Sequence[str]) -> DataFrame:
-    """Add each sheet's first fatal row, its ``cause``, and whether this row was ``abandoned``.
+def _mark_abandoned(rows: DataFrame, examined: DataFrame) -> DataFrame:
+    """Add the first fatal row of each examined sheet, its ``cause``, and ``abandoned``.
 
     A short row cost the rest of its sheet. A failed name lookup cost the whole sheet.
     """
     first_fatal = (
-        rows.where("fatal_cause IS NOT NULL")
-        .groupBy(*sheet_key)
+        examined.where("fatal_cause IS NOT NULL")
+        .groupBy(*_SHEET_KEY)
         .agg(
             F.min("row_no").alias("fatal_row_no"),
             F.min_by("fatal_cause", "row_no").alias("cause"),
         )
     )
-    return join_back(rows, first_fatal, sheet_key, "left").withColumn(
+    return join_back(rows, first_fatal, _SHEET_KEY, "left").withColumn(
         "abandoned", F.expr("cause = 'unknown_product' OR row_no >= fatal_row_no")
     )
 
 
-def abandon_sheets(judged: DataFrame, sheet_key: Sequence[str] = _SHEET_KEY) -> DataFrame:
+def abandon_sheets(judged: DataFrame) -> DataFrame:
     """Refuse as ``sheet_aborted`` the good rows that the legacy importer never stored."""
     reason = F.expr("coalesce(reason, if(abandoned, 'sheet_aborted', NULL))")
-    return _mark_abandoned(judged, sheet_key).withColumn("reason", reason)
+    return _mark_abandoned(judged, judged).withColumn("reason", reason)
 
 
 def aborted_sheets(sheet_rows: DataFrame, layout: Layout, catalogues: Catalogues) -> DataFrame:
     """The sheets that the legacy importer silently gave up on, and the rows that each lost."""
-    rows = select_sheets(sheet_rows, layout).withColumn("cells", resplit_cells("cells"))
-    rows = catalogues.mark_members(with_product_code(rows, layout), Catalogue.CATEGORISED_PRODUCTS)
+    rows = select_sheets(sheet_rows, layout)
+    coded = with_product_code(rows.withColumn("cells", resplit_cells("cells")), layout)
+    examined = catalogues.mark_members(coded, Catalogue.CATEGORISED_PRODUCTS)
     return (
-        _mark_abandoned(rows.withColumn("fatal_cause", F.expr(_fatal_cause(layout))), _SHEET_KEY)
+        _mark_abandoned(rows, examined.withColumn("fatal_cause", F.expr(_fatal_cause(layout))))
         .where("abandoned")
         .groupBy(*_SHEET_KEY, "cause", "fatal_row_no")
         .agg(F.count("*").alias("rows_lost"))
@@ -179,7 +190,7 @@ class Extractor:
         rows = rows.withColumn("quantities", F.transform(quantities, parse_quantity))
         for catalogue in dict.fromkeys(sheet.catalogue for sheet in layout):
             rows = self.catalogues.mark_members(rows, catalogue)
-        width = by_sheet(layout, lambda sheet: sheet.width)
+        width = sheet_constant(layout, lambda sheet: sheet.width)
         reason = f"""CASE WHEN is_header THEN 'header'
                           WHEN size(cells) < {width} THEN 'short_row'
                           WHEN {by_sheet(layout, _is_inactive)} THEN 'inactive'
@@ -204,8 +215,8 @@ class Extractor:
             values[column] = f"try_cast({value} AS {QUANTITY})" if is_quantity else value
         if any(sheet.catalogue is Catalogue.CATEGORISED_PRODUCTS for sheet in sheets):
             keep = [*keep, "product_name", "category_name"]
-        sheet_id = by_sheet(self.layout, lambda sheet: f"'{sheet.tag or sheet.table.name}'")
-        good = judged.where(by_sheet(self.layout, lambda sheet: sheet.table is table))
+        sheet_id = sheet_constant(self.layout, lambda sheet: f"'{sheet.tag or sheet.table.name}'")
+        good = judged.where(sheet_constant(self.layout, lambda sheet: sheet.table is table))
         facts = good.where("reason IS NULL").selectExpr(
             f"concat_ws('/', upload_id, {sheet_id}, row_no) AS row_id",
             *("upload_id", "row_no", "stamp", "farm", "product_code", *keep),
@@ -226,7 +237,7 @@ class Extractor:
             return "filename"
         if table is FORECAST:
             return f"'{FORECAST_LABEL}'"
-        return by_sheet(self.layout, lambda sheet: sheet.tag)
+        return sheet_constant(self.layout, lambda sheet: sheet.tag)
 
 
 def refused_rows(judged: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.functions.stamps import report_date
-from cropledger.operators.balancing import join_back
+from cropledger.operators.balancing import computed_once, join_back
 from cropledger.tables import SNAPSHOT_MEASURES
 
 FARM_DAY_PRODUCT = ("farm", "report_date", "product_code")
@@ -20,7 +20,7 @@ FARM_DAY_PRODUCT = ("farm", "report_date", "product_code")
 
 def dated(rows: DataFrame) -> DataFrame:
     """Add ``report_date`` and drop the rows whose stamp has none."""
-    return rows.withColumn("report_date", report_date("stamp")).where("report_date IS NOT NULL")
+    return computed_once(rows, "report_date", report_date("stamp")).where("report_date IS NOT NULL")
 
 
 def greatest_row(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -33,8 +33,16 @@ def rows_of_latest_stamp(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows that bear the greatest stamp of their key. Keys must not be null."""
     # Dated stamps are ten digits; as numbers they can be aggregated without sorting.
     numbered = rows.withColumn("version", F.expr("try_cast(stamp AS bigint)"))
-    latest = numbered.groupBy(*keys).agg(F.max("version").alias("version"))
-    return join_back(numbered, latest, [*keys, "version"], "left_semi").drop("version")
+    revised = (
+        numbered.groupBy(*keys)
+        .agg(F.min("version").alias("first_version"), F.max("version").alias("last_version"))
+        .where("first_version < last_version")
+    )
+    return (
+        join_back(numbered, revised, keys, "left")
+        .where("last_version IS NULL OR version = last_version")
+        .select(rows.columns)
+    )
 
 
 def with_trimmed_code(harvest: DataFrame) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from cropledger.functions import filenames
 from cropledger.functions.stamps import utc_date
-from cropledger.operators.balancing import join_back
+from cropledger.operators.balancing import computed_once, join_back
 
 
 def describe_files(files: DataFrame) -> DataFrame:
     """List files with ``filename``, ``name_key``, ``stamp``, ``farm`` and name ``problem``."""
-    return (
+    described = (
         files.select("path", "modified_at")
         .withColumn("filename", filenames.base_name("path"))
         .withColumns(
@@ -24,8 +24,8 @@ def describe_files(files: DataFrame) -> DataFrame:
                 "farm": filenames.farm_from_filename("filename"),
             }
         )
-        .withColumn("problem", filenames.name_problem("filename", "stamp"))
     )
+    return computed_once(described, "problem", filenames.name_problem("filename", "stamp"))
 
 
 def well_named(files: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Answer a whole log of report page calls at once.
 
-The menus allow only a few dozen different reports per day. Each is computed once, for the days
-that were asked for, and the calls are then joined to them.
+The menus allow only a few dozen different reports per day. Each is computed once, and the calls
+are then joined to them.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from cropledger.functions.parameters import (
 from cropledger.functions.quantities import format_kg
 from cropledger.functions.stamps import enclosing_day
 from cropledger.operators import report
-from cropledger.operators.balancing import join_back
+from cropledger.operators.balancing import computed_once, join_back
 from cropledger.sources.catalogues import Catalogues
 from cropledger.tables import REPORT_MEASURES
 
@@ -51,12 +51,14 @@ def _per_choice(rows: DataFrame, choice: str, column: str, menu: Mapping[int, st
 def _offered_reports(
     calls: DataFrame, harvest: DataFrame, snapshots: DataFrame, catalogues: Catalogues, menus: Menus
 ) -> DataFrame:
-    """The lines of every report that the menus offer on the days of the calls."""
-    days = calls.select("report_date").distinct()
+    """The lines of every report that the menus offer, from the first day asked for to the last."""
+    digits = F.replace(F.col("report_date").cast("string"), F.lit("-"), F.lit(""))
+    first_stamp = calls.select(F.concat(F.min(digits), F.lit("00"))).scalar()
+    last_stamp = calls.select(F.concat(F.max(digits), F.lit("24"))).scalar()
 
     def on_requested_days(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("report_date", enclosing_day("stamp"))
-        return join_back(rows, days, ["report_date"], "left_semi")
+        rows = rows.where(F.col("stamp").between(first_stamp, last_stamp))
+        return computed_once(rows, "report_date", enclosing_day("stamp"))
 
     figures = report.farm_figures(on_requested_days(harvest), on_requested_days(snapshots))
     figures = _per_choice(figures, "farm_choice", "farm", menus.farms)
@@ -65,7 +67,8 @@ def _offered_reports(
     return lines.fillna(_UNFILTERED)
 
 
-def _formatted(rows: DataFrame) -> DataFrame:
+def formatted(rows: DataFrame) -> DataFrame:
+    """The rows with their six measures as the page prints them."""
     return rows.withColumns({name: format_kg(name) for name in REPORT_MEASURES})
 
 
@@ -84,7 +87,7 @@ def answer_pages(
     )
     return (
         calls.distinct()
-        .join(_formatted(paged), [*_REPORT_KEY, "page"])
+        .join(formatted(paged), [*_REPORT_KEY, "page"])
         .select("request_id", "page", "seq", *report.REPORT_COLUMNS)
     )
 
@@ -102,7 +105,7 @@ def answer_totals(
     totals = report.report_totals(lines, _REPORT_KEY)
     answered = join_back(calls.distinct(), totals, _REPORT_KEY, "left")
     return (
-        _formatted(answered)
+        formatted(answered)
         .fillna(0, ["product_count", "page_count"])
         .select("request_id", "page", "product_count", "page_count", *REPORT_MEASURES)
     )

@@ -44,6 +44,19 @@ def daily_report_totals(
     return report.report_totals(lines)
 
 
+def daily_report_page(
+    spark: SparkSession,
+    folder: str,
+    day: date | None = REPORT_DAY,
+    farm_number: int | None = None,
+    category_number: int | None = None,
+    page: int = 1,
+) -> DataFrame:
+    """One ten-row page of one day's report, as a single visitor sees it."""
+    lines = daily_product_report(spark, folder, day, farm_number, category_number)
+    return serving.formatted(report.report_page(lines, page))
+
+
 def daily_report_history(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the report of every day on record."""
     harvest, snapshots, catalogues = _report_inputs(spark, folder)

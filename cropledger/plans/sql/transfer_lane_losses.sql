@@ -1,5 +1,5 @@
-SELECT origin, destination, grade, count(*) AS line_count, sum(kg) AS received_kg,
-       coalesce(sum(transfer_loss), 0) AS loss_kg,
+SELECT coalesce(origin, '') AS origin, destination, grade, count(*) AS line_count,
+       sum(kg) AS received_kg, coalesce(sum(transfer_loss), 0) AS loss_kg,
        CASE WHEN sum(kg::decimal(38, 3) + transfer_loss) > 0
             THEN loss_kg / sum(kg::decimal(38, 3) + transfer_loss) END AS loss_rate
 FROM {{receipts}}

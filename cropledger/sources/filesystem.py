@@ -18,12 +18,14 @@ class FileSystem:
         """The absolute form of ``path``, with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def exists(self, path: str) -> bool:
+        """Whether a file or folder exists."""
+        return self._fs.exists(self._path(path))
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in ``folder``; none if it does not exist."""
-        path = self._path(folder)
-        if not self._fs.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(path))
+        statuses = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
+        return sorted(status.getPath().getName() for status in statuses)
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""

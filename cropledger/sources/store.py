@@ -12,9 +12,11 @@ A store expects one writer at a time. A second writer is refused when it tries t
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,6 +81,10 @@ class StoreVersion:
         """The folders that hold each day of ``table``."""
         return {day: list(held) for day, held in self._folders.get(table.name, {}).items()}
 
+    def all_folders(self) -> set[str]:
+        """The folders of all tables."""
+        return {f for by_day in self._folders.values() for held in by_day.values() for f in held}
+
     def has_batch(self, stream_id: str, batch_id: int) -> bool:
         """Whether this micro-batch of a stream has been applied."""
         return batch_id <= self._batches.get(stream_id, -1)
@@ -106,11 +112,10 @@ class Transaction(StoreVersion):
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to ``table``."""
-        folder = f"{table.name}/{uuid4().hex}"
-        self._arranged(table, rows).write.partitionBy("day").parquet(self.store.resolve(folder))
-        for name in self.store.files.names(self.store.resolve(folder)):
-            if name.startswith("day="):
-                self._add_folder(table, name.removeprefix("day="), f"{folder}/{name}")
+        write = f"{table.name}/{uuid4().hex}"
+        self._arranged(table, rows).write.partitionBy("day").parquet(self.store.resolve(write))
+        for day, folder in self.store.day_folders(write).items():
+            self._add_folder(table, day, folder)
 
     def append_all(self, additions: Mapping[Table, DataFrame]) -> None:
         """Append to several tables at the same time."""
@@ -194,6 +199,22 @@ class Store:
         yield transaction
         transaction.publish()
 
+    def unlisted_folders(self) -> list[str]:
+        """The folders of superseded data and stopped runs, which the newest version does not use.
+
+        They may be deleted while no job is running. The library itself never deletes anything.
+        """
+        listed = self.current().all_folders()
+        tables = (name for name in self.files.names(self.root) if not name.startswith("_"))
+        writes = (f"{t}/{write}" for t in tables for write in self.files.names(self.resolve(t)))
+        written = (folder for write in writes for folder in self.day_folders(write).values())
+        return [self.resolve(folder) for folder in written if folder not in listed]
+
+    def day_folders(self, write: str) -> dict[str, str]:
+        """The folder that one write made for each of its days."""
+        names = (name for name in self.files.names(self.resolve(write)) if name.startswith("day="))
+        return {name.removeprefix("day="): f"{write}/{name}" for name in names}
+
     def version_path(self, number: int) -> str:
         """The file that lists the folders of one version."""
         return f"{self.root}/_versions/{number:012d}.json"
@@ -207,8 +228,11 @@ class Store:
         return FileSystem(self.spark, path).qualified(path)
 
     def _newest(self) -> tuple[int, dict]:
-        names = self.files.names(f"{self.root}/_versions")
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        if not numbers:
-            return 0, {}
-        return max(numbers), json.loads(self.files.read_text(self.version_path(max(numbers))))
+        """Versions are numbered without gaps, so bisection finds the last without a listing."""
+
+        def is_unused(number: int) -> bool:
+            return not self.files.exists(self.version_path(number))
+
+        beyond = next(2**power for power in count() if is_unused(2**power))
+        number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
+        return number, json.loads(self.files.read_text(self.version_path(number))) if number else {}

@@ -49,6 +49,12 @@ BROKEN_CONTENT = [
     b'{"sheets": {}}',
     b"[]",
 ]
+# A nameless farm's partner, a farm that names only itself, and a pair apart from all others.
+LONE_RECEIPTS = [
+    {"row_id": origin, "upload_id": "u0", "stamp": "", "product_code": "1001", "sheet": 5}
+    | {"farm": farm, "premium_origin": origin}
+    for farm, origin in [("农场", "无名"), ("孤岛", "孤岛农场"), ("东屿", "西屿")]
+]
 
 
 def _stamp(random: Random) -> str:
@@ -183,7 +189,7 @@ def odd_tables(seed: int = 7) -> dict[Table, list]:
         LANDING_FILES: _landing_files(random, uploads),
         SHEET_ROWS: _sheet_rows(random),
         HARVEST: _facts(random, HARVEST, with_facts, 900, harvest_columns),
-        MOVEMENTS: _facts(random, MOVEMENTS, with_facts, 3000, ()),
+        MOVEMENTS: [*_facts(random, MOVEMENTS, with_facts, 3000, ()), *LONE_RECEIPTS],
         FORECAST: _facts(random, FORECAST, with_facts, 500, ("sheet", "day_1", "month_1")),
         FARM_SNAPSHOTS: _snapshots(random),
         REPORT_REQUESTS: _requests(random),

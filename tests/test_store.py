@@ -47,6 +47,7 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, store):
     with store.transaction() as transaction:
         transaction.replace(HARVEST, frame(spark, HARVEST, LINES[:1]))
     assert (row_ids(earlier), row_ids(store.read(HARVEST))) == ("abc", "a")
+    assert row_ids(spark.read.parquet(*store.unlisted_folders())) == "abc"
 
 
 def test_a_second_writer_is_refused(spark, store):
@@ -68,6 +69,7 @@ def test_only_a_few_small_writes_stay_unsplit(spark, tmp_path):
     for _ in range(9):
         append(store, HARVEST, LINES[:2])
     folders = {day: len(held) for day, held in store.current().folders(HARVEST).items()}
+    assert store.current().number == 9
     assert folders == {MIXED_DAYS: 8, "2016-04-15": 1, "2016-04-16": 1}
     assert row_ids(store.read(HARVEST, ["2016-04-15"])) == "a" * 9
     maintenance.compact(store, HARVEST)
