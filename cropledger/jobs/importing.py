@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropledger.functions.filenames import upload_id
+from cropledger.functions.filenames import base_name, upload_id
 from cropledger.layouts import V3, Layout, tables_filled
 from cropledger.operators.balancing import cached, join_back, spread
 from cropledger.operators.extraction import Extractor, abandon_sheets, refused_rows
@@ -96,7 +96,7 @@ def open_workbooks(
     """
     extractor = Extractor(options.layout, catalogues, options.compat)
     wanted = candidates.withColumn("upload_id", upload_id("filename")).select(*UPLOADS.columns)
-    decoded = decode_files(spread(with_content(wanted, files)), options.decoder)
+    decoded = decode_files(with_content(wanted, files), options.decoder)
     with ExitStack() as caches:
         rows = caches.enter_context(cached(extractor.judge_each(decoded)))
         outcomes = caches.enter_context(cached(_choose_files(outcomes_of(rows), precedence)))
@@ -126,12 +126,21 @@ def _choose_files(outcomes: DataFrame, precedence: Column | None) -> DataFrame:
     )
 
 
+def _screen(transaction: Transaction, files: DataFrame, containment: bool) -> DataFrame:
+    """Screen against the ledger of just the names' days; a containing name may be on any day."""
+    if containment:
+        return screen_files(files, transaction.read(UPLOADS), containment=True)
+    names = files.select(base_name("path").alias("filename"))
+    return screen_files(files, transaction.read_around(UPLOADS, names))
+
+
 def _new_refusals(transaction: Transaction, passed_over: DataFrame, load: Load) -> DataFrame:
     """The refused files that no earlier run has loaded or refused."""
     by_name = passed_over.withColumnRenamed("status", "reason")
     by_content = load.outcomes.where("refusal IS NOT NULL").withColumnRenamed("refusal", "reason")
     refused = REFUSED_FILES.conform(by_name).unionByName(REFUSED_FILES.conform(by_content))
-    loaded, known = (transaction.read(t).select(_FILE_VERSION) for t in (UPLOADS, REFUSED_FILES))
+    loaded = transaction.read_around(UPLOADS, refused).select(_FILE_VERSION)
+    known = transaction.read_around(REFUSED_FILES, refused).select(_FILE_VERSION)
     return refused.join(loaded.unionByName(known), _FILE_VERSION, "left_anti")
 
 
@@ -155,7 +164,7 @@ def stage_import(
         statuses, precedence = ["accepted"], None
     is_candidate = F.col("status").isin(statuses)
     with (
-        cached(screen_files(files, transaction.read(UPLOADS), options.compat)) as listing,
+        cached(_screen(transaction, files, options.compat)) as listing,
         open_workbooks(listing.where(is_candidate), files, catalogues, options, precedence) as load,
     ):
         refusals = {REFUSED_FILES: _new_refusals(transaction, listing.where(~is_candidate), load)}

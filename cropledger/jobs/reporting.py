@@ -85,12 +85,13 @@ def merge_uploads(harvest: DataFrame, store: Store) -> None:
 
     The store remembers which uploads it has merged, so merging one again changes nothing.
     """
+    lines, key = dated(harvest), list(MERGED_UPLOADS.columns)
     with store.transaction() as transaction:
-        fresh = dated(harvest).join(transaction.read(MERGED_UPLOADS), "upload_id", "left_anti")
+        fresh = lines.join(transaction.read_around(MERGED_UPLOADS, lines), key, "left_anti")
         if days := days_of(LATEST_HARVEST, fresh):
             transaction.together(
                 partial(stage_latest_harvest, transaction, fresh, days),
-                partial(transaction.append, MERGED_UPLOADS, fresh.select("upload_id").distinct()),
+                partial(transaction.append, MERGED_UPLOADS, fresh.select(key).distinct()),
             )
 
 

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 4 << 20
 
-# Spark gives a scan task at least this much input, however many cores are idle.
+# Spark gives a scan task at least 4 MB however many cores are idle, but parsing a far smaller piece
+# of compressed workbooks is already worth a task.
 _MIN_SPLIT_BYTES = 4 << 20
+_WORTHWHILE_BYTES = 256 << 10
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -49,8 +51,9 @@ def join_back(
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to all cores, ahead of costly work, if their scan is too small to split."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if source_bytes(rows) < cores * _MIN_SPLIT_BYTES else rows
+    size, cores = source_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    scan_tasks, useful_tasks = size // _MIN_SPLIT_BYTES + 1, min(cores, size // _WORTHWHILE_BYTES)
+    return rows.repartition(useful_tasks) if useful_tasks >= 2 * scan_tasks else rows
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropledger.functions.stamps import utc_date
+from cropledger.operators.balancing import spread
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -50,4 +51,4 @@ def with_content(wanted: DataFrame, files: DataFrame) -> DataFrame:
     """
     day = F.unix_date(utc_date("modified_at"))
     days = [number for (number,) in wanted.select(day).distinct().collect()]
-    return files.where(day.isin(days)).select("path", "content").join(wanted, "path")
+    return spread(files.where(day.isin(days)).select("path", "content")).join(wanted, "path")

@@ -22,6 +22,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cropledger.functions.filenames import stamp_from_filename
 from cropledger.functions.stamps import leading_date
 from cropledger.operators.balancing import concurrently, source_bytes
 from cropledger.sources.filesystem import FileSystem
@@ -44,10 +45,18 @@ class ConcurrentWriteError(RuntimeError):
 
 
 def storage_day(table: Table) -> Column:
-    """The name of the day that a row of ``table`` belongs to."""
+    """The name of the day that a row of ``table`` belongs to.
+
+    Rows about a file go by the stamp in its name, so that equal names always share a day.
+    """
     if table.day_folders is DayFolders.NEVER:
         return F.lit(MIXED_DAYS)
-    day = F.col("report_date") if "report_date" in table.columns else leading_date("stamp")
+    if "report_date" in table.columns:
+        day = F.col("report_date")
+    elif "filename" in table.columns:
+        day = leading_date(stamp_from_filename("filename"))
+    else:
+        day = leading_date("stamp")
     return F.coalesce(day.cast("string"), F.lit(UNDATED))
 
 
@@ -73,6 +82,11 @@ class StoreVersion:
             return rows.where(storage_day(table).isin(*days))
         return rows
 
+    def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Read ``table`` without the folders of the days on which none of ``rows`` falls."""
+        is_split = bool(self.folders(table).keys() - {MIXED_DAYS})
+        return self.read(table, days_of(table, rows) if is_split else None)
+
     def read_facts(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
         """The facts whose upload is in the ledger, which hides orphans of other systems."""
         return self.read(table, days).join(self.read(UPLOADS), "upload_id", "left_semi")

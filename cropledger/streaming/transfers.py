@@ -14,7 +14,7 @@ from cropledger.analytics.transfers import (
 )
 from cropledger.operators.balancing import cached
 from cropledger.operators.latest import dated, on_sheets
-from cropledger.sources.store import Store, Transaction, days_of
+from cropledger.sources.store import Store, Transaction
 from cropledger.streaming.runner import start_stream
 from cropledger.tables import TRANSFER_LEGS, TRANSFER_PAIRS
 
@@ -23,7 +23,7 @@ def _match(transaction: Transaction, batch: DataFrame) -> None:
     with cached(batch) as arrived:
         reach = f"sequence(report_date - {MAX_TRANSIT_DAYS}, report_date + {MAX_TRANSIT_DAYS})"
         nearby = arrived.selectExpr(f"explode({reach}) AS report_date")
-        waiting = transaction.read(TRANSFER_LEGS, days_of(TRANSFER_LEGS, nearby))
+        waiting = transaction.read_around(TRANSFER_LEGS, nearby)
         # Every new pair has a new dispatch, or an old dispatch and a new receipt.
         pairs = pair_legs(arrived, waiting.unionByName(arrived)).unionByName(
             pair_legs(waiting, arrived)

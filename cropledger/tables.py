@@ -114,6 +114,7 @@ UPLOADS = Table(
         **_typed("string", "upload_id", "stamp", "farm", "filename", "path"),
         "modified_at": "timestamp",
     },
+    DayFolders.UNLESS_SMALL,
 )
 _FACT_PREFIX = {
     **_typed("string", "row_id", "upload_id"),
@@ -199,6 +200,7 @@ REFUSED_FILES = Table(
         "modified_at": "timestamp",
         **_typed("string", "filename", "reason", "error"),
     },
+    DayFolders.UNLESS_SMALL,
 )
 REFUSED_ROWS = Table(
     "refused_rows",
@@ -210,6 +212,7 @@ REFUSED_ROWS = Table(
         "cells": "array<string>",
         "reason": "string",
     },
+    DayFolders.UNLESS_SMALL,
 )
 
 # Tables derived from the facts.
@@ -225,7 +228,9 @@ LATEST_HARVEST = Table(
     {**_FARM_DAY_PRODUCT, "stamp": "string", "line_count": "bigint", "harvest_kg": TOTAL},
     DayFolders.UNLESS_SMALL,
 )
-MERGED_UPLOADS = Table("merged_uploads", {"upload_id": "string"})
+MERGED_UPLOADS = Table(
+    "merged_uploads", {"upload_id": "string", "report_date": "date"}, DayFolders.UNLESS_SMALL
+)
 LATEST_SNAPSHOTS = Table(
     "latest_snapshots",
     {**_FARM_DAY_PRODUCT, "stamp": "string", **_typed(QUANTITY, *SNAPSHOT_MEASURES)},

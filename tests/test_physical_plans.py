@@ -77,8 +77,10 @@ def test_a_hot_key_is_split_when_its_aggregate_is_joined_back(spark, settings):
         }
     )
     rows = spark.range(0, 30_000, numPartitions=6).selectExpr(
-        "if(id % 3 = 0, 0, id) AS key", "'2016041508' AS stamp", "sha2(string(id), 256) AS payload"
+        "if(id % 3 = 0, 0, id) AS key",
+        "if(id = 0, '2016041508', '2016041521') AS stamp",
+        "sha2(string(id), 256) AS payload",
     )
     current = rows_of_latest_stamp(rows, ["key"]).agg(F.count("*"), F.max("payload"))
-    assert current.collect()[0][0] == 30_000
+    assert current.collect()[0][0] == 29_999
     assert "skew=true" in plan_of(current)
