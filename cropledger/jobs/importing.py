@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager, nullcontext
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import date
 
@@ -20,6 +20,7 @@ from cropledger.operators.screening import modified_in_month, screen_files
 from cropledger.sources.catalogues import Catalogues
 from cropledger.sources.decoders import Decoder, decode_any
 from cropledger.sources.drop_folder import read_drop_folder, with_content
+from cropledger.sources.scratch import staged
 from cropledger.sources.store import Store, Transaction, storage_day
 from cropledger.sources.workbooks import decode_files, outcomes_of
 from cropledger.tables import HARVEST, REFUSED_FILES, REFUSED_ROWS, UPLOADS, Table
@@ -97,9 +98,10 @@ def open_workbooks(
     extractor = Extractor(options.layout, catalogues, options.compat)
     wanted = candidates.withColumn("upload_id", upload_id("filename")).select(*UPLOADS.columns)
     decoded = decode_files(with_content(wanted, files), options.decoder)
-    with ExitStack() as caches:
-        rows = caches.enter_context(cached(extractor.judge_each(decoded)))
-        outcomes = caches.enter_context(cached(_choose_files(outcomes_of(rows), precedence)))
+    with (
+        staged(extractor.judge_each(decoded)) as rows,
+        _chosen_files(outcomes_of(rows), precedence) as outcomes,
+    ):
         per_day = outcomes.where("refusal IS NULL").groupBy(storage_day(HARVEST)).count()
         files_per_day = Counter(dict(per_day.collect()))
         if precedence is not None:
@@ -109,21 +111,16 @@ def open_workbooks(
         yield Load(extractor, rows, outcomes, files_per_day)
 
 
-def _choose_files(outcomes: DataFrame, precedence: Column | None) -> DataFrame:
+def _chosen_files(outcomes: DataFrame, precedence: Column | None) -> AbstractContextManager:
+    """Stage one row per opened file, with the ``refusal`` of those that do not load."""
     outcomes = outcomes.select(*UPLOADS.columns, "error")
     refusal = F.when(F.isnotnull("error"), "unreadable")
-    if precedence is None:
-        return outcomes.withColumn("refusal", refusal)
-    winners = (
-        outcomes.where("error IS NULL")
-        .groupBy("upload_id")
-        .agg(F.min_by("path", precedence).alias("winner"))
-    )
-    return (
-        join_back(outcomes, winners, ["upload_id"], "left")
-        .withColumn("refusal", refusal.when(F.expr("path != winner"), "duplicate_name"))
-        .drop("winner")
-    )
+    if precedence is not None:
+        readable = outcomes.where("error IS NULL")
+        winners = readable.groupBy("upload_id").agg(F.min_by("path", precedence).alias("winner"))
+        outcomes = join_back(outcomes, winners, ["upload_id"], "left")
+        refusal = refusal.when(F.expr("path != winner"), "duplicate_name")
+    return staged(outcomes.withColumn("refusal", refusal))
 
 
 def _screen(transaction: Transaction, files: DataFrame, containment: bool) -> DataFrame:
@@ -164,7 +161,7 @@ def stage_import(
         statuses, precedence = ["accepted"], None
     is_candidate = F.col("status").isin(statuses)
     with (
-        cached(_screen(transaction, files, options.compat)) as listing,
+        staged(_screen(transaction, files, options.compat)) as listing,
         open_workbooks(listing.where(is_candidate), files, catalogues, options, precedence) as load,
     ):
         refusals = {REFUSED_FILES: _new_refusals(transaction, listing.where(~is_candidate), load)}

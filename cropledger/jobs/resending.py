@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from cropledger.functions.filenames import name_key
 from cropledger.jobs.importing import DEFAULT_OPTIONS, ImportOptions, open_workbooks
-from cropledger.operators.balancing import cached, join_back
+from cropledger.operators.balancing import join_back
 from cropledger.operators.screening import well_named
 from cropledger.sources.catalogues import Catalogues
+from cropledger.sources.scratch import staged
 from cropledger.sources.store import Store, Transaction, days_of
 from cropledger.tables import FACT_TABLES, REFUSED_ROWS, UPLOADS, Table
 
@@ -51,15 +52,15 @@ def replace_resent(
     with store.transaction() as transaction:
         ledger = transaction.read(UPLOADS).withColumn("name_key", name_key("filename"))
         with (
-            cached(_resent_files(files, ledger)) as candidates,
+            staged(_resent_files(files, ledger)) as candidates,
             open_workbooks(candidates, files, catalogues, options, _newest_first()) as load,
         ):
             if not load.files_per_day:
                 return 0
             names = load.ledger_entries().select(name_key("filename").alias("name_key"))
             new_rows = load.contents() | {UPLOADS: load.ledger_entries()}
-            outdated = ledger.join(names, "name_key", "left_semi").select("upload_id")
-            with cached(outdated):
+            namesakes = ledger.join(names, "name_key", "left_semi")
+            with staged(namesakes.select("upload_id")) as outdated:
                 transaction.together(
                     *(
                         partial(_swap_uploads, transaction, table, outdated, new_rows.get(table))

@@ -1,7 +1,9 @@
-"""The few file operations that the store needs, on whatever file system Spark is set up for."""
+"""The few file operations that the jobs need, on whatever file system Spark is set up for."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,6 +13,7 @@ class FileSystem:
     """Listing and small text files through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        self._root = root
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -46,3 +49,12 @@ class FileSystem:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(path)
+
+    @contextmanager
+    def temporary_folder(self, purpose: str) -> Iterator[str]:
+        """Name a new folder under the root, and remove that folder alone after the block."""
+        folder = f"{self._root}/{purpose}-{uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)

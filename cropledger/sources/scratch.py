@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cropledger.sources.filesystem import FileSystem
+
 
 def _checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -23,13 +27,29 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _shared_folder(spark: SparkSession) -> str:
+    return (spark.conf.get("spark.checkpoint.dir", None) or _checkpoint_folder(spark)).rstrip("/")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new, empty folder in the shared working space."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or _checkpoint_folder(spark)
-    return f"{shared.rstrip('/')}/{purpose}-{uuid4().hex}"
+    return f"{_shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared working space and continue from there."""
     _checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Write ``rows`` to a new working table that lasts as long as the block.
+
+    Unlike a cache it survives the loss of executors without being computed again, so all actions
+    in the block see the same rows, and Spark knows its true size when it plans joins.
+    """
+    spark = rows.sparkSession
+    with FileSystem(spark, _shared_folder(spark)).temporary_folder("staged") as folder:
+        rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
