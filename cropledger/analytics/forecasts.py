@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cropledger.execution import join_back
 from cropledger.functions.quantities import as_total, ratio, total, totals, zero_if_null
 from cropledger.functions.stamps import month_start, week_start
-from cropledger.operators.balancing import join_back
 from cropledger.operators.latest import dated, greatest_row, latest_harvest
 from cropledger.tables import FORECAST_DAYS, FORECAST_WEEKDAYS
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cropledger.execution import join_back
 from cropledger.functions.quantities import as_total, ratio, total, totals
 from cropledger.functions.stamps import date_from_serial, report_date, week_start
 from cropledger.functions.text import ASCII_SPACE, clean_label
-from cropledger.operators.balancing import join_back
 from cropledger.operators.latest import (
     FARM_DAY_PRODUCT,
     current_harvest_lines,

@@ -8,10 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cropledger.execution import computed_once, join_back
 from cropledger.functions.filenames import name_key
 from cropledger.functions.quantities import total, totals
 from cropledger.layouts import PREMIUM_CLOSING_STOCK, Balance
-from cropledger.operators.balancing import computed_once, join_back
 from cropledger.operators.latest import dated, greatest_row, on_sheets, with_trimmed_code
 from cropledger.sources.catalogues import Catalogues
 from cropledger.sources.store import StoreVersion

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from cropledger.analytics.forecasts import SERIES_DAY, actuals, next_day_forecasts
 from cropledger.analytics.stock import PREMIUM_STOCK_TAG
+from cropledger.execution import cached, join_back
 from cropledger.functions.parameters import CATEGORY_MENU
 from cropledger.functions.quantities import as_total, ratio, total
-from cropledger.operators.balancing import cached, join_back
 from cropledger.operators.latest import current_summary_rows, dated, latest_harvest
 from cropledger.sources.catalogues import Catalogues
 from cropledger.sources.scratch import cut_lineage

@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cropledger.execution import join_back
 from cropledger.functions.quantities import ratio, total, zero_if_null
 from cropledger.functions.text import clean_farm_name, clean_label
-from cropledger.operators.balancing import join_back
 from cropledger.operators.fact_views import TRANSFERS, tags_of, with_view
 from cropledger.operators.graph import connected_components, earliest_arrivals
 from cropledger.operators.latest import current_movement_lines

@@ -11,14 +11,14 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from cropledger.execution import cached
 from cropledger.functions.stamps import utc_today
 from cropledger.jobs import maintenance
 from cropledger.jobs.exporting import export_tables
 from cropledger.jobs.importing import ImportOptions, import_drop_folder
-from cropledger.jobs.reporting import import_and_report, rebuild_reports
+from cropledger.jobs.reporting import import_and_report, rebuild_derived_reports, rebuild_reports
 from cropledger.jobs.resending import replace_resent
 from cropledger.layouts import LAYOUTS, requiring_orders
-from cropledger.operators.balancing import cached
 from cropledger.operators.report import daily_report, report_page, report_totals
 from cropledger.plans.registry import named_queries
 from cropledger.session import build_session
@@ -83,8 +83,10 @@ def _import(store: Store, arguments: Arguments) -> None:
 def _watch(store: Store, arguments: Arguments) -> None:
     """Load workbooks as they land."""
     files = watch_drop_folder(store.spark, arguments.drop_folder, arguments.files_per_batch)
-    options = _import_options(arguments)
-    start_importing(files, store, Catalogues(store), options, arguments.interval).awaitTermination()
+    catalogues, options = Catalogues(store), _import_options(arguments)
+    start_importing(
+        files, store, catalogues, options, arguments.interval, arguments.with_reports
+    ).awaitTermination()
 
 
 def _replace_resent(store: Store, arguments: Arguments) -> None:
@@ -97,9 +99,10 @@ def _replace_resent(store: Store, arguments: Arguments) -> None:
 def _report(store: Store, arguments: Arguments) -> None:
     """Print the totals and one page of a day's product report."""
     version, day = store.current(), arguments.day or utc_today()
+    snapshots = SNAPSHOTS if arguments.derived_snapshots else FARM_SNAPSHOTS
     report = daily_report(
         version.read(HARVEST, [day.isoformat()]),
-        version.read(arguments.snapshots, [day.isoformat()]),
+        version.read(snapshots, [day.isoformat()]),
         Catalogues(version),
         day,
         arguments.farm,
@@ -114,9 +117,12 @@ def _report(store: Store, arguments: Arguments) -> None:
 def _rebuild_reports(store: Store, arguments: Arguments) -> None:
     """Store the reports of all days, or replace those of some."""
     version = store.current()
-    days = arguments.days and [day.isoformat() for day in arguments.days]
-    harvest, snapshots = (version.read(table, days) for table in (HARVEST, arguments.snapshots))
-    rebuild_reports(harvest, snapshots, store, Catalogues(version), arguments.days)
+    if arguments.derived_snapshots:
+        rebuild_derived_reports(store, Catalogues(version), arguments.days)
+    else:
+        days = arguments.days and [day.isoformat() for day in arguments.days]
+        harvest, snapshots = version.read(HARVEST, days), version.read(FARM_SNAPSHOTS, days)
+        rebuild_reports(harvest, snapshots, store, Catalogues(version), arguments.days)
 
 
 def _backfill_harvest_dates(store: Store, _: Arguments) -> None:
@@ -167,11 +173,8 @@ def _add_workbook_options(command: argparse.ArgumentParser) -> argparse.Argument
 def _add_snapshot_option(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
     command.add_argument(
         "--derived-snapshots",
-        dest="snapshots",
-        action="store_const",
-        const=SNAPSHOTS,
-        default=FARM_SNAPSHOTS,
-        help="use the snapshots that 'import --with-reports' derives, not farm_snapshots",
+        action="store_true",
+        help="take stock figures from the loaded sheets, not from farm_snapshots",
     )
     return command
 
@@ -196,9 +199,9 @@ def build_parser() -> argparse.ArgumentParser:
     origin.add_argument("--database", help=settings_help)
 
     load = _add_workbook_options(on_store(_import))
-    load.add_argument("--with-reports", action="store_true", help="rebuild the days' reports too")
-
     watch = _add_workbook_options(on_store(_watch))
+    for command in (load, watch):
+        command.add_argument("--with-reports", action="store_true", help="derive reports as well")
     watch.add_argument("--interval", help="such as '5 minutes'; without it, stop once caught up")
     watch.add_argument("--files-per-batch", type=int)
 

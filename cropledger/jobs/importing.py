@@ -5,16 +5,16 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cropledger.execution import join_back
 from cropledger.functions.filenames import base_name, upload_id
 from cropledger.layouts import V3, Layout, tables_filled
-from cropledger.operators.balancing import cached, join_back, spread
 from cropledger.operators.extraction import Extractor, abandon_sheets, refused_rows
 from cropledger.operators.screening import modified_in_month, screen_files
 from cropledger.sources.catalogues import Catalogues
@@ -73,13 +73,10 @@ class Load:
         """One row per file that loads, even if it yields no facts."""
         return self.outcomes.where("refusal IS NULL")
 
-    def facts(self, table: Table) -> DataFrame:
-        """The new rows of one fact table."""
-        return self.extractor.facts(self.rows, table)
-
     def contents(self) -> dict[Table, DataFrame]:
         """Every row of a known sheet, as a fact or as a refused row."""
-        facts = {table: self.facts(table) for table in tables_filled(self.extractor.layout)}
+        tables = tables_filled(self.extractor.layout)
+        facts = {table: self.extractor.facts(self.rows, table) for table in tables}
         return {**facts, REFUSED_ROWS: refused_rows(self.rows)}
 
 
@@ -100,7 +97,7 @@ def open_workbooks(
     decoded = decode_files(with_content(wanted, files), options.decoder)
     with (
         staged(extractor.judge_each(decoded)) as rows,
-        _chosen_files(outcomes_of(rows), precedence) as outcomes,
+        staged(_choose_files(outcomes_of(rows), precedence)) as outcomes,
     ):
         per_day = outcomes.where("refusal IS NULL").groupBy(storage_day(HARVEST)).count()
         files_per_day = Counter(dict(per_day.collect()))
@@ -111,8 +108,8 @@ def open_workbooks(
         yield Load(extractor, rows, outcomes, files_per_day)
 
 
-def _chosen_files(outcomes: DataFrame, precedence: Column | None) -> AbstractContextManager:
-    """Stage one row per opened file, with the ``refusal`` of those that do not load."""
+def _choose_files(outcomes: DataFrame, precedence: Column | None) -> DataFrame:
+    """One row per opened file, with the ``refusal`` of those that do not load."""
     outcomes = outcomes.select(*UPLOADS.columns, "error")
     refusal = F.when(F.isnotnull("error"), "unreadable")
     if precedence is not None:
@@ -120,7 +117,7 @@ def _chosen_files(outcomes: DataFrame, precedence: Column | None) -> AbstractCon
         winners = readable.groupBy("upload_id").agg(F.min_by("path", precedence).alias("winner"))
         outcomes = join_back(outcomes, winners, ["upload_id"], "left")
         refusal = refusal.when(F.expr("path != winner"), "duplicate_name")
-    return staged(outcomes.withColumn("refusal", refusal))
+    return outcomes.withColumn("refusal", refusal)
 
 
 def _screen(transaction: Transaction, files: DataFrame, containment: bool) -> DataFrame:
@@ -164,8 +161,9 @@ def stage_import(
         staged(_screen(transaction, files, options.compat)) as listing,
         open_workbooks(listing.where(is_candidate), files, catalogues, options, precedence) as load,
     ):
-        refusals = {REFUSED_FILES: _new_refusals(transaction, listing.where(~is_candidate), load)}
-        transaction.append_all(load.contents() | refusals if load.files_per_day else refusals)
+        contents = load.contents() if load.files_per_day else {}
+        refusals = _new_refusals(transaction, listing.where(~is_candidate), load)
+        transaction.append_all({**contents, REFUSED_FILES: refusals})
         if check_facts:
             check_facts(transaction)
         if load.files_per_day:
@@ -195,16 +193,3 @@ def import_drop_folder(
 ) -> int:
     """Run ``import_files`` on a folder and its subfolders."""
     return import_files(read_drop_folder(store.spark, drop_folder), store, catalogues, options)
-
-
-def import_sheet_rows(sheet_rows: DataFrame, store: Store, extractor: Extractor) -> None:
-    """Append the facts of workbooks that another system has decoded and keeps the ledger for."""
-    judged, tables = extractor.judge(spread(sheet_rows)), tables_filled(extractor.layout)
-    with store.transaction() as transaction, cached(judged) if len(tables) > 1 else nullcontext():
-        transaction.append_all({table: extractor.facts(judged, table) for table in tables})
-
-
-def quarantine_rows(sheet_rows: DataFrame, store: Store, extractor: Extractor) -> None:
-    """Append the rows that ``import_sheet_rows`` refuses to the quarantine table."""
-    with store.transaction() as transaction:
-        transaction.append(REFUSED_ROWS, refused_rows(extractor.judge(spread(sheet_rows))))

@@ -56,6 +56,33 @@ def rebuild_reports(
         transaction.replace(DAILY_REPORTS, report_history(harvest, snapshots, catalogues), replaced)
 
 
+def _stage_derived_reports(
+    transaction: Transaction, catalogues: Catalogues, days: Collection[str] | None
+) -> None:
+    _stage_snapshots(transaction, days)
+    harvest, snapshots = transaction.read(HARVEST, days), transaction.read(SNAPSHOTS, days)
+    transaction.replace(DAILY_REPORTS, report_history(harvest, snapshots, catalogues), days)
+
+
+def rebuild_derived_reports(
+    store: Store, catalogues: Catalogues, days: Collection[date] | None = None
+) -> None:
+    """Derive snapshots and reports anew from the store's own facts, for all days or some."""
+    names = None if days is None else [day.isoformat() for day in days]
+    with store.transaction() as transaction:
+        _stage_derived_reports(transaction, catalogues, names)
+
+
+def stage_import_and_report(
+    transaction: Transaction, files: DataFrame, catalogues: Catalogues, options: ImportOptions
+) -> int:
+    """Write an import and the rebuilt snapshots and reports of its days into a transaction."""
+    files_per_day = stage_import(transaction, files, catalogues, options)
+    if files_per_day:
+        _stage_derived_reports(transaction, catalogues, list(files_per_day))
+    return files_per_day.total()
+
+
 def import_and_report(
     files: DataFrame, store: Store, catalogues: Catalogues, options: ImportOptions = DEFAULT_OPTIONS
 ) -> int:
@@ -64,12 +91,7 @@ def import_and_report(
     Returns the number of files loaded. Facts and reports become visible in the same step.
     """
     with store.transaction() as transaction:
-        files_per_day = stage_import(transaction, files, catalogues, options)
-        if days := list(files_per_day):
-            _stage_snapshots(transaction, days)
-            harvest, snapshots = transaction.read(HARVEST, days), transaction.read(SNAPSHOTS, days)
-            transaction.replace(DAILY_REPORTS, report_history(harvest, snapshots, catalogues), days)
-    return files_per_day.total()
+        return stage_import_and_report(transaction, files, catalogues, options)
 
 
 def stage_latest_harvest(

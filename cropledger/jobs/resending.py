@@ -7,13 +7,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cropledger.execution import join_back
 from cropledger.functions.filenames import name_key
 from cropledger.jobs.importing import DEFAULT_OPTIONS, ImportOptions, open_workbooks
-from cropledger.operators.balancing import join_back
 from cropledger.operators.screening import well_named
 from cropledger.sources.catalogues import Catalogues
 from cropledger.sources.scratch import staged
-from cropledger.sources.store import Store, Transaction, days_of
+from cropledger.sources.store import Store, Transaction
 from cropledger.tables import FACT_TABLES, REFUSED_ROWS, UPLOADS, Table
 
 
@@ -34,7 +34,8 @@ def _swap_uploads(
     transaction: Transaction, table: Table, outdated: DataFrame, new_rows: DataFrame | None
 ) -> None:
     """Rewrite only the days that hold rows of the outdated uploads, adding the new rows."""
-    days = days_of(table, transaction.read(table).join(outdated, "upload_id", "left_semi"))
+    old_rows = transaction.read(table).join(outdated, "upload_id", "left_semi")
+    days = transaction.days_around(table, old_rows)
     rows = transaction.read(table, days).join(outdated, "upload_id", "left_anti")
     if new_rows is not None:
         rows = rows.unionByName(table.conform(new_rows))

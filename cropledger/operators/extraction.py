@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cropledger.execution import join_back
 from cropledger.functions.quantities import legacy_cut, parse_quantity
 from cropledger.functions.stamps import date_text
 from cropledger.functions.text import CAPTION_MARK, product_code, resplit_cells, trim_text
@@ -26,7 +27,6 @@ from cropledger.layouts import (
     Sheet,
     sheets_filling,
 )
-from cropledger.operators.balancing import join_back
 from cropledger.sources.catalogues import Catalogues
 from cropledger.tables import FORECAST, HARVEST, QUANTITY, REFUSED_ROWS, TOTAL, Table
 

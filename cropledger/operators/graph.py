@@ -8,9 +8,12 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropledger.operators.balancing import join_back
+from cropledger.execution import join_back
 from cropledger.sources.scratch import cut_lineage
 
+# Up to this size a frontier is sent to the steps, which spares them a shuffle in every pass.
+_BROADCAST_FRONTIER_ROWS = 200_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Map each linked ``node`` to its ``component``: the smallest node that it can reach.
@@ -73,6 +76,9 @@ def earliest_arrivals(steps: DataFrame, source: str, keys: Sequence[str]) -> Dat
             )
         )
         frontier = reached.where("improved").selectExpr(*keys, "node AS origin", "first_reached")
-        if frontier.isEmpty():
+        frontier_size = frontier.count()
+        if not frontier_size:
             return reached.drop("improved")
+        if frontier_size <= _BROADCAST_FRONTIER_ROWS:
+            frontier = F.broadcast(frontier)
         arriving = join_back(steps, frontier, [*keys, "origin"]).where("day >= first_reached")

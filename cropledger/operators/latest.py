@@ -11,8 +11,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cropledger.execution import computed_once, join_back
 from cropledger.functions.stamps import report_date
-from cropledger.operators.balancing import computed_once, join_back
 from cropledger.tables import SNAPSHOT_MEASURES
 
 FARM_DAY_PRODUCT = ("farm", "report_date", "product_code")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cropledger.operators.balancing import join_back
+from cropledger.execution import join_back
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

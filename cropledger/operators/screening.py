@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cropledger.execution import computed_once, join_back
 from cropledger.functions import filenames
 from cropledger.functions.stamps import utc_date
-from cropledger.operators.balancing import computed_once, join_back
 
 
 def describe_files(files: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cropledger.execution import computed_once, join_back
 from cropledger.functions.parameters import (
     DEFAULT_MENUS,
     Menus,
@@ -22,7 +23,6 @@ from cropledger.functions.parameters import (
 from cropledger.functions.quantities import format_kg
 from cropledger.functions.stamps import enclosing_day
 from cropledger.operators import report
-from cropledger.operators.balancing import computed_once, join_back
 from cropledger.sources.catalogues import Catalogues
 from cropledger.tables import REPORT_MEASURES
 

@@ -14,12 +14,12 @@ from cropledger.analytics.ledger_audits import (
     replaced_uploads,
     visible_counts,
 )
+from cropledger.execution import spread
 from cropledger.jobs.importing import ImportOptions, import_files
 from cropledger.jobs.maintenance import copy_tables
 from cropledger.jobs.reporting import import_and_report, merge_outcomes, merge_uploads
 from cropledger.jobs.resending import replace_resent
 from cropledger.layouts import V3, sheets_filling
-from cropledger.operators.balancing import spread
 from cropledger.operators.screening import containment_counts, modified_in_month, screen_files
 from cropledger.plans.inputs import Inputs
 from cropledger.sources.decoders import Decoder, decode_any, decode_json

@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from cropledger.analytics.sales import SALES_TAGS, as_purchases
-from cropledger.jobs.importing import import_sheet_rows, quarantine_rows
+from cropledger.jobs.sheet_loading import load_sheet_rows, quarantine_rows
 from cropledger.layouts import LAYOUTS, V2, V3, requiring_orders, sheets_filling, sheets_tagged
 from cropledger.operators import fact_views
 from cropledger.operators.extraction import Extractor
@@ -25,13 +25,13 @@ from cropledger.tables import (
 def _load_table(inputs: Inputs, table: Table) -> DataFrame:
     store = inputs.new_store()
     extractor = Extractor(sheets_filling(V3, table), inputs.catalogues)
-    import_sheet_rows(inputs.sheet_rows("v3"), store, extractor)
+    load_sheet_rows(inputs.sheet_rows("v3"), store, extractor)
     return store.read(table)
 
 
 def _load_layout(inputs: Inputs, name: str) -> DataFrame:
     store = inputs.new_store()
-    import_sheet_rows(inputs.sheet_rows(name), store, Extractor(LAYOUTS[name], inputs.catalogues))
+    load_sheet_rows(inputs.sheet_rows(name), store, Extractor(LAYOUTS[name], inputs.catalogues))
     return fact_views.values_by_cell(store.current(), LAYOUTS[name])
 
 

@@ -12,6 +12,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A year of day folders is listed faster directly than by a job with one task per folder.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "366",
     # Recording the Python call site of every Column operation costs more than planning does.

@@ -2,48 +2,34 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 
+from cropledger.execution import broadcast_if_small
 from cropledger.layouts import Catalogue
-from cropledger.operators.balancing import broadcast_if_small
 from cropledger.tables import CATEGORIES, OUTBOUND_PRODUCTS, PRODUCTS, TableSource
 
 
 class Catalogues:
-    """Lookups with one row per product code. A table is opened only when a lookup needs it."""
+    """Lookups with one row per product code.
+
+    Each lookup opens its tables afresh, so a running stream picks up catalogue changes.
+    """
 
     def __init__(self, source: TableSource) -> None:
         self._source = source
 
-    @cached_property
-    def _products(self) -> DataFrame:
-        return self._source.read(PRODUCTS)
-
-    @cached_property
-    def _categories(self) -> DataFrame:
-        return self._source.read(CATEGORIES)
-
-    @cached_property
-    def _outbound_products(self) -> DataFrame:
-        return self._source.read(OUTBOUND_PRODUCTS)
-
     def products(self) -> DataFrame:
         """Every product, with ``product_name`` and ``category_id``."""
-        return broadcast_if_small(self._products)
+        return broadcast_if_small(self._source.read(PRODUCTS))
 
     def categorised_products(self) -> DataFrame:
         """The products whose category exists, with ``product_name`` and ``category_name``."""
-        named = self._products.join(self._categories, "category_id").select(
-            "product_code", "product_name", "category_name"
-        )
-        return broadcast_if_small(named)
+        named = self._source.read(PRODUCTS).join(self._source.read(CATEGORIES), "category_id")
+        return broadcast_if_small(named.select("product_code", "product_name", "category_name"))
 
     def outbound_products(self) -> DataFrame:
         """The codes that may leave as standard-grade produce."""
-        codes = self._outbound_products.distinct()
-        return broadcast_if_small(codes)
+        return broadcast_if_small(self._source.read(OUTBOUND_PRODUCTS).distinct())
 
     def mark_members(self, rows: DataFrame, catalogue: Catalogue) -> DataFrame:
         """Add ``in_<catalogue>``: true where the row's code is listed, else null.

@@ -22,9 +22,9 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cropledger.execution import concurrently, source_bytes
 from cropledger.functions.filenames import stamp_from_filename
 from cropledger.functions.stamps import leading_date
-from cropledger.operators.balancing import concurrently, source_bytes
 from cropledger.sources.filesystem import FileSystem
 from cropledger.tables import UPLOADS, DayFolders, Table
 
@@ -82,10 +82,14 @@ class StoreVersion:
             return rows.where(storage_day(table).isin(*days))
         return rows
 
+    def days_around(self, table: Table, rows: DataFrame) -> list[str] | None:
+        """The days of ``rows``, or ``None`` for all days if ``table`` has no folders to skip."""
+        is_split = bool(self.folders(table).keys() - {MIXED_DAYS})
+        return days_of(table, rows) if is_split else None
+
     def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
         """Read ``table`` without the folders of the days on which none of ``rows`` falls."""
-        is_split = bool(self.folders(table).keys() - {MIXED_DAYS})
-        return self.read(table, days_of(table, rows) if is_split else None)
+        return self.read(table, self.days_around(table, rows))
 
     def read_facts(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
         """The facts whose upload is in the ledger, which hides orphans of other systems."""
@@ -147,7 +151,7 @@ class Transaction(StoreVersion):
 
     def adopt(self, table: Table, path: str) -> None:
         """Add existing Parquet data to ``table`` where it lies. It is only ever read."""
-        self._add_folder(table, MIXED_DAYS, self.store.qualify(path))
+        self._add_folder(table, MIXED_DAYS, FileSystem(self.store.spark, path).qualified(path))
 
     def together(self, *writes: Callable[[], None]) -> None:
         """Run writes to different tables as concurrent Spark jobs."""
@@ -216,7 +220,7 @@ class Store:
     def unlisted_folders(self) -> list[str]:
         """The folders of superseded data and stopped runs, which the newest version does not use.
 
-        They may be deleted while no job is running. The library itself never deletes anything.
+        They may be deleted while no job is running. The store itself never deletes anything.
         """
         listed = self.current().all_folders()
         tables = (name for name in self.files.names(self.root) if not name.startswith("_"))
@@ -237,10 +241,6 @@ class Store:
         """The full path of a listed folder; only adopted ones lie outside the root."""
         return folder if ":/" in folder else f"{self.root}/{folder}"
 
-    def qualify(self, path: str) -> str:
-        """A path with its scheme, valid from any working directory."""
-        return FileSystem(self.spark, path).qualified(path)
-
     def _newest(self) -> tuple[int, dict]:
         """Versions are numbered without gaps, so bisection finds the last without a listing."""
 

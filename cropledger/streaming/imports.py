@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cropledger.jobs.importing import DEFAULT_OPTIONS, ImportOptions, stage_import
+from cropledger.jobs.reporting import stage_import_and_report
 from cropledger.sources.catalogues import Catalogues
 from cropledger.sources.store import Store
 from cropledger.streaming.runner import start_stream
@@ -20,11 +21,14 @@ def start_importing(
     catalogues: Catalogues,
     options: ImportOptions = DEFAULT_OPTIONS,
     interval: str | None = None,
+    with_reports: bool = False,
 ) -> StreamingQuery:
     """Import each delivery of a stream of files against the ledger as it has grown so far.
 
     Of files with one name, the first readable one to arrive loads, wherever the stream is cut.
+    ``with_reports`` also rebuilds the derived snapshots and reports of each delivery's days.
     """
     options = replace(options, first_to_arrive=True)
-    stage = partial(stage_import, catalogues=catalogues, options=options)
+    job = stage_import_and_report if with_reports else stage_import
+    stage = partial(job, catalogues=catalogues, options=options)
     return start_stream(files, store, "import", stage, interval)

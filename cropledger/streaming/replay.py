@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cropledger.operators.balancing import concurrently
+from cropledger.execution import concurrently
 from cropledger.sources.scratch import scratch_folder
 from cropledger.streaming.runner import read_arrivals
 from cropledger.tables import Table

@@ -24,7 +24,7 @@ def _stage_snapshots(transaction: Transaction, arrived: DataFrame, days: Collect
 
 
 def _upsert_snapshots(transaction: Transaction, batch: DataFrame) -> None:
-    _stage_snapshots(transaction, batch, days_of(LATEST_SNAPSHOTS, batch))
+    _stage_snapshots(transaction, batch, transaction.days_around(LATEST_SNAPSHOTS, batch))
 
 
 def start_latest_snapshots(

@@ -12,7 +12,7 @@ from cropledger.analytics.transfers import (
     pair_legs,
     with_order,
 )
-from cropledger.operators.balancing import cached
+from cropledger.execution import cached
 from cropledger.operators.latest import dated, on_sheets
 from cropledger.sources.store import Store, Transaction
 from cropledger.streaming.runner import start_stream

@@ -18,6 +18,15 @@ from tests.odd_tables import odd_tables
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
 
 
+def pytest_addoption(parser):
+    parser.addoption(
+        "--data-set",
+        action="append",
+        default=[],
+        help="also compare every query with its SQL on this data set, such as sf0.01",
+    )
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(

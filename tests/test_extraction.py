@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from cropledger.layouts import V1, V2, V3, requiring_orders
+from cropledger.jobs.sheet_loading import load_sheet_rows
+from cropledger.layouts import V1, V2, V3, requiring_orders, sheets_tagged
 from cropledger.operators.extraction import Extractor, refused_rows, select_sheets
 from cropledger.plans.inputs import Inputs
 from cropledger.tables import FACT_TABLES, FORECAST, HARVEST, MOVEMENTS, SHEET_ROWS
@@ -123,6 +124,15 @@ def test_the_caller_names_the_sheets_that_need_an_order(spark, catalogues):
         requiring_orders(V2, [4, 5])
 
 
+def test_loading_a_workbooks_rows_again_adds_nothing(spark, store, catalogues):
+    rows = sheet_rows(spark, (3, "1001.0;_;_;8.0;0.5"), (3, "1001.0;_;_;8.0;0.5"))
+    other = rows.limit(1).replace("u", "v", "upload_id")
+    extractor = Extractor(sheets_tagged(V3, [3]), catalogues)
+    load_sheet_rows(rows, store, extractor)
+    load_sheet_rows(rows.union(other), store, extractor)
+    assert values(store.read(MOVEMENTS), "row_id") == [("u/3/0",), ("u/3/1",), ("v/3/0",)]
+
+
 def test_every_row_is_either_loaded_or_refused(spark, odd_folder):
     inputs = Inputs(spark, odd_folder)
     rows, extractor = inputs.sheet_rows("v3"), Extractor(V3, inputs.catalogues)

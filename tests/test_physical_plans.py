@@ -7,8 +7,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cropledger import execution
 from cropledger.layouts import V3
-from cropledger.operators import balancing
 from cropledger.operators.extraction import Extractor
 from cropledger.operators.latest import rows_of_latest_stamp
 from cropledger.plans.inputs import Inputs
@@ -39,7 +39,7 @@ def test_twelve_sheets_are_extracted_in_one_scan_without_python(spark, odd_folde
 
 
 def test_a_catalogue_beyond_the_limit_is_not_broadcast(plan, monkeypatch):
-    monkeypatch.setattr(balancing, "BROADCAST_LIMIT_BYTES", 10)
+    monkeypatch.setattr(execution, "BROADCAST_LIMIT_BYTES", 10)
     assert "Broadcast" not in plan("extract_stock")
 
 

@@ -12,7 +12,15 @@ from tests.comparison import assert_matches_sql
 
 QUERIES = named_queries()
 STATEMENTS = sql_statements()
-CASES = [(name, data) for data in ("odd", "sf0.001") for name in STATEMENTS]
+CORE_QUERIES = ("ingest_workbooks", "load_movements", "daily_product_report", "serve_report_pages")
+
+
+def pytest_generate_tests(metafunc):
+    if "comparisons" in metafunc.fixturenames:
+        data_sets = ["odd", *metafunc.config.getoption("--data-set", [])]
+        cases = [(name, data) for data in data_sets for name in STATEMENTS]
+        cases += [(name, "sf0.001") for name in CORE_QUERIES]
+        metafunc.parametrize(("name", "data"), list(dict.fromkeys(cases)))
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +41,6 @@ def comparisons(request, spark, data_dir, odd_folder):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("name", "data"), CASES)
 def test_query_matches_its_statement(comparisons, name, data):
     row_count = comparisons[name, data].result()
     assert row_count > 0 or data != "odd", "the odd tables do not exercise this query"
