@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cropledger.functions.text import trim_text
+from cropledger.functions.text import ASCII_SPACE
 from cropledger.tables import QUANTITY, TOTAL
 
 # Nearly every cell already fits the quantity type and only needs a cast.
@@ -43,7 +43,7 @@ def legacy_cut(cell: Column) -> Column:
     It ends three characters past the point, or after three characters where there is no point,
     so ``1234`` was read as 123.
     """
-    return F.left(cell, F.instr(trim_text(cell), ".") + 3)
+    return F.left(cell, F.instr(F.ltrim(cell, F.lit(ASCII_SPACE)), ".") + 3)
 
 
 def zero_if_null(value: Column | str) -> Column:

@@ -45,7 +45,8 @@ def screen_files(files: DataFrame, uploads: DataFrame, containment: bool = False
     ``duplicate_name`` (a smaller path has the same name) and ``accepted``. With ``containment`` a
     name counts as loaded if it occurs anywhere inside a ledger name.
     """
-    candidates = well_named(files)
+    described = describe_files(files)
+    candidates = described.where("problem IS NULL")
     if containment:
         loaded = _contained_names(candidates, uploads)
     else:
@@ -64,7 +65,7 @@ def screen_files(files: DataFrame, uploads: DataFrame, containment: bool = False
                 ELSE 'accepted' END"""
     )
     return (
-        join_back(describe_files(files), per_name, ["name_key"], "left")
+        join_back(described, per_name, ["name_key"], "left")
         .withColumn("status", status)
         .drop("problem", "first_path", "loaded")
     )

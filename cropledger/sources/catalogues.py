@@ -10,7 +10,7 @@ from cropledger.tables import CATEGORIES, OUTBOUND_PRODUCTS, PRODUCTS, TableSour
 
 
 class Catalogues:
-    """Lookups with one row per product code.
+    """Lookups with one row per product code; ``products`` and ``categories`` have unique keys.
 
     Each lookup opens its tables afresh, so a running stream picks up catalogue changes.
     """

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +36,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new folder in the shared working space that is removed after the block."""
+    return FileSystem(spark, _shared_folder(spark)).temporary_folder(purpose)
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared working space and continue from there."""
     _checkpoint_folder(rows.sparkSession)
@@ -50,6 +55,6 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     in the block see the same rows, and Spark knows its true size when it plans joins.
     """
     spark = rows.sparkSession
-    with FileSystem(spark, _shared_folder(spark)).temporary_folder("staged") as folder:
+    with temporary_folder(spark, "staged") as folder:
         rows.write.parquet(folder)
         yield spark.read.schema(rows.schema).parquet(folder)

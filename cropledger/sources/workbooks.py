@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -29,54 +30,64 @@ def cell_text(cell: Cell) -> str:
     Twelve significant digits remove floating-point residue before quantities are truncated, so
     that 2.9999999999999996 counts as ``3.0`` and not as 2.999.
     """
-    if isinstance(cell, float):
-        text = f"{cell:.12g}"
-        return f"{text}.0" if text.lstrip("-").isdigit() else text
-    if cell is None:
-        return ""
-    if isinstance(cell, (str, int)) and not isinstance(cell, bool):
-        return str(cell)
-    raise TypeError(f"a cell holds a {type(cell).__name__}")
+    if cell is None or isinstance(cell, str):
+        return cell or ""
+    if isinstance(cell, bool):
+        raise TypeError("a cell holds neither a text nor a number")
+    text = f"{cell:.12g}"
+    return f"{text}.0" if text.lstrip("-").isdigit() else text
 
 
-def _checked_list(values: object) -> list | tuple:
-    if not isinstance(values, (list, tuple)):
-        raise TypeError(f"found a {type(values).__name__} in place of a list")
-    return values
+class _CellTexts(dict):
+    """Remembers the text of each cell value, since most values repeat."""
 
+    def __missing__(self, cell: Cell) -> str:
+        text = cell_text(cell)
+        # As keys, 0 and 1 cannot be told from -0.0, False and True.
+        if cell not in (0, 1):
+            self[cell] = text
+        return text
 
-def _arrow_rows(sheets: Sheets, error: str | None = None) -> pa.RecordBatch:
-    """A workbook's outcome row followed by all of its sheet rows."""
-    names, row_numbers, cells, seen = [None], [None], [None], set()
+
+def _flattened(sheets: Sheets) -> tuple[list[str], list[int], list[Sequence[Cell]]]:
+    """The sheet name, number and cells of every row. Raises if the sheets are malformed."""
+    names, row_numbers, all_rows, seen = [], [], [], set()
     for name, rows in sheets:
         if not isinstance(name, str) or name in seen:
             raise ValueError(f"the sheet name {name!r} is repeated or not a text")
+        if not {type(rows), *map(type, rows)} <= {list, tuple}:
+            raise TypeError(f"the sheet {name!r} is not a list of lists")
         seen.add(name)
-        names += [name] * len(_checked_list(rows))
+        names += [name] * len(rows)
         row_numbers += range(len(rows))
-        cells += (
-            [cell if type(cell) is str else cell_text(cell) for cell in _checked_list(row)]
-            for row in rows
-        )
+        all_rows += rows
+    return names, row_numbers, all_rows
+
+
+def _arrow_rows(sheets: Sheets, texts: _CellTexts, error: str | None = None) -> pa.RecordBatch:
+    """A workbook's outcome row followed by all of its sheet rows."""
+    names, row_numbers, rows = _flattened(sheets)
+    cells = pa.array(list(map(texts.__getitem__, chain.from_iterable(rows))), pa.string())
+    offsets = pa.array([0, 0, *accumulate(map(len, rows))], pa.int32())
     return pa.record_batch(
         {
-            "sheet_name": pa.array(names, pa.string()),
-            "row_no": pa.array(row_numbers, pa.int32()),
-            "cells": pa.array(cells, pa.list_(pa.string())),
-            "error": pa.repeat(pa.scalar(error, pa.string()), len(names)),
+            "sheet_name": pa.array([None, *names], pa.string()),
+            "row_no": pa.array([None, *row_numbers], pa.int32()),
+            "cells": pa.ListArray.from_arrays(offsets, cells),
+            "error": pa.repeat(pa.scalar(error, pa.string()), len(rows) + 1),
         }
     )
 
 
-def _decode_file(content: bytes, decoder: Decoder) -> pa.RecordBatch:
+def _decode_file(content: bytes, decoder: Decoder, texts: _CellTexts) -> pa.RecordBatch:
     try:
-        return _arrow_rows(decoder(content))
+        return _arrow_rows(decoder(content), texts)
     except (ImportError, MemoryError):
         # These are faults of the executor, for which a good file must not be quarantined.
         raise
     except Exception as error:
         message = f"{type(error).__name__}: {error}".encode(errors="replace").decode()
-        return _arrow_rows([], message)
+        return _arrow_rows([], texts, message)
 
 
 def _with_file_columns(files: pa.RecordBatch, decoded: dict[int, pa.RecordBatch]) -> pa.RecordBatch:
@@ -92,13 +103,13 @@ def _decode_partition(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         files = batch.drop_columns("content")
-        pending, pending_rows = {}, 0
+        pending, pending_rows, texts = {}, 0, _CellTexts()
         for index, content in enumerate(batch["content"]):
-            pending[index] = _decode_file(content.as_py(), decoder)
+            pending[index] = _decode_file(content.as_py(), decoder, texts)
             pending_rows += len(pending[index])
             if pending_rows >= _ROWS_PER_BATCH or index == len(batch) - 1:
                 yield _with_file_columns(files, pending)
-                pending, pending_rows = {}, 0
+                pending, pending_rows, texts = {}, 0, _CellTexts()
 
 
 def decode_files(files: DataFrame, decoder: Decoder = decode_any) -> DataFrame:

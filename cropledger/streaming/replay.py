@@ -10,11 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cropledger.execution import concurrently
-from cropledger.sources.scratch import scratch_folder
+from cropledger.sources.scratch import temporary_folder
 from cropledger.streaming.runner import read_arrivals
 from cropledger.tables import Table
 
 
+def _delivery_number(rows: DataFrame, arrival: Column, deliveries: int) -> Column:
+    """Which of so many about equally large deliveries a row comes with, counted from 0."""
+    shares = [step / deliveries for step in range(1, deliveries + 1)]
+    ends = rows.select(F.percentile_approx(arrival, shares)).first()[0] or []
+    ends_passed = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
+    return F.coalesce(ends_passed, F.lit(deliveries - 1))
+
+
 def replay(
     inputs: Mapping[Table, DataFrame],
     arrival: Column,
@@ -24,24 +32,17 @@ def replay(
     """Deliver all rows in order of the number ``arrival``, restarting the job for each delivery.
 
     ``start`` receives one stream per input and returns a query that ends when it has caught up.
-    The deliveries are about equal in size; rows without an arrival come with the last.
+    Rows without an arrival come with the last delivery.
     """
     leading = next(iter(inputs.values()))
     spark = leading.sparkSession
-    shares = [step / deliveries for step in range(1, deliveries + 1)]
-    ends = leading.select(F.percentile_approx(arrival, shares)).first()[0] or []
-    delivery = F.lit(deliveries - 1)
-    for number, end in reversed(list(enumerate(ends[:-1]))):
-        delivery = F.when(arrival <= end, number).otherwise(delivery)
-
-    inbox = scratch_folder(spark, "inbox")
-    for number in range(deliveries):
-        concurrently(
-            spark,
-            *(
-                partial(rows.where(delivery == number).write.parquet, f"{inbox}/{t.name}", "append")
-                for t, rows in inputs.items()
-            ),
-        )
-        streams = (read_arrivals(spark, f"{inbox}/{table.name}", table) for table in inputs)
-        start(*streams).awaitTermination()
+    delivery = _delivery_number(leading, arrival, deliveries)
+    with temporary_folder(spark, "inbox") as inbox:
+
+        def deliver(table: Table, number: int) -> None:
+            inputs[table].where(delivery == number).write.parquet(f"{inbox}/{table.name}", "append")
+
+        for number in range(deliveries):
+            concurrently(spark, *(partial(deliver, table, number) for table in inputs))
+            streams = (read_arrivals(spark, f"{inbox}/{table.name}", table) for table in inputs)
+            start(*streams).awaitTermination()

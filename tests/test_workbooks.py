@@ -49,6 +49,7 @@ def test_exactly_the_damaged_files_are_listed(spark, tmp_path):
         *BROKEN_CONTENT,
         b'{"sheets": [{"name": "a", "rows": [[NaN]]}]}',
         b'{"sheets": [{"name": "a", "rows": [["\\ud800"]]}]}',
+        b'{"sheets": [{"name": "a", "rows": [[1, 0], [true]]}]}',
         b"[" * 100_000,
     ]
     files = [landed(f"bad{number:02}", content) for number, content in enumerate(damaged)]
