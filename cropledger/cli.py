@@ -43,10 +43,16 @@ from cropledger.tables import (
 
 Arguments = argparse.Namespace
 
-_COPYABLE = {
-    table.name: table
-    for table in (PRODUCTS, CATEGORIES, OUTBOUND_PRODUCTS, UPLOADS, *FACT_TABLES, FARM_SNAPSHOTS)
-}
+_CATALOGUES = (PRODUCTS, CATEGORIES, OUTBOUND_PRODUCTS)
+_COPYABLE = {table.name: table for table in (*_CATALOGUES, UPLOADS, *FACT_TABLES, FARM_SNAPSHOTS)}
+
+
+def _catalogues(store: Store) -> Catalogues:
+    """The store's catalogues. Without them an import would refuse every row and still succeed."""
+    version = store.current()
+    if missing := [table.name for table in _CATALOGUES if not version.folders(table)]:
+        raise SystemExit(f"{store.root} lacks {', '.join(missing)}; add them with 'copy' first")
+    return Catalogues(store)
 
 
 def _import_options(arguments: Arguments) -> ImportOptions:
@@ -71,7 +77,7 @@ def _copy(store: Store, arguments: Arguments) -> None:
 
 def _import(store: Store, arguments: Arguments) -> None:
     """Load the new workbooks of a drop folder."""
-    catalogues, options = Catalogues(store), _import_options(arguments)
+    catalogues, options = _catalogues(store), _import_options(arguments)
     if arguments.with_reports:
         files = read_drop_folder(store.spark, arguments.drop_folder)
         file_count = import_and_report(files, store, catalogues, options)
@@ -83,7 +89,7 @@ def _import(store: Store, arguments: Arguments) -> None:
 def _watch(store: Store, arguments: Arguments) -> None:
     """Load workbooks as they land."""
     files = watch_drop_folder(store.spark, arguments.drop_folder, arguments.files_per_batch)
-    catalogues, options = Catalogues(store), _import_options(arguments)
+    catalogues, options = _catalogues(store), _import_options(arguments)
     start_importing(
         files, store, catalogues, options, arguments.interval, arguments.with_reports
     ).awaitTermination()
@@ -92,7 +98,7 @@ def _watch(store: Store, arguments: Arguments) -> None:
 def _replace_resent(store: Store, arguments: Arguments) -> None:
     """Replace the uploads whose file was sent again under the same name."""
     files = read_drop_folder(store.spark, arguments.drop_folder)
-    file_count = replace_resent(files, store, Catalogues(store), _import_options(arguments))
+    file_count = replace_resent(files, store, _catalogues(store), _import_options(arguments))
     print(f"Replaced {file_count} workbooks.")
 
 
@@ -103,7 +109,7 @@ def _report(store: Store, arguments: Arguments) -> None:
     report = daily_report(
         version.read(HARVEST, [day.isoformat()]),
         version.read(snapshots, [day.isoformat()]),
-        Catalogues(version),
+        _catalogues(store),
         day,
         arguments.farm,
         arguments.category,
@@ -116,13 +122,13 @@ def _report(store: Store, arguments: Arguments) -> None:
 
 def _rebuild_reports(store: Store, arguments: Arguments) -> None:
     """Store the reports of all days, or replace those of some."""
-    version = store.current()
     if arguments.derived_snapshots:
-        rebuild_derived_reports(store, Catalogues(version), arguments.days)
+        rebuild_derived_reports(store, _catalogues(store), arguments.days)
     else:
+        version = store.current()
         days = arguments.days and [day.isoformat() for day in arguments.days]
         harvest, snapshots = version.read(HARVEST, days), version.read(FARM_SNAPSHOTS, days)
-        rebuild_reports(harvest, snapshots, store, Catalogues(version), arguments.days)
+        rebuild_reports(harvest, snapshots, store, _catalogues(store), arguments.days)
 
 
 def _backfill_harvest_dates(store: Store, _: Arguments) -> None:
@@ -132,7 +138,7 @@ def _backfill_harvest_dates(store: Store, _: Arguments) -> None:
 
 def _refresh_forecast_names(store: Store, _: Arguments) -> None:
     """Bring the names on stored forecasts up to date with the catalogues."""
-    maintenance.refresh_forecast_names(store, Catalogues(store)).groupBy("outcome").count().show()
+    maintenance.refresh_forecast_names(store, _catalogues(store)).groupBy("outcome").count().show()
 
 
 def _compact(store: Store, _: Arguments) -> None:

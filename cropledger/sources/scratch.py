@@ -13,15 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from cropledger.sources.filesystem import FileSystem
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session's tasks run as threads of its own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def _checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a session that runs on a single machine may fall back to a temporary folder.
+    Only a session that runs in one process may fall back to a temporary folder.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not shared and not runs_in_one_process(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="cropledger-"))
     return context.getCheckpointDir()

@@ -184,7 +184,8 @@ class Transaction(StoreVersion):
             return unsplit.coalesce(_SMALL_WRITE_FILES)
         if table.day_folders is DayFolders.NEVER:
             return unsplit.hint("rebalance")
-        return rows.withColumn("day", storage_day(table)).hint("rebalance", "day")
+        by_day = rows.withColumn("day", storage_day(table)).hint("rebalance", "day")
+        return by_day.sortWithinPartitions("day", *table.sorted_by)
 
     def _add_folder(self, table: Table, day: str, folder: str) -> None:
         self._folders.setdefault(table.name, {}).setdefault(day, []).append(folder)

@@ -23,11 +23,16 @@ class DayFolders(Enum):
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, column types and arrangement in a store."""
+    """A table's name, column types and arrangement in a store.
+
+    Within a day's files rows are ``sorted_by`` the columns that readers filter on, so that
+    Parquet's statistics let them skip the rest.
+    """
 
     name: str
     columns: Mapping[str, str]
     day_folders: DayFolders = DayFolders.NEVER
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -129,6 +134,7 @@ HARVEST = Table(
         **_typed(QUANTITY, "harvest_kg", "residue_kg", "area"),
     },
     DayFolders.UNLESS_SMALL,
+    sorted_by=("farm",),
 )
 MOVEMENTS = Table(
     "movements",
@@ -179,6 +185,7 @@ MOVEMENTS = Table(
         "standard_sold": QUANTITY,
     },
     DayFolders.UNLESS_SMALL,
+    sorted_by=("sheet",),
 )
 FORECAST = Table(
     "forecast",

@@ -19,6 +19,13 @@ def test_from_dropped_file_to_printed_report(store, catalogue_folder, tmp_path,
     assert "|1|1001|carrot|根茎类|7.500|10.500|0.000|0.000|0.000|6.000|" in printed
 
 
+def test_a_store_without_catalogues_imports_nothing(store, tmp_path):
+    drop(tmp_path / "drop" / report_name(), small_workbook(7.5))
+    with pytest.raises(SystemExit, match="lacks products"):
+        main(["import", store.root, str(tmp_path / "drop")])
+    assert store.current().number == 0
+
+
 def test_a_named_query_writes_its_whole_result(spark, odd_folder, tmp_path):
     main(["query", "harvest_serial_dates", odd_folder, "--output", str(tmp_path / "dates")])
     assert spark.read.parquet(str(tmp_path / "dates")).count() == 900

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from cropledger.jobs import maintenance
 from cropledger.sources.folder import TableFolder
 from cropledger.sources.scratch import scratch_folder
 from cropledger.sources.store import MIXED_DAYS, UNDATED, ConcurrentWriteError, Store, Transaction
-from cropledger.tables import FORECAST, HARVEST, UPLOADS
+from cropledger.tables import FORECAST, HARVEST, MOVEMENTS, UPLOADS
 from tests.builders import frame, values, write_tables
 
 LINES = [
@@ -64,6 +65,19 @@ def test_reading_a_day_opens_only_its_folder(store):
     assert row_ids(store.read(HARVEST, [UNDATED])) == "c"
 
 
+def test_a_huge_day_is_written_by_many_tasks_in_sheet_order(spark, store, settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k"})
+    rows = spark.range(0, 12_000, numPartitions=4).selectExpr(
+        "md5(string(id)) AS row_id", "'2016041508' AS stamp", "2 + id % 12 AS sheet"
+    )
+    with store.transaction() as transaction:
+        transaction.append(MOVEMENTS, rows)
+    paths = Path(store.root).rglob("*.parquet")
+    files = [pq.read_table(path)["sheet"].to_pylist() for path in paths]
+    assert len(files) > 1 and sum(map(len, files)) == 12_000
+    assert all(tags == sorted(tags) for tags in files)
+
+
 def test_only_a_few_small_writes_stay_unsplit(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     for _ in range(9):
