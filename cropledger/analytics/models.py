@@ -146,6 +146,18 @@ def _expiry_cases(movements: DataFrame, catalogues: Catalogues) -> DataFrame:
     )
 
 
+def _category_rate(training: DataFrame) -> Column:
+    """The loss rate of a row's category, smoothed toward one loss in five days.
+
+    The catalogue bounds the number of rates, so they are written into the expression.
+    """
+    rates = training.groupBy("category_name").agg(F.expr("(sum(label) + 1) / (count(*) + 5)"))
+    lookup = F.lit(1 / 5)
+    for name, rate in rates.collect():
+        lookup = F.when(F.col("category_name") == name, rate).otherwise(lookup)
+    return lookup
+
+
 def expiry_risk(movements: DataFrame, catalogues: Catalogues, cutoff: date) -> DataFrame:
     """The chance that premium stock suffers an expiry loss, for each day from ``cutoff`` on.
 
@@ -154,20 +166,16 @@ def expiry_risk(movements: DataFrame, catalogues: Catalogues, cutoff: date) -> D
     """
     days = cut_lineage(_expiry_cases(movements, catalogues))
     is_past = f"report_date < DATE '{cutoff.isoformat()}'"
-    # There is one rate per category in the catalogue, smoothed toward one loss in five days.
-    rates = days.where(is_past).groupBy("category_name")
-    category_rate = F.lit(1 / 5)
-    for name, rate in rates.agg(F.expr("(sum(label) + 1) / (count(*) + 5)")).collect():
-        category_rate = F.when(F.col("category_name") == name, rate).otherwise(category_rate)
     features = {
         "log_opening": "log1p(opening)",
         "log_inflow": "log1p(inflow)",
         "leftover_share": "opening / (opening + inflow + 1)",
         "no_inflow": "double(inflow = 0)",
         "category_odds": "ln(category_rate / (1 - category_rate))",
+        # The series' own rate starts out as if it had ten days at its category's rate behind it.
         "own_rate": "(coalesce(past_losses, 0) + 10 * category_rate) / (past_days + 10)",
     }
-    cases = days.withColumn("category_rate", category_rate).selectExpr(
+    cases = days.withColumn("category_rate", _category_rate(days.where(is_past))).selectExpr(
         "*", *(f"{value} AS {name}" for name, value in features.items())
     )
     regression = LogisticRegression(regParam=1e-2, maxIter=20, tol=1e-4)

@@ -83,10 +83,8 @@ def _quantity_cells(sheet: Sheet) -> str:
 
 def _value(sheet: Sheet, column: str) -> str | None:
     """SQL for one fact column of a judged row; ``None`` if the sheet lacks the column."""
-    balance = sheet.recomputed
-    if balance and column == balance.total:
-        gains = " + ".join(_value(sheet, name) for name in balance.plus)
-        return " - ".join([gains, *(_value(sheet, name) for name in balance.minus)])
+    if sheet.recomputed and column == sheet.recomputed.total:
+        return "recomputed"
     if column in sheet.quantities:
         return f"get(quantities, {sheet.quantities.index(column)})"
     if column in sheet.positions:
@@ -94,6 +92,13 @@ def _value(sheet: Sheet, column: str) -> str | None:
     return None
 
 
+def _recomputed_total(sheet: Sheet) -> str | None:
+    if not sheet.recomputed:
+        return None
+    gains = " + ".join(_value(sheet, column) for column in sheet.recomputed.plus)
+    return " - ".join([gains, *(_value(sheet, column) for column in sheet.recomputed.minus)])
+
+
 def _is_inactive(sheet: Sheet) -> str:
     if sheet.recomputed or sheet.weights != sheet.quantities:
         terms = [_value(sheet, column) for column in sheet.weights]
@@ -112,18 +117,18 @@ def _is_unknown(sheet: Sheet) -> str:
     return f"in_{sheet.catalogue.value} IS NULL"
 
 
+def _name_lookup_fails(sheet: Sheet) -> str:
+    return _is_unknown(sheet) if sheet.catalogue is Catalogue.CATEGORISED_PRODUCTS else "false"
+
+
 def _fatal_cause(layout: Layout) -> str:
     """SQL for why the legacy importer gave up on a sheet at this row; null if it went on."""
     code_cell = sheet_constant(layout, lambda sheet: sheet.code_cell)
     width = sheet_constant(layout, lambda sheet: sheet.width)
-    name_lookup_fails = by_sheet(
-        layout,
-        lambda sheet: sheet.catalogue is Catalogue.CATEGORISED_PRODUCTS and _is_unknown(sheet),
-    )
     return f"""CASE WHEN size(cells) <= {code_cell} THEN 'short_row'
                     WHEN is_header THEN NULL
                     WHEN size(cells) < {width} THEN 'short_row'
-                    WHEN {name_lookup_fails} THEN 'unknown_product' END"""
+                    WHEN {by_sheet(layout, _name_lookup_fails)} THEN 'unknown_product' END"""
 
 
 def _mark_abandoned(rows: DataFrame, examined: DataFrame) -> DataFrame:
@@ -179,15 +184,18 @@ class Extractor:
     def judge_each(self, sheet_rows: DataFrame) -> DataFrame:
         """Parse every row on its own and add the ``reason`` for refusing it, null if it is good.
 
+        The parsed values are left in ``quantities`` and ``recomputed`` for ``facts`` to pick from.
         Rows of unknown sheets pass through and count neither as facts nor as refused.
         """
         layout = self.layout
-        quantities = F.expr(by_sheet(layout, _quantity_cells))
+        quantities = F.expr(f"if(is_header, NULL, {by_sheet(layout, _quantity_cells)})")
         if self.compat:
             sheet_rows = sheet_rows.withColumn("cells", resplit_cells("cells"))
             quantities = F.transform(quantities, legacy_cut)
         rows = with_product_code(sheet_rows, layout)
         rows = rows.withColumn("quantities", F.transform(quantities, parse_quantity))
+        if any(sheet.recomputed for sheet in layout):
+            rows = rows.withColumn("recomputed", F.expr(by_sheet(layout, _recomputed_total)))
         for catalogue in dict.fromkeys(sheet.catalogue for sheet in layout):
             rows = self.catalogues.mark_members(rows, catalogue)
         width = sheet_constant(layout, lambda sheet: sheet.width)

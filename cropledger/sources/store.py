@@ -178,12 +178,14 @@ class Transaction(StoreVersion):
         """
         rows = table.conform(rows)
         unsplit = rows.withColumn("day", F.lit(MIXED_DAYS))
-        has_room = len(self.folders(table).get(MIXED_DAYS, ())) < _MOST_UNSPLIT_FOLDERS
-        is_small = has_room and source_bytes(rows) <= SMALL_WRITE_BYTES
-        if is_small and table.day_folders is not DayFolders.ALWAYS:
-            return unsplit.coalesce(_SMALL_WRITE_FILES)
         if table.day_folders is DayFolders.NEVER:
             return unsplit.hint("rebalance")
+        if (
+            table.day_folders is DayFolders.UNLESS_SMALL
+            and len(self.folders(table).get(MIXED_DAYS, ())) < _MOST_UNSPLIT_FOLDERS
+            and source_bytes(rows) <= SMALL_WRITE_BYTES
+        ):
+            return unsplit.coalesce(_SMALL_WRITE_FILES)
         by_day = rows.withColumn("day", storage_day(table)).hint("rebalance", "day")
         return by_day.sortWithinPartitions("day", *table.sorted_by)
 

@@ -13,6 +13,7 @@ from cropledger.operators.extraction import Extractor
 from cropledger.operators.latest import rows_of_latest_stamp
 from cropledger.plans.inputs import Inputs
 from cropledger.plans.registry import named_queries
+from cropledger.sources.scratch import staged
 from cropledger.tables import MOVEMENTS
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -38,6 +39,17 @@ def test_twelve_sheets_are_extracted_in_one_scan_without_python(spark, odd_folde
     assert not re.search("SortMergeJoin|Python|Arrow", plan)
 
 
+def test_the_movements_projection_stays_small_enough_to_be_compiled(spark, odd_folder, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    inputs = Inputs(spark, odd_folder)
+    extractor = Extractor(V3, inputs.catalogues)
+    with staged(extractor.judge(inputs.sheet_rows("v3"))) as judged:
+        query = extractor.facts(judged, MOVEMENTS)._jdf.queryExecution()
+        code = spark._jvm.PythonSQLUtils.explainString(query, "codegen")
+    # The JVM only interprets methods of more than 8,000 bytes.
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8000
+
+
 def test_a_catalogue_beyond_the_limit_is_not_broadcast(plan, monkeypatch):
     monkeypatch.setattr(execution, "BROADCAST_LIMIT_BYTES", 10)
     assert "Broadcast" not in plan("extract_stock")
