@@ -7,9 +7,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from cropledger.execution import cached, join_back, spread
+from cropledger.execution import join_back, spread
 from cropledger.layouts import tables_filled
 from cropledger.operators.extraction import Extractor, refused_rows
+from cropledger.sources.scratch import staged
 from cropledger.sources.store import Store, Transaction
 from cropledger.tables import REFUSED_ROWS, Table
 
@@ -23,9 +24,9 @@ def _append_new_workbooks(transaction: Transaction, table: Table, rows: DataFram
 
 def load_sheet_rows(sheet_rows: DataFrame, store: Store, extractor: Extractor) -> None:
     """Append the rows that load to their fact tables, skipping workbooks that a table has."""
-    judged, tables = extractor.judge(spread(sheet_rows)), tables_filled(extractor.layout)
-    judged_once = cached(judged) if len(tables) > 1 else nullcontext()
-    with store.transaction() as transaction, judged_once:
+    rows, tables = extractor.judge(spread(sheet_rows)), tables_filled(extractor.layout)
+    judged_once = staged(rows) if len(tables) > 1 else nullcontext(rows)
+    with store.transaction() as transaction, judged_once as judged:
         append = partial(_append_new_workbooks, transaction)
         transaction.together(*(partial(append, t, extractor.facts(judged, t)) for t in tables))
 

@@ -90,12 +90,16 @@ def _decode_file(content: bytes, decoder: Decoder, texts: _CellTexts) -> pa.Reco
         return _arrow_rows([], texts, message)
 
 
-def _with_file_columns(files: pa.RecordBatch, decoded: dict[int, pa.RecordBatch]) -> pa.RecordBatch:
+def _with_file_columns(
+    files: pa.RecordBatch, decoded: dict[int, pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Put each file's columns before its rows, a slice at a time however large a workbook is."""
     owners = pa.concat_arrays([pa.repeat(index, len(rows)) for index, rows in decoded.items()])
     rows = pa.concat_batches(list(decoded.values()))
-    return pa.record_batch(
-        files.take(owners).columns + rows.columns, names=files.schema.names + rows.schema.names
-    )
+    names = files.schema.names + rows.schema.names
+    for start in range(0, len(rows), _ROWS_PER_BATCH):
+        part = slice(start, start + _ROWS_PER_BATCH)
+        yield pa.record_batch(files.take(owners[part]).columns + rows[part].columns, names=names)
 
 
 def _decode_partition(
@@ -108,7 +112,7 @@ def _decode_partition(
             pending[index] = _decode_file(content.as_py(), decoder, texts)
             pending_rows += len(pending[index])
             if pending_rows >= _ROWS_PER_BATCH or index == len(batch) - 1:
-                yield _with_file_columns(files, pending)
+                yield from _with_file_columns(files, pending)
                 pending, pending_rows, texts = {}, 0, _CellTexts()
 
 

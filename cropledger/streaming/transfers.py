@@ -12,15 +12,15 @@ from cropledger.analytics.transfers import (
     pair_legs,
     with_order,
 )
-from cropledger.execution import cached
 from cropledger.operators.latest import dated, on_sheets
+from cropledger.sources.scratch import staged
 from cropledger.sources.store import Store, Transaction
 from cropledger.streaming.runner import start_stream
 from cropledger.tables import TRANSFER_LEGS, TRANSFER_PAIRS
 
 
 def _match(transaction: Transaction, batch: DataFrame) -> None:
-    with cached(batch) as arrived:
+    with staged(batch) as arrived:
         reach = f"sequence(report_date - {MAX_TRANSIT_DAYS}, report_date + {MAX_TRANSIT_DAYS})"
         nearby = arrived.selectExpr(f"explode({reach}) AS report_date")
         waiting = transaction.read_around(TRANSFER_LEGS, nearby)
