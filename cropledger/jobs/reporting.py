@@ -105,7 +105,8 @@ def stage_latest_harvest(
 def merge_uploads(harvest: DataFrame, store: Store) -> None:
     """Merge the picking lines of whole uploads into the latest-harvest table.
 
-    The store remembers which uploads it has merged, so merging one again changes nothing.
+    The store remembers which uploads it has merged, so merging one again changes nothing, even if
+    its file has been replaced in the meantime.
     """
     lines, key = dated(harvest), list(MERGED_UPLOADS.columns)
     with store.transaction() as transaction:

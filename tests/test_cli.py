@@ -5,20 +5,40 @@ from __future__ import annotations
 import pytest
 
 from cropledger.cli import main
-from tests.builders import drop, report_name, small_workbook
+from cropledger.tables import DAILY_REPORTS
+from tests.builders import drop, report_name, small_workbook, values
 
 
-def test_from_dropped_file_to_printed_report(store, catalogue_folder, tmp_path, capsys):
+@pytest.fixture
+def run(store, catalogue_folder):
+    """Run a command on a store that has its catalogues."""
+
+    def run(command, *arguments):
+        main([command, store.root, *map(str, arguments)])
+
+    run("copy", "products", "categories", "outbound_products", "--folder", catalogue_folder)
+    return run
+
+
+def test_from_dropped_file_to_printed_report(run, tmp_path, capsys):
     drop(tmp_path / "drop" / report_name(), small_workbook(7.5))
-    catalogues = ["products", "categories", "outbound_products"]
-    main(["copy", store.root, *catalogues, "--folder", catalogue_folder])
-    main(["import", store.root, str(tmp_path / "drop"), "--with-reports"])
-    main(["report", store.root, "--day", "2016-04-15", "--farm", "1", "--derived-snapshots"])
+    run("import", tmp_path / "drop", "--with-reports")
+    run("report", "--day", "2016-04-15", "--farm", 1, "--derived-snapshots")
     printed = capsys.readouterr().out.replace(" ", "")
     assert "Loaded1workbooks." in printed
     assert "|1|1001|carrot|根茎类|7.500|10.500|0.000|0.000|0.000|6.000|" in printed
 
 
+def test_a_corrected_file_reaches_the_stored_report(run, store, tmp_path):
+    drop(tmp_path / "drop" / report_name(), small_workbook(7500), modified=1.5e9)
+    run("watch", tmp_path / "drop", "--with-reports")
+    assert values(store.read(DAILY_REPORTS), "harvest_kg premium_stock") == [(7500, 7503)]
+    drop(tmp_path / "drop" / report_name(), small_workbook(7.5), modified=1.5e9 + 60)
+    run("replace-resent", tmp_path / "drop")
+    run("rebuild-reports", "--derived-snapshots", "--days", "2016-04-15")
+    assert values(store.read(DAILY_REPORTS), "harvest_kg premium_stock") == [(7.5, 10.5)]
+
+
 def test_a_store_without_catalogues_imports_nothing(store, tmp_path):
     drop(tmp_path / "drop" / report_name(), small_workbook(7.5))
     with pytest.raises(SystemExit, match="lacks products"):
