@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cropledger.execution import cached
 from cropledger.jobs.importing import DEFAULT_OPTIONS, ImportOptions, stage_import
 from cropledger.jobs.reporting import stage_import_and_report
 from cropledger.sources.catalogues import Catalogues
-from cropledger.sources.store import Store
+from cropledger.sources.store import Store, Transaction
 from cropledger.streaming.runner import start_stream
 
 
@@ -30,5 +30,10 @@ def start_importing(
     """
     options = replace(options, first_to_arrive=True)
     job = stage_import_and_report if with_reports else stage_import
-    stage = partial(job, catalogues=catalogues, options=options)
+
+    def stage(transaction: Transaction, batch: DataFrame) -> None:
+        # Spark cannot prune a micro-batch's columns, so each look at names would reopen the files.
+        with cached(batch):
+            job(transaction, batch, catalogues, options)
+
     return start_stream(files, store, "import", stage, interval)
