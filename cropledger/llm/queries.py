@@ -13,15 +13,30 @@ from pyspark.sql import functions as F
 
 from cropledger.execution import spread
 from cropledger.llm.decontamination import find_leaks
-from cropledger.llm.frames import or_empty
+from cropledger.llm.frames import literal_table, or_empty
 from cropledger.llm.language_id import LanguageProfiles, language_of, learn_profiles
+from cropledger.llm.license_scan import scan_licenses
 from cropledger.llm.line_dedup import dedup_lines
 from cropledger.llm.near_duplicates import near_duplicate_classes
 from cropledger.llm.packing import WINDOW, place_pieces
+from cropledger.llm.quality import clean_lines, is_thin, text_statistics
+from cropledger.llm.sharding import assign_shards
 from cropledger.llm.tokenizing import Vocabulary, cut_into_pieces
+from cropledger.llm.url_filter import ALLOW, BLOCK, judge_urls
+from cropledger.sources.scratch import scratch_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+N_SHARDS = 40
+
+# Host, path and verdict of the rules for the ``pages`` table.
+URL_RULES = (
+    ("org", "/", ALLOW),
+    ("example.org", "/es/", BLOCK),
+    ("example.org", "/en/1", BLOCK),
+    ("com", "/fr/", ALLOW),
+    ("com", "/de/", BLOCK),
+)
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -33,6 +48,67 @@ def _documents(spark: SparkSession, folder: str, *more_columns: str) -> DataFram
     return spread(read_table(spark, folder, "documents").select("doc_id", "text", *more_columns))
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host and path, the rule that decides it, and the verdict; allow by default."""
+    rules = literal_table(spark, URL_RULES, "host string, path string, verdict string")
+    return judge_urls(read_table(spark, folder, "pages"), rules).drop("url")
+
+
+def _listed(labels: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the licenses named by exact phrases, and those found by any means.
+
+    The score is 1 with an exact phrase, else the best containment of a template, else 0.
+    """
+    phrases, notices = F.col("phrases"), F.col("notices")
+    has_phrase = (F.size(phrases) > 0).cast("double")
+    return scan_licenses(_documents(spark, folder)).select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("bigint").alias("n_base"),
+        F.array_min(phrases["start"]).alias("first_word"),
+        F.array_max(phrases["start"]).alias("last_word"),
+        _listed(phrases["label"]).alias("base_labels"),
+        _listed(F.concat(phrases["label"], notices["label"])).alias("labels"),
+        F.greatest(has_phrase, F.array_max(notices["containment"])).alias("score"),
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its counts, whether these alone reject it, and whether it survives cleaning."""
+    cleaned = clean_lines(_documents(spark, folder))
+    thin = is_thin(F.col("counts"))
+    return cleaned.withColumn("counts", text_statistics("text")).select(
+        "doc_id",
+        "counts.*",
+        thin.alias("base_failed"),
+        (~thin & F.col("cleaned.passed")).alias("kept"),
+        F.size(F.array_compact("cleaned.faults")).cast("bigint").alias("n_removed_lines"),
+        "cleaned.lost_share",
+    )
+
+
+def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's shard, of 40 with nearly equal bytes, and as ``slot`` its position there."""
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", "text", F.crc32(or_empty("text")).alias("text_crc32")
+    )
+    return assign_shards(docs, scratch_folder(spark, "slot-maps"), N_SHARDS).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("position").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+        "map_version",
+    )
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
