@@ -90,8 +90,8 @@ def remove_lines(
 
 def _batch_number(lines: DataFrame, n_batches: int) -> Column:
     """Number id ranges of about equal size from the largest ids down; null ids come last."""
-    shares = [n / n_batches for n in range(1, n_batches)]
-    edges = [int(edge) for edge in lines.approxQuantile("doc_id", shares, 0.01)]
+    shares = [n / n_batches for n in range(n_batches)]
+    edges = (lines.agg(F.percentile_approx("doc_id", shares, 1000)).first()[0] or [])[1:]
     above = sum(((F.col("doc_id") <= edge).cast("int") for edge in edges), F.lit(0))
     return F.coalesce(above, F.lit(n_batches - 1))
 

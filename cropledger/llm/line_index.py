@@ -13,7 +13,6 @@ import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,13 +78,17 @@ class LineIndex:
                 F.max("doc_id").cast("bigint").alias("owner"),
             )
             with cached(per_line) as tallies:
-                unseen = tallies.select("line_hash", "owner")
-                for run in runs:
-                    unseen = unseen.join(self._read(run).hint("merge"), "line_hash", "left_anti")
-                entries = tallies.drop("owner").join(unseen.hint("merge"), "line_hash", "left")
+                owned = self.unseen(tallies.select("line_hash", "owner"))
+                entries = tallies.drop("owner").join(owned.hint("merge"), "line_hash", "left")
                 self._write(entries, 0, batch_no, batch_no)
         self._compact()
 
+    def unseen(self, lines: DataFrame) -> DataFrame:
+        """The rows whose ``line_hash`` is in no run."""
+        for run in self.runs():
+            lines = lines.join(self._read_bucketed(run).hint("merge"), "line_hash", "left_anti")
+        return lines
+
     def entries(self) -> DataFrame:
         """Every known ``line_hash`` with its ``n_docs`` over all batches and its ``owner``."""
         return self._merged(self.runs())
@@ -99,10 +102,11 @@ class LineIndex:
             self._write(self._merged(newest), newest[0].level + 1, newest[0].first, newest[-1].last)
 
     def _merged(self, runs: Sequence[Run]) -> DataFrame:
+        """Read as plain files: Spark 4.1 can leave groups apart in a union of bucketed scans."""
         if not runs:
             return literal_table(self._spark, [], _COLUMNS)
         return (
-            reduce(DataFrame.union, map(self._read, runs))
+            self._read_plain(*runs)
             .groupBy("line_hash")
             .agg(F.sum("n_docs").alias("n_docs"), F.max("owner").alias("owner"))
         )
@@ -115,9 +119,12 @@ class LineIndex:
             writer = entries.write.bucketBy(buckets, "line_hash").sortBy("line_hash")
             writer.saveAsTable(table, format="parquet", path=path)
 
-    def _read(self, run: Run) -> DataFrame:
+    def _read_plain(self, *runs: Run) -> DataFrame:
+        return self._spark.read.schema(_COLUMNS).parquet(*(run.path for run in runs))
+
+    def _read_bucketed(self, run: Run) -> DataFrame:
         if run.buckets != shuffle_partitions(self._spark):
-            return self._spark.read.schema(_COLUMNS).parquet(run.path)
+            return self._read_plain(run)
         with self._table_name() as table:
             self._spark.sql(
                 f"CREATE TABLE {table} ({_COLUMNS}) USING parquet CLUSTERED BY (line_hash) "
