@@ -27,7 +27,7 @@ CONTEXT_CHARS = 40
 _KEY_CHARACTER = r"[A-Za-z0-9+/_-]"
 _LONG_TOKEN = (
     rf"(?<!{_KEY_CHARACTER})(?={_KEY_CHARACTER}{{16}})(?![A-Z]?[a-z]++(?!{_KEY_CHARACTER}))"
-    rf"{_KEY_CHARACTER}++(?:\.{_KEY_CHARACTER}{{16,}}+){{0,4}}={{0,2}}(?![\w\"'])"
+    rf"{_KEY_CHARACTER}++(?:\.{_KEY_CHARACTER}{{16,}}+){{0,4}}(?:={{1,2}}+(?![\w\"']))?"
 )
 _ASSIGNED_VALUE = (
     r"""(?:(?<==\s?["']?)|(?<=:\s?["'])|(?<=:\s)(?=\S{0,40}[0-9]))[^\s"'=][^\s"',;]{5,}+"""
