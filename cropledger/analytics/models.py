@@ -31,7 +31,7 @@ SHARE_CATEGORIES = dict(zip(("root_share", "leaf_share", "fruit_share"), CATEGOR
 SHARES = (*SHARE_CATEGORIES, "other_share")
 
 _COEFFICIENT_DECIMALS = 5
-_MIN_TRAINING_CASES = 30
+_MOST_ITERATIONS = 1000
 _CLUSTERING_ATTEMPTS = 20
 _MIXES_PER_TASK = 500_000
 
@@ -48,9 +48,8 @@ def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 def _fit_linear(
     estimator: Estimator, training: DataFrame, features: Sequence[str]
 ) -> Column | None:
-    """The fitted linear predictor of ``label``; ``None`` if there is too little to learn from."""
-    cases, varied = training.selectExpr("count(*)", "min(label) < max(label)").first()
-    if cases < _MIN_TRAINING_CASES or not varied:
+    """The fitted linear predictor of ``label``; ``None`` without two different labels to fit."""
+    if not training.selectExpr("min(label) < max(label)").first()[0]:
         return None
     model = estimator.fit(_with_vector(training, features))
     weights = {"1": model.intercept, **dict(zip(features, model.coefficients))}
@@ -87,7 +86,7 @@ def next_day_harvest(harvest: DataFrame, forecast: DataFrame, cutoff: date) -> D
 
     The model moves the median of the series' last seven harvests by what yesterday's harvest, the
     weekday and the farm's own forecast say. The forecast is first corrected by how far that farm
-    used to be off before ``cutoff``.
+    used to be off before ``cutoff``. Without any past to fit, it moves half way to the forecast.
     """
     history = cut_lineage(_harvest_history(harvest, forecast))
     is_past = f"target_date < DATE '{cutoff.isoformat()}'"
@@ -162,7 +161,8 @@ def expiry_risk(movements: DataFrame, catalogues: Catalogues, cutoff: date) -> D
     """The chance that premium stock suffers an expiry loss, for each day from ``cutoff`` on.
 
     It is learnt from how much stock is left over, how perishable its category proved before
-    ``cutoff``, and how often this farm lost some of this product lately.
+    ``cutoff``, and how often this farm lost some of this product lately. If the past holds only one
+    outcome, nothing can be fitted and that last rate is the answer.
     """
     days = cut_lineage(_expiry_cases(movements, catalogues))
     is_past = f"report_date < DATE '{cutoff.isoformat()}'"
@@ -217,10 +217,14 @@ def peer_groups(mixes: DataFrame, groups: int = 4) -> DataFrame:
     # The seeding samples by position, so the farms get positions that depend on the data alone.
     parts = groups + distinct_mixes // _MIXES_PER_TASK
     placed = mixes.repartition(parts, "farm").sortWithinPartitions("farm")
-    k_means = KMeans(k=wanted, initSteps=wanted, tol=1e-6, maxIter=1000, predictionCol="cluster_no")
+    k_means = KMeans(
+        k=wanted, initSteps=wanted, tol=1e-6, maxIter=_MOST_ITERATIONS, predictionCol="cluster_no"
+    )
     with cached(_with_vector(placed, SHARES)) as points:
         for seed in range(_CLUSTERING_ATTEMPTS):
             model = k_means.setSeed(seed).fit(points)
+            if model.summary.numIter >= _MOST_ITERATIONS:
+                raise RuntimeError(f"k-means did not settle in {_MOST_ITERATIONS} iterations")
             sizes = model.summary.clusterSizes
             if len(sizes) == wanted and all(sizes):
                 return model.transform(_with_vector(mixes, SHARES)).drop("features")

@@ -17,7 +17,7 @@ from cropledger.functions.stamps import date_text
 from cropledger.sources.catalogues import Catalogues
 from cropledger.sources.folder import TableFolder
 from cropledger.sources.store import MIXED_DAYS, Store
-from cropledger.tables import FORECAST, HARVEST, DayFolders, Table, TableSource
+from cropledger.tables import FORECAST, HARVEST, Table, TableSource
 
 
 def copy_tables(source: TableSource, store: Store, tables: Iterable[Table]) -> None:
@@ -77,7 +77,7 @@ def compact(store: Store, table: Table) -> None:
     with store.transaction() as transaction:
         folders = transaction.folders(table)
         days = [day for day, held in folders.items() if len(held) > 1]
-        if MIXED_DAYS in folders and table.day_folders is not DayFolders.NEVER:
+        if MIXED_DAYS in folders and table.by_day:
             days.append(MIXED_DAYS)
         if days:
             transaction.replace(table, transaction.read(table, days), days)

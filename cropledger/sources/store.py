@@ -22,23 +22,17 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropledger.execution import concurrently, source_bytes
+from cropledger.execution import concurrently
 from cropledger.functions.filenames import stamp_from_filename
 from cropledger.functions.stamps import leading_date
 from cropledger.sources.filesystem import FileSystem
-from cropledger.tables import UPLOADS, DayFolders, Table
+from cropledger.tables import UPLOADS, Table
 
-# Days are named yyyy-MM-dd. These two names stand for rows without a date and for folders that
-# are not split by day.
+# Days are named yyyy-MM-dd. These two names stand for rows without a date, and for the folders of
+# adopted data and of tables that are not kept by day.
 UNDATED = "undated"
 MIXED_DAYS = "mixed"
 
-# Splitting a small write by day would only make tiny files. Every read of a day has to scan the
-# unsplit folders, though, so a table gets only a few of them.
-SMALL_WRITE_BYTES = 128 << 20
-_SMALL_WRITE_FILES = 8
-_MOST_UNSPLIT_FOLDERS = 8
-
 
 class ConcurrentWriteError(RuntimeError):
     """Another job published while this one ran. Nothing was changed; run it again."""
@@ -49,7 +43,7 @@ def storage_day(table: Table) -> Column:
 
     Rows about a file go by the stamp in its name, so that equal names always share a day.
     """
-    if table.day_folders is DayFolders.NEVER:
+    if not table.by_day:
         return F.lit(MIXED_DAYS)
     if "report_date" in table.columns:
         day = F.col("report_date")
@@ -177,15 +171,8 @@ class Transaction(StoreVersion):
         Rebalancing gathers a small day into one file and spreads a huge one over many tasks.
         """
         rows = table.conform(rows)
-        unsplit = rows.withColumn("day", F.lit(MIXED_DAYS))
-        if table.day_folders is DayFolders.NEVER:
-            return unsplit.hint("rebalance")
-        if (
-            table.day_folders is DayFolders.UNLESS_SMALL
-            and len(self.folders(table).get(MIXED_DAYS, ())) < _MOST_UNSPLIT_FOLDERS
-            and source_bytes(rows) <= SMALL_WRITE_BYTES
-        ):
-            return unsplit.coalesce(_SMALL_WRITE_FILES)
+        if not table.by_day:
+            return rows.withColumn("day", F.lit(MIXED_DAYS)).hint("rebalance")
         by_day = rows.withColumn("day", storage_day(table)).hint("rebalance", "day")
         return by_day.sortWithinPartitions("day", *table.sorted_by)
 

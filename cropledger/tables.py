@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from enum import Enum, auto
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -13,25 +12,17 @@ QUANTITY = "decimal(18,3)"
 TOTAL = "decimal(38,3)"
 
 
-class DayFolders(Enum):
-    """When the store splits a table's rows into one folder per day."""
-
-    NEVER = auto()
-    UNLESS_SMALL = auto()
-    ALWAYS = auto()
-
-
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's name, column types and arrangement in a store.
 
-    Within a day's files rows are ``sorted_by`` the columns that readers filter on, so that
-    Parquet's statistics let them skip the rest.
+    A table that is kept ``by_day`` has one folder per day. Within a day's files rows are
+    ``sorted_by`` the columns that readers filter on, so that Parquet's statistics skip the rest.
     """
 
     name: str
     columns: Mapping[str, str]
-    day_folders: DayFolders = DayFolders.NEVER
+    by_day: bool = False
     sorted_by: tuple[str, ...] = ()
 
     @property
@@ -99,7 +90,7 @@ SHEET_ROWS = Table(
 FARM_SNAPSHOTS = Table(
     "farm_snapshots",
     {**_typed("string", "farm", "product_code", "stamp"), **_typed(QUANTITY, *SNAPSHOT_MEASURES)},
-    DayFolders.UNLESS_SMALL,
+    by_day=True,
 )
 REPORT_REQUESTS = Table(
     "report_requests",
@@ -119,7 +110,7 @@ UPLOADS = Table(
         **_typed("string", "upload_id", "stamp", "farm", "filename", "path"),
         "modified_at": "timestamp",
     },
-    DayFolders.UNLESS_SMALL,
+    by_day=True,
 )
 _FACT_PREFIX = {
     **_typed("string", "row_id", "upload_id"),
@@ -133,7 +124,7 @@ HARVEST = Table(
         **_typed("string", "sheet", "plot", "harvest_date", "picker", "production_order"),
         **_typed(QUANTITY, "harvest_kg", "residue_kg", "area"),
     },
-    DayFolders.UNLESS_SMALL,
+    by_day=True,
     sorted_by=("farm",),
 )
 MOVEMENTS = Table(
@@ -184,7 +175,7 @@ MOVEMENTS = Table(
         "standard_destination": "string",
         "standard_sold": QUANTITY,
     },
-    DayFolders.UNLESS_SMALL,
+    by_day=True,
     sorted_by=("sheet",),
 )
 FORECAST = Table(
@@ -194,7 +185,7 @@ FORECAST = Table(
         **_typed("string", "sheet", "product_name", "category_name"),
         **_typed(QUANTITY, *FORECAST_DAYS, *FORECAST_WEEKDAYS, "next_week_total", *FORECAST_MONTHS),
     },
-    DayFolders.UNLESS_SMALL,
+    by_day=True,
 )
 FACT_TABLES = (HARVEST, MOVEMENTS, FORECAST)
 
@@ -207,7 +198,7 @@ REFUSED_FILES = Table(
         "modified_at": "timestamp",
         **_typed("string", "filename", "reason", "error"),
     },
-    DayFolders.UNLESS_SMALL,
+    by_day=True,
 )
 REFUSED_ROWS = Table(
     "refused_rows",
@@ -219,7 +210,7 @@ REFUSED_ROWS = Table(
         "cells": "array<string>",
         "reason": "string",
     },
-    DayFolders.UNLESS_SMALL,
+    by_day=True,
 )
 
 # Tables derived from the facts.
@@ -228,20 +219,20 @@ _FARM_DAY_PRODUCT = {"farm": "string", "report_date": "date", "product_code": "s
 SNAPSHOTS = Table(
     "snapshots",
     {**_typed("string", "farm", "product_code", "stamp"), **_typed(TOTAL, *SNAPSHOT_MEASURES)},
-    DayFolders.UNLESS_SMALL,
+    by_day=True,
 )
 LATEST_HARVEST = Table(
     "latest_harvest",
     {**_FARM_DAY_PRODUCT, "stamp": "string", "line_count": "bigint", "harvest_kg": TOTAL},
-    DayFolders.UNLESS_SMALL,
+    by_day=True,
 )
 MERGED_UPLOADS = Table(
-    "merged_uploads", {"upload_id": "string", "report_date": "date"}, DayFolders.UNLESS_SMALL
+    "merged_uploads", {"upload_id": "string", "report_date": "date"}, by_day=True
 )
 LATEST_SNAPSHOTS = Table(
     "latest_snapshots",
     {**_FARM_DAY_PRODUCT, "stamp": "string", **_typed(QUANTITY, *SNAPSHOT_MEASURES)},
-    DayFolders.UNLESS_SMALL,
+    by_day=True,
 )
 DAILY_REPORTS = Table(
     "daily_reports",
@@ -251,7 +242,7 @@ DAILY_REPORTS = Table(
         **_typed("string", "product_code", "product_name", "category_name"),
         **_typed(TOTAL, *REPORT_MEASURES),
     },
-    DayFolders.ALWAYS,
+    by_day=True,
 )
 TRANSFER_LEGS = Table(
     "transfer_legs",
@@ -260,7 +251,7 @@ TRANSFER_LEGS = Table(
         **_typed("string", "row_id", "grade", "direction", "transfer_order"),
         "kg": QUANTITY,
     },
-    DayFolders.UNLESS_SMALL,
+    by_day=True,
 )
 TRANSFER_PAIRS = Table(
     "transfer_pairs",
@@ -278,7 +269,7 @@ UPLOAD_TALLIES = Table(
         **_typed("string", "farm", "stamp", "name_key"),
         "upload_count": "bigint",
     },
-    DayFolders.UNLESS_SMALL,
+    by_day=True,
 )
 UPLOAD_ACTIVITY = Table(
     "upload_activity",

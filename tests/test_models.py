@@ -78,6 +78,17 @@ def test_models_cope_with_odd_rows_and_with_nothing_to_learn_from(spark, odd_fol
     assert 0 <= chances.min() and chances.max() <= 1
 
 
+def test_ten_cases_are_enough_to_fit_a_model(spark):
+    def series(product: int, first_day: int) -> list[tuple]:
+        return [("北京", str(product), f"201604{first_day + n}08", kg) for n, kg in enumerate((9, 29))]
+
+    lines = [line for product in range(10) for line in series(product, 11)] + series(10, 18)
+    lines[1] = (*lines[1][:3], 30)
+    harvest = frame(spark, HARVEST, lines, "farm product_code stamp harvest_kg")
+    predicted = models.next_day_harvest(harvest, frame(spark, FORECAST, []), date(2016, 4, 15))
+    assert values(predicted, "predicted_kg") == [(pytest.approx(29.1, abs=0.01),)]
+
+
 def test_no_farm_is_nearer_to_another_group(spark, inputs):
     farms = cluster_farms_by_mix(spark, inputs.root)
     table = np.array(values(farms.drop("farm")))

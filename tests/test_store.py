@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cropledger.jobs import maintenance
+from cropledger.plans.upkeep import backfill_harvest_date
 from cropledger.sources.folder import TableFolder
 from cropledger.sources.scratch import scratch_folder
 from cropledger.sources.store import MIXED_DAYS, UNDATED, ConcurrentWriteError, Store, Transaction
@@ -78,17 +79,11 @@ def test_a_huge_day_is_written_by_many_tasks_in_sheet_order(spark, store, settin
     assert all(tags == sorted(tags) for tags in files)
 
 
-def test_only_a_few_small_writes_stay_unsplit(spark, tmp_path):
-    store = Store(spark, str(tmp_path))
-    for _ in range(9):
-        append(store, HARVEST, LINES[:2])
-    folders = {day: len(held) for day, held in store.current().folders(HARVEST).items()}
-    assert store.current().number == 9
-    assert folders == {MIXED_DAYS: 8, "2016-04-15": 1, "2016-04-16": 1}
-    assert row_ids(store.read(HARVEST, ["2016-04-15"])) == "a" * 9
-    maintenance.compact(store, HARVEST)
-    assert len(store.current().folders(HARVEST)[MIXED_DAYS]) == 1
-    assert row_ids(store.read(HARVEST)) == "a" * 9 + "b" * 9
+def test_a_named_query_stores_even_a_small_table_by_day(spark, odd_folder):
+    files = backfill_harvest_date(spark, odd_folder).inputFiles()
+    day = Store(spark, files[0].rsplit("/", 4)[0]).read(HARVEST, ["2016-04-15"])
+    assert day.inputFiles() == [path for path in files if "day=2016-04-15" in path] != files
+    assert {stamp[:8] for (stamp,) in values(day, "stamp")} == {"20160415"}
 
 
 def test_adopted_data_is_read_in_place_and_never_changed(spark, store, tmp_path):
