@@ -91,8 +91,8 @@ def _level_processes(bags: Bags, horizons: np.ndarray) -> Iterator[tuple[np.ndar
         goes_low = _uniform(scramble(seed + 1)) * (high - low) < middle - low
         wait = _waiting_time(scramble(seed + 2))
         horizon, weight = horizons[bags.owners[entry]], bags.weights[entry]
-        parts = []
-        for branch, start, stop, inherits in (3, low, middle, goes_low), (4, middle, high, ~goes_low):
+        halves, parts = ((3, low, middle, goes_low), (4, middle, high, ~goes_low)), []
+        for branch, start, stop, inherits in halves:
             first = np.where(inherits, point, point + wait / (stop - start))
             on = np.flatnonzero((first <= horizon) & (start < weight))
             parts.append((entry[on], start[on], stop[on], scramble(seed[on] + branch), first[on]))

@@ -140,7 +140,8 @@ def _search_partition(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in chunks(batch["text"]) if index.partitions else ():
-            documents, items, shares = _search(batch["text"][rows], index, containment.shingle_words)
+            texts = batch["text"][rows]
+            documents, items, shares = _search(texts, index, containment.shingle_words)
             leaked = shares >= containment.threshold
             yield (
                 batch[rows]
@@ -182,7 +183,8 @@ def find_leaks(
     schema = texts.drop("text").schema.add(benchmark.schema["item_id"]).add("containment", "double")
     per_block = []
     for items in _item_blocks(benchmark, containment.block_bytes):
-        search = partial(_search_partition, index=_index(items, containment), containment=containment)
+        index = _index(items, containment)
+        search = partial(_search_partition, index=index, containment=containment)
         per_block.append(stored(texts.mapInArrow(search, schema), "leaks"))
     return reduce(DataFrame.union, per_block)
 

@@ -92,7 +92,9 @@ def _places(words: Column, phrase: Notice) -> Column:
     return F.when(F.array_contains(words, wanted[0]), places).otherwise(F.array())
 
 
-def _outlines(texts: DataFrame, templates: Sequence[Notice], phrases: Sequence[Notice]) -> DataFrame:
+def _outlines(
+    texts: DataFrame, templates: Sequence[Notice], phrases: Sequence[Notice]
+) -> DataFrame:
     """All that is needed of each text, so that it is split into words only once.
 
     A block keeps just the words that some template has, since no other can add to an overlap.
@@ -154,13 +156,14 @@ def scan_licenses(
     outlines = stored(outlines, "license-outlines")
     blocks = outlines.select("doc_id", F.posexplode("blocks").alias("block_no", "tokens"))
     label = F.get(F.lit([notice.label for notice in templates]).cast("array<string>"), "template")
+    notice = F.struct("block_no", label.alias("label"), "containment")
     found = (
         containment_join(blocks, [template.words for template in templates], threshold)
         .groupBy(F.col("doc_id").alias("found_in"), "block_no")
         .agg(F.collect_set(F.struct("template", "shared", "containment")).alias("matches"))
         .select("found_in", "block_no", F.inline(_unexplained(F.col("matches"))))
         .groupBy("found_in")
-        .agg(F.collect_set(F.struct("block_no", label.alias("label"), "containment")).alias("found"))
+        .agg(F.collect_set(notice).alias("found"))
     )
     return outlines.join(found, F.col("doc_id").eqNullSafe(F.col("found_in")), "left").select(
         "doc_id",

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropledger.execution import cached, computed_once
-from cropledger.llm.frames import ascii_lower, lookup_side, or_empty, stored
+from cropledger.llm.frames import ascii_lower, lookup_side, or_empty, stored, unused_name
 
 MAX_TRAINING_ROWS = 100_000
 CONTEXT_CHARS = 40
@@ -76,7 +76,9 @@ def find_candidates(
     missing path is empty, and rows equal in id, path and text are reported once.
     """
     path = or_empty(docs[path_col]) if path_col else F.lit("")
-    texts = docs.select(docs[id_col].alias("doc_id"), path.alias("path"), docs[text_col].alias("text"))
+    texts = docs.select(
+        docs[id_col].alias("doc_id"), path.alias("path"), docs[text_col].alias("text")
+    )
 
     def in_context(candidate: Column, number: Column) -> Column:
         gap = F.get("gaps", number)
@@ -174,8 +176,8 @@ def train_secret_model(
             numTrees=n_trees, maxDepth=max_depth, minInstancesPerNode=3, seed=0
         ).fit(cases)
     node = r"If \(feature (?P<feature>\d+) <= (?P<limit>\S+)\)|Predict: (?P<vote>\S+)"
-    trees = (_tree_sql(re.finditer(node, tree.toDebugString), list(features)) for tree in forest.trees)
-    return SecretModel(dictionary, tuple(trees))
+    trees = (re.finditer(node, tree.toDebugString) for tree in forest.trees)
+    return SecretModel(dictionary, tuple(_tree_sql(nodes, list(features)) for nodes in trees))
 
 
 def score_candidates(candidates: DataFrame, model: SecretModel) -> DataFrame:
@@ -183,7 +185,8 @@ def score_candidates(candidates: DataFrame, model: SecretModel) -> DataFrame:
     votes = F.array(*map(F.expr, model.trees))
     # Summing through a lambda keeps the forest out of one generated method that is too large.
     score = F.aggregate(votes, F.lit(0.0), lambda total, vote: total + vote) / len(model.trees)
-    described = computed_once(candidates, "features", F.struct(*_features(model.dictionary).values()))
+    features = F.struct(*_features(model.dictionary).values())
+    described = computed_once(candidates, "features", features)
     return computed_once(described, "score", score).drop("features")
 
 
@@ -216,14 +219,16 @@ def redact_secrets(
     """``docs`` with each result of ``find_secrets`` replaced in its text; all else is unchanged."""
     spans = F.sort_array(F.collect_set(F.expr("struct(start, start + length AS stop)")))
     cuts = stored(secrets.groupBy("doc_id", "text_hash").agg(spans.alias("spans")), "secrets")
-    text, spans = docs[text_col], cuts["spans"]
+    name = unused_name(docs, "cut")
+    text, cut = docs[text_col], F.col(name)
     between = F.zip_with(
-        F.concat(F.array(F.lit(0)), spans["stop"]),
-        F.concat(spans["start"], F.array(F.length(text))),
+        F.concat(F.array(F.lit(0)), cut["spans"]["stop"]),
+        F.concat(cut["spans"]["start"], F.array(F.length(text))),
         lambda start, stop: F.substr(text, start + 1, stop - start),
     )
-    redacted = F.coalesce(F.array_join(between, replacement), text).alias(text_col)
-    same_document = docs[id_col].eqNullSafe(cuts["doc_id"]) & (F.xxhash64(text) == cuts["text_hash"])
-    return docs.join(lookup_side(cuts), same_document, "left").select(
-        *(redacted if name == text_col else docs[at] for at, name in enumerate(docs.columns))
+    same_document = docs[id_col].eqNullSafe(cut["doc_id"]) & (F.xxhash64(text) == cut["text_hash"])
+    return (
+        docs.join(lookup_side(cuts.select(F.struct("*").alias(name))), same_document, "left")
+        .withColumn(text_col, F.coalesce(F.array_join(between, replacement), text))
+        .drop(name)
     )

@@ -45,7 +45,7 @@ def assign_shards(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Add ``size``, ``virtual_slot``, ``shard``, the gapless ``position`` there and ``map_version``.
+    """Add ``size``, ``virtual_slot``, ``shard``, a gapless ``position`` there and ``map_version``.
 
     The newest map in ``map_folder``, or a new one of ``n_slots``, is balanced for these documents
     and stored as a further version if that changed it. Take many times more slots than shards.

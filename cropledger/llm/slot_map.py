@@ -60,7 +60,8 @@ class SlotMap:
                     return min(helpful, key=lambda slot: (abs(gap - 2 * slot_bytes[slot]), slot))
             return None
 
-        for slot in sorted(range(len(shards)), key=lambda s: (shards[s] >= n_shards, -slot_bytes[s])):
+        heaviest_first = sorted(range(len(shards)), key=lambda slot: -slot_bytes[slot])
+        for slot in sorted(heaviest_first, key=lambda slot: shards[slot] >= n_shards):
             put(slot, shards[slot] if shards[slot] < n_shards else lightest())
         while (slot := best_move(target := lightest())) is not None:
             members[shards[slot]].remove(slot)

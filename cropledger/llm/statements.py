@@ -2,8 +2,8 @@
 
 URL_VERDICTS_SQL = """
 WITH rules(host, path, verdict) AS (
-    VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
-        ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
+    VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'),
+        ('example.org', '/en/1', 'block'), ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
 ), addresses AS (
     SELECT page_id, CASE WHEN contains(url, '://')
         THEN split_part(split_part(substr(url, strpos(url, '://') + 3), '?', 1), '#', 1)

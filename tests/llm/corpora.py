@@ -27,7 +27,9 @@ CLASHING_NAMES = (
 
 def words(random: Random, count: int, language: str = "aa") -> list[str]:
     """Random words of an invented language."""
-    return ["".join(random.choices(SYLLABLES[language], k=random.randint(2, 4))) for _ in range(count)]
+    return [
+        "".join(random.choices(SYLLABLES[language], k=random.randint(2, 4))) for _ in range(count)
+    ]
 
 
 def prose(random: Random, count: int, language: str = "aa") -> str:

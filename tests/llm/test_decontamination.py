@@ -60,7 +60,9 @@ def test_leaks_match_a_comparison_of_all_pairs(spark, block_bytes):
 
 def test_only_rows_that_hold_an_item_go(spark, no_broadcasts):
     item = prose(Random(12), 20)
-    rows = [(1, f"a {item} b"), (1, f"a {item} b"), (1, "clean"), (None, item), (None, "x"), (2, None)]
+    rows = [
+        (1, f"a {item} b"), (1, f"a {item} b"), (1, "clean"), (None, item), (None, "x"), (2, None)
+    ]
     benchmark = table(spark, [(None, item), (5, "b")], ITEMS)
     kept = drop_contaminated(with_clashes(documents(spark, rows)), benchmark)
     assert tuples(kept.select("doc_id", "text")) == [(None, "x"), (1, "clean"), (2, None)]
@@ -78,5 +80,7 @@ def test_query_flags_what_a_comparison_of_all_pairs_does(spark, small_folder):
     docs = tuples(read_table(spark, small_folder, "documents").select("doc_id", "text"))
     leaks = brute_force(docs, tuples(read_table(spark, small_folder, "benchmark")))
     counts = [(doc_id, sum(leak[0] == doc_id for leak in leaks)) for doc_id, _ in docs]
-    result = benchmark_contamination(spark, small_folder).select("doc_id", "n_items", "contaminated")
+    result = benchmark_contamination(spark, small_folder).select(
+        "doc_id", "n_items", "contaminated"
+    )
     assert leaks and tuples(result) == [(doc_id, count, count > 0) for doc_id, count in counts]

@@ -65,7 +65,9 @@ def test_short_unseen_texts_are_recognised(spark, profiles):
 def test_the_whole_text_counts(spark, profiles):
     random = Random(4)
     text = prose(random, 2000, "aa") + prose(random, 150_000, "bb")
-    assert documents(spark, [(1, text)]).select(language_of("text", profiles)).first()[0].lang == "bb"
+    assert documents(spark, [(1, text)]).select(
+        language_of("text", profiles)
+    ).first()[0].lang == "bb"
 
 
 def test_texts_without_letters_are_undetermined(spark, profiles):
@@ -97,7 +99,9 @@ def test_query_is_accurate_and_never_learns_from_held_out_labels(spark, small_fo
     rows = tuples(read_table(spark, small_folder, "documents").select("doc_id", "text", "lang"))
     held_out = {doc_id: lang for doc_id, _, lang in rows if zlib.crc32(b"%d" % doc_id) % 5 == 0}
     spoiled = [(doc_id, text, "zz" if doc_id in held_out else lang) for doc_id, text, lang in rows]
-    table(spark, spoiled, f"doc_id bigint, {LABELLED}").write.parquet(f"{tmp_path}/documents.parquet")
+    table(
+        spark, spoiled, f"doc_id bigint, {LABELLED}"
+    ).write.parquet(f"{tmp_path}/documents.parquet")
     result = tuples(document_languages(spark, str(tmp_path)))
     assert result == tuples(document_languages(spark, small_folder))
     guesses = {doc_id: guess for doc_id, is_held_out, guess, _ in result if is_held_out}

@@ -19,7 +19,9 @@ from tests.llm.corpora import (
     with_clashes,
 )
 
-PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+PHRASES = {
+    "under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"
+}
 
 
 def words_of(text: str | None) -> list[str]:
@@ -32,7 +34,9 @@ def test_the_filters_lose_no_pair_and_repeat_none(spark, no_broadcasts, threshol
     random = Random(2)
 
     def tokens(most: int) -> list[str]:
-        return sorted({f"t{int(random.paretovariate(0.6)) % 40}" for _ in range(random.randint(0, most))})
+        return sorted(
+            {f"t{int(random.paretovariate(0.6)) % 40}" for _ in range(random.randint(0, most))}
+        )
 
     templates, blocks = [tokens(14) for _ in range(25)], [tokens(40) for _ in range(300)]
     expected = [
@@ -84,7 +88,9 @@ def test_own_templates_without_phrases(spark):
 
 def test_query_counts_phrases_like_a_word_by_word_search(spark, small_folder):
     expected = []
-    for doc_id, text in tuples(read_table(spark, small_folder, "documents").select("doc_id", "text")):
+    for doc_id, text in tuples(
+        read_table(spark, small_folder, "documents").select("doc_id", "text")
+    ):
         words = words_of(text)
         places = {
             at: label
@@ -93,7 +99,9 @@ def test_query_counts_phrases_like_a_word_by_word_search(spark, small_folder):
             if words[at : at + len(phrase.split())] == phrase.split()
         }
         ends = min(places, default=None), max(places, default=None)
-        expected.append((doc_id, len(words), len(places), *ends, ",".join(sorted({*places.values()}))))
+        expected.append(
+            (doc_id, len(words), len(places), *ends, ",".join(sorted({*places.values()})))
+        )
     result = tuples(document_licenses(spark, small_folder))
     assert [row[:6] for row in result] == expected and any(row[2] for row in result)
     assert all(row[5] in row[6] and (row[7] > 0) == bool(row[6]) for row in result)

@@ -50,7 +50,9 @@ def test_any_number_of_batches_matches_brute_force(spark, no_broadcasts, n_batch
     random = Random(6)
     pool = [prose(random, 9) for _ in range(60)] + ["", "é" * 39, "é" * 40, "É" * 40] * 4
     pool += [FOOTER, f" \t{FOOTER.upper()}\r", f"\u00a0{FOOTER}"] * 8
-    rows = [(n * 7 - 50, "\n".join(random.choices(pool, k=random.randint(1, 8)))) for n in range(90)]
+    rows = [
+        (n * 7 - 50, "\n".join(random.choices(pool, k=random.randint(1, 8)))) for n in range(90)
+    ]
     rows += [*enumerate(ODD_TEXTS, 1000), *[rows[0]] * 5, (None, FOOTER), (rows[1][0], FOOTER)]
     rows += [(2**62 + 1, f"{FOOTER}\n{FOOTER}"), (2**62, f"{FOOTER}\nshort\n" * 30_000)]
     deduped = dedup_lines(with_clashes(documents(spark, rows)), n_batches=n_batches)
@@ -79,7 +81,9 @@ def test_the_index_compacts_resumes_and_lets_the_first_batch_keep_a_line(spark,
     assert tuples(index.entries().drop("line_hash")) == [*((1, n) for n in range(5)), (5, 0)]
     cleaned = remove_lines(batches[4], surplus_lines(hash_lines(batches[4]), index))
     assert cleaned.first().deduped == (f"{FOOTER} 4", 2, 1)
-    unseen = index.unseen(hash_lines(documents(spark, [(9, f"{FOOTER} 1\n{FOOTER} 4\n{FOOTER} 9")])))
+    unseen = index.unseen(
+        hash_lines(documents(spark, [(9, f"{FOOTER} 1\n{FOOTER} 4\n{FOOTER} 9")]))
+    )
     assert plan_of(unseen).count("SortMergeJoin") == 2 == plan_of(unseen).count("Bucketed: true")
     assert plan_of(unseen).count("Exchange hashpartitioning") == 1
     assert tuples(unseen.select("line_no")) == [(2,)]

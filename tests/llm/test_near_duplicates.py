@@ -37,7 +37,7 @@ def brute_force(rows: list[tuple]) -> list[tuple[int, int]]:
     bags, classes = {doc_id: bag(text) for doc_id, text in rows}, {n: n for n, _ in rows}
     for one, other in combinations(bags, 2):
         low, high = sorted((classes[one], classes[other]))
-        if low != high and bags[one].keys() & bags[other] and similarity(bags[one], bags[other]) >= 0.8:
+        if low != high and similarity(bags[one], bags[other]) >= 0.8:
             classes = {doc_id: low if label == high else label for doc_id, label in classes.items()}
     return sorted(classes.items())
 

@@ -13,7 +13,9 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 
 
 def write_tables(spark, folder, texts: dict[int, str | None], items: list[str]) -> str:
-    rows = [(n, text, "aa" if n < 20 else None, None, text and len(text)) for n, text in texts.items()]
+    rows = [
+        (n, text, "aa" if n < 20 else None, None, text and len(text)) for n, text in texts.items()
+    ]
     with_clashes(table(spark, rows, DOCUMENTS)).write.parquet(f"{folder}/documents.parquet")
     benchmark = table(spark, enumerate(items), "item_id bigint, text string")
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
@@ -44,7 +46,9 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, tmp_path):
     expected = [(doc_id, text, len(text)) for doc_id, text in (clean | {5: texts[5]}).items()]
     assert tuples(docs.select("doc_id", "text", "n_chars")) == expected
     assert_clashes_survive(docs)
-    assert tuples(corpus_pipeline.run(spark, folder)) == tuples(corpus_pipeline.pack(spark, docs, folder))
+    assert tuples(corpus_pipeline.run(spark, folder)) == tuples(
+        corpus_pipeline.pack(spark, docs, folder)
+    )
 
 
 def test_empty_tables_pass_through(spark, tmp_path):

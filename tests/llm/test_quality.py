@@ -35,12 +35,17 @@ LINES = {
 def counted(text: str | None) -> tuple[int, ...]:
     words, lines = re.findall(r"[^ \t-\r]+", text or ""), (text or "").split("\n")
     windows = [words[at : at + 3] for at in range(len(words) - 2)]
-    repeated = {at + n for at, window in enumerate(windows) if windows.count(window) > 1 for n in range(3)}
+    repeated = {
+        at + n for at, window in enumerate(windows) if windows.count(window) > 1 for n in range(3)
+    }
     return (
         len(words),
         sum(map(len, words)),
         len(re.findall("[#*$%&|<>]", text or "")),
-        sum(line in lines[:at] and bool(re.search(r"[^ \t-\r]", line)) for at, line in enumerate(lines)),
+        sum(
+            line in lines[:at] and bool(re.search(r"[^ \t-\r]", line))
+            for at, line in enumerate(lines)
+        ),
         len(repeated),
     )
 

@@ -58,7 +58,9 @@ def test_a_giant_slot_gets_a_shard_and_the_others_are_still_balanced():
 
 
 def test_copies_spread_and_maps_are_versioned(spark, tmp_path):
-    docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('é', if(id % 3 > 0, id % 97, 500)) text")
+    docs = spark.range(3000).selectExpr(
+        "id AS doc_id", "repeat('é', if(id % 3 > 0, id % 97, 500)) text"
+    )
     maps = str(tmp_path / "maps")
     assigned = assign_shards(docs, maps, 5)
     assert_built_in_only(assigned)
@@ -72,7 +74,9 @@ def test_copies_spread_and_maps_are_versioned(spark, tmp_path):
         assert all(row.shard == slot_map.shards[row.virtual_slot] for row in result.collect())
 
     write_shards(grown, str(tmp_path / "shards"))
-    assert tuples(spark.read.parquet(str(tmp_path / "shards")).select(grown.columns)) == tuples(grown)
+    assert tuples(
+        spark.read.parquet(str(tmp_path / "shards")).select(grown.columns)
+    ) == tuples(grown)
     for folder in (tmp_path / "shards").glob("shard=*"):
         files = sorted(folder.glob("*.parquet"))
         positions = [n for file in files for n in pq.read_table(file)["position"].to_pylist()]

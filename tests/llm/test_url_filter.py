@@ -27,7 +27,13 @@ PAGES = "page_id bigint, url string"
 
 def test_hand_worked_urls(spark):
     cases = [
-        ("HTTP://WWW.Example.ORG/es/x?a=/b", "www.example.org", "/es/x", "example.org/es/", "block"),
+        (
+            "HTTP://WWW.Example.ORG/es/x?a=/b",
+            "www.example.org",
+            "/es/x",
+            "example.org/es/",
+            "block",
+        ),
         ("http://example.org/en/12#/es/", "example.org", "/en/12", "example.org/en/1", "block"),
         ("http://example.org/ES/", "example.org", "/ES/", "org/", "allow"),
         ("http://badexample.org/es/", "badexample.org", "/es/", "org/", "allow"),
@@ -73,11 +79,14 @@ def test_a_hot_key_is_swept_by_many_tasks(spark, settings):
     matched = matching_prefixes(spark.range(4000), F.lit("hot"), prefixes)
     per_task = matched.groupBy(F.spark_partition_id(), "matches").count().collect()
     assert {tuple(row.matches) for row in per_task} == {(1, 2)}
-    assert sum(row["count"] for row in per_task) == 4000 > 1.7 * max(row["count"] for row in per_task)
+    counts = [row["count"] for row in per_task]
+    assert sum(counts) == 4000 > 1.7 * max(counts)
 
 
 def test_odd_rules_and_rows(spark):
-    rules = [("A.org", None, "allow"), ("a.org", "", "block"), (None, "/", "block"), ("b", "", None)]
+    rules = [
+        ("A.org", None, "allow"), ("a.org", "", "block"), (None, "/", "block"), ("b", "", None)
+    ]
     rows = [(1, "x://a.org"), (2, "x://b"), (2, "x://b"), (None, "x://b"), (3, None)]
     pages, rules = with_clashes(table(spark, rows, PAGES)), table(spark, rules, RULES)
     assert tuples(judge_urls(pages, rules).select("page_id", "verdict")) == [
