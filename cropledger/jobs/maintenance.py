@@ -1,4 +1,4 @@
-"""Taking over existing tables, correcting stored facts and tidying their files.
+"""Copying tables, correcting stored facts and tidying their files.
 
 A correction writes a new copy and then switches readers to it. If it stops before that, the old
 table is untouched.
@@ -17,7 +17,7 @@ from cropledger.functions.stamps import date_text
 from cropledger.sources.catalogues import Catalogues
 from cropledger.sources.folder import TableFolder
 from cropledger.sources.store import MIXED_DAYS, Store
-from cropledger.tables import FORECAST, HARVEST, Table, TableSource
+from cropledger.tables import APPENDED_TABLES, FORECAST, HARVEST, Table, TableSource
 
 
 def copy_tables(source: TableSource, store: Store, tables: Iterable[Table]) -> None:
@@ -72,12 +72,10 @@ def refresh_forecast_names(store: Store, catalogues: Catalogues) -> DataFrame:
     return transaction.read(annotated)
 
 
-def compact(store: Store, table: Table) -> None:
-    """Rewrite the days that lie in several folders, along with the rows not yet split by day."""
+def compact(store: Store, tables: Iterable[Table] = APPENDED_TABLES) -> None:
+    """Rewrite the days that lie in several folders, and split adopted rows by day."""
     with store.transaction() as transaction:
-        folders = transaction.folders(table)
-        days = [day for day, held in folders.items() if len(held) > 1]
-        if MIXED_DAYS in folders and table.by_day:
-            days.append(MIXED_DAYS)
-        if days:
-            transaction.replace(table, transaction.read(table, days), days)
+        for table in tables:
+            if table.by_day and MIXED_DAYS in transaction.folders(table):
+                transaction.replace(table, transaction.read(table, []), [MIXED_DAYS])
+            transaction.compact(table)

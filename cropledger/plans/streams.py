@@ -31,8 +31,8 @@ from cropledger.tables import (
 )
 
 
-def _by_stamp() -> Column:
-    return F.expr("try_cast(stamp AS bigint)")
+def _by_stamp() -> list[Column]:
+    return [F.col("stamp"), F.col("farm")]
 
 
 def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +40,8 @@ def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     store = inputs.new_store(UPLOADS)
     start = partial(start_importing, store=store, catalogues=inputs.catalogues, options=JSON_DUMPS)
-    replay({LANDING_FILES: inputs.read(LANDING_FILES)}, F.unix_seconds("modified_at"), start)
+    arrival = [F.unix_micros("modified_at"), F.col("path")]
+    replay({LANDING_FILES: inputs.read(LANDING_FILES)}, arrival, start)
     return (
         control_totals(store.current(), FACT_TABLES)
         .where("path IS NOT NULL")
@@ -75,7 +76,7 @@ def stream_transfer_matching(spark: SparkSession, folder: str) -> DataFrame:
     store = inputs.new_store()
     movements = on_sheets(inputs.read(MOVEMENTS), TRANSFER_TAGS)
     replay({MOVEMENTS: movements}, _by_stamp(), partial(start_transfer_matching, store=store))
-    return store.read(TRANSFER_PAIRS)
+    return store.read(TRANSFER_PAIRS).drop("report_date")
 
 
 def stream_upload_activity(spark: SparkSession, folder: str) -> DataFrame:

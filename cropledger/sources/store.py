@@ -67,9 +67,10 @@ class StoreVersion:
         self.number = number
         self._folders: dict[str, dict[str, list[str]]] = contents.get("folders", {})
         self._batches: dict[str, int] = contents.get("batches", {})
+        self._sources: dict[str, str | None] = contents.get("sources", {})
 
     def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
-        """The rows of ``table``, or of some days of it without opening the others' folders."""
+        """Every stored row of ``table``, or of some days without opening the others' folders."""
         held = self._days_holding(table, days)
         rows = self._read_folders(table, held)
         if days is not None and MIXED_DAYS in held:
@@ -86,7 +87,7 @@ class StoreVersion:
         return self.read(table, self.days_around(table, rows))
 
     def read_facts(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
-        """The facts whose upload is in the ledger, which hides orphans of other systems."""
+        """The facts that reports count: those whose upload is in the ledger."""
         return self.read(table, days).join(self.read(UPLOADS), "upload_id", "left_semi")
 
     def folders(self, table: Table) -> dict[str, list[str]]:
@@ -101,6 +102,10 @@ class StoreVersion:
         """Whether this micro-batch of a stream has been applied."""
         return batch_id <= self._batches.get(stream_id, -1)
 
+    def is_derived(self, table: Table, source: Table) -> bool:
+        """Whether ``table`` was built from the store's own ``source`` and has to follow it."""
+        return self._sources.get(table.name) == source.name
+
     def _days_holding(self, table: Table, days: Collection[str] | None) -> set[str]:
         """The names under which the folders with rows of ``days`` are listed."""
         listed = set(self._folders.get(table.name, ()))
@@ -155,6 +160,16 @@ class Transaction(StoreVersion):
         """Note that these changes apply a micro-batch, so that a replay of it can be skipped."""
         self._batches[stream_id] = batch_id
 
+    def record_source(self, table: Table, source: Table | None) -> None:
+        """Note which of the store's tables ``table`` is built from, if any."""
+        self._sources[table.name] = source and source.name
+
+    def compact(self, table: Table, most_folders: int = 1) -> None:
+        """Rewrite each day of ``table`` that lies in more than so many folders as one."""
+        days = [day for day, held in self.folders(table).items() if len(held) > most_folders]
+        if days:
+            self.replace(table, self.read(table, days), days)
+
     def publish(self) -> None:
         """Make all changes visible in one step. Without changes nothing is written."""
         contents = self._to_json()
@@ -181,7 +196,8 @@ class Transaction(StoreVersion):
 
     def _to_json(self) -> str:
         folders = {name: by_day for name, by_day in self._folders.items() if by_day}
-        return json.dumps({"folders": folders, "batches": self._batches}, sort_keys=True)
+        contents = {"folders": folders, "batches": self._batches, "sources": self._sources}
+        return json.dumps(contents, sort_keys=True)
 
 
 class Store:

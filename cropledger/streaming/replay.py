@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -14,25 +14,33 @@ from cropledger.sources.scratch import temporary_folder
 from cropledger.streaming.runner import read_arrivals
 from cropledger.tables import Table
 
+_SAMPLED_ARRIVALS = 1000
 
-def _delivery_number(rows: DataFrame, arrival: Column, deliveries: int) -> Column:
+
+def _delivery_number(rows: DataFrame, arrival: Sequence[Column], deliveries: int) -> Column:
     """Which of so many about equally large deliveries a row comes with, counted from 0."""
-    shares = [step / deliveries for step in range(1, deliveries + 1)]
-    ends = rows.select(F.percentile_approx(arrival, shares)).first()[0] or []
-    ends_passed = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
-    return F.coalesce(ends_passed, F.lit(deliveries - 1))
+    keys = [key.alias(f"key_{number}") for number, key in enumerate(arrival)]
+    distinct = rows.select(keys).distinct()
+    sampled = distinct.orderBy(F.xxhash64(*distinct.columns)).limit(_SAMPLED_ARRIVALS)
+    sample = sampled.orderBy(distinct.columns).collect()
+    firsts = [sample[len(sample) * n // deliveries] for n in range(1, deliveries)] if sample else []
+    number = F.lit(0)
+    for first in firsts:
+        start = (F.lit(first[name]).cast(kind).alias(name) for name, kind in distinct.dtypes)
+        number += (F.struct(*keys) >= F.struct(*start)).cast("int")
+    return number
 
 
 def replay(
     inputs: Mapping[Table, DataFrame],
-    arrival: Column,
+    arrival: Sequence[Column],
     start: Callable[..., StreamingQuery],
     deliveries: int = 2,
 ) -> None:
-    """Deliver all rows in order of the number ``arrival``, restarting the job for each delivery.
+    """Deliver all rows in order of the ``arrival`` keys, restarting the job for each delivery.
 
     ``start`` receives one stream per input and returns a query that ends when it has caught up.
-    Rows without an arrival come with the last delivery.
+    The keys are numbers or texts, and nulls come first.
     """
     leading = next(iter(inputs.values()))
     spark = leading.sparkSession

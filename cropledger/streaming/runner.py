@@ -14,7 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cropledger.sources.drop_folder import file_stream_options
 from cropledger.sources.store import Store, Transaction
-from cropledger.tables import Table
+from cropledger.tables import APPENDED_TABLES, Table
+
+# A day that micro-batches have scattered over more folders is rewritten as one.
+MOST_FOLDERS_PER_DAY = 16
 
 
 def read_arrivals(
@@ -44,6 +47,8 @@ def start_stream(
         with Store(session, store.root).transaction() as transaction:
             if not transaction.has_batch(stream_id, batch_id):
                 apply(transaction, batch)
+                for table in APPENDED_TABLES:
+                    transaction.compact(table, MOST_FOLDERS_PER_DAY)
                 transaction.record_batch(stream_id, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

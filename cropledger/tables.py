@@ -72,6 +72,7 @@ PRODUCTS = Table(
 )
 CATEGORIES = Table("categories", {"category_id": "bigint", "category_name": "string"})
 OUTBOUND_PRODUCTS = Table("outbound_products", {"product_code": "string"})
+CATALOGUES = (PRODUCTS, CATEGORIES, OUTBOUND_PRODUCTS)
 
 # Inputs.
 
@@ -87,6 +88,7 @@ SHEET_ROWS = Table(
         "cells": "array<string>",
     },
 )
+ARCHIVE_ROWS = Table("archive_rows", SHEET_ROWS.columns)
 FARM_SNAPSHOTS = Table(
     "farm_snapshots",
     {**_typed("string", "farm", "product_code", "stamp"), **_typed(QUANTITY, *SNAPSHOT_MEASURES)},
@@ -101,9 +103,10 @@ REPORT_REQUESTS = Table(
     },
 )
 
-# The ledger and its facts. path, modified_at and row_no say where a row was imported from; they
-# are null for rows taken over from another system.
+# The ledger and its facts. The origin columns say where a row was imported from; they are null for
+# rows taken over from another system.
 
+ORIGIN_COLUMNS = ("path", "modified_at", "row_no")
 UPLOADS = Table(
     "uploads",
     {
@@ -209,6 +212,8 @@ REFUSED_ROWS = Table(
         "filename": "string",
         "cells": "array<string>",
         "reason": "string",
+        # What it takes to judge the row again without its workbook.
+        **_typed("string", "stamp", "farm", "sheet_form"),
     },
     by_day=True,
 )
@@ -260,7 +265,9 @@ TRANSFER_PAIRS = Table(
         **_typed("string", "product_code", "origin", "destination"),
         "transit_days": "int",
         **_typed(QUANTITY, "sent_kg", "received_kg"),
+        "report_date": "date",
     },
+    by_day=True,
 )
 UPLOAD_TALLIES = Table(
     "upload_tallies",
@@ -279,3 +286,15 @@ UPLOAD_ACTIVITY = Table(
         "last_stamp": "string",
     },
 )
+
+# The tables that jobs add folders to, and that therefore need compacting.
+APPENDED_TABLES = (
+    UPLOADS,
+    *FACT_TABLES,
+    REFUSED_FILES,
+    REFUSED_ROWS,
+    MERGED_UPLOADS,
+    TRANSFER_LEGS,
+    TRANSFER_PAIRS,
+    UPLOAD_TALLIES,
+)

@@ -13,7 +13,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from cropledger.layouts import V3
 from cropledger.tables import (
     CATEGORIES,
     FACT_TABLES,
@@ -25,7 +24,22 @@ from cropledger.tables import (
     Table,
 )
 
-SHEET_NAMES = {sheet.tag or sheet.table.name: sheet.name for sheet in V3}
+SHEET_NAMES = {
+    "harvest": "表2.1毛菜采摘表",
+    2: "表2.2精品菜加工表",
+    3: "表2.3商品菜加工表",
+    4: "表2.4精品菜总库存表",
+    5: "表2.4.1精品菜调拨入库表",
+    6: "表2.5商品菜总库存表",
+    7: "表2.5.1商品菜调拨入库表",
+    8: "表2.6精品菜出库表",
+    9: "表2.6.1精品菜团购出库表",
+    10: "表2.6.2精品菜调拨出库表",
+    11: "表2.7商品菜出库表",
+    12: "表2.7.1商品菜调拨出库表",
+    13: "表2.7.2当日商品菜出库表",
+    "forecast": "表2.8预计出菜表",
+}
 
 # 1006 has no category, 1007 an unknown one and 1008 a nameless one; 9999 is in no catalogue.
 CATALOGUE_ROWS = {
@@ -101,6 +115,21 @@ def workbook(sheets: Mapping[int | str, list[list]]) -> bytes:
     return json.dumps({"sheets": listed}, ensure_ascii=False).encode()
 
 
+def decoded(
+    sheets: Mapping[int | str, list[list]],
+    upload_id: str = "u",
+    layout: str = "v3",
+    farm: str = "北京",
+) -> list[tuple]:
+    """A workbook as sheet_rows; sheets are given as for ``workbook``."""
+    origin = upload_id, "2016041521", farm, report_name(farm), layout
+    return [
+        (*origin, SHEET_NAMES.get(key, key), row_no, [None if c is None else str(c) for c in cells])
+        for key, rows in sheets.items()
+        for row_no, cells in enumerate(rows)
+    ]
+
+
 def small_workbook(kg: float) -> bytes:
     """One fact for each table, a header and a row with an unknown product."""
     return workbook(

@@ -12,7 +12,7 @@ from cropledger.jobs import maintenance
 from cropledger.plans.upkeep import backfill_harvest_date
 from cropledger.sources.folder import TableFolder
 from cropledger.sources.scratch import scratch_folder
-from cropledger.sources.store import MIXED_DAYS, UNDATED, ConcurrentWriteError, Store, Transaction
+from cropledger.sources.store import UNDATED, ConcurrentWriteError, Store, Transaction
 from cropledger.tables import FORECAST, HARVEST, MOVEMENTS, UPLOADS
 from tests.builders import frame, values, write_tables
 
@@ -98,11 +98,21 @@ def test_adopted_data_is_read_in_place_and_never_changed(spark, store, tmp_path)
     assert Path(folder.path(HARVEST)).read_bytes() == original
 
 
+def test_compaction_splits_adopted_data_by_day(spark, store, tmp_path):
+    folder = TableFolder(spark, write_tables(tmp_path / "old", {HARVEST: LINES}))
+    maintenance.adopt_tables(folder, store, [HARVEST])
+    append(store, HARVEST, [{**LINES[0], "row_id": "d"}])
+    maintenance.compact(store)
+    folders = {day: len(held) for day, held in store.current().folders(HARVEST).items()}
+    assert folders == {"2016-04-15": 1, "2016-04-16": 1, UNDATED: 1}
+    assert row_ids(store.read(HARVEST)) == "abcd"
+
+
 def test_compaction_merges_scattered_days_and_keeps_their_rows(store):
     append(store, HARVEST, LINES)
     append(store, HARVEST, [{**LINES[0], "row_id": "d"}])
     before = store.current().folders(HARVEST)
-    maintenance.compact(store, HARVEST)
+    maintenance.compact(store)
     after = store.current().folders(HARVEST)
     assert (len(before["2016-04-15"]), len(after["2016-04-15"])) == (2, 1)
     assert after["2016-04-16"] == before["2016-04-16"]
