@@ -12,14 +12,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropledger.execution import join_back
+from cropledger.execution import cached, join_back
 from cropledger.functions.filenames import base_name, upload_id
 from cropledger.layouts import V3, Layout, tables_filled
 from cropledger.operators.extraction import Extractor, abandon_sheets, refused_rows
-from cropledger.operators.screening import modified_in_month, screen_files
+from cropledger.operators.screening import modified_in_month, screen_files, well_named
 from cropledger.sources.catalogues import Catalogues
 from cropledger.sources.decoders import Decoder, decode_any
-from cropledger.sources.drop_folder import read_drop_folder, with_content
+from cropledger.sources.drop_folder import contents_of, read_drop_folder
 from cropledger.sources.scratch import staged
 from cropledger.sources.store import Store, Transaction, storage_day
 from cropledger.sources.workbooks import decode_files, outcomes_of
@@ -28,6 +28,7 @@ from cropledger.tables import HARVEST, REFUSED_FILES, REFUSED_ROWS, UPLOADS, Tab
 log = logging.getLogger(__name__)
 
 _FILE_VERSION = ["path", "modified_at"]
+_REFUSED_WITH_ROWS = ("duplicate_name", "not_wanted")
 
 
 @dataclass(frozen=True)
@@ -93,27 +94,32 @@ def open_workbooks(
     If candidates may share a name, the readable one with the least ``precedence`` loads.
     """
     extractor = Extractor(options.layout, catalogues, options.compat)
-    wanted = candidates.withColumn("upload_id", upload_id("filename")).select(*UPLOADS.columns)
-    decoded = decode_files(with_content(wanted, files), options.decoder)
+    opened = well_named(contents_of(candidates, files), keep="content").drop("name_key")
+    decoded = decode_files(opened.withColumn("upload_id", upload_id("filename")), options.decoder)
     with (
         staged(extractor.judge_each(decoded)) as rows,
-        staged(_choose_files(outcomes_of(rows), precedence)) as outcomes,
+        cached(_choose_files(outcomes_of(rows), candidates, precedence)) as outcomes,
     ):
-        per_day = outcomes.where("refusal IS NULL").groupBy(storage_day(HARVEST)).count()
-        files_per_day = Counter(dict(per_day.collect()))
-        if precedence is not None:
-            rows = rows.join(outcomes.where("refusal = 'duplicate_name'"), "path", "left_anti")
+        counted = outcomes.groupBy("refusal", storage_day(HARVEST)).count().collect()
+        files_per_day = Counter({day: count for refusal, day, count in counted if not refusal})
+        if any(refusal in _REFUSED_WITH_ROWS for refusal, _, _ in counted):
+            surplus = outcomes.where(F.col("refusal").isin(*_REFUSED_WITH_ROWS))
+            rows = rows.join(surplus, "path", "left_anti")
         if options.compat:
             rows = abandon_sheets(rows)
-        yield Load(extractor, rows, outcomes, files_per_day)
+        wanted = outcomes.where("refusal IS DISTINCT FROM 'not_wanted'")
+        yield Load(extractor, rows, wanted, files_per_day)
 
 
-def _choose_files(outcomes: DataFrame, precedence: Column | None) -> DataFrame:
+def _choose_files(
+    outcomes: DataFrame, candidates: DataFrame, precedence: Column | None
+) -> DataFrame:
     """One row per opened file, with the ``refusal`` of those that do not load."""
-    outcomes = outcomes.select(*UPLOADS.columns, "error")
-    refusal = F.when(F.isnotnull("error"), "unreadable")
+    wanted = candidates.selectExpr(*_FILE_VERSION, "true AS is_wanted")
+    outcomes = outcomes.join(wanted, "path", "left").select(*UPLOADS.columns, "error", "is_wanted")
+    refusal = F.when(F.isnull("is_wanted"), "not_wanted").when(F.isnotnull("error"), "unreadable")
     if precedence is not None:
-        readable = outcomes.where("error IS NULL")
+        readable = outcomes.where("is_wanted AND error IS NULL")
         winners = readable.groupBy("upload_id").agg(F.min_by("path", precedence).alias("winner"))
         outcomes = join_back(outcomes, winners, ["upload_id"], "left")
         refusal = refusal.when(F.expr("path != winner"), "duplicate_name")
@@ -133,8 +139,10 @@ def _new_refusals(transaction: Transaction, passed_over: DataFrame, load: Load)
     by_name = passed_over.withColumnRenamed("status", "reason")
     by_content = load.outcomes.where("refusal IS NOT NULL").withColumnRenamed("refusal", "reason")
     refused = REFUSED_FILES.conform(by_name).unionByName(REFUSED_FILES.conform(by_content))
-    loaded = transaction.read_around(UPLOADS, refused).select(_FILE_VERSION)
-    known = transaction.read_around(REFUSED_FILES, refused).select(_FILE_VERSION)
+    days = transaction.days_around(UPLOADS, refused)
+    loaded, known = (
+        transaction.read(t, days).select(_FILE_VERSION) for t in (UPLOADS, REFUSED_FILES)
+    )
     return refused.join(loaded.unionByName(known), _FILE_VERSION, "left_anti")
 
 

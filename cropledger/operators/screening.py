@@ -12,10 +12,10 @@ from cropledger.functions import filenames
 from cropledger.functions.stamps import utc_date
 
 
-def describe_files(files: DataFrame) -> DataFrame:
+def describe_files(files: DataFrame, keep: str = "modified_at") -> DataFrame:
     """List files with ``filename``, ``name_key``, ``stamp``, ``farm`` and name ``problem``."""
     described = (
-        files.select("path", "modified_at")
+        files.select("path", keep)
         .withColumn("filename", filenames.base_name("path"))
         .withColumns(
             {
@@ -28,9 +28,9 @@ def describe_files(files: DataFrame) -> DataFrame:
     return computed_once(described, "problem", filenames.name_problem("filename", "stamp"))
 
 
-def well_named(files: DataFrame) -> DataFrame:
+def well_named(files: DataFrame, keep: str = "modified_at") -> DataFrame:
     """The described files whose name is that of a daily report."""
-    return describe_files(files).where("problem IS NULL").drop("problem")
+    return describe_files(files, keep).where("problem IS NULL").drop("problem")
 
 
 def modified_in_month(files: DataFrame, run_date: date) -> DataFrame:

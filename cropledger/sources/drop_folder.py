@@ -1,28 +1,51 @@
 """The folder into which farms upload their workbooks, with all of its subfolders.
 
-Spark does not list empty files or names that start with a dot or an underscore.
+Files come as rows of ``path``, ``modified_at`` and ``size_bytes``. A table or stream of files also
+has their ``content``; a listing of a real folder does not, and its files are opened when needed.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropledger.execution import spread
+from cropledger.functions.ranges import near_spans
 from cropledger.functions.stamps import utc_date
+from cropledger.sources.file_tree import ENTRY_COLUMNS, list_folders, read_contents
+from cropledger.sources.filesystem import FileSystem
+from cropledger.sources.scratch import cut_lineage
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Up to so many wanted files, the 8-byte hashes of their paths are sent to the scan.
+BROADCAST_PATHS = 2_000_000
+
+_FOLDERS_PER_TASK = 100
+_FILES_PER_TASK = 2_000
+
+
+def _dealt_out(paths: DataFrame, count: int, per_task: int) -> DataFrame:
+    cores = paths.sparkSession.sparkContext.defaultParallelism
+    return paths.select("path").repartition(max(min(count, cores), count // per_task, 1))
+
 
 def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file, shaped like ``landing_files``. Only using ``content`` opens a file."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    # Conditions on a metadata column prune files while they are listed.
-    return files.selectExpr(
-        "path",
-        "_metadata.file_modification_time AS modified_at",
-        "length AS size_bytes",
-        "content",
+    """One row per file, whatever its name or size. The executors list the tree level by level."""
+    files = FileSystem(spark, folder)
+    if not files.exists(folder):
+        raise FileNotFoundError(folder)
+    folders, levels = spark.range(1).select(F.lit(files.qualified(folder)).alias("path")), []
+    while count := folders.count():
+        tasks = _dealt_out(folders, count, _FOLDERS_PER_TASK)
+        levels.append(cut_lineage(tasks.mapInArrow(list_folders, ENTRY_COLUMNS)))
+        folders = levels[-1].where("is_folder")
+    return (
+        reduce(DataFrame.union, levels)
+        .where("NOT is_folder")
+        .selectExpr("path", "timestamp_millis(modified_ms) AS modified_at", "size_bytes")
     )
 
 
@@ -35,7 +58,11 @@ def file_stream_options(files_per_batch: int | None) -> dict[str, str | int]:
 def watch_drop_folder(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The same rows as a stream that delivers each path once, oldest first."""
+    """A stream that delivers each path once with its content, oldest first.
+
+    It misses empty files and those under a name that starts with a dot or an underscore. The next
+    batch import of the folder picks them up.
+    """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     reader = reader.options(recursiveFileLookup=True, **file_stream_options(files_per_batch))
     return reader.load(folder).selectExpr(
@@ -43,12 +70,24 @@ def watch_drop_folder(
     )
 
 
-def with_content(wanted: DataFrame, files: DataFrame) -> DataFrame:
-    """Add the ``content`` of ``files`` to the ``wanted`` ones among them.
+def contents_of(wanted: DataFrame, files: DataFrame) -> DataFrame:
+    """``path`` and ``content`` of at least the ``wanted`` ones among ``files``.
 
-    A drop folder is mostly old files, and a join alone would read them all. So the scan is first
-    narrowed to the days on which a wanted file was modified.
+    No content is shuffled for this. Of a real folder only the paths move, and tasks open the files.
+    A table is scanned only around the times at which wanted files were modified, and narrowed to
+    their paths unless these are too many to broadcast; the caller drops what else comes along.
     """
-    day = F.unix_date(utc_date("modified_at"))
-    days = [number for (number,) in wanted.select(day).distinct().collect()]
-    return spread(files.where(day.isin(days)).select("path", "content")).join(wanted, "path")
+    if "content" not in files.columns:
+        paths = _dealt_out(wanted, wanted.count(), _FILES_PER_TASK)
+        return paths.mapInArrow(read_contents, "path string, content binary")
+    moment = F.unix_micros("modified_at")
+    per_day = wanted.groupBy(F.unix_date(utc_date("modified_at"))).agg(
+        F.min(moment).alias("first"), F.max(moment).alias("last"), F.count("*").alias("files")
+    )
+    days = per_day.collect()
+    spans = [(day.first, day.last) for day in days]
+    near = files.where(near_spans("modified_at", spans, lambda end: F.timestamp_micros(F.lit(end))))
+    if sum(day.files for day in days) <= BROADCAST_PATHS:
+        hashes = F.broadcast(wanted.select(F.xxhash64("path").alias("path_hash")))
+        near = near.join(hashes, F.xxhash64("path") == F.col("path_hash"), "left_semi")
+    return spread(near.select("path", "content"))

@@ -9,12 +9,11 @@ from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from cropledger.sources import decoders
-from cropledger.sources.decoders import BINARY_SIGNATURE, Cell, Decoder, Sheets, decode_any
+from cropledger.sources.decoders import Cell, Decoder, Sheets, decode_any
 
 # Sending these two small modules with the task spares the executors from installing the library.
 cloudpickle.register_pickle_by_value(decoders)
@@ -126,12 +125,6 @@ def decode_files(files: DataFrame, decoder: Decoder = decode_any) -> DataFrame:
     return files.mapInArrow(partial(_decode_partition, decoder=decoder), schema)
 
 
-def content_format(content: Column | str) -> Column:
-    """``binary`` for content that starts like an Office document, else ``other``."""
-    is_binary = F.substring(content, 1, len(BINARY_SIGNATURE)) == F.lit(BINARY_SIGNATURE)
-    return F.when(is_binary, "binary").otherwise("other")
-
-
 def sheet_rows_of(decoded: DataFrame) -> DataFrame:
     """The sheet rows among the output of ``decode_files``."""
     return decoded.where("sheet_name IS NOT NULL").drop("error")

@@ -8,19 +8,23 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from cropledger.jobs.importing import import_drop_folder
 from cropledger.plans.statements import sql_statements
 from cropledger.sources.drop_folder import watch_drop_folder
 from cropledger.sources.store import Transaction
 from cropledger.streaming.activity import start_upload_activity
 from cropledger.streaming.imports import start_importing
+from cropledger.streaming.replay import replay
 from cropledger.streaming.reports import start_daily_reports, start_latest_snapshots
-from cropledger.streaming.runner import read_arrivals
+from cropledger.streaming.runner import read_arrivals, start_stream
 from cropledger.streaming.transfers import start_transfer_matching
 from cropledger.tables import (
     DAILY_REPORTS,
     FARM_SNAPSHOTS,
     HARVEST,
+    LANDING_FILES,
     LATEST_SNAPSHOTS,
     MOVEMENTS,
     REFUSED_FILES,
@@ -28,7 +32,7 @@ from cropledger.tables import (
     UPLOAD_ACTIVITY,
     UPLOADS,
 )
-from tests.builders import arrow_table, drop, report_name, small_workbook, values
+from tests.builders import arrow_table, drop, frame, landed, report_name, small_workbook, values
 from tests.comparison import assert_matches_sql
 from tests.odd_tables import odd_tables
 
@@ -67,7 +71,30 @@ def test_shuffled_deliveries_give_the_batch_result(
     for third in range(3):
         streams = [deliver(table, rows[third::3]) for table, rows in shuffled.items()]
         start(*streams, store).awaitTermination()
-    assert_matches_sql(store.read(result).drop("seq"), sql_statements()[query], odd_folder)
+    stored = store.read(result).drop("report_date" if result is TRANSFER_PAIRS else "seq")
+    assert_matches_sql(stored, sql_statements()[query], odd_folder)
+
+
+def test_files_of_one_moment_arrive_in_two_deliveries_by_path(spark, store):
+    files = frame(spark, LANDING_FILES, [landed(f"{n}.xls", b"") for n in reversed(range(6))])
+    deliveries = []
+
+    def start(stream):
+        return start_stream(
+            stream, store, "paths", lambda _, rows: deliveries.append(values(rows, "path"))
+        )
+
+    replay({LANDING_FILES: files}, [F.unix_micros("modified_at"), F.col("path")], start)
+    assert deliveries == [[(f"{n}.xls",) for n in part] for part in ((0, 1, 2), (3, 4, 5))]
+
+
+def test_many_batches_leave_few_folders(store, deliver, monkeypatch):
+    monkeypatch.setattr("cropledger.streaming.runner.MOST_FOLDERS_PER_DAY", 2)
+    for number in range(6):
+        uploads = deliver(UPLOADS, [(f"u{number}", "2016041508", "北京", "a.xls")])
+        start_upload_activity(uploads, store).awaitTermination()
+        assert len(store.current().all_folders()) <= 3
+    assert values(store.read(UPLOAD_ACTIVITY), "upload_count") == [(6,)]
 
 
 @pytest.mark.parametrize("published", [False, True], ids=["before_publishing", "after_publishing"])
@@ -115,3 +142,7 @@ def test_a_watched_folder_loads_each_name_once_however_old(spark, store, catalog
     assert values(store.read(HARVEST), "harvest_kg farm") == [(1, "北京"), (4, "上海")]
     refusals = values(store.read(REFUSED_FILES), "reason")
     assert refusals == [("already_loaded",), ("duplicate_name",), ("unreadable",)]
+
+    drop(folder / "_late" / report_name("广州"), small_workbook(5))
+    assert import_drop_folder(str(folder), store, catalogues) == 1
+    assert values(store.read(REFUSED_FILES), "reason") == refusals

@@ -11,7 +11,7 @@ from pyspark.errors import PythonException
 
 from cropledger.plans.intake import ingest_binary_xls, list_unreadable_files
 from cropledger.sources.decoders import BINARY_SIGNATURE, decode_any
-from cropledger.sources.workbooks import cell_text, content_format, decode_files, sheet_rows_of
+from cropledger.sources.workbooks import cell_text, decode_files, sheet_rows_of
 from cropledger.tables import LANDING_FILES, UPLOADS
 from tests.builders import (
     CATALOGUE_ROWS,
@@ -94,12 +94,6 @@ def test_binary_content_goes_to_xlrd(monkeypatch):
     assert decode_any(workbook({"s": [[1]]})) == [("s", [[1.0]])]
 
 
-def test_formats_are_told_apart(spark):
-    files = frame(spark, LANDING_FILES, [landed("a", BINARY_SIGNATURE + b"x"), landed("b", b"")])
-    formats = files.withColumn("format", content_format("content"))
-    assert values(formats, "path format") == [("a", "binary"), ("b", "other")]
-
-
 def test_a_mixed_import_tells_every_files_fate(spark, tmp_path):
     files = [
         landed(report_name(), small_workbook(1)),
