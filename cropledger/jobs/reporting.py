@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial, reduce
 from operator import or_
@@ -12,31 +12,37 @@ from pyspark.sql import functions as F
 
 from cropledger.functions.stamps import within_day
 from cropledger.jobs.importing import DEFAULT_OPTIONS, ImportOptions, stage_import
-from cropledger.operators.latest import FARM_DAY_PRODUCT, dated, merge_harvest
+from cropledger.operators.latest import FARM_DAY_PRODUCT, dated, latest_harvest, merge_harvest
 from cropledger.operators.report import report_history
 from cropledger.operators.snapshots import derive_snapshots
 from cropledger.sources.catalogues import Catalogues
 from cropledger.sources.store import Store, Transaction, days_of
 from cropledger.tables import (
     DAILY_REPORTS,
+    FARM_SNAPSHOTS,
     FORECAST,
     HARVEST,
     LATEST_HARVEST,
     MERGED_UPLOADS,
     MOVEMENTS,
+    REPORT_MEASURES,
     SNAPSHOTS,
+    Table,
 )
 
 
-def _stage_snapshots(transaction: Transaction, days: Collection[str] | None) -> None:
-    movements, forecast = transaction.read(MOVEMENTS, days), transaction.read(FORECAST, days)
-    transaction.replace(SNAPSHOTS, derive_snapshots(movements, forecast), days)
+def _stage_snapshots(
+    transaction: Transaction, read: Callable[..., DataFrame], days: Collection[str] | None
+) -> None:
+    snapshots = derive_snapshots(read(MOVEMENTS, days), read(FORECAST, days))
+    transaction.replace(SNAPSHOTS, snapshots, days)
+    transaction.record_source(SNAPSHOTS, MOVEMENTS)
 
 
 def rebuild_snapshots(store: Store) -> None:
-    """Derive the store's snapshot table anew from its movements and forecasts."""
+    """Derive the snapshot table from all stored movements and forecasts, even without a ledger."""
     with store.transaction() as transaction:
-        _stage_snapshots(transaction, days=None)
+        _stage_snapshots(transaction, transaction.read, days=None)
 
 
 def rebuild_reports(
@@ -46,7 +52,7 @@ def rebuild_reports(
     catalogues: Catalogues,
     days: Collection[date] | None = None,
 ) -> None:
-    """Store the report of every day, or replace just the reports of the given days."""
+    """Store the report of every day of outside facts, or replace those of the given days."""
     replaced = None
     if days is not None:
         wanted = reduce(or_, (within_day("stamp", day) for day in days), F.lit(False))
@@ -54,23 +60,59 @@ def rebuild_reports(
         replaced = [day.isoformat() for day in days]
     with store.transaction() as transaction:
         transaction.replace(DAILY_REPORTS, report_history(harvest, snapshots, catalogues), replaced)
+        transaction.record_source(DAILY_REPORTS, None)
 
 
-def _stage_derived_reports(
-    transaction: Transaction, catalogues: Catalogues, days: Collection[str] | None
+def _stage_reports(
+    transaction: Transaction, catalogues: Catalogues, source: Table, days: Collection[str] | None
 ) -> None:
-    _stage_snapshots(transaction, days)
-    harvest, snapshots = transaction.read(HARVEST, days), transaction.read(SNAPSHOTS, days)
+    if source is SNAPSHOTS:
+        _stage_snapshots(transaction, transaction.read_facts, days)
+    harvest, snapshots = transaction.read_facts(HARVEST, days), transaction.read(source, days)
     transaction.replace(DAILY_REPORTS, report_history(harvest, snapshots, catalogues), days)
+    transaction.record_source(DAILY_REPORTS, source)
 
 
 def rebuild_derived_reports(
-    store: Store, catalogues: Catalogues, days: Collection[date] | None = None
+    store: Store,
+    catalogues: Catalogues,
+    days: Collection[date] | None = None,
+    source: Table = SNAPSHOTS,
 ) -> None:
-    """Derive snapshots and reports anew from the store's own facts, for all days or some."""
+    """Build the reports anew from the store's own facts, for all days or some.
+
+    Stock figures come from ``source``: the snapshots, which are then derived anew as well, or the
+    stored ``farm_snapshots``.
+    """
     names = None if days is None else [day.isoformat() for day in days]
     with store.transaction() as transaction:
-        _stage_derived_reports(transaction, catalogues, names)
+        _stage_reports(transaction, catalogues, source, names)
+
+
+def _restage_latest_harvest(transaction: Transaction, days: Collection[str] | None) -> None:
+    lines = dated(transaction.read_facts(HARVEST, days))
+    merged = lines.select(*MERGED_UPLOADS.columns).distinct()
+    transaction.together(
+        partial(transaction.replace, LATEST_HARVEST, latest_harvest(lines), days),
+        partial(transaction.replace, MERGED_UPLOADS, merged, days),
+    )
+
+
+def stage_corrections(
+    transaction: Transaction, catalogues: Catalogues, days: Collection[str] | None
+) -> None:
+    """Rebuild ``days`` of whichever derived tables the store has, after facts were removed."""
+    rebuilds = [
+        partial(_stage_reports, transaction, catalogues, source, days)
+        for source in (SNAPSHOTS, FARM_SNAPSHOTS)
+        if transaction.is_derived(DAILY_REPORTS, source)
+    ]
+    has_snapshots = transaction.is_derived(SNAPSHOTS, MOVEMENTS)
+    if has_snapshots and not transaction.is_derived(DAILY_REPORTS, SNAPSHOTS):
+        rebuilds.append(partial(_stage_snapshots, transaction, transaction.read, days))
+    if transaction.is_derived(LATEST_HARVEST, HARVEST):
+        rebuilds.append(partial(_restage_latest_harvest, transaction, days))
+    transaction.together(*rebuilds)
 
 
 def stage_import_and_report(
@@ -79,7 +121,7 @@ def stage_import_and_report(
     """Write an import and the rebuilt snapshots and reports of its days into a transaction."""
     files_per_day = stage_import(transaction, files, catalogues, options)
     if files_per_day:
-        _stage_derived_reports(transaction, catalogues, list(files_per_day))
+        _stage_reports(transaction, catalogues, SNAPSHOTS, list(files_per_day))
     return files_per_day.total()
 
 
@@ -105,12 +147,13 @@ def stage_latest_harvest(
 def merge_uploads(harvest: DataFrame, store: Store) -> None:
     """Merge the picking lines of whole uploads into the latest-harvest table.
 
-    The store remembers which uploads it has merged, so merging one again changes nothing, even if
-    its file has been replaced in the meantime.
+    The store remembers which uploads it has merged, so merging one again changes nothing. When a
+    file is replaced, its day is built again from the store's own facts.
     """
     lines, key = dated(harvest), list(MERGED_UPLOADS.columns)
     with store.transaction() as transaction:
         fresh = lines.join(transaction.read_around(MERGED_UPLOADS, lines), key, "left_anti")
+        transaction.record_source(LATEST_HARVEST, HARVEST)
         if days := days_of(LATEST_HARVEST, fresh):
             transaction.together(
                 partial(stage_latest_harvest, transaction, fresh, days),
@@ -128,3 +171,18 @@ def merge_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
                 WHEN line_count > old_lines THEN 'added'
                 ELSE 'kept' END AS outcome""",
     )
+
+
+def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows of either version of the stored reports, with what became of each."""
+    key, measures = ["report_date", "product_code"], ", ".join(REPORT_MEASURES)
+    old = before.selectExpr(*key, f"struct({measures}) AS old")
+    return after.join(old, key, "full").selectExpr(
+        *key,
+        f"""CASE WHEN old IS NULL THEN 'added'
+                 WHEN seq IS NULL THEN 'removed'
+                 WHEN old != struct({measures}) THEN 'changed'
+                 ELSE 'unchanged' END AS outcome""",
+        "seq",
+        *REPORT_MEASURES,
+    )

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from cropledger.execution import join_back
 from cropledger.functions.filenames import name_key
 from cropledger.jobs.importing import DEFAULT_OPTIONS, ImportOptions, open_workbooks
+from cropledger.jobs.reporting import stage_corrections
 from cropledger.operators.screening import well_named
 from cropledger.sources.catalogues import Catalogues
 from cropledger.sources.scratch import staged
-from cropledger.sources.store import Store, Transaction
+from cropledger.sources.store import Store, Transaction, storage_day
 from cropledger.tables import FACT_TABLES, REFUSED_ROWS, UPLOADS, Table
 
 
@@ -30,12 +31,29 @@ def _resent_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
     return namesakes.where(F.isnull("source") | (_newest_first() < F.col("source")))
 
 
+def _days_holding(transaction: Transaction, outdated: DataFrame) -> list[str]:
+    """The days on which the outdated ledger entries and their rows are stored.
+
+    Imported rows lie on the day of their entry. Another system promises no such thing, so only if
+    an entry was taken over from one are the facts searched for its id.
+    """
+    days = outdated.select(storage_day(UPLOADS))
+    taken_over = outdated.where("path IS NULL").select("upload_id")
+    if not taken_over.isEmpty():
+        for table in FACT_TABLES:
+            facts = transaction.read(table).join(taken_over, "upload_id", "left_semi")
+            days = days.union(facts.select(storage_day(table)))
+    return sorted(day for (day,) in days.distinct().collect())
+
+
 def _swap_uploads(
-    transaction: Transaction, table: Table, outdated: DataFrame, new_rows: DataFrame | None
+    transaction: Transaction,
+    outdated: DataFrame,
+    days: list[str],
+    table: Table,
+    new_rows: DataFrame | None,
 ) -> None:
     """Rewrite only the days that hold rows of the outdated uploads, adding the new rows."""
-    old_rows = transaction.read(table).join(outdated, "upload_id", "left_semi")
-    days = transaction.days_around(table, old_rows)
     rows = transaction.read(table, days).join(outdated, "upload_id", "left_anti")
     if new_rows is not None:
         rows = rows.unionByName(table.conform(new_rows))
@@ -47,8 +65,9 @@ def replace_resent(
 ) -> int:
     """Replace each loaded name's entries and facts with its newest readable file.
 
-    Returns the number of names replaced. Readers see the old facts or the new ones, never both,
-    and a second run finds nothing to do.
+    Returns the number of names replaced. The touched days of the snapshots, latest harvest and
+    reports that the store has derived are rebuilt in the same step. Readers see the old figures or
+    the new ones, never both, and a second run finds nothing to do.
     """
     with store.transaction() as transaction:
         ledger = transaction.read(UPLOADS).withColumn("name_key", name_key("filename"))
@@ -60,12 +79,10 @@ def replace_resent(
                 return 0
             names = load.ledger_entries().select(name_key("filename").alias("name_key"))
             new_rows = load.contents() | {UPLOADS: load.ledger_entries()}
-            namesakes = ledger.join(names, "name_key", "left_semi")
-            with staged(namesakes.select("upload_id")) as outdated:
-                transaction.together(
-                    *(
-                        partial(_swap_uploads, transaction, table, outdated, new_rows.get(table))
-                        for table in (*FACT_TABLES, REFUSED_ROWS, UPLOADS)
-                    )
-                )
+            with staged(ledger.join(names, "name_key", "left_semi")) as outdated:
+                days = _days_holding(transaction, outdated)
+                swap = partial(_swap_uploads, transaction, outdated, days)
+                tables = (*FACT_TABLES, REFUSED_ROWS, UPLOADS)
+                transaction.together(*(partial(swap, t, new_rows.get(t)) for t in tables))
+            stage_corrections(transaction, catalogues, days)
             return load.files_per_day.total()

@@ -17,14 +17,20 @@ from cropledger.analytics.ledger_audits import (
 from cropledger.execution import spread
 from cropledger.jobs.importing import ImportOptions, import_files
 from cropledger.jobs.maintenance import copy_tables
-from cropledger.jobs.reporting import import_and_report, merge_outcomes, merge_uploads
+from cropledger.jobs.reporting import (
+    import_and_report,
+    merge_outcomes,
+    merge_uploads,
+    rebuild_derived_reports,
+    report_changes,
+)
 from cropledger.jobs.resending import replace_resent
 from cropledger.layouts import V3, sheets_filling
 from cropledger.operators.screening import containment_counts, modified_in_month, screen_files
 from cropledger.plans.inputs import Inputs
 from cropledger.sources.decoders import Decoder, decode_any, decode_json
 from cropledger.sources.store import Store, Transaction
-from cropledger.sources.workbooks import content_format, decode_files, outcomes_of, sheet_rows_of
+from cropledger.sources.workbooks import decode_files, outcomes_of, sheet_rows_of
 from cropledger.tables import (
     DAILY_REPORTS,
     FACT_TABLES,
@@ -117,10 +123,9 @@ def ingest_workbooks_compat(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_binary_xls(spark: SparkSession, folder: str) -> DataFrame:
     """Import binary workbooks, through xlrd, alongside JSON dumps and tell each file's fate."""
     inputs = Inputs(spark, folder)
-    store, files = inputs.new_store(UPLOADS), inputs.read(LANDING_FILES)
-    import_files(files, store, inputs.catalogues, ImportOptions(decoder=decode_any))
-    formats = files.select("path", content_format("content").alias("format"))
-    return formats.join(file_fates(store.current()), "path")
+    store, options = inputs.new_store(UPLOADS), ImportOptions(decoder=decode_any)
+    import_files(inputs.read(LANDING_FILES), store, inputs.catalogues, options)
+    return file_fates(store.current())
 
 
 def ingest_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,3 +169,16 @@ def replace_resent_uploads(spark: SparkSession, folder: str) -> DataFrame:
     before = store.current()
     replace_resent(inputs.read(LANDING_FILES), store, inputs.catalogues, JSON_DUMPS)
     return replaced_uploads(before, store.current())
+
+
+def resend_to_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry resent workbooks through to everything built on them and show how reports changed."""
+    inputs = Inputs(spark, folder)
+    given, store = inputs.new_store(UPLOADS, *FACT_TABLES).current(), inputs.new_store(UPLOADS)
+    with store.transaction() as transaction:
+        transaction.append_all({table: given.read_facts(table) for table in FACT_TABLES})
+    rebuild_derived_reports(store, inputs.catalogues)
+    merge_uploads(store.read(HARVEST), store)
+    before = store.read(DAILY_REPORTS)
+    replace_resent(inputs.read(LANDING_FILES), store, inputs.catalogues, JSON_DUMPS)
+    return report_changes(before, store.read(DAILY_REPORTS))
