@@ -18,8 +18,15 @@ class TableFolder:
 
     def path(self, table: Table) -> str:
         """Where ``table`` lies."""
-        return f"{str(self.root).rstrip('/')}/{table.name}.parquet"
+        return self._location(table.name)
 
     def read(self, table: Table) -> DataFrame:
         """Read ``table`` with its declared schema, which saves the job that would infer it."""
         return self.spark.read.schema(table.ddl).parquet(self.path(table))
+
+    def read_named(self, name: str, partition_column: str | None = None) -> DataFrame:
+        """Read any table with the columns that it has. Files need no column to be split by."""
+        return self.spark.read.parquet(self._location(name))
+
+    def _location(self, name: str) -> str:
+        return f"{str(self.root).rstrip('/')}/{name}.parquet"
