@@ -60,7 +60,7 @@ SUMMARY_BALANCES = (
 _CONTROLS: Mapping[Table, tuple[str, tuple[str, ...]]] = {
     HARVEST: ("harvest_rows", ("harvest_kg",)),
     MOVEMENTS: ("movement_rows", ("premium_stock", "standard_out")),
-    FORECAST: ("forecast_rows", ("day_1",)),
+    FORECAST: ("forecast_rows", ("day_1", "month_1")),
     REFUSED_ROWS: ("rejected_rows", ()),
 }
 
@@ -97,6 +97,24 @@ def file_fates(source: TableSource) -> DataFrame:
     ).fillna(0, counts)
 
 
+def archive_accounts(layouts: DataFrame, source: TableSource) -> DataFrame:
+    """For each workbook of ``detect_layouts``, what became of its rows, with control totals."""
+    counts = ["harvest_rows", "movement_rows", "forecast_rows"]
+    sums = ["harvest_kg", "premium_stock", "month_1"]
+    loaded = control_totals(source, FACT_TABLES).select("upload_id", *counts, *sums)
+    return (
+        layouts.join(loaded, "upload_id", "left")
+        .fillna(0, counts + sums)
+        .selectExpr(
+            "upload_id",
+            "detected_layout AS layout",
+            *counts,
+            f"row_count - {' - '.join(counts)} AS unloaded_rows",
+            *sums,
+        )
+    )
+
+
 def visible_counts(version: StoreVersion) -> DataFrame:
     """The rows and distinct ids that readers see in the ledger and in each fact table."""
     ids = {UPLOADS: version.read(UPLOADS).selectExpr("upload_id AS id")}

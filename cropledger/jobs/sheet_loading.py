@@ -1,38 +1,107 @@
-"""Load sheet rows of workbooks that another system has decoded and keeps the ledger for."""
+"""Load sheet rows that are already decoded: another system's, an archive's or the quarantine's."""
 
 from __future__ import annotations
 
-from contextlib import nullcontext
-from functools import partial
+from collections import defaultdict
+from collections.abc import Mapping
+from contextlib import ExitStack, nullcontext
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cropledger.execution import join_back, spread
-from cropledger.layouts import tables_filled
+from cropledger.layouts import LAYOUTS, V3, Layout, tables_filled
+from cropledger.operators.detection import detect_layouts
 from cropledger.operators.extraction import Extractor, refused_rows
-from cropledger.sources.scratch import staged
-from cropledger.sources.store import Store, Transaction
-from cropledger.tables import REFUSED_ROWS, Table
+from cropledger.sources.catalogues import Catalogues
+from cropledger.sources.scratch import cut_lineage, staged
+from cropledger.sources.store import Store, Transaction, storage_day
+from cropledger.tables import FACT_TABLES, REFUSED_ROWS, UPLOADS, Table
 
+_KEYS = {
+    UPLOADS: ["upload_id"],
+    REFUSED_ROWS: ["upload_id", "sheet_name", "row_no"],
+    **{table: ["row_id"] for table in FACT_TABLES},
+}
 
-def _append_new_workbooks(transaction: Transaction, table: Table, rows: DataFrame) -> None:
-    if transaction.folders(table):
-        present = transaction.read_around(table, rows).select("upload_id").distinct()
-        rows = join_back(rows, present, ["upload_id"], "left_anti")
-    transaction.append(table, rows)
+
+def _append_new_rows(transaction: Transaction, additions: Mapping[Table, DataFrame]) -> None:
+    """Append what each table lacks, row by row, since a workbook may come in several parts."""
+
+    def append(table: Table, rows: DataFrame) -> None:
+        if transaction.folders(table):
+            rows = rows.join(transaction.read_around(table, rows), _KEYS[table], "left_anti")
+        transaction.append(table, rows)
+
+    transaction.together(*(partial(append, *addition) for addition in additions.items()))
+
+
+def _facts(extractor: Extractor, judged: DataFrame) -> dict[Table, DataFrame]:
+    return {table: extractor.facts(judged, table) for table in tables_filled(extractor.layout)}
 
 
 def load_sheet_rows(sheet_rows: DataFrame, store: Store, extractor: Extractor) -> None:
-    """Append the rows that load to their fact tables, skipping workbooks that a table has."""
-    rows, tables = extractor.judge(spread(sheet_rows)), tables_filled(extractor.layout)
-    judged_once = staged(rows) if len(tables) > 1 else nullcontext(rows)
+    """Append the rows that load to their fact tables, each once. The ledger is left alone."""
+    rows = extractor.judge(spread(sheet_rows))
+    judged_once = staged(rows) if len(tables_filled(extractor.layout)) > 1 else nullcontext(rows)
     with store.transaction() as transaction, judged_once as judged:
-        append = partial(_append_new_workbooks, transaction)
-        transaction.together(*(partial(append, t, extractor.facts(judged, t)) for t in tables))
+        _append_new_rows(transaction, _facts(extractor, judged))
 
 
 def quarantine_rows(sheet_rows: DataFrame, store: Store, extractor: Extractor) -> None:
     """Append the rows that ``load_sheet_rows`` refuses to the quarantine table, also only once."""
     refused = refused_rows(extractor.judge(spread(sheet_rows)))
     with store.transaction() as transaction:
-        _append_new_workbooks(transaction, REFUSED_ROWS, refused)
+        _append_new_rows(transaction, {REFUSED_ROWS: refused})
+
+
+def load_mixed_layouts(
+    sheet_rows: DataFrame,
+    store: Store,
+    catalogues: Catalogues,
+    layouts: Mapping[str, Layout] = LAYOUTS,
+) -> DataFrame:
+    """Load each workbook by the layout that its sheets show; return what ``detect_layouts`` found.
+
+    A workbook whose layout cannot be told gets no facts and no ledger entry. All its rows go to the
+    quarantine as ``unknown_layout``. The run is visible as a whole, and a repeat adds nothing.
+    """
+    workbooks = cut_lineage(detect_layouts(sheet_rows, layouts))
+    rows = join_back(sheet_rows, workbooks.select("upload_id", "detected_layout"), ["upload_id"])
+    with store.transaction() as transaction, ExitStack() as tables:
+        rows = tables.enter_context(staged(rows.sortWithinPartitions("detected_layout")))
+        held = rows.where("detected_layout IS NULL").withColumn("reason", F.lit("unknown_layout"))
+        parts = defaultdict(list, {REFUSED_ROWS: [refused_rows(held)]})
+        parts[UPLOADS].append(workbooks.where("detected_layout IS NOT NULL"))
+        for name, layout in layouts.items():
+            extractor = Extractor(layout, catalogues)
+            own = spread(rows.where(F.col("detected_layout") == name))
+            judged = tables.enter_context(staged(extractor.judge(own)))
+            parts[REFUSED_ROWS].append(refused_rows(judged))
+            for table, facts in _facts(extractor, judged).items():
+                parts[table].append(table.conform(facts))
+        _append_new_rows(transaction, {t: reduce(DataFrame.union, own) for t, own in parts.items()})
+    return workbooks
+
+
+def release_rows(store: Store, catalogues: Catalogues, layout: Layout = V3) -> int:
+    """Turn the quarantined rows that pass with corrected catalogues into facts; return how many.
+
+    Only rows that were read by ``layout`` and refused for their product are tried again. They leave
+    the quarantine in the step in which they become facts, and a repeat finds nothing to do.
+    """
+    extractor, forms = Extractor(layout, catalogues), [sheet.form for sheet in layout]
+    with store.transaction() as transaction:
+        waiting = transaction.read(REFUSED_ROWS).where(
+            (F.col("reason") == "unknown_product") & F.col("sheet_form").isin(forms)
+        )
+        with staged(extractor.judge(waiting)) as judged:
+            released = judged.where("reason IS NULL")
+            per_day = dict(released.groupBy(storage_day(REFUSED_ROWS)).count().collect())
+            if days := list(per_day):
+                _append_new_rows(transaction, _facts(extractor, released))
+                refused = transaction.read(REFUSED_ROWS, days)
+                staying = refused.join(released, _KEYS[REFUSED_ROWS], "left_anti")
+                transaction.replace(REFUSED_ROWS, staying, days)
+    return sum(per_day.values())

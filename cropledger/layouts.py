@@ -5,6 +5,7 @@ Supporting another template means adding a tuple of ``Sheet`` values to ``LAYOUT
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 from enum import Enum
@@ -89,6 +90,12 @@ class Sheet:
         """The least number of cells that a row needs."""
         return self.min_cells or max(self.cells) + 1
 
+    @property
+    def form(self) -> str:
+        """A short mark that tells apart the versions of a sheet that are read differently."""
+        reading = self.code_cell, sorted(self.cells.items()), self.catalogue.value
+        return f"{zlib.crc32(repr(reading).encode()):08x}"
+
     @property
     def positions(self) -> dict[str, int]:
         """The cell position of each fact column."""

@@ -204,7 +204,8 @@ class Extractor:
                           WHEN {by_sheet(layout, _is_inactive)} THEN 'inactive'
                           WHEN {by_sheet(layout, _lacks_order)} THEN 'missing_order'
                           WHEN {by_sheet(layout, _is_unknown)} THEN 'unknown_product' END"""
-        rows = rows.withColumn("reason", F.expr(reason))
+        form = sheet_constant(layout, lambda sheet: f"'{sheet.form}'")
+        rows = rows.withColumns({"reason": F.expr(reason), "sheet_form": F.expr(form)})
         return rows.withColumn("fatal_cause", F.expr(_fatal_cause(layout))) if self.compat else rows
 
     def judge(self, sheet_rows: DataFrame) -> DataFrame:

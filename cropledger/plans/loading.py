@@ -6,13 +6,15 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cropledger.analytics.ledger_audits import archive_accounts
 from cropledger.analytics.sales import SALES_TAGS, as_purchases
-from cropledger.jobs.sheet_loading import load_sheet_rows, quarantine_rows
+from cropledger.jobs.sheet_loading import load_mixed_layouts, load_sheet_rows, quarantine_rows
 from cropledger.layouts import LAYOUTS, V2, V3, requiring_orders, sheets_filling, sheets_tagged
 from cropledger.operators import fact_views
 from cropledger.operators.extraction import Extractor
 from cropledger.plans.inputs import Inputs
 from cropledger.tables import (
+    ARCHIVE_ROWS,
     FORECAST,
     FORECAST_WEEKDAYS,
     HARVEST,
@@ -60,7 +62,15 @@ def quarantine_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     store = inputs.new_store()
     quarantine_rows(inputs.sheet_rows("v3"), store, Extractor(V3, inputs.catalogues))
-    return store.read(REFUSED_ROWS)
+    return store.read(REFUSED_ROWS).drop("stamp", "farm", "sheet_form")
+
+
+def load_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Load workbooks of all templates, each by the one it really follows, and account for each."""
+    inputs = Inputs(spark, folder)
+    store = inputs.new_store()
+    layouts = load_mixed_layouts(inputs.read(ARCHIVE_ROWS), store, inputs.catalogues)
+    return archive_accounts(layouts, store.current())
 
 
 def load_layout_v1(spark: SparkSession, folder: str) -> DataFrame:
