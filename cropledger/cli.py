@@ -12,12 +12,14 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from cropledger.execution import cached
-from cropledger.functions.stamps import utc_today
+from cropledger.functions.stamps import today
 from cropledger.jobs import maintenance
 from cropledger.jobs.exporting import export_tables
 from cropledger.jobs.importing import ImportOptions, import_drop_folder
-from cropledger.jobs.reporting import import_and_report, rebuild_derived_reports, rebuild_reports
+from cropledger.jobs.reporting import import_and_report, rebuild_derived_reports
 from cropledger.jobs.resending import replace_resent
+from cropledger.jobs.sheet_loading import release_rows
+from cropledger.jobs.takeover import ForeignTable, take_over
 from cropledger.layouts import LAYOUTS, requiring_orders
 from cropledger.operators.report import daily_report, report_page, report_totals
 from cropledger.plans.registry import named_queries
@@ -28,29 +30,17 @@ from cropledger.sources.drop_folder import read_drop_folder, watch_drop_folder
 from cropledger.sources.folder import TableFolder
 from cropledger.sources.store import Store
 from cropledger.streaming.imports import start_importing
-from cropledger.tables import (
-    CATEGORIES,
-    FACT_TABLES,
-    FARM_SNAPSHOTS,
-    HARVEST,
-    OUTBOUND_PRODUCTS,
-    PRODUCTS,
-    REFUSED_FILES,
-    REFUSED_ROWS,
-    SNAPSHOTS,
-    UPLOADS,
-)
+from cropledger.tables import CATALOGUES, FACT_TABLES, FARM_SNAPSHOTS, HARVEST, SNAPSHOTS, UPLOADS
 
 Arguments = argparse.Namespace
 
-_CATALOGUES = (PRODUCTS, CATEGORIES, OUTBOUND_PRODUCTS)
-_COPYABLE = {table.name: table for table in (*_CATALOGUES, UPLOADS, *FACT_TABLES, FARM_SNAPSHOTS)}
+_COPYABLE = {table.name: table for table in (*CATALOGUES, UPLOADS, *FACT_TABLES, FARM_SNAPSHOTS)}
 
 
 def _catalogues(store: Store) -> Catalogues:
     """The store's catalogues. Without them an import would refuse every row and still succeed."""
     version = store.current()
-    if missing := [table.name for table in _CATALOGUES if not version.folders(table)]:
+    if missing := [table.name for table in CATALOGUES if not version.folders(table)]:
         raise SystemExit(f"{store.root} lacks {', '.join(missing)}; add them with 'copy' first")
     return Catalogues(store)
 
@@ -62,8 +52,12 @@ def _import_options(arguments: Arguments) -> ImportOptions:
     return ImportOptions(layout, compat=arguments.compat, month_of=arguments.month_of)
 
 
+def _json_file(path: str) -> dict:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
 def _database(spark: SparkSession, settings: str) -> Database:
-    return Database(spark, **json.loads(Path(settings).read_text(encoding="utf-8")))
+    return Database(spark, **_json_file(settings))
 
 
 def _copy(store: Store, arguments: Arguments) -> None:
@@ -72,7 +66,9 @@ def _copy(store: Store, arguments: Arguments) -> None:
         source = TableFolder(store.spark, arguments.folder)
     else:
         source = _database(store.spark, arguments.database)
-    maintenance.copy_tables(source, store, [_COPYABLE[name] for name in arguments.tables])
+    names = _json_file(arguments.mapping) if arguments.mapping else {}
+    mapping = {_COPYABLE[name]: ForeignTable(**names.get(name, {})) for name in arguments.tables}
+    take_over(source, store, mapping)
 
 
 def _import(store: Store, arguments: Arguments) -> None:
@@ -104,10 +100,10 @@ def _replace_resent(store: Store, arguments: Arguments) -> None:
 
 def _report(store: Store, arguments: Arguments) -> None:
     """Print the totals and one page of a day's product report."""
-    version, day = store.current(), arguments.day or utc_today()
+    version, day = store.current(), arguments.day or today(arguments.zone)
     snapshots = SNAPSHOTS if arguments.derived_snapshots else FARM_SNAPSHOTS
     report = daily_report(
-        version.read(HARVEST, [day.isoformat()]),
+        version.read_facts(HARVEST, [day.isoformat()]),
         version.read(snapshots, [day.isoformat()]),
         _catalogues(store),
         day,
@@ -122,13 +118,14 @@ def _report(store: Store, arguments: Arguments) -> None:
 
 def _rebuild_reports(store: Store, arguments: Arguments) -> None:
     """Store the reports of all days, or replace those of some."""
-    if arguments.derived_snapshots:
-        rebuild_derived_reports(store, _catalogues(store), arguments.days)
-    else:
-        version = store.current()
-        days = arguments.days and [day.isoformat() for day in arguments.days]
-        harvest, snapshots = version.read(HARVEST, days), version.read(FARM_SNAPSHOTS, days)
-        rebuild_reports(harvest, snapshots, store, _catalogues(store), arguments.days)
+    snapshots = SNAPSHOTS if arguments.derived_snapshots else FARM_SNAPSHOTS
+    rebuild_derived_reports(store, _catalogues(store), arguments.days, snapshots)
+
+
+def _release(store: Store, arguments: Arguments) -> None:
+    """Load the quarantined rows whose products the catalogues now have."""
+    row_count = release_rows(store, _catalogues(store), LAYOUTS[arguments.layout])
+    print(f"Released {row_count} rows.")
 
 
 def _backfill_harvest_dates(store: Store, _: Arguments) -> None:
@@ -143,8 +140,7 @@ def _refresh_forecast_names(store: Store, _: Arguments) -> None:
 
 def _compact(store: Store, _: Arguments) -> None:
     """Merge the small files that frequent imports leave."""
-    for table in (UPLOADS, *FACT_TABLES, REFUSED_FILES, REFUSED_ROWS):
-        maintenance.compact(store, table)
+    maintenance.compact(store)
 
 
 def _unused(store: Store, _: Arguments) -> None:
@@ -203,6 +199,9 @@ def build_parser() -> argparse.ArgumentParser:
     origin = copy.add_mutually_exclusive_group(required=True)
     origin.add_argument("--folder", help="folder with a <table>.parquet for each table")
     origin.add_argument("--database", help=settings_help)
+    copy.add_argument(
+        "--mapping", help="JSON file with each table's name, columns, absent and partition_column"
+    )
 
     load = _add_workbook_options(on_store(_import))
     watch = _add_workbook_options(on_store(_watch))
@@ -214,7 +213,8 @@ def build_parser() -> argparse.ArgumentParser:
     _add_workbook_options(on_store(_replace_resent))
 
     report = _add_snapshot_option(on_store(_report))
-    report.add_argument("--day", type=date.fromisoformat, help="default: today in UTC")
+    report.add_argument("--day", type=date.fromisoformat, help="default: today")
+    report.add_argument("--zone", default="UTC", help="time zone of today, such as Asia/Shanghai")
     report.add_argument("--farm", type=int, help="number on the farm menu")
     report.add_argument("--category", type=int, help="number on the category menu")
     report.add_argument("--page", type=int)
@@ -223,6 +223,7 @@ def build_parser() -> argparse.ArgumentParser:
     rebuild = _add_snapshot_option(on_store(_rebuild_reports))
     rebuild.add_argument("--days", type=date.fromisoformat, nargs="+")
 
+    on_store(_release).add_argument("--layout", choices=LAYOUTS, default="v3")
     on_store(_backfill_harvest_dates)
     on_store(_refresh_forecast_names)
     on_store(_compact)

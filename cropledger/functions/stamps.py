@@ -6,7 +6,8 @@ text order is the order of a farm's uploads and because hour 24 belongs to the d
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -72,9 +73,22 @@ def utc_date(moment: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))
 
 
-def utc_today() -> date:
-    """Today's date in UTC."""
-    return datetime.now(timezone.utc).date()
+def wall_clock(moment: Column | str, zone: str) -> Column:
+    """The timestamp that reads in UTC as ``moment`` does on a clock in ``zone``."""
+    return F.from_utc_timestamp(moment, zone)
+
+
+def local_stamp(moment: Column | str, zone: str) -> Column:
+    """The stamp of the hour that a clock in ``zone`` shows at ``moment``."""
+    shown = wall_clock(moment, zone)
+    hour = F.floor(F.pmod(F.unix_seconds(shown), F.lit(SECONDS_PER_DAY)) / 3600)
+    day = F.replace(utc_date(shown).cast("string"), F.lit("-"), F.lit(""))
+    return F.concat(day, F.lpad(hour.cast("string"), 2, "0"))
+
+
+def today(zone: str = "UTC") -> date:
+    """Today's date in a time zone such as ``Asia/Shanghai``."""
+    return datetime.now(ZoneInfo(zone)).date()
 
 
 def week_start(day: Column | str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cropledger.functions.parameters import DEFAULT_MENUS, PAGE_SIZE, Menus, pages_for
 from cropledger.functions.quantities import totals, zero_if_null
-from cropledger.functions.stamps import utc_today, within_day
+from cropledger.functions.stamps import today, within_day
 from cropledger.operators.latest import FARM_DAY_PRODUCT, dated, latest_harvest, latest_snapshots
 from cropledger.sources.catalogues import Catalogues
 from cropledger.tables import REPORT_MEASURES, STOCK_MEASURES, TOTAL
@@ -87,12 +87,13 @@ def daily_report(
     *,
     keep_partial: bool = False,
     menus: Menus = DEFAULT_MENUS,
+    zone: str = "UTC",
 ) -> DataFrame:
-    """The report of one day, by default today in UTC, in product order.
+    """The report of one day, by default today in the farms' time ``zone``, in product order.
 
     A farm or category number that is not on its menu selects all farms or categories.
     """
-    day = day or utc_today()
+    day = day or today(zone)
     wanted = within_day("stamp", day)
     if farm_number in menus.farms:
         wanted &= F.col("farm") == menus.farms[farm_number]

@@ -6,7 +6,7 @@ are then joined to them.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +21,10 @@ from cropledger.functions.parameters import (
     requested_page,
 )
 from cropledger.functions.quantities import format_kg
-from cropledger.functions.stamps import enclosing_day
+from cropledger.functions.ranges import near_spans
+from cropledger.functions.stamps import enclosing_day, local_stamp, wall_clock
 from cropledger.operators import report
+from cropledger.operators.latest import dated
 from cropledger.sources.catalogues import Catalogues
 from cropledger.tables import REPORT_MEASURES
 
@@ -42,6 +44,21 @@ def _resolve_requests(requests: DataFrame, menus: Menus) -> DataFrame:
     ).fillna(_UNFILTERED)
 
 
+def _requested_days(calls: DataFrame) -> list[int]:
+    """The distinct days as numbers ``yyyyMMdd``. The calendar bounds the list."""
+    digits = F.replace(F.col("report_date").cast("string"), F.lit("-"), F.lit("")).cast("bigint")
+    return [day for (day,) in calls.select(digits).dropna().distinct().collect()]
+
+
+def on_days(rows: DataFrame, days: Collection[int]) -> DataFrame:
+    """The rows whose stamp sorts within one of the days, with that day as ``report_date``."""
+    hours = [(day * 100, day * 100 + 24) for day in days]
+    listed = ", ".join(f"'{day:08d}'" for day in days) or "NULL"
+    rows = rows.where(near_spans("stamp", hours, "{:010d}".format))
+    rows = rows.where(f"left(stamp, 8) IN ({listed})")
+    return computed_once(rows, "report_date", enclosing_day("stamp")).dropna(subset="report_date")
+
+
 def _per_choice(rows: DataFrame, choice: str, column: str, menu: Mapping[int, str]) -> DataFrame:
     """Each row once for the unfiltered report, and again if the menu offers its ``column``."""
     offered = F.when(F.col(column).isin(*menu.values()), F.col(column))
@@ -51,16 +68,9 @@ def _per_choice(rows: DataFrame, choice: str, column: str, menu: Mapping[int, st
 def _offered_reports(
     calls: DataFrame, harvest: DataFrame, snapshots: DataFrame, catalogues: Catalogues, menus: Menus
 ) -> DataFrame:
-    """The lines of every report that the menus offer, from the first day asked for to the last."""
-    digits = F.replace(F.col("report_date").cast("string"), F.lit("-"), F.lit(""))
-    first_stamp = calls.select(F.concat(F.min(digits), F.lit("00"))).scalar()
-    last_stamp = calls.select(F.concat(F.max(digits), F.lit("24"))).scalar()
-
-    def on_requested_days(rows: DataFrame) -> DataFrame:
-        rows = rows.where(F.col("stamp").between(first_stamp, last_stamp))
-        return computed_once(rows, "report_date", enclosing_day("stamp"))
-
-    figures = report.farm_figures(on_requested_days(harvest), on_requested_days(snapshots))
+    """The lines of every report that the menus offer on the days asked for."""
+    days = _requested_days(calls)
+    figures = report.farm_figures(on_days(harvest, days), on_days(snapshots, days))
     figures = _per_choice(figures, "farm_choice", "farm", menus.farms)
     lines = report.product_lines(figures, catalogues, ["report_date", "farm_choice"])
     lines = _per_choice(lines, "category_choice", "category_name", menus.categories)
@@ -85,11 +95,8 @@ def answer_pages(
     paged = report.number_lines(lines, _REPORT_KEY).withColumn(
         "page", pages_for(F.col("seq")).cast("int")
     )
-    return (
-        calls.distinct()
-        .join(formatted(paged), [*_REPORT_KEY, "page"])
-        .select("request_id", "page", "seq", *report.REPORT_COLUMNS)
-    )
+    answered = join_back(calls.distinct(), formatted(paged), [*_REPORT_KEY, "page"])
+    return answered.select("request_id", "page", "seq", *report.REPORT_COLUMNS)
 
 
 def answer_totals(
@@ -109,3 +116,45 @@ def answer_totals(
         .fillna(0, ["product_count", "page_count"])
         .select("request_id", "page", "product_count", "page_count", *REPORT_MEASURES)
     )
+
+
+def coverage_at_calls(
+    requests: DataFrame, uploads: DataFrame, zone: str, menus: Menus = DEFAULT_MENUS
+) -> DataFrame:
+    """How many farms reported for each call's day, and how many had begun and finished by then.
+
+    Stamps are hours in the farms' time ``zone``, which also decides the day of a call that names
+    none. Farms are counted per day and hour first, so a call meets one row however many there are.
+    """
+    key = ["report_date", "farm_choice"]
+    calls = requests.select(
+        "request_id",
+        requested_day("day_param", wall_clock("requested_at", zone)).alias("report_date"),
+        F.coalesce(menu_choice("farm_param", menus.farms), F.lit("")).alias("farm_choice"),
+        local_stamp("requested_at", zone).alias("now"),
+    )
+    farms = (
+        dated(uploads)
+        .groupBy("report_date", "farm")
+        .agg(F.min("stamp").alias("first_stamp"), F.max("stamp").alias("last_stamp"))
+    )
+    hours = (
+        _per_choice(farms, "farm_choice", "farm", menus.farms)
+        .fillna({"farm_choice": ""})
+        .selectExpr(*key, "stack(2, first_stamp, 1, 0, last_stamp, 0, 1) AS (stamp, began, ended)")
+        .groupBy(*key, "stamp")
+        .agg(F.sum("began").alias("began"), F.sum("ended").alias("ended"))
+        .groupBy(*key)
+        .agg(F.collect_list(F.struct("stamp", "began", "ended")).alias("hours"))
+    )
+
+    def farms_that(did: str, condition: str) -> str:
+        return f"coalesce(aggregate(hours, 0L, (n, h) -> n + if({condition}, h.{did}, 0)), 0)"
+
+    return join_back(calls.distinct(), hours, key, "left").selectExpr(
+        "request_id",
+        "report_date",
+        f"{farms_that('began', 'true')} AS farms_eventually",
+        f"{farms_that('began', 'h.stamp <= now')} AS farms_reported",
+        f"{farms_that('ended', 'h.stamp <= now')} AS farms_final",
+    )

@@ -11,9 +11,10 @@ from cropledger.jobs.reporting import rebuild_reports
 from cropledger.operators import report, serving
 from cropledger.plans.inputs import Inputs
 from cropledger.sources.catalogues import Catalogues
-from cropledger.tables import DAILY_REPORTS, FARM_SNAPSHOTS, HARVEST, REPORT_REQUESTS
+from cropledger.tables import DAILY_REPORTS, FARM_SNAPSHOTS, HARVEST, REPORT_REQUESTS, UPLOADS
 
 REPORT_DAY = date(2016, 4, 15)
+FARM_ZONE = "Asia/Shanghai"
 
 
 def _report_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, Catalogues]:
@@ -27,9 +28,11 @@ def daily_product_report(
     day: date | None = REPORT_DAY,
     farm_number: int | None = None,
     category_number: int | None = None,
+    zone: str = "UTC",
 ) -> DataFrame:
     """One day's harvest, stock, outbound and forecast per product; ``day=None`` means today."""
-    return report.daily_report(*_report_inputs(spark, folder), day, farm_number, category_number)
+    inputs = _report_inputs(spark, folder)
+    return report.daily_report(*inputs, day, farm_number, category_number, zone=zone)
 
 
 def daily_report_totals(
@@ -92,6 +95,12 @@ def serve_report_totals(spark: SparkSession, folder: str) -> DataFrame:
     return serving.answer_totals(requests, *_report_inputs(spark, folder)).drop("page")
 
 
+def report_coverage_at_call(spark: SparkSession, folder: str, zone: str = FARM_ZONE) -> DataFrame:
+    """For each logged call, how many farms' figures were in and final by the farms' local time."""
+    inputs = Inputs(spark, folder)
+    return serving.coverage_at_calls(inputs.read(REPORT_REQUESTS), inputs.read(UPLOADS), zone)
+
+
 def daily_processing_report(spark: SparkSession, folder: str) -> DataFrame:
     """Processed premium and standard produce per day and product."""
     inputs = Inputs(spark, folder)

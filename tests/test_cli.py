@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from cropledger.cli import main
-from cropledger.tables import DAILY_REPORTS
-from tests.builders import drop, report_name, small_workbook, values
+from cropledger.tables import DAILY_REPORTS, HARVEST
+from tests.builders import drop, frame, report_name, small_workbook, values
 
 
 @pytest.fixture
@@ -35,10 +35,22 @@ def test_a_corrected_file_reaches_the_stored_report(run, store, tmp_path):
     assert values(store.read(DAILY_REPORTS), "harvest_kg premium_stock") == [(7500, 7503)]
     drop(tmp_path / "drop" / report_name(), small_workbook(7.5), modified=1.5e9 + 60)
     run("replace-resent", tmp_path / "drop")
-    run("rebuild-reports", "--derived-snapshots", "--days", "2016-04-15")
     assert values(store.read(DAILY_REPORTS), "harvest_kg premium_stock") == [(7.5, 10.5)]
 
 
+def test_a_fact_without_a_ledger_entry_is_in_no_report(run, store, tmp_path, capsys):
+    drop(tmp_path / "drop" / report_name(), small_workbook(7.5))
+    run("import", tmp_path / "drop", "--with-reports")
+    orphan = [("orphan", "2016041521", "上海", "1001", 100)]
+    with store.transaction() as transaction:
+        columns = "upload_id stamp farm product_code harvest_kg"
+        transaction.append(HARVEST, frame(store.spark, HARVEST, orphan, columns))
+    run("report", "--day", "2016-04-15", "--derived-snapshots")
+    assert "|carrot|根茎类|7.500|" in capsys.readouterr().out.replace(" ", "")
+    run("rebuild-reports", "--derived-snapshots", "--days", "2016-04-15")
+    assert values(store.read(DAILY_REPORTS), "harvest_kg") == [(7.5,)]
+
+
 def test_a_store_without_catalogues_imports_nothing(store, tmp_path):
     drop(tmp_path / "drop" / report_name(), small_workbook(7.5))
     with pytest.raises(SystemExit, match="lacks products"):

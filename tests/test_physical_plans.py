@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,12 +12,21 @@ from cropledger import execution
 from cropledger.layouts import V3
 from cropledger.operators.extraction import Extractor
 from cropledger.operators.latest import rows_of_latest_stamp
+from cropledger.operators.serving import answer_pages, on_days
 from cropledger.plans.inputs import Inputs
 from cropledger.plans.registry import named_queries
-from cropledger.sources.scratch import staged
-from cropledger.tables import MOVEMENTS
+from cropledger.sources.scratch import cut_lineage, staged
+from cropledger.tables import FARM_SNAPSHOTS, HARVEST, MOVEMENTS, REPORT_REQUESTS
+from tests.builders import values
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_PARTITIONS = {
+    **NO_AUTOMATIC_BROADCAST,
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
 
 
 def plan_of(rows) -> str:
@@ -79,15 +89,30 @@ def test_nothing_compares_all_pairs(plan, name):
     assert not re.search("Cartesian|NestedLoop", plan(name))
 
 
+def test_days_between_two_requested_ones_are_not_read(spark, odd_folder, settings):
+    settings({"spark.sql.maxMetadataStringLength": "5000"})
+    lines = on_days(Inputs(spark, odd_folder).read(HARVEST), [20060415, 20160415, 20260415])
+    assert values(lines.select("report_date").distinct()) == [(date(2016, 4, 15),)]
+    pushed_range = "And(GreaterThanOrEqual(stamp,2016041500),LessThanOrEqual(stamp,2016041524))"
+    assert pushed_range in plan_of(lines)
+    every_other_year = [year * 10_000 + 415 for year in range(1901, 2100, 2)]
+    assert on_days(Inputs(spark, odd_folder).read(HARVEST), every_other_year).isEmpty()
+
+
+def test_the_page_that_most_calls_ask_for_is_joined_in_parts(spark, odd_folder, settings):
+    settings(SMALL_PARTITIONS)
+    inputs = Inputs(spark, odd_folder)
+    calls = spark.range(0, 30_000, numPartitions=6).toDF("request_id")
+    calls = cut_lineage(REPORT_REQUESTS.conform(calls.withColumn("day_param", F.lit("20160415"))))
+    facts = inputs.read(HARVEST), inputs.read(FARM_SNAPSHOTS)
+    pages = answer_pages(calls, *facts, inputs.catalogues)
+    answered = pages.agg(F.count_distinct("request_id"))
+    assert answered.collect()[0][0] == 30_000
+    assert "skew=true" in plan_of(answered)
+
+
 def test_a_hot_key_is_split_when_its_aggregate_is_joined_back(spark, settings):
-    settings(
-        {
-            **NO_AUTOMATIC_BROADCAST,
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-        }
-    )
+    settings(SMALL_PARTITIONS)
     rows = spark.range(0, 30_000, numPartitions=6).selectExpr(
         "if(id % 3 = 0, 0, id) AS key",
         "if(id = 0, '2016041508', '2016041521') AS stamp",
