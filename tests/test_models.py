@@ -80,7 +80,9 @@ def test_models_cope_with_odd_rows_and_with_nothing_to_learn_from(spark, odd_fol
 
 def test_ten_cases_are_enough_to_fit_a_model(spark):
     def series(product: int, first_day: int) -> list[tuple]:
-        return [("北京", str(product), f"201604{first_day + n}08", kg) for n, kg in enumerate((9, 29))]
+        return [
+            ("北京", str(product), f"201604{first_day + n}08", kg) for n, kg in enumerate((9, 29))
+        ]
 
     lines = [line for product in range(10) for line in series(product, 11)] + series(10, 18)
     lines[1] = (*lines[1][:3], 30)
