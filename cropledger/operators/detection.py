@@ -17,13 +17,13 @@ def _filled_width(cells: Column | str) -> Column:
 
 
 def detect_layouts(sheet_rows: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
-    """Per workbook its ledger columns, ``row_count`` and ``detected_layout``.
+    """Per workbook its ledger columns, named ``layout``, ``row_count`` and ``detected_layout``.
 
     A sheet speaks for the layouts in which it is exactly as wide as its fullest row; blank columns
     at the end do not count. The layout with the most sheets wins. If several tie, as they do when
     only sheets that never changed are present, the layout is null.
     """
-    origin = F.struct("stamp", "farm", "filename")
+    origin = F.struct("stamp", "farm", "filename", "layout")
     sheets = sheet_rows.groupBy("upload_id", "sheet_name", origin.alias("origin")).agg(
         F.max(_filled_width("cells")).alias("width"), F.count("*").alias("row_count")
     )

@@ -1,15 +1,23 @@
 WITH found AS (
-    SELECT upload_id, layout AS named_layout, sheet_name, max(len(cells)) AS full_width
-    FROM sheet_rows
+    SELECT upload_id, sheet_name,
+           max(list_max([n FOR cell, n IN cells IF regexp_matches(cell, '[^ \t-\r]')])) AS full_width
+    FROM archive_rows
     GROUP BY ALL
 ), expected AS (
-    SELECT layout AS likely_layout, sheet_name, first_cell + len(listed) AS full_width, tag
+    SELECT layout, sheet_name, first_cell + len(listed) AS full_width
     FROM {{sheets}}
+), best AS (
+    SELECT upload_id, layout
+    FROM found JOIN expected USING (sheet_name, full_width)
+    GROUP BY upload_id, layout
+    QUALIFY rank() OVER (PARTITION BY upload_id ORDER BY count(*) DESC) = 1
+), detected AS (
+    SELECT upload_id, min(layout) AS detected_layout FROM best GROUP BY ALL HAVING count(*) = 1
+), named AS (
+    SELECT upload_id, first(layout ORDER BY stamp, farm, filename, layout NULLS FIRST) AS named_layout
+    FROM archive_rows
+    GROUP BY ALL
 )
-SELECT upload_id, named_layout, likely_layout, count(tag) AS fitting_sheets,
-       likely_layout != named_layout AS is_mislabelled
-FROM (SELECT *, unnest(['v1', 'v2', 'v3']) AS likely_layout FROM found)
-LEFT JOIN expected USING (likely_layout, sheet_name, full_width)
-GROUP BY upload_id, named_layout, likely_layout
-QUALIFY row_number() OVER (PARTITION BY upload_id, named_layout
-                           ORDER BY fitting_sheets DESC, is_mislabelled, likely_layout DESC) = 1
+SELECT upload_id, named_layout, detected_layout,
+       detected_layout != lower(trim(coalesce(named_layout, ''), ' ')) AS is_mislabelled
+FROM named LEFT JOIN detected USING (upload_id)

@@ -7,6 +7,7 @@ from random import Random
 
 from cropledger.layouts import LAYOUTS, Sheet
 from cropledger.tables import (
+    ARCHIVE_ROWS,
     FARM_SNAPSHOTS,
     FORECAST,
     HARVEST,
@@ -193,4 +194,5 @@ def odd_tables(seed: int = 7) -> dict[Table, list]:
         FORECAST: _facts(random, FORECAST, with_facts, 500, ("sheet", "day_1", "month_1")),
         FARM_SNAPSHOTS: _snapshots(random),
         REPORT_REQUESTS: _requests(random),
+        ARCHIVE_ROWS: _sheet_rows(random),
     }

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from cropledger.analytics import forecasts, harvest, intake_audits, stock, transfers
-from cropledger.layouts import LAYOUTS
+from cropledger.analytics import forecasts, harvest, stock, transfers
+from cropledger.operators.detection import detect_layouts
 from cropledger.operators.screening import containment_counts
 from cropledger.tables import (
     FARM_SNAPSHOTS,
@@ -111,7 +111,7 @@ def test_a_ledger_name_contains_a_file_name_at_most_once(spark):
 
 def test_an_old_workbook_sent_as_a_new_one_is_noticed(spark):
     widths = {"harvest": 10, 3: 5, 5: 6}
-    rows = [("w", "v3", SHEET_NAMES[sheet], [""] * width) for sheet, width in widths.items()]
+    rows = [("w", "v3", SHEET_NAMES[sheet], ["kg"] * width) for sheet, width in widths.items()]
     sheet_rows = frame(spark, SHEET_ROWS, rows, "upload_id layout sheet_name cells")
-    evidence = intake_audits.layout_evidence(sheet_rows, LAYOUTS)
-    assert values(evidence) == [("w", "v3", "v1", 3, True)]
+    detected = values(detect_layouts(sheet_rows), "upload_id layout detected_layout row_count")
+    assert detected == [("w", "v3", "v1", 3)]
