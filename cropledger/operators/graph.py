@@ -13,6 +13,7 @@ from cropledger.sources.scratch import cut_lineage
 
 # Up to this size a frontier is sent to the steps, which spares them a shuffle in every pass.
 _BROADCAST_FRONTIER_ROWS = 200_000
+_LINKS_PER_FILE = 1_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,8 +23,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     row themselves. This is the alternating large-star and small-star contraction of Kiveris et
     al., "Connected Components in MapReduce and Beyond", which halves long chains at each pass.
     """
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    parts = max(links.count() // _LINKS_PER_FILE, cores)
     while not _is_star_forest(links):
-        links = cut_lineage(_small_star(_large_star(links)))
+        links = cut_lineage(_small_star(_large_star(links)).coalesce(parts))
     return links.selectExpr("high AS node", "low AS component")
 
 
