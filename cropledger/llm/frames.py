@@ -13,6 +13,8 @@ from pyspark.sql.types import ArrayType, StructType
 from cropledger.execution import BROADCAST_LIMIT_BYTES, source_bytes
 from cropledger.sources.scratch import scratch_folder
 
+_FILE_BYTES = 32 << 20
+
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Just ``doc_id`` and ``text``, so that no other column can clash; a null text is empty."""
@@ -54,6 +56,13 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -
     return spark.range(1, numPartitions=1).select(F.inline(literal(records, ArrayType(schema))))
 
 
+def in_few_files(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """Gather a result that is no larger than ``source``, if shuffles would leave it in crumbs."""
+    spark = rows.sparkSession
+    files = max(source_bytes(source) // _FILE_BYTES, spark.sparkContext.defaultParallelism)
+    return rows.repartition(files) if 4 * files <= shuffle_partitions(spark) else rows
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared working space and continue from there.
 

@@ -28,7 +28,7 @@ from cropledger.llm.bag_minhash import (
 )
 from cropledger.llm.batches import map_chunks
 from cropledger.llm.bucket_tiles import connecting_pairs, remaining_pairs
-from cropledger.llm.frames import id_and_text, lookup_side, stored
+from cropledger.llm.frames import id_and_text, in_few_files, lookup_side, stored
 from cropledger.operators.graph import connected_components
 from cropledger.sources.scratch import staged
 
@@ -101,7 +101,10 @@ def _components(texts: DataFrame, originals: DataFrame, similarity: Similarity)
         def stage(rows: DataFrame) -> DataFrame:
             return tables.enter_context(staged(rows))
 
-        shared = stage(_shared_buckets(originals))
+        def stage_links(pairs: DataFrame) -> DataFrame:
+            return stage(in_few_files(_verified(pairs, suspects, similarity), originals))
+
+        shared = stage(in_few_files(_shared_buckets(originals), originals))
         suspects = stage(
             texts.join(lookup_side(stage(shared.select("doc_id"))), "doc_id", "left_semi")
             .withColumn("outline", outline)
@@ -110,10 +113,10 @@ def _components(texts: DataFrame, originals: DataFrame, similarity: Similarity)
         outlines = suspects.drop("text").join(shared, "doc_id")
 
         pairs = connecting_pairs(outlines.select("*", F.inline("buckets")), *limits)
-        groups = connected_components(stage(_verified(pairs, suspects, similarity)))
+        groups = connected_components(stage_links(pairs))
 
         members = _with_class(outlines, groups).select("*", F.inline("buckets"))
-        bridges = stage(_verified(remaining_pairs(members, *limits), suspects, similarity))
+        bridges = stage_links(remaining_pairs(members, *limits))
         return stored(connected_components(bridges.union(groups)), "near-duplicate-links")
 
 
@@ -159,13 +162,13 @@ def drop_near_duplicates(
 
     Of rows that repeat that id one stays. Rows with a null id all stay.
     """
-    exceptions = stored(
+    exceptions = (
         near_duplicate_classes(docs, similarity, id_col, text_col)
         .groupBy("doc_id")
         .agg(F.expr("any(doc_id = class_id) AS leads"), F.count("*").alias("n_rows"))
-        .where("NOT leads OR n_rows > 1"),
-        "near-duplicates",
+        .where("NOT leads OR n_rows > 1")
     )
+    exceptions = stored(in_few_files(exceptions, docs), "near-duplicates")
 
     def compared_with(ids: DataFrame, how: str) -> DataFrame:
         return docs.join(lookup_side(ids), docs[id_col] == ids["doc_id"], how)
