@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from random import Random
 
+from pyspark import TaskContext
+
 import corpus_pipeline
 from cropledger.llm.frames import stored
 from cropledger.llm.queries import read_table
@@ -51,5 +53,17 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, tmp_path):
     )
 
 
+def test_tasks_that_fail_half_way_change_no_result(spark, small_folder):
+    def lose_first_attempts(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is lost")
+
+    docs = read_table(spark, small_folder, "documents")
+    shaky = docs.repartition(2, "doc_id").mapInArrow(lose_first_attempts, docs.schema)
+    for _, stage in corpus_pipeline.STAGES:
+        assert tuples(stage(spark, shaky, small_folder)) == tuples(stage(spark, docs, small_folder))
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, {}, [])).count() == 0
