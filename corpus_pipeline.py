@@ -1,12 +1,14 @@
 """From raw documents to packed training sequences, in five stages.
 
-Every stage takes ``(spark, docs, folder)``, where ``folder`` holds the ``documents`` and
+Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the ``documents`` and
 ``benchmark`` tables. All but the last return the columns that they were given, extra ones included.
 An empty table passes through every stage; the operators say what happens to other odd rows.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,15 +19,16 @@ from cropledger.llm.language_id import keep_known_languages
 from cropledger.llm.line_dedup import dedup_lines
 from cropledger.llm.near_duplicates import drop_near_duplicates
 from cropledger.llm.queries import packing_layout, profiles_from_training_fold, read_table
+from cropledger.session import build_session
 
 
-def filter_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the labelled languages."""
     docs = spread(docs)
     return keep_known_languages(docs, profiles_from_training_fold(docs))
 
 
-def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut common lines out and correct ``n_chars`` where any were; every row stays."""
     name = unused_name(docs, "deduped")
     text, is_cut = F.col(name)["text"], F.col(name)["n_dropped"] > 0
@@ -35,17 +38,17 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
     return dedup_lines(spread(docs), output_col=name).withColumns(changes).drop(name)
 
 
-def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of copies; texts without a word are one group."""
     return drop_near_duplicates(spread(docs))
 
 
-def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item; null and empty texts stay."""
-    return drop_contaminated(spread(docs), read_table(spark, folder, "benchmark"))
+    return drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
 
 
-def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every token in a sequence, one row per piece; a null or empty text is one token."""
     return packing_layout(spread(docs))
 
@@ -65,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("folder", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the last stage's result")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.folder).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
