@@ -7,18 +7,19 @@ each length go where, so placing a piece takes its rank and one lookup.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate, pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cropledger.llm.frames import literal_table, stored
+from cropledger.llm.frames import literal, literal_table, stored
 from cropledger.llm.pack_plan import Pack, plan_packs
 from cropledger.llm.tokenizing import ID_BYTES
 
 WINDOW = 2048
 
-# Pieces of one length, which may be most of them, are ranked in so many independent parts.
+# Pieces are ranked in about so many equal parts, even if most of them have one length.
 _RANKING_PARTS = 1 << 14
 
 _PLACE_COLUMNS = (
@@ -39,17 +40,27 @@ def _places(packs: Sequence[Pack]) -> Iterator[tuple[int, ...]]:
         sequence += pack.repeats
 
 
-def _ranked(pieces: DataFrame) -> DataFrame:
-    """Add a gapless ``rank`` within each length that is the same whenever it is computed."""
-    parts = pieces.withColumn("part", F.pmod("piece_hash", F.lit(_RANKING_PARTS)))
-    running = F.sum("count").over(Window.partitionBy("length").orderBy("part"))
-    starts = parts.groupBy("length", "part").count().withColumn("before", running - F.col("count"))
-    within_part = F.row_number().over(Window.partitionBy("length", "part").orderBy("piece_hash"))
-    return (
-        parts.withColumn("number", within_part)
-        .join(starts, ["length", "part"])
-        .withColumn("rank", F.col("before") + F.col("number") - 1)
-    )
+def _ranked(pieces: DataFrame, histogram: Mapping[int, int], window: int) -> DataFrame:
+    """Add a gapless ``rank`` within each length that is the same whenever it is computed.
+
+    Each length gets parts in proportion to its pieces. A part numbers its own pieces, starting
+    after those of the length's earlier parts.
+    """
+    part_size = sum(histogram.values()) // _RANKING_PARTS + 1
+    n_parts = [-(-histogram.get(length, 0) // part_size) for length in range(window + 1)]
+    first_parts = [0, *accumulate(n_parts)]
+    part = _entry(first_parts, "length") + F.pmod("piece_hash", _entry(n_parts, "length"))
+    parts = pieces.withColumn("part", part)
+
+    counts, first_ranks = dict(parts.groupBy("part").count().collect()), []
+    for start, stop in pairwise(first_parts):
+        first_ranks += [0, *accumulate(counts.get(number, 0) for number in range(start, stop))][:-1]
+    within_part = F.row_number().over(Window.partitionBy("part").orderBy("piece_hash"))
+    return parts.withColumn("rank", _entry(first_ranks, "part") + within_part - 1)
+
+
+def _entry(values: Sequence[int], position: str) -> Column:
+    return F.get(literal(values, "array<bigint>"), F.col(position).cast("int"))
 
 
 def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -71,7 +82,7 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
         .withField("offset", F.expr("first_offset + (rank - first_rank) % copies * length"))
     )
     return (
-        _ranked(boxed)
+        _ranked(boxed, histogram, window)
         .join(F.broadcast(places), "length")
         .where("rank >= first_rank AND rank < first_rank + n_pieces")
         .select(placed.alias("piece"))
