@@ -1,8 +1,8 @@
 """Proposing the pairs within MinHash buckets that deserve an exact comparison.
 
 A bucket may hold a third of the corpus, so it is cut into blocks, and a task only ever holds a
-tile of one or two blocks. Members are rows of ``bucket``, ``bucket_size``, ``doc_id``, ``size`` and
-``bitmap``, and proposals are distinct pairs of a ``high`` and a ``low`` id.
+tile of one or two blocks. Members are rows of ``bucket``, ``doc_id``, ``size`` and ``bitmap``, and
+proposals are distinct pairs of a ``high`` and a ``low`` id.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropledger.execution import join_back
@@ -117,8 +117,8 @@ def _random_block(blocks: Column) -> Column:
 def connecting_pairs(members: DataFrame, threshold: float, block_size: int) -> DataFrame:
     """A few partners per document, found within single blocks at a cost linear in the members.
 
-    Every band cuts its blocks differently, so these pairs join up even a huge group of near
-    copies. Whatever they leave apart, ``remaining_pairs`` covers.
+    Members also state their ``bucket_size``. Every band cuts its blocks differently, so these pairs
+    join up even a huge group of near copies. Whatever they leave apart, ``remaining_pairs`` covers.
     """
     block = _random_block(_blocks_for(F.col("bucket_size"), block_size))
     tiled = members.withColumns(
@@ -133,22 +133,57 @@ def connecting_pairs(members: DataFrame, threshold: float, block_size: int) -> D
     )
 
 
+def rare_shingle_buckets(docs: DataFrame, threshold: float) -> DataFrame:
+    """New ``buckets`` per document, one of which any similar pair from two classes shares.
+
+    A passage that many documents share crowds them into one MinHash bucket although few are alike.
+    This is the lossless way out, a prefix filter: with all ``occurrences`` ordered rarest first, a
+    similar pair's first common one is followed by at least ``threshold`` of either document.
+    Occurrences within a single ``class_id`` cannot be that one, so a document with enough text of
+    its own gets no bucket at all. The smaller of the pair needs a still larger share, and
+    ``can_be_smaller`` says whether a member has it.
+    """
+    held = docs.select("doc_id", "class_id", "size", F.explode("occurrences").alias("bucket"))
+    bridging = (
+        held.groupBy("bucket")
+        .agg(F.count("*").alias("holders"), F.expr("min(class_id) < max(class_id) AS bridges"))
+        .where("bridges")
+    )
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "bucket")
+    share_of_smaller = 2 * threshold / (1 + threshold)
+    can_be_smaller = (F.col("share_left") >= share_of_smaller).alias("can_be_smaller")
+    return (
+        join_back(held, bridging, ["bucket"])
+        .withColumn("share_left", (F.row_number().over(commonest_first) + 1e-6) / F.col("size"))
+        .where(F.col("share_left") >= threshold)
+        .groupBy("doc_id")
+        .agg(F.collect_set(F.struct("bucket", can_be_smaller)).alias("buckets"))
+    )
+
+
 def remaining_pairs(members: DataFrame, threshold: float, block_size: int) -> DataFrame:
-    """Every plausible pair in a bucket whose members differ in their additional ``class_id``.
+    """Every plausible pair in a bucket that differs in ``class_id`` and may have a smaller member.
 
-    In a bucket of several blocks the largest class gets blocks of its own, which never meet each
-    other. A huge group of near copies thus costs only its comparisons with the outsiders.
+    Members of one class need not meet, nor need those that lack ``can_be_smaller``. In a bucket of
+    several blocks the larger of these two groups gets blocks of its own, which never meet each
+    other. A huge group thus costs only its comparisons with the outsiders.
     """
     mixed = (
         members.groupBy("bucket", "class_id")
-        .count()
+        .agg(F.count("*").alias("count"), F.count_if(~F.col("can_be_smaller")).alias("larger_only"))
         .groupBy("bucket")
-        .agg(F.sum("count").alias("total"), F.max(F.struct("count", "class_id")).alias("largest"))
-        .where("largest.count < total")
+        .agg(
+            F.sum("count").alias("total"),
+            F.sum("larger_only").alias("larger_only"),
+            F.max(F.struct("count", "class_id")).alias("largest"),
+        )
+        .withColumn("aloof", F.greatest("largest.count", "larger_only"))
+        .where("aloof < total")
     )
-    inside = F.when(F.col("total") > block_size, F.col("largest.count")).otherwise(0)
+    inside = F.when(F.col("total") > block_size, F.col("aloof")).otherwise(0)
     inner, outer = _blocks_for(inside, block_size), _blocks_for(F.col("total") - inside, block_size)
-    is_inside = (inside > 0) & (F.col("class_id") == F.col("largest.class_id"))
+    is_aloof = F.expr("if(aloof = larger_only, NOT can_be_smaller, class_id = largest.class_id)")
+    is_inside = (inside > 0) & is_aloof
     block = F.when(is_inside, outer + _random_block(inner)).otherwise(_random_block(outer))
     blocks_to_meet = F.when(is_inside, outer).otherwise(outer + inner)
     tiled = (

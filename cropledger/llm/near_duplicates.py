@@ -5,6 +5,7 @@
 3. Documents that share a band key are suspects. Only their texts are read again.
 4. A first pass verifies a few pairs per suspect and connects the dense groups. A second verifies
    every plausible pair that shares a bucket but not yet a class, so the first one loses nothing.
+   Buckets too large to compare within are first replaced through an exact prefix filter.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ from cropledger.llm.bag_minhash import (
     parity_bitmaps,
     weighted_jaccard,
 )
-from cropledger.llm.batches import map_chunks
-from cropledger.llm.bucket_tiles import connecting_pairs, remaining_pairs
+from cropledger.llm.batches import map_chunks, offsets_of
+from cropledger.llm.bucket_tiles import connecting_pairs, rare_shingle_buckets, remaining_pairs
 from cropledger.llm.frames import id_and_text, in_few_files, lookup_side, stored
 from cropledger.operators.graph import connected_components
 from cropledger.sources.scratch import staged
@@ -48,6 +49,11 @@ class Similarity:
     rows: int = 5
     block_size: int = 256
 
+    @property
+    def crowd_size(self) -> int:
+        """Beyond so many members, comparing them costs more than shuffling all their shingles."""
+        return 8 * self.block_size
+
 
 def _sketch(texts: pa.Array, similarity: Similarity) -> pa.Array:
     bags = Bags.of(texts, similarity.shingle_words)
@@ -61,6 +67,11 @@ def _outline(texts: pa.Array, shingle_words: int) -> pa.Array:
     return pa.StructArray.from_arrays([bags.sizes, parity_bitmaps(bags)], ["size", "bitmap"])
 
 
+def _occurrences(texts: pa.Array, shingle_words: int) -> pa.Array:
+    bags = Bags.of(texts, shingle_words)
+    return pa.ListArray.from_arrays(offsets_of(bags.sizes), bags.occurrences()[1].view(np.int64))
+
+
 def _compare(left: pa.Array, right: pa.Array, shingle_words: int) -> pa.Array:
     return pa.array(weighted_jaccard(Bags.of(left, shingle_words), Bags.of(right, shingle_words)))
 
@@ -91,6 +102,22 @@ def _with_class(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(labels, "doc_id", "left").withColumn("class_id", class_id).drop("component")
 
 
+def _second_pass_members(
+    suspects: DataFrame, shared: DataFrame, groups: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The members of the buckets that are not crowded, and of those that replace the others."""
+    fitting = f"filter(buckets, b -> b.bucket_size <= {similarity.crowd_size})"
+    small = shared.selectExpr(
+        "doc_id", f"transform({fitting}, b -> struct(b.bucket AS bucket, true AS can_be_smaller))"
+    )
+    listed = partial(_occurrences, shingle_words=similarity.shingle_words)
+    crowded = _with_class(suspects.where("is_crowded"), groups)
+    crowded = crowded.withColumn("occurrences", map_chunks(listed, "array<bigint>", "text"))
+    buckets = rare_shingle_buckets(crowded, similarity.threshold).union(small)
+    members = _with_class(suspects.drop("text").join(buckets, "doc_id"), groups)
+    return members.select("*", F.inline("buckets"))
+
+
 def _components(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
     """Each linked original as ``node``, with the smallest id it is linked to as ``component``."""
     limits = similarity.threshold, similarity.block_size
@@ -105,17 +132,19 @@ def _components(texts: DataFrame, originals: DataFrame, similarity: Similarity)
             return stage(in_few_files(_verified(pairs, suspects, similarity), originals))
 
         shared = stage(in_few_files(_shared_buckets(originals), originals))
+        is_crowded = F.array_max("buckets.bucket_size") > similarity.crowd_size
+        wanted = stage(shared.select("doc_id", is_crowded.alias("is_crowded")))
         suspects = stage(
-            texts.join(lookup_side(stage(shared.select("doc_id"))), "doc_id", "left_semi")
+            texts.join(lookup_side(wanted), "doc_id")
             .withColumn("outline", outline)
-            .select("doc_id", "text", "outline.*")
+            .select("doc_id", "text", "is_crowded", "outline.*")
         )
         outlines = suspects.drop("text").join(shared, "doc_id")
 
         pairs = connecting_pairs(outlines.select("*", F.inline("buckets")), *limits)
         groups = connected_components(stage_links(pairs))
 
-        members = _with_class(outlines, groups).select("*", F.inline("buckets"))
+        members = _second_pass_members(suspects, shared, groups, similarity)
         bridges = stage_links(remaining_pairs(members, *limits))
         return stored(connected_components(bridges.union(groups)), "near-duplicate-links")
 

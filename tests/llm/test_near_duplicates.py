@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from cropledger.llm.bag_minhash import Bags, parity_bitmaps, signatures, weighted_jaccard
-from cropledger.llm.bucket_tiles import connecting_pairs, remaining_pairs
+from cropledger.llm.bucket_tiles import connecting_pairs, rare_shingle_buckets, remaining_pairs
 from cropledger.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from cropledger.llm.queries import duplicate_classes, read_table
 from tests.llm.corpora import (
@@ -79,7 +79,7 @@ def test_overlap_is_exact_and_bitmaps_never_overstate_a_difference():
         assert flipped <= (left - right).total() + (right - left).total()
 
 
-@pytest.mark.parametrize("block_size", [4, 256])
+@pytest.mark.parametrize("block_size", [1, 4, 256])
 def test_classes_match_a_comparison_of_all_pairs(spark, no_broadcasts, block_size):
     random, texts = Random(9), list(ODD_TEXTS)
     for length in (20, 60, 130, 132, 260):
@@ -109,10 +109,20 @@ def test_a_huge_group_of_near_copies_costs_few_pairs(spark):
     )
     members = members.selectExpr("*", "unhex(repeat('00', 32)) AS bitmap")
     assert 2999 <= connecting_pairs(members, 0.8, 100).count() <= 3 * 3000
-    labelled = members.selectExpr("*", "if(doc_id = 7, 7, 0) AS class_id")
+    labelled = members.selectExpr("*", "if(doc_id = 7, 7, 0) AS class_id", "true AS can_be_smaller")
     assert remaining_pairs(labelled, 0.8, 100).count() == 2999
 
 
+def test_a_shared_passage_alone_puts_no_document_into_a_bucket(spark):
+    own = "sequence(1000 * id, 1000 * id + CASE id WHEN 1 THEN 5 WHEN 2 THEN 15 ELSE 25 END)"
+    docs = spark.range(1, 500).selectExpr(
+        "id AS doc_id", "id AS class_id", f"concat(sequence(1L, 80L), {own}) AS occurrences"
+    )
+    buckets = rare_shingle_buckets(docs.selectExpr("*", "size(occurrences) AS size"), 0.8)
+    kinds = buckets.selectExpr("doc_id", "array_max(buckets.can_be_smaller)")
+    assert tuples(kinds) == [(1, True), (2, False)]
+
+
 def test_one_row_of_each_class_stays_unchanged(spark):
     random = Random(10)
     text, other, long_text = prose(random, 200), prose(random, 200), prose(random, 160_000)
