@@ -13,7 +13,8 @@ from pyspark.sql.types import ArrayType, StructType
 from cropledger.execution import BROADCAST_LIMIT_BYTES, source_bytes
 from cropledger.sources.scratch import scratch_folder
 
-_FILE_BYTES = 32 << 20
+_FILE_BYTES = 16 << 20
+_FEWEST_FILES = 24
 
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -56,11 +57,17 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -
     return spark.range(1, numPartitions=1).select(F.inline(literal(records, ArrayType(schema))))
 
 
+def files_for(source: DataFrame) -> int:
+    """One file per shuffle partition, unless that would leave data of this size in crumbs."""
+    partitions = shuffle_partitions(source.sparkSession)
+    files = max(source_bytes(source) // _FILE_BYTES, _FEWEST_FILES)
+    return files if 4 * files <= partitions else partitions
+
+
 def in_few_files(rows: DataFrame, source: DataFrame) -> DataFrame:
-    """Gather a result that is no larger than ``source``, if shuffles would leave it in crumbs."""
-    spark = rows.sparkSession
-    files = max(source_bytes(source) // _FILE_BYTES, spark.sparkContext.defaultParallelism)
-    return rows.repartition(files) if 4 * files <= shuffle_partitions(spark) else rows
+    """Deal a shuffled result that is no larger than ``source`` into ``files_for`` that source."""
+    files = files_for(source)
+    return rows.repartition(files) if files < shuffle_partitions(rows.sparkSession) else rows
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:

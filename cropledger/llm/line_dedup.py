@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.functions.text import trim_text
 from cropledger.llm.frames import (
     ascii_lower,
+    files_for,
     id_and_text,
+    in_few_files,
     lookup_side,
     or_empty,
     stored,
@@ -49,14 +53,15 @@ def surplus_lines(lines: DataFrame, index: LineIndex, min_docs: int = MIN_DOCS)
 
     ``lines`` comes from ``hash_lines`` and has been added to ``index``. The result is stored.
     """
-    with staged(index.entries().where(F.col("n_docs") >= min_docs)) as common:
+    frequent = index.entries().where(F.col("n_docs") >= min_docs)
+    with staged(in_few_files(frequent, frequent)) as common:
         surplus = (
             lines.join(lookup_side(common), "line_hash")
             .where(~F.col("doc_id").eqNullSafe(F.col("owner")))
             .groupBy("doc_id", "text_hash")
             .agg(F.collect_set("line_no").alias("line_nos"))
         )
-        return stored(surplus, "surplus-lines")
+        return stored(in_few_files(surplus, lines), "surplus-lines")
 
 
 def remove_lines(
@@ -88,12 +93,14 @@ def remove_lines(
     )
 
 
-def _batch_number(lines: DataFrame, n_batches: int) -> Column:
-    """Number id ranges of about equal size from the largest ids down; null ids come last."""
+def _id_ranges(lines: DataFrame, n_batches: int) -> Iterator[DataFrame]:
+    """Ranges of ids with about equally many lines, from the largest ids down."""
     shares = [n / n_batches for n in range(n_batches)]
     edges = (lines.agg(F.percentile_approx("doc_id", shares, 1000)).first()[0] or [])[1:]
-    above = sum(((F.col("doc_id") <= edge).cast("int") for edge in edges), F.lit(0))
-    return F.coalesce(above, F.lit(n_batches - 1))
+    for edge in reversed(edges):
+        yield lines.where(F.col("doc_id") > edge)
+        lines = lines.where(F.col("doc_id") <= edge)
+    yield lines
 
 
 def dedup_lines(
@@ -120,8 +127,8 @@ def dedup_lines(
         staged(hash_lines(docs, min_chars, id_col, text_col)) as lines,
         temporary_folder(spark, "line-index") as folder,
     ):
-        index, batch_number = LineIndex(spark, folder), _batch_number(lines, n_batches)
-        for batch_no in range(n_batches):
-            index.add(batch_no, lines.where(batch_number == batch_no))
+        index = LineIndex(spark, folder, buckets=files_for(lines))
+        for batch_no, batch in enumerate(_id_ranges(lines, n_batches)):
+            index.add(batch_no, batch)
         surplus = surplus_lines(lines, index, min_docs)
     return remove_lines(docs, surplus, id_col, text_col, output_col)

@@ -44,12 +44,14 @@ class LineIndex:
     deleting them. A job that stopped anywhere is therefore simply started again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, fanout: int = 4) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: int, fanout: int = 4) -> None:
+        """``buckets`` is the number of files per run. An index that has runs keeps its own."""
         if fanout < 2:
             raise ValueError("fanout must be at least 2")
         self._spark, self._fanout = spark, fanout
         self._files = FileSystem(spark, folder)
         self._folder = self._files.qualified(folder)
+        self._buckets = next((run.buckets for run in self.runs()), buckets)
 
     def runs(self) -> list[Run]:
         """The current runs, oldest batches first."""
@@ -85,6 +87,8 @@ class LineIndex:
 
     def unseen(self, lines: DataFrame) -> DataFrame:
         """The rows whose ``line_hash`` is in no run."""
+        if self._buckets != shuffle_partitions(self._spark):
+            lines = lines.repartition(self._buckets, "line_hash")
         for run in self.runs():
             lines = lines.join(self._read_bucketed(run).hint("merge"), "line_hash", "left_anti")
         return lines
@@ -106,25 +110,23 @@ class LineIndex:
         if not runs:
             return literal_table(self._spark, [], _COLUMNS)
         return (
-            self._read_plain(*runs)
+            self._spark.read.schema(_COLUMNS)
+            .parquet(*(run.path for run in runs))
             .groupBy("line_hash")
             .agg(F.sum("n_docs").alias("n_docs"), F.max("owner").alias("owner"))
         )
 
     def _write(self, entries: DataFrame, level: int, first: int, last: int) -> None:
-        """With one bucket per shuffle partition, the entries already lie where they are written."""
-        buckets = shuffle_partitions(self._spark)
+        buckets = self._buckets
+        # With one bucket per shuffle partition, the entries already lie where they are written.
+        if buckets != shuffle_partitions(self._spark):
+            entries = entries.repartition(F.pmod(F.hash("line_hash"), F.lit(buckets)))
         path = f"{self._folder}/level{level}-batches{first}to{last}-buckets{buckets}-{uuid4().hex}"
         with self._table_name() as table:
             writer = entries.write.bucketBy(buckets, "line_hash").sortBy("line_hash")
             writer.saveAsTable(table, format="parquet", path=path)
 
-    def _read_plain(self, *runs: Run) -> DataFrame:
-        return self._spark.read.schema(_COLUMNS).parquet(*(run.path for run in runs))
-
     def _read_bucketed(self, run: Run) -> DataFrame:
-        if run.buckets != shuffle_partitions(self._spark):
-            return self._read_plain(run)
         with self._table_name() as table:
             self._spark.sql(
                 f"CREATE TABLE {table} ({_COLUMNS}) USING parquet CLUSTERED BY (line_hash) "

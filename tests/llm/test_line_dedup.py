@@ -70,14 +70,14 @@ def test_the_index_compacts_resumes_and_lets_the_first_batch_keep_a_line(spark,
     shapes = []
     for batch_no, batch in enumerate(batches):
         settings({"spark.sql.shuffle.partitions": "3" if batch_no == 1 else "4"})
-        index = LineIndex(spark, folder, fanout=2)
+        index = LineIndex(spark, folder, buckets=4 + batch_no, fanout=2)
         index.add(batch_no, hash_lines(batch))
         shapes.append([(run.level, run.first, run.last) for run in index.runs()])
     assert shapes[1:] == [[(1, 0, 1)], [(1, 0, 1), (0, 2, 2)], [(2, 0, 3)], [(2, 0, 3), (0, 4, 4)]]
 
     Path(folder, "level0-batches5to5-buckets4-abc").mkdir()
     index.add(4, hash_lines(batches[4]))
-    assert len(index.runs()) == 2
+    assert [run.buckets for run in index.runs()] == [4, 4]
     assert tuples(index.entries().drop("line_hash")) == [*((1, n) for n in range(5)), (5, 0)]
     cleaned = remove_lines(batches[4], surplus_lines(hash_lines(batches[4]), index))
     assert cleaned.first().deduped == (f"{FOOTER} 4", 2, 1)
