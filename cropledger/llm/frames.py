@@ -29,7 +29,8 @@ def or_empty(text: Column | str) -> Column:
 
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z and nothing else, whatever the locale or Unicode version."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    by_letter = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(by_letter)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
