@@ -39,10 +39,13 @@ def chunks(
 
 
 def map_chunks(function: Callable[..., pa.Array], result_type: str, *texts: Column | str) -> Column:
-    """A column that ``function`` computes from chunks of text columns; null texts come as empty."""
+    """A column that ``function`` computes from chunks of text columns.
+
+    Null texts come as empty, and bytes that are not UTF-8 as replacement characters.
+    """
 
     def by_chunk(*columns: pa.Array) -> pa.Array:
         parts = ([column[rows].fill_null("") for column in columns] for rows in chunks(*columns))
         return pa.concat_arrays([function(*part) for part in parts])
 
-    return F.arrow_udf(by_chunk, result_type)(*texts)
+    return F.arrow_udf(by_chunk, result_type)(*map(F.make_valid_utf8, texts))

@@ -179,7 +179,9 @@ def find_leaks(
     is too weak as evidence and matches only a document of just those words. A repeated item counts
     once, a repeated document is reported each time, and null ids are passed on.
     """
-    texts = id_and_text(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
+    texts = id_and_text(docs, id_col, text_col).withColumns(
+        {"text_hash": F.xxhash64("text"), "text": F.make_valid_utf8("text")}
+    )
     schema = texts.drop("text").schema.add(benchmark.schema["item_id"]).add("containment", "double")
     per_block = []
     for items in _item_blocks(benchmark, containment.block_bytes):

@@ -126,6 +126,7 @@ def learn_profiles(
     examples = labelled.select(labelled[lang_col].alias("lang"), labelled[text_col].alias("text"))
     learnt = (
         examples.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        .withColumn("text", F.make_valid_utf8("text"))
         .mapInArrow(_partial_prototypes, "lang string, profile array<bigint>")
         .select("lang", F.posexplode("profile"))
         .groupBy("lang", "pos")

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
@@ -113,7 +114,7 @@ def cut_into_pieces(
     integers. A null or empty text is just the end id. Every row is cut, also one whose id is null
     or repeated.
     """
-    texts = id_and_text(docs, id_col, text_col)
+    texts = id_and_text(docs, id_col, text_col).withColumn("text", F.make_valid_utf8("text"))
     definition = Path(vocabulary.path).read_text(encoding="utf-8")
     cut = partial(_cut_partition, definition=definition, vocabulary=vocabulary, window=window)
     columns = [texts.schema["doc_id"], *StructType.fromDDL(_PIECE_COLUMNS)]

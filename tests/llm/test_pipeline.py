@@ -65,5 +65,12 @@ def test_tasks_that_fail_half_way_change_no_result(spark, small_folder):
         assert tuples(stage(spark, shaky, small_folder)) == tuples(stage(spark, docs, small_folder))
 
 
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, small_folder):
+    # The text is deliberately corrupted.
+    docs = spark.range(1, 2).selectExpr("id AS doc_id", "string(X'6B61FF206CC3') text", "'aa' lang")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, small_folder).count() == 1
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, {}, [])).count() == 0
