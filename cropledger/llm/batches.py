@@ -7,12 +7,24 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 1 << 10
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python in small batches, unless it has a limit of its own.
+
+    A batch is held several times outside the JVM's heap, and Spark's default allows 64 MB each.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where consecutive groups of these sizes start, followed by where the last one ends."""

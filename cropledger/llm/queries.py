@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropledger.execution import spread
+from cropledger.llm.batches import limit_arrow_batches
 from cropledger.llm.decontamination import find_leaks
 from cropledger.llm.frames import literal_table, or_empty
 from cropledger.llm.language_id import LanguageProfiles, language_of, learn_profiles
@@ -44,8 +45,14 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{table}.parquet")
 
 
+def prepared(docs: DataFrame) -> DataFrame:
+    """Ready documents for costly work: on all cores, and in small batches where Python runs."""
+    limit_arrow_batches(docs.sparkSession)
+    return spread(docs)
+
+
 def _documents(spark: SparkSession, folder: str, *more_columns: str) -> DataFrame:
-    return spread(read_table(spark, folder, "documents").select("doc_id", "text", *more_columns))
+    return prepared(read_table(spark, folder, "documents").select("doc_id", "text", *more_columns))
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +23,10 @@ ID_BYTES = 4
 
 _PIECE_COLUMNS = "start bigint, length bigint, doc_tokens bigint, ids binary"
 _WORDS_PER_CALL = 256
-_TEXT_BYTES_PER_WORD_LIST = 32 << 20
+_CHUNKS_PER_WORD_LIST = 32
+
+# Chunk after chunk, the document ids and the token ids of each document.
+_Encoded = Iterator[tuple[pa.Array, pa.ListArray]]
 
 
 @dataclass(frozen=True)
@@ -30,7 +34,7 @@ class Vocabulary:
     """A ``tokenizers`` file on the submitting machine, and the id that ends every document.
 
     Set ``drops_white_space`` only if the tokenizer splits at white space and encodes none of it.
-    Each distinct word is then encoded once per batch, which gives the same ids much sooner.
+    Each distinct word is then encoded once per 32 MB, which gives the same ids much sooner.
     """
 
     path: str
@@ -51,21 +55,27 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(np.concatenate(counts)), np.concatenate(ids))
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice, pa.ListArray]]:
-    words = pc.ascii_split_whitespace(texts)
-    bounds, words = words.offsets.to_numpy(), words.flatten().dictionary_encode()
-    known = _encode_words(tokenizer, words.dictionary)
-    for rows in chunks(texts):
-        own = bounds[rows.start : rows.stop + 1]
-        per_word = known.take(words.indices[own[0] : own[-1]])
-        yield rows, pa.ListArray.from_arrays(per_word.offsets.take(own - own[0]), per_word.values)
+def _split(part: pa.RecordBatch) -> tuple[pa.Array, pa.Array, pa.DictionaryArray]:
+    """A chunk without its texts: the ids, where each one's words start, and the words as codes."""
+    words = pc.ascii_split_whitespace(part["text"])
+    return pa.concat_arrays([part["doc_id"]]), words.offsets, words.flatten().dictionary_encode()
+
+
+def _encode_by_word(tokenizer: Tokenizer, parts: Iterator[pa.RecordBatch]) -> _Encoded:
+    while group := list(map(_split, islice(parts, _CHUNKS_PER_WORD_LIST))):
+        merged = pa.concat_arrays([words.dictionary for _, _, words in group]).dictionary_encode()
+        known, start = _encode_words(tokenizer, merged.dictionary), 0
+        for doc_ids, bounds, words in group:
+            per_word = known.take(merged.indices[start:].take(words.indices))
+            start += len(words.dictionary)
+            yield doc_ids, pa.ListArray.from_arrays(per_word.offsets.take(bounds), per_word.values)
 
 
-def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice, pa.ListArray]]:
+def _encode_whole(tokenizer: Tokenizer, parts: Iterator[pa.RecordBatch]) -> _Encoded:
     encode = partial(tokenizer.encode, add_special_tokens=False)
-    for rows in chunks(texts):
-        ids = [encode(text).ids for text in texts[rows].to_pylist()]
-        yield rows, pa.array(ids, pa.list_(pa.uint32()))
+    for part in parts:
+        ids = [encode(text).ids for text in part["text"].to_pylist()]
+        yield part["doc_id"], pa.array(ids, pa.list_(pa.uint32()))
 
 
 def _pieces(doc_ids: pa.Array, encoded: pa.ListArray, end_id: int, window: int) -> pa.RecordBatch:
@@ -94,10 +104,13 @@ def _cut_partition(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     encode = _encode_by_word if vocabulary.drops_white_space else _encode_whole
-    for batch in batches:
-        for part in chunks(batch["text"], max_bytes=_TEXT_BYTES_PER_WORD_LIST, max_rows=len(batch)):
-            for rows, encoded in encode(tokenizer, batch["text"][part]):
-                yield _pieces(batch["doc_id"][part][rows], encoded, vocabulary.end_id, window)
+    parts = (batch[rows] for batch in batches for rows in chunks(batch["text"]))
+    for doc_ids, encoded in encode(tokenizer, parts):
+        yield _pieces(doc_ids, encoded, vocabulary.end_id, window)
+    # The worker is reused, and later stages should not carry this one's peak.
+    del tokenizer
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def cut_into_pieces(
