@@ -12,19 +12,18 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropledger.execution import spread
 from cropledger.llm.decontamination import drop_contaminated
 from cropledger.llm.frames import stored, unused_name
 from cropledger.llm.language_id import keep_known_languages
 from cropledger.llm.line_dedup import dedup_lines
 from cropledger.llm.near_duplicates import drop_near_duplicates
-from cropledger.llm.queries import packing_layout, profiles_from_training_fold, read_table
+from cropledger.llm.queries import packing_layout, prepared, profiles_from_training_fold, read_table
 from cropledger.session import build_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the labelled languages."""
-    docs = spread(docs)
+    docs = prepared(docs)
     return keep_known_languages(docs, profiles_from_training_fold(docs))
 
 
@@ -35,22 +34,22 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     changes = {"text": text}
     if "n_chars" in docs.columns:
         changes["n_chars"] = F.when(is_cut, F.length(text)).otherwise(F.col("n_chars"))
-    return dedup_lines(spread(docs), output_col=name).withColumns(changes).drop(name)
+    return dedup_lines(prepared(docs), output_col=name).withColumns(changes).drop(name)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of copies; texts without a word are one group."""
-    return drop_near_duplicates(spread(docs))
+    return drop_near_duplicates(prepared(docs))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item; null and empty texts stay."""
-    return drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(prepared(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every token in a sequence, one row per piece; a null or empty text is one token."""
-    return packing_layout(spread(docs))
+    return packing_layout(prepared(docs))
 
 
 STAGES = [
