@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 from functools import partial
 
 import pytest
 
 from cropledger.functions.parameters import Menus
-from cropledger.functions.stamps import utc_today
 from cropledger.jobs.reporting import rebuild_reports
 from cropledger.operators.report import daily_report, report_page, report_totals
 from cropledger.tables import DAILY_REPORTS, FARM_SNAPSHOTS, HARVEST, REPORT_MEASURES
@@ -78,11 +77,15 @@ def test_a_day_without_data_has_zero_totals(report):
     assert values(report_totals(report(date(2016, 4, 14)))) == [(0,) * 8]
 
 
-def test_the_day_defaults_to_today(spark, catalogues):
-    stamp = f"{utc_today():%Y%m%d}08"
+@pytest.mark.parametrize(
+    ("zone", "hours"), [({}, 0), ({"zone": "Etc/GMT-14"}, 14), ({"zone": "Etc/GMT+12"}, -12)]
+)
+def test_the_day_defaults_to_today(spark, catalogues, zone, hours):
+    stamp = f"{datetime.now(timezone.utc) + timedelta(hours=hours):%Y%m%d}08"
     harvest = frame(spark, HARVEST, [*LINES, ("北京", "1003", stamp, 2)], LINE_COLUMNS)
     snapshots = frame(spark, FARM_SNAPSHOTS, [*SNAPSHOT_ROWS, (None, "1003", stamp, *[1] * 7)])
-    assert values(daily_report(harvest, snapshots, catalogues), "product_code") == [("1003",)]
+    report = daily_report(harvest, snapshots, catalogues, **zone)
+    assert values(report, "product_code") == [("1003",)]
 
 
 def test_rebuilding_a_day_replaces_only_that_day(facts, store, catalogues):
