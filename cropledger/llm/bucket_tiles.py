@@ -143,7 +143,8 @@ def rare_shingle_buckets(docs: DataFrame, threshold: float) -> DataFrame:
     its own gets no bucket at all. The smaller of the pair needs a still larger share, and
     ``can_be_smaller`` says whether a member has it.
     """
-    held = docs.select("doc_id", "class_id", "size", F.explode("occurrences").alias("bucket"))
+    # A plain explode would make Spark compute the occurrences twice, to skip empty lists.
+    held = docs.select("doc_id", "class_id", "size", F.explode_outer("occurrences").alias("bucket"))
     bridging = (
         held.groupBy("bucket")
         .agg(F.count("*").alias("holders"), F.expr("min(class_id) < max(class_id) AS bridges"))
