@@ -13,17 +13,19 @@ from pyspark.sql import functions as F
 CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 1 << 10
 
-_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4_000_000
-
-
-def limit_arrow_batches(spark: SparkSession) -> None:
-    """Have the session send texts to Python in small batches, unless it has a limit of its own.
-
-    A batch is held several times outside the JVM's heap, and Spark's default allows 64 MB each.
-    """
-    if spark.conf.get(_BATCH_LIMIT, None) is None:
-        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+_LEAN_SETTINGS = {
+    # An Arrow batch is held several times over, and may otherwise be 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
+    # Each thread of a vectored read keeps a direct buffer as large as a whole column chunk.
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
+
+
+def limit_off_heap_buffers(spark: SparkSession) -> None:
+    """Keep long texts from piling up outside the JVM's heap. The session's own settings stay."""
+    for name, value in _LEAN_SETTINGS.items():
+        if not any(spark.conf.get(key, None) for key in (name, f"spark.hadoop.{name}")):
+            spark.conf.set(name, value)
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropledger.execution import spread
-from cropledger.llm.batches import limit_arrow_batches
+from cropledger.llm.batches import limit_off_heap_buffers
 from cropledger.llm.decontamination import find_leaks
 from cropledger.llm.frames import literal_table, or_empty
 from cropledger.llm.language_id import LanguageProfiles, language_of, learn_profiles
@@ -46,8 +46,8 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def prepared(docs: DataFrame) -> DataFrame:
-    """Ready documents for costly work: on all cores, and in small batches where Python runs."""
-    limit_arrow_batches(docs.sparkSession)
+    """Ready documents for costly work: on all cores, and with small buffers."""
+    limit_off_heap_buffers(docs.sparkSession)
     return spread(docs)
 
 
