@@ -176,7 +176,7 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    vocabulary = Vocabulary(path, END_OF_DOCUMENT, drops_white_space=True)
+    vocabulary = Vocabulary(path, END_OF_DOCUMENT, by_word=True)
     pieces = cut_into_pieces(docs, vocabulary, WINDOW).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
     )

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,7 +24,7 @@ ID_BYTES = 4
 
 _PIECE_COLUMNS = "start bigint, length bigint, doc_tokens bigint, ids binary"
 _WORDS_PER_CALL = 256
-_CHUNKS_PER_WORD_LIST = 32
+_KNOWN_WORD_BYTES = 32 << 20
 
 # Chunk after chunk, the document ids and the token ids of each document.
 _Encoded = Iterator[tuple[pa.Array, pa.ListArray]]
@@ -33,13 +34,14 @@ _Encoded = Iterator[tuple[pa.Array, pa.ListArray]]
 class Vocabulary:
     """A ``tokenizers`` file on the submitting machine, and the id that ends every document.
 
-    Set ``drops_white_space`` only if the tokenizer splits at white space and encodes none of it.
-    Each distinct word is then encoded once per 32 MB, which gives the same ids much sooner.
+    Set ``by_word`` only if the tokenizer splits at white space, encodes none of it, and parts
+    letters from punctuation. A task then remembers the words that it has encoded, which gives the
+    same ids much sooner.
     """
 
     path: str
     end_id: int
-    drops_white_space: bool = False
+    by_word: bool = False
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
@@ -55,20 +57,66 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(np.concatenate(counts)), np.concatenate(ids))
 
 
-def _split(part: pa.RecordBatch) -> tuple[pa.Array, pa.Array, pa.DictionaryArray]:
-    """A chunk without its texts: the ids, where each one's words start, and the words as codes."""
-    words = pc.ascii_split_whitespace(part["text"])
-    return pa.concat_arrays([part["doc_id"]]), words.offsets, words.flatten().dictionary_encode()
+class _KnownWords:
+    """The ids of the words met so far, found by 128-bit hash.
+
+    Sorted arrays take about a quarter of the memory that a dictionary of strings would. They begin
+    with a key of 0, so that every search finds an entry at or before its key.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._ids = tokenizer, array("I")
+        self._keys, self._checks = np.zeros(1, np.uint64), np.zeros(1, np.uint64)
+        self._starts, self._counts = np.zeros(1, np.int32), np.zeros(1, np.int32)
+
+    @property
+    def nbytes(self) -> int:
+        """The memory in use."""
+        return 3 * self._keys.nbytes + len(self._ids) * self._ids.itemsize
+
+    def ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of these distinct words."""
+        encoded = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        digests = b"".join(map(xxhash.xxh3_128_digest, encoded))
+        keys, checks = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
+        order, at = np.argsort(keys), np.empty(len(keys), np.int64)
+        at[order] = np.searchsorted(self._keys, keys[order], "right") - 1
+        starts, counts = self._starts[at], self._counts[at]
+        new = order[((self._keys[at] != keys) | (self._checks[at] != checks))[order]]
+        if len(new):
+            fresh = _encode_words(self._tokenizer, words.take(new))
+            offsets = fresh.offsets.to_numpy()
+            starts[new], counts[new] = len(self._ids) + offsets[:-1], np.diff(offsets)
+            self._ids.frombytes(fresh.values.to_numpy().tobytes())
+            self._keys = np.insert(self._keys, at[new] + 1, keys[new])
+            self._checks = np.insert(self._checks, at[new] + 1, checks[new])
+            self._starts = np.insert(self._starts, at[new] + 1, starts[new])
+            self._counts = np.insert(self._counts, at[new] + 1, counts[new])
+        ids = np.frombuffer(self._ids, np.uint32)[np.repeat(starts, counts) + ranks_within(counts)]
+        return pa.ListArray.from_arrays(offsets_of(counts), ids)
+
+
+def _detach_marks(texts: pa.Array) -> pa.Array:
+    """Put a space between a letter and a point or comma, so that a word is learnt only once."""
+    texts = pa.concat_arrays([texts]).cast(pa.large_string())
+    _, offsets, content = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    content = np.frombuffer(content, np.uint8, offsets[-1])
+    marks = np.flatnonzero((content == ord(".")) | (content == ord(",")))
+    marks = marks[(content[marks - 1] >= ord("a")) & (content[marks - 1] <= ord("z"))]
+    buffers = offsets + np.searchsorted(marks, offsets), np.insert(content, marks, ord(" "))
+    return pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers))
 
 
 def _encode_by_word(tokenizer: Tokenizer, parts: Iterator[pa.RecordBatch]) -> _Encoded:
-    while group := list(map(_split, islice(parts, _CHUNKS_PER_WORD_LIST))):
-        merged = pa.concat_arrays([words.dictionary for _, _, words in group]).dictionary_encode()
-        known, start = _encode_words(tokenizer, merged.dictionary), 0
-        for doc_ids, bounds, words in group:
-            per_word = known.take(merged.indices[start:].take(words.indices))
-            start += len(words.dictionary)
-            yield doc_ids, pa.ListArray.from_arrays(per_word.offsets.take(bounds), per_word.values)
+    known = _KnownWords(tokenizer)
+    for part in parts:
+        if known.nbytes > _KNOWN_WORD_BYTES:
+            known = _KnownWords(tokenizer)
+        split = pc.ascii_split_whitespace(_detach_marks(part["text"]))
+        words = split.flatten().dictionary_encode()
+        ids = known.ids_of(words.dictionary).take(words.indices)
+        yield part["doc_id"], pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
 
 
 def _encode_whole(tokenizer: Tokenizer, parts: Iterator[pa.RecordBatch]) -> _Encoded:
@@ -103,7 +151,7 @@ def _cut_partition(
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    encode = _encode_by_word if vocabulary.drops_white_space else _encode_whole
+    encode = _encode_by_word if vocabulary.by_word else _encode_whole
     parts = (batch[rows] for batch in batches for rows in chunks(batch["text"]))
     for doc_ids, encoded in encode(tokenizer, parts):
         yield _pieces(doc_ids, encoded, vocabulary.end_id, window)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -81,6 +82,15 @@ def test_sequences_give_back_every_document(spark, name):
     assert set(np.concatenate(padding)) <= {7} and sum(map(len, padding)) < 4 * 64
 
 
+def test_forgetting_known_words_changes_no_id(spark, monkeypatch):
+    random = Random(18)
+    docs = documents(spark, [(n, prose(random, 4)) for n in range(4000)]).coalesce(1)
+    expected = tuples(cut_into_pieces(docs, replace(vocabulary(), by_word=False), 64))
+    for limit in (0, 1 << 30):
+        monkeypatch.setattr("cropledger.llm.tokenizing._KNOWN_WORD_BYTES", limit)
+        assert tuples(cut_into_pieces(docs, vocabulary(), 64)) == expected
+
+
 def test_repeated_rows_get_places_that_do_not_depend_on_partitioning(spark):
     rows = [(1, "same text")] * 9 + [(None, "same text"), (2, "same text"), (3, None)]
     pieces = cut_into_pieces(documents(spark, rows), vocabulary(), 8)
