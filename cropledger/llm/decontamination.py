@@ -10,6 +10,7 @@ An item whose MinHash equals that of any window is then verified against the who
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -28,6 +29,9 @@ from cropledger.sources.scratch import staged
 _PRESENCE_BITS = 22
 _INDEX_BYTES_PER_ITEM = 1024
 
+# A document's number in its chunk, with the numbers of some items in their block.
+_Candidates = Iterator[tuple[int, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Containment:
@@ -54,20 +58,19 @@ class _Partition:
     items: np.ndarray
     presence: np.ndarray
 
-    def candidates(self, shingles: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Document and item of every MinHash that a window shares with an item."""
+    def candidates(self, shingles: np.ndarray, counts: np.ndarray) -> _Candidates:
+        """For every MinHash of a document's windows, the items that have it too, as a view."""
         n_windows = -(-counts // self.window)
         documents = np.repeat(np.arange(len(counts)), n_windows)
         starts = offsets_of(counts)[documents] + ranks_within(n_windows) * self.window
-        found = []
         for multiplier in self.multipliers:
             minima = np.minimum.reduceat(shingles * multiplier, starts)
             windows = np.flatnonzero(self.presence[_presence_cell(minima)])
-            first = np.searchsorted(self.minima, minima[windows], "left")
-            n_items = np.searchsorted(self.minima, minima[windows], "right") - first
-            items = self.items[np.repeat(first, n_items) + ranks_within(n_items)]
-            found.append((np.repeat(documents[windows], n_items), items))
-        return tuple(map(np.concatenate, zip(*found)))
+            firsts = np.searchsorted(self.minima, minima[windows], "left")
+            stops = np.searchsorted(self.minima, minima[windows], "right")
+            matches = np.column_stack([documents[windows], firsts, stops])[firsts < stops]
+            for document, first, stop in set(map(tuple, matches.tolist())):
+                yield document, self.items[first:stop]
 
 
 @dataclass(frozen=True)
@@ -115,40 +118,49 @@ def _index(items: pa.Table, containment: Containment) -> _ItemIndex:
     return _ItemIndex(items["item_id"].combine_chunks(), shingles, offsets_of(sizes), partitions)
 
 
+def _candidates(index: _ItemIndex, shingles: np.ndarray, counts: np.ndarray) -> _Candidates:
+    """Each document's distinct candidates, listed for one document at a time.
+
+    Items that share a prompt template are all candidates of every document that quotes it, so the
+    list for a whole chunk could be a thousand times as large as the index.
+    """
+    found = defaultdict(list)
+    for partition in index.partitions:
+        for document, items in partition.candidates(shingles, counts):
+            found[document].append(items)
+    for document in sorted(found):
+        yield document, np.unique(np.concatenate(found[document]))
+
+
 def _search(
-    texts: pa.Array, index: _ItemIndex, shingle_words: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document, item and exact containment of every candidate in a chunk."""
-    shingles, counts = shingle_hashes(texts, shingle_words, PUNCTUATION)
-    found = [partition.candidates(shingles, counts) for partition in index.partitions]
-    documents, items = map(np.concatenate, zip(*found))
-    n_items, bounds = len(index.item_ids), offsets_of(counts)
-    documents, items = np.divmod(np.unique(documents * n_items + items), n_items)
-    shares = np.empty(len(items))
-    for start, stop in pairwise(offsets_of(np.unique(documents, return_counts=True)[1])):
-        present = np.sort(shingles[bounds[documents[start]] : bounds[documents[start] + 1]])
-        first = index.offsets[items[start:stop]]
-        sizes = index.offsets[items[start:stop] + 1] - first
+    texts: pa.Array, index: _ItemIndex, containment: Containment
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Document, item and exact containment of the leaks in a chunk, document after document."""
+    shingles, counts = shingle_hashes(texts, containment.shingle_words, PUNCTUATION)
+    bounds = offsets_of(counts)
+    for document, items in _candidates(index, shingles, counts):
+        present = np.sort(shingles[bounds[document] : bounds[document + 1]])
+        first = index.offsets[items]
+        sizes = index.offsets[items + 1] - first
         wanted = index.shingles[np.repeat(first, sizes) + ranks_within(sizes)]
         is_present = present.take(np.searchsorted(present, wanted), mode="clip") == wanted
-        shares[start:stop] = np.diff(offsets_of(is_present)[offsets_of(sizes)]) / sizes
-    return documents, items, shares
+        shares = np.diff(offsets_of(is_present)[offsets_of(sizes)]) / sizes
+        leaked = shares >= containment.threshold
+        if leaked.any():
+            yield np.full(leaked.sum(), document), items[leaked], shares[leaked]
 
 
 def _search_partition(
     batches: Iterator[pa.RecordBatch], index: _ItemIndex, containment: Containment
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in chunks(batch["text"]) if index.partitions else ():
-            texts = batch["text"][rows]
-            documents, items, shares = _search(texts, index, containment.shingle_words)
-            leaked = shares >= containment.threshold
+    for part in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+        if leaks := list(_search(part["text"], index, containment)):
+            documents, items, shares = map(np.concatenate, zip(*leaks))
             yield (
-                batch[rows]
-                .drop_columns("text")
-                .take(documents[leaked])
-                .append_column("item_id", index.item_ids.take(items[leaked]))
-                .append_column("containment", pa.array(shares[leaked]))
+                part.drop_columns("text")
+                .take(documents)
+                .append_column("item_id", index.item_ids.take(items))
+                .append_column("containment", pa.array(shares))
             )
 
 

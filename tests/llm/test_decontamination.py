@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from random import Random
 from string import punctuation
 
+import pyarrow as pa
 import pytest
 
-from cropledger.llm.decontamination import Containment, drop_contaminated, find_leaks
+from cropledger.llm.decontamination import (
+    Containment,
+    _index,
+    _search_partition,
+    drop_contaminated,
+    find_leaks,
+)
 from cropledger.llm.queries import benchmark_contamination, read_table
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -58,6 +66,25 @@ def test_leaks_match_a_comparison_of_all_pairs(spark, block_bytes):
     assert sum(share < 0.9 for _, _, share in expected) > 10
 
 
+def test_a_template_that_all_items_and_documents_share_takes_little_memory():
+    random = Random(13)
+    template = prose(random, 20)
+    items = [f"{template} {prose(random, 20)}" for _ in range(2000)]
+    texts = [f"{template} {prose(random, 30)}" for _ in range(200)]
+    texts.append(f"{template} " * 300 + items[7])
+    index = _index(pa.table({"item_id": range(len(items)), "text": items}), Containment())
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    tracemalloc.start()
+    try:
+        leaks = list(_search_partition([batch], index, Containment()))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    found = pa.Table.from_batches(leaks).to_pylist()
+    assert found == [{"doc_id": 200, "item_id": 7, "containment": 1.0}]
+    assert peak_bytes < 20 << 20
+
+
 def test_only_rows_that_hold_an_item_go(spark, no_broadcasts):
     item = prose(Random(12), 20)
     rows = [
