@@ -110,10 +110,12 @@ def _outlines(
         return F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary)))
 
     return (
-        texts.select("doc_id", F.transform(split, words_of).alias("blocks"))
+        texts.withColumn("text_hash", F.xxhash64("text"))
+        .select("doc_id", "text_hash", F.transform(split, words_of).alias("blocks"))
         .withColumn("words", F.flatten("blocks"))
         .select(
             "doc_id",
+            "text_hash",
             F.size("words").cast("bigint").alias("n_words"),
             places.cast("array<struct<start: bigint, label: string>>").alias("phrases"),
             F.transform("blocks", template_tokens).alias("blocks"),
@@ -150,22 +152,25 @@ def scan_licenses(
     ``phrases`` lists ``start``, in words from 0, and ``label`` of every exact phrase. ``notices``
     lists ``block_no``, ``label`` and ``containment`` of every block that holds ``threshold`` of a
     template's distinct words, in any order. Both are sorted, and empty for a null or empty text.
-    Rows that share an id, or have none, are each returned and share their notices.
+    Rows that share an id, or have none, are each returned with the notices of their own text.
     """
     outlines = _outlines(id_and_text(docs, id_col, text_col), templates, phrases)
     outlines = stored(outlines, "license-outlines")
-    blocks = outlines.select("doc_id", F.posexplode("blocks").alias("block_no", "tokens"))
+    document = F.struct("doc_id", "text_hash")
+    blocks = outlines.select(
+        document.alias("found_in"), F.posexplode("blocks").alias("block_no", "tokens")
+    )
     label = F.get(F.lit([notice.label for notice in templates]).cast("array<string>"), "template")
     notice = F.struct("block_no", label.alias("label"), "containment")
     found = (
         containment_join(blocks, [template.words for template in templates], threshold)
-        .groupBy(F.col("doc_id").alias("found_in"), "block_no")
+        .groupBy("found_in", "block_no")
         .agg(F.collect_set(F.struct("template", "shared", "containment")).alias("matches"))
         .select("found_in", "block_no", F.inline(_unexplained(F.col("matches"))))
         .groupBy("found_in")
         .agg(F.collect_set(notice).alias("found"))
     )
-    return outlines.join(found, F.col("doc_id").eqNullSafe(F.col("found_in")), "left").select(
+    return outlines.join(found, document == F.col("found_in"), "left").select(
         "doc_id",
         "n_words",
         F.sort_array("phrases").alias("phrases"),

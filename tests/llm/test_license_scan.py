@@ -81,6 +81,17 @@ def test_odd_rows(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
 
 
+def test_rows_with_one_id_keep_their_own_notices(spark):
+    rows = [(doc_id, text) for doc_id in (None, 1) for text in ("plain", "All rights reserved")]
+    notices = [(0, "all-rights-reserved", 1.0)]
+    assert tuples(scan_licenses(documents(spark, rows)).drop("phrases")) == [
+        (None, 1, []),
+        (None, 3, notices),
+        (1, 1, []),
+        (1, 3, notices),
+    ]
+
+
 def test_own_templates_without_phrases(spark):
     scanned = scan_licenses(documents(spark, [(1, "b a")]), [Notice("own", "A, B")], phrases=())
     assert tuples(scanned) == [(1, 2, [], [(0, "own", 1.0)])]
