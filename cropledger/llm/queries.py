@@ -19,7 +19,7 @@ from cropledger.llm.language_id import LanguageProfiles, language_of, learn_prof
 from cropledger.llm.license_scan import scan_licenses
 from cropledger.llm.line_dedup import dedup_lines
 from cropledger.llm.near_duplicates import near_duplicate_classes
-from cropledger.llm.packing import WINDOW, place_pieces
+from cropledger.llm.packing import WINDOW, assemble_sequences, place_pieces
 from cropledger.llm.quality import clean_lines, is_thin, text_statistics
 from cropledger.llm.sharding import assign_shards
 from cropledger.llm.tokenizing import Vocabulary, cut_into_pieces
@@ -170,19 +170,27 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _token_pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return cut_into_pieces(docs, Vocabulary(path, END_OF_DOCUMENT, by_word=True), WINDOW)
+
+
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies, with a checksum in place of its token ids.
 
     ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
     """
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    vocabulary = Vocabulary(path, END_OF_DOCUMENT, by_word=True)
-    pieces = cut_into_pieces(docs, vocabulary, WINDOW).select(
+    pieces = _token_pieces(docs, tokenizer_dir).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
     )
     return place_pieces(pieces, WINDOW)
 
 
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The padded token ids of every sequence, packed with the settings of ``packing_layout``."""
+    return assemble_sequences(place_pieces(_token_pieces(docs, tokenizer_dir), WINDOW), WINDOW)
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens, one row per piece."""
     return packing_layout(_documents(spark, folder))
