@@ -8,6 +8,7 @@ An empty table passes through every stage; the operators say what happens to oth
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,13 @@ from cropledger.llm.frames import stored, unused_name
 from cropledger.llm.language_id import keep_known_languages
 from cropledger.llm.line_dedup import dedup_lines
 from cropledger.llm.near_duplicates import drop_near_duplicates
-from cropledger.llm.queries import packing_layout, prepared, profiles_from_training_fold, read_table
+from cropledger.llm.queries import (
+    packing_layout,
+    prepared,
+    profiles_from_training_fold,
+    read_table,
+    training_sequences,
+)
 from cropledger.session import build_session
 
 
@@ -61,21 +68,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each one's result for the next to read."""
+def _apply(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
 
 
-def main() -> None:
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to ``documents``, storing each one's result for the next to read."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def run_to_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Like ``run``, but end with what a trainer reads: one row of token ids per sequence."""
+    return training_sequences(prepared(_apply(STAGES[:-1], spark, sf_dir)))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("folder", help="holds documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the last stage's result")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.folder).write.parquet(arguments.output)
+    parser.add_argument(
+        "--sequences", action="store_true", help="write the token ids, not the layout of the pieces"
+    )
+    arguments = parser.parse_args(argv)
+    job = run_to_sequences if arguments.sequences else run
+    job(build_session(), arguments.folder).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
