@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+from itertools import accumulate
 from random import Random
 
 from pyspark import TaskContext
@@ -53,6 +55,16 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, tmp_path):
     )
 
 
+def test_sequences_hold_exactly_the_pieces_of_the_layout(spark, small_folder):
+    pieces = []
+    for row in corpus_pipeline.run_to_sequences(spark, small_folder).collect():
+        assert len(row.ids) == 4 * 2048 and not any(row.ids[4 * sum(row.lengths) :])
+        for doc_id, length, end in zip(row.doc_ids, row.lengths, accumulate(row.lengths)):
+            pieces.append((doc_id, length, zlib.crc32(row.ids[4 * (end - length) : 4 * end])))
+    layout = corpus_pipeline.run(spark, small_folder).select("doc_id", "length", "ids_crc32")
+    assert pieces and sorted(pieces) == tuples(layout)
+
+
 def test_tasks_that_fail_half_way_change_no_result(spark, small_folder):
     def lose_first_attempts(batches):
         yield from batches
