@@ -34,6 +34,9 @@ _ASSIGNED_VALUE = (
 )
 _CANDIDATE = rf"(?<![A-Za-z0-9])(?:{_ASSIGNED_VALUE}|{_LONG_TOKEN})"
 
+# A candidate has at least six characters, so a context reaches over no more than so many others.
+_NEIGHBOURS = CONTEXT_CHARS // 6 + 1
+
 # Words that identifiers, placeholders and paths are commonly made of.
 COMMON_WORDS = tuple(
     """
@@ -81,13 +84,16 @@ def find_candidates(
     )
 
     def in_context(candidate: Column, number: Column) -> Column:
-        gap = F.get("gaps", number)
+        """The context includes other candidates: a secret's long name is usually one itself."""
+        gap, n_earlier = F.get("gaps", number), F.least(number, F.lit(_NEIGHBOURS))
+        earlier = F.array_join(F.slice("stretches", number - n_earlier + 1, n_earlier), "")
+        later = F.array_join(F.slice("stretches", number + 2, _NEIGHBOURS), "")
         return F.struct(
             number.alias("number"),
             (F.length(gap) + F.length(candidate)).alias("advance"),
             candidate.alias("candidate"),
-            F.right(gap, F.lit(CONTEXT_CHARS)).alias("before"),
-            F.left(F.get("gaps", number + 1), F.lit(CONTEXT_CHARS)).alias("after"),
+            F.right(F.concat(earlier, gap), F.lit(CONTEXT_CHARS)).alias("before"),
+            F.left(later, F.lit(CONTEXT_CHARS)).alias("after"),
         )
 
     document = ["doc_id", "text_hash", "path"]
@@ -96,6 +102,7 @@ def find_candidates(
         computed_once(texts, "found", F.regexp_extract_all("text", F.lit(_CANDIDATE), 0))
         .where(F.size("found") > 0)
         .withColumns({"gaps": F.split("text", _CANDIDATE), "text_hash": F.xxhash64("text")})
+        .withColumn("stretches", F.zip_with("gaps", "found", lambda a, b: F.concat_ws("", a, b)))
         .select(*document, F.inline(F.transform("found", in_context)))
         .distinct()
         .withColumn("start", end - F.length("candidate"))

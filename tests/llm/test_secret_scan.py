@@ -99,3 +99,16 @@ def test_odd_rows(spark, model):
 def test_training_needs_both_labels(spark):
     with pytest.raises(ValueError, match="both"):
         train_secret_model(table(spark, [(KEY, "", "", "", True)], FINDINGS))
+
+
+def test_context_reaches_across_neighbouring_candidates(spark):
+    # The credentials are made up for the test.
+    texts = [
+        "export PAYMENT_SERVICE_SECRET=9f8e7d6c5b4a39281706f5e4d3c2b1a0 OTHER_LONG_SETTING=1",
+        "é " + ",".join(f"{name}=value{name}" for name in range(20)),
+    ]
+    found = find_candidates(documents(spark, enumerate(texts))).collect()
+    assert len(found) == 23
+    for row in found:
+        text, stop = texts[row.doc_id], row.start + len(row.candidate)
+        assert (row.before, row.after) == (text[: row.start][-40:], text[stop : stop + 40])
