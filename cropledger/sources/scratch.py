@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from cropledger.sources.filesystem import FileSystem
 
@@ -63,3 +63,15 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     with temporary_folder(spark, "staged") as folder:
         rows.write.parquet(folder)
         yield spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def staged_with_figures(rows: DataFrame, **aggregates: Column) -> Iterator[tuple[DataFrame, Row]]:
+    """Like ``staged``, with aggregates that the writing tasks take on the way, at no extra job.
+
+    Only a task's successful attempt counts, so the figures are those of the stored rows.
+    """
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    with staged(rows.observe(observation, *named)) as table:
+        yield table, Row(**observation.get)
