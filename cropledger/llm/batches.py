@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -39,19 +39,34 @@ def ranks_within(counts: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], counts)
 
 
-def chunks(
-    *texts: pa.Array, max_bytes: int = CHUNK_BYTES, max_rows: int = CHUNK_ROWS
-) -> Iterator[slice]:
-    """Cut equally long text columns into row ranges. A longer row stays whole, on its own."""
-    offsets = offsets_of(sum(pc.binary_length(text).fill_null(0).to_numpy() for text in texts))
-    start = 0
-    while start < len(offsets) - 1:
-        fitting = int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1
+def leading_rows(
+    groups: np.ndarray, order: Sequence[np.ndarray], room: int | np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``room`` rows of each group by the rising keys in ``order``, and their places."""
+    ranked = np.lexsort((*reversed(order), groups))
+    places = ranks_within(np.unique(groups, return_counts=True)[1])
+    leads = places < np.broadcast_to(room, groups.shape)[ranked]
+    return ranked[leads], places[leads]
+
+
+def slices(sizes: np.ndarray, max_size: int, max_rows: int = CHUNK_ROWS) -> Iterator[slice]:
+    """Cut rows of these sizes into ranges. A row that is too large stays whole, on its own."""
+    offsets, start = offsets_of(sizes), 0
+    while start < len(sizes):
+        fitting = int(np.searchsorted(offsets, offsets[start] + max_size, "right")) - 1
         stop = min(max(fitting, start + 1), start + max_rows)
         yield slice(start, stop)
         start = stop
 
 
+def chunks(
+    *texts: pa.Array, max_bytes: int = CHUNK_BYTES, max_rows: int = CHUNK_ROWS
+) -> Iterator[slice]:
+    """The ``slices`` of equally long text columns, by their bytes."""
+    sizes = sum(pc.binary_length(text).fill_null(0).to_numpy() for text in texts)
+    return slices(sizes, max_bytes, max_rows)
+
+
 def map_chunks(function: Callable[..., pa.Array], result_type: str, *texts: Column | str) -> Column:
     """A column that ``function`` computes from chunks of text columns.
 

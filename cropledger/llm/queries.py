@@ -16,6 +16,7 @@ from cropledger.llm.batches import limit_off_heap_buffers
 from cropledger.llm.decontamination import find_leaks
 from cropledger.llm.frames import literal_table, or_empty
 from cropledger.llm.language_id import LanguageProfiles, language_of, learn_profiles
+from cropledger.llm.lexical_search import search
 from cropledger.llm.license_scan import scan_licenses
 from cropledger.llm.line_dedup import dedup_lines
 from cropledger.llm.near_duplicates import near_duplicate_classes
@@ -194,3 +195,10 @@ def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> Dat
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens, one row per piece."""
     return packing_layout(_documents(spark, folder))
+
+
+def benchmark_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each benchmark item's twenty best documents by BM25."""
+    items = read_table(spark, folder, "benchmark")
+    hits = search(_documents(spark, folder), items, query_id_col="item_id")
+    return hits.withColumnRenamed("query_id", "item_id")

@@ -43,3 +43,32 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
         AS kept_sha256
 FROM judged GROUP BY doc_id
 """
+
+BENCHMARK_RANKINGS_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM (SELECT DISTINCT item_id, text FROM benchmark)
+    UNION ALL SELECT false, doc_id, text FROM documents
+), terms AS (
+    SELECT is_item, id, term, count(*) AS tf
+    FROM (SELECT is_item, id, unnest(regexp_extract_all(
+              translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+              '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM texts)
+    GROUP BY ALL
+), held AS (
+    SELECT id AS doc_id, term, tf, count(*) OVER (PARTITION BY term) AS df,
+        sum(tf) OVER (PARTITION BY id) AS length, sum(tf) OVER () AS all_terms,
+        count(DISTINCT id) OVER () AS all_documents
+    FROM terms WHERE NOT is_item
+), scores AS (
+    SELECT item.id AS item_id, doc_id,
+        sum(item.tf * floor(1000 * ln((2 * all_documents + 2) / (2 * df + 1)))::bigint
+            * (1000000000 * held.tf
+               // (1000 * held.tf + 12 * (75 + 25 * length * all_documents // all_terms)))
+        )::bigint AS score
+    FROM terms item JOIN held USING (term) WHERE is_item
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::int AS rank,
+    doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""
