@@ -35,7 +35,7 @@ TRIPLET_COLUMNS = (
 )
 
 # A key is the anchor's number in its block, its id, the falling score, whether the labels differ
-# and the row's id. All are unsigned and big-endian, so that the order of bytes is the order of pairs.
+# and the row's id. All are unsigned and big-endian, so that keys sort like their pairs.
 # Among equal scores positives come first, since a window may start at its positive's own score.
 _KEY = ">IQQ?Q"
 _BIAS = 1 << 63
