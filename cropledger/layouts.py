@@ -23,6 +23,12 @@ from cropledger.tables import (
 
 ORDER_COLUMNS = ("production_order", "transfer_order", "sales_order")
 TRIMMED_COLUMNS = ("plot", "picker", "harvest_date")
+# The texts that name a person, farm or customer. Unlike plots and orders they are never figures.
+NAME_COLUMNS = (
+    "picker",
+    *("premium_origin", "standard_origin", "premium_destination", "standard_destination"),
+    *("vip_customer", "catering_customer", "gift_customer"),
+)
 
 # The text that every forecast fact carries in its sheet column.
 FORECAST_LABEL = "预计出菜表"

@@ -1,50 +1,99 @@
-"""Tell from a workbook's sheets which template it follows, whatever its sender claims."""
+"""Tell from a workbook's sheets which template it follows, whatever its sender claims.
+
+Blank cells prove nothing, since farms leave optional columns empty. A sheet therefore only speaks
+*against* layouts: those that would misread its lines, or could not load it at all.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropledger.functions.text import trim_text
-from cropledger.layouts import LAYOUTS, Layout
+from cropledger.layouts import LAYOUTS, NAME_COLUMNS, Layout, Sheet
+
+# A cell holds a figure if it starts like a number, even if a unit or full-width digits spoil it.
+_CELL_KIND = r"""CASE WHEN cell RLIKE r'^\s*[-+]?\.?[0-9０-９]' THEN 'n'
+                      WHEN cell RLIKE r'\S' THEN 't' ELSE '_' END"""
+_PRODUCT_CODE = r"^\s*\d{4}"
+
+
+def _row_shapes(sheet_rows: DataFrame, code_cells: Collection[int]) -> DataFrame:
+    """Count each sheet's rows by ``kinds``: per cell, n for a figure, t for a text, _ for a blank.
+
+    A sheet has few shapes however long it is, so little is left to shuffle and to compare.
+    """
+    kinds = F.expr(f"array_join(transform(cells, cell -> {_CELL_KIND}), '')").alias("kinds")
+    codes = (F.get("cells", at).rlike(_PRODUCT_CODE).alias(f"code_in_{at}") for at in code_cells)
+    origin = F.struct("stamp", "farm", "filename", "layout").alias("origin")
+    shapes = sheet_rows.groupBy("upload_id", "sheet_name", origin, kinds, *codes)
+    return shapes.agg(F.count("*").alias("row_count"))
+
+
+def _clashing_kinds(sheet: Sheet) -> str:
+    """A pattern for the rows that have a text as a quantity or a figure as a name."""
+    wrong = dict.fromkeys(sheet.quantities, "t") | dict.fromkeys(NAME_COLUMNS, "n")
+    return "|".join(f"^.{{{at}}}{wrong[name]}" for at, name in sheet.cells.items() if name in wrong)
 
 
-def _filled_width(cells: Column | str) -> Column:
-    """The number of cells up to the last one that is not blank."""
-    return F.array_max(F.transform(cells, lambda cell, at: F.when(trim_text(cell) != "", at + 1)))
+def _evidence(layout: Layout) -> Column:
+    """Aggregate over a sheet's shapes: whether the layout ``misreads`` it, and whether it ``fits``.
+
+    It misreads a sheet if most lines clash with its columns or go on beyond them. Cells beyond them
+    are mere remarks if the sheet has captions and none for these. It fits a sheet that it does not
+    misread, has a column for every caption of, and finds some row wide enough in.
+    """
+
+    def by_name(value: Callable[[Sheet], Column | int]) -> Column:
+        return F.coalesce(*(F.when(F.col("sheet_name") == s.name, value(s)) for s in layout))
+
+    def in_most_lines(condition: Column) -> Column:
+        votes = F.when(is_line, F.when(condition, 1).otherwise(-1)).otherwise(0)
+        return F.sum(votes * F.col("row_count")) > 0
+
+    kinds = F.col("kinds")
+    is_line = F.coalesce(by_name(lambda sheet: F.col(f"code_in_{sheet.code_cell}")), F.lit(False))
+    clashes = by_name(lambda sheet: kinds.rlike(_clashing_kinds(sheet)))
+    overhangs = F.length(F.rtrim(kinds, F.lit("_"))) > by_name(lambda sheet: max(sheet.cells) + 1)
+    caption_overhangs = F.bool_or(F.when(~is_line, overhangs))
+    misreads = in_most_lines(clashes) | (
+        in_most_lines(clashes | overhangs) & F.coalesce(caption_overhangs, F.lit(True))
+    )
+    is_wide_enough = F.bool_or(F.length(kinds) >= by_name(lambda sheet: sheet.width))
+    fits = ~misreads & ~F.coalesce(caption_overhangs, F.lit(False)) & is_wide_enough
+    return F.struct(misreads.alias("misreads"), F.coalesce(fits, F.lit(False)).alias("fits"))
 
 
 def detect_layouts(sheet_rows: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
     """Per workbook its ledger columns, named ``layout``, ``row_count`` and ``detected_layout``.
 
-    A sheet speaks for the layouts in which it is exactly as wide as its fullest row; blank columns
-    at the end do not count. The layout with the most sheets wins. If several tie, as they do when
-    only sheets that never changed are present, the layout is null.
+    The layout that fits the most sheets wins. It is null if several tie, as they do when the
+    telling sheets or columns are missing or blank. It is also null if the winner would misread a
+    sheet that fits another layout, since such a mixed workbook would be stored with wrong values.
     """
-    origin = F.struct("stamp", "farm", "filename", "layout")
-    sheets = sheet_rows.groupBy("upload_id", "sheet_name", origin.alias("origin")).agg(
-        F.max(_filled_width("cells")).alias("width"), F.count("*").alias("row_count")
+    code_cells = sorted({sheet.code_cell for layout in layouts.values() for sheet in layout})
+    totals = F.min("origin").alias("origin"), F.sum("row_count").alias("row_count")
+    sheets = (
+        _row_shapes(sheet_rows, code_cells)
+        .groupBy("upload_id", "sheet_name")
+        .agg(*totals, F.array(*map(_evidence, layouts.values())).alias("evidence"))
     )
-    shape = F.concat_ws("/", "sheet_name", "width")
-    shapes = {name: [f"{s.name}/{max(s.cells) + 1}" for s in layouts[name]] for name in layouts}
     scores = (
-        F.struct(F.count_if(shape.isin(shapes[name])).alias("sheets"), F.lit(name).alias("name"))
-        for name in layouts
+        F.expr(
+            f"""struct(count_if(evidence[{at}].fits) AS sheets, '{name}' AS name,
+                       any(evidence[{at}].misreads AND array_max(evidence.fits)) AS is_mixed)"""
+        )
+        for at, name in enumerate(layouts)
     )
     return (
         sheets.groupBy("upload_id")
-        .agg(
-            F.min("origin").alias("origin"),
-            F.sum("row_count").alias("row_count"),
-            F.sort_array(F.array(*scores), asc=False).alias("ranked"),
-        )
+        .agg(*totals, F.sort_array(F.array(*scores), asc=False).alias("ranked"))
         .selectExpr(
             "upload_id",
             "origin.*",
             "row_count",
-            """if(ranked[0].sheets > coalesce(get(ranked, 1).sheets, 0), ranked[0].name, NULL)
-               AS detected_layout""",
+            """if(ranked[0].sheets > coalesce(get(ranked, 1).sheets, 0) AND NOT ranked[0].is_mixed,
+                  ranked[0].name, NULL) AS detected_layout""",
         )
     )
