@@ -24,12 +24,17 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
 
 
+def is_small(lookup: DataFrame) -> bool:
+    """Whether the tables behind ``lookup`` are known to be small enough for a broadcast."""
+    return source_bytes(lookup) <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Ask for a broadcast only if the tables behind ``lookup`` are known to be small.
 
     Otherwise the join is planned as a shuffle, which adaptive execution may still revise.
     """
-    return F.broadcast(lookup) if source_bytes(lookup) <= BROADCAST_LIMIT_BYTES else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
 def join_back(
@@ -74,10 +79,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Run independent actions as overlapping Spark jobs; wait for all, then raise any failure."""
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """The results of actions that run as overlapping Spark jobs; all end before any raises."""
     in_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         started = [pool.submit(in_session(action)) for action in actions]
-    for action in started:
-        action.result()
+    return [action.result() for action in started]

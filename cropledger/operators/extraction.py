@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.execution import join_back
@@ -76,6 +76,17 @@ def with_product_code(sheet_rows: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def _sheet_id(sheet: Sheet) -> str:
+    return str(sheet.tag or sheet.table.name)
+
+
+def fact_id(sheets: Layout) -> Column:
+    """The ``row_id`` that a sheet row has as a fact. It is the same in every layout."""
+    ids = {sheet.name: _sheet_id(sheet) for sheet in sheets}
+    by_name = F.map_from_arrays(F.lit(list(ids)), F.lit(list(ids.values())))
+    return F.concat_ws("/", "upload_id", F.try_element_at(by_name, "sheet_name"), "row_no")
+
+
 def _quantity_cells(sheet: Sheet) -> str:
     cells = (f"get(cells, {sheet.positions[column]})" for column in sheet.quantities)
     return f"array({', '.join(cells)})"
@@ -196,8 +207,7 @@ class Extractor:
         rows = rows.withColumn("quantities", F.transform(quantities, parse_quantity))
         if any(sheet.recomputed for sheet in layout):
             rows = rows.withColumn("recomputed", F.expr(by_sheet(layout, _recomputed_total)))
-        for catalogue in dict.fromkeys(sheet.catalogue for sheet in layout):
-            rows = self.catalogues.mark_members(rows, catalogue)
+        rows = self.catalogues.mark_members(rows, *dict.fromkeys(s.catalogue for s in layout))
         width = sheet_constant(layout, lambda sheet: sheet.width)
         reason = f"""CASE WHEN is_header THEN 'header'
                           WHEN size(cells) < {width} THEN 'short_row'
@@ -224,7 +234,7 @@ class Extractor:
             values[column] = f"try_cast({value} AS {QUANTITY})" if is_quantity else value
         if any(sheet.catalogue is Catalogue.CATEGORISED_PRODUCTS for sheet in sheets):
             keep = [*keep, "product_name", "category_name"]
-        sheet_id = sheet_constant(self.layout, lambda sheet: f"'{sheet.tag or sheet.table.name}'")
+        sheet_id = sheet_constant(self.layout, lambda sheet: f"'{_sheet_id(sheet)}'")
         good = judged.where(sheet_constant(self.layout, lambda sheet: sheet.table is table))
         facts = good.where("reason IS NULL").selectExpr(
             f"concat_ws('/', upload_id, {sheet_id}, row_no) AS row_id",

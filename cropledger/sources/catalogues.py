@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cropledger.execution import broadcast_if_small
+from cropledger.execution import broadcast_if_small, is_small
 from cropledger.layouts import Catalogue
 from cropledger.tables import CATEGORIES, OUTBOUND_PRODUCTS, PRODUCTS, TableSource
 
@@ -24,23 +27,23 @@ class Catalogues:
 
     def categorised_products(self) -> DataFrame:
         """The products whose category exists, with ``product_name`` and ``category_name``."""
-        named = self._source.read(PRODUCTS).join(self._source.read(CATEGORIES), "category_id")
-        return broadcast_if_small(named.select("product_code", "product_name", "category_name"))
-
-    def outbound_products(self) -> DataFrame:
-        """The codes that may leave as standard-grade produce."""
-        return broadcast_if_small(self._source.read(OUTBOUND_PRODUCTS).distinct())
+        return broadcast_if_small(self._members(Catalogue.CATEGORISED_PRODUCTS))
 
-    def mark_members(self, rows: DataFrame, catalogue: Catalogue) -> DataFrame:
-        """Add ``in_<catalogue>``: true where the row's code is listed, else null.
+    def mark_members(self, rows: DataFrame, *catalogues: Catalogue) -> DataFrame:
+        """Add each ``in_<catalogue>``: true where the row's code is listed, else null.
 
-        Marking categorised products also adds their two names.
+        Marking categorised products also adds their two names. The catalogues are merged first, so
+        a row is looked up once; a small result is built by one task and broadcast.
         """
+        lists = (self._members(c).withColumn(f"in_{c.value}", F.lit(True)) for c in catalogues)
+        stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), lists)
+        marks = (F.max(name).alias(name) for name in stacked.columns if name != "product_code")
+        per_code = (stacked.coalesce(1) if is_small(stacked) else stacked).groupBy("product_code")
+        return rows.join(broadcast_if_small(per_code.agg(*marks)), "product_code", "left")
+
+    def _members(self, catalogue: Catalogue) -> DataFrame:
         if catalogue is Catalogue.CATEGORISED_PRODUCTS:
-            members = self.categorised_products()
-        elif catalogue is Catalogue.OUTBOUND_PRODUCTS:
-            members = self.outbound_products()
-        else:
-            members = self.products().select("product_code")
-        marked = members.selectExpr("*", f"true AS in_{catalogue.value}")
-        return rows.join(marked, "product_code", "left")
+            named = self._source.read(PRODUCTS).join(self._source.read(CATEGORIES), "category_id")
+            return named.select("product_code", "product_name", "category_name")
+        table = OUTBOUND_PRODUCTS if catalogue is Catalogue.OUTBOUND_PRODUCTS else PRODUCTS
+        return self._source.read(table).select("product_code")

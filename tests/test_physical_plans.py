@@ -45,7 +45,7 @@ def test_twelve_sheets_are_extracted_in_one_scan_without_python(spark, odd_folde
     plan = plan_of(Extractor(V3, inputs.catalogues).extract(inputs.sheet_rows("v3"), MOVEMENTS))
     assert len(re.findall(r"FileScan parquet \[upload_id", plan)) == 1
     assert plan.count("transform(") == 1, "quantities are parsed more than once"
-    assert plan.count("BroadcastHashJoin") == 2
+    assert plan.count("BroadcastHashJoin") == 1
     assert not re.search("SortMergeJoin|Python|Arrow", plan)
 
 
