@@ -1,15 +1,31 @@
-"""Figures per column and per sheet, by which two states of the tables can be compared."""
+"""Figures per column, sheet and day, by which two states of the tables can be compared."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cropledger.functions.quantities import total
 from cropledger.layouts import Layout, sheets_filling, tables_filled
-from cropledger.tables import MOVEMENTS, ORIGIN_COLUMNS, REFUSED_ROWS, TOTAL, Table, TableSource
+from cropledger.tables import (
+    FACT_TABLES,
+    FORECAST,
+    HARVEST,
+    LOSSY_VALUES,
+    MOVEMENTS,
+    ORIGIN_COLUMNS,
+    ORPHANS,
+    QUANTITY,
+    REFUSED_ROWS,
+    TOTAL,
+    Table,
+    TableSource,
+)
+
+_CONTROL_WEIGHTS = {HARVEST: "harvest_kg", MOVEMENTS: "premium_stock", FORECAST: "day_1"}
 
 
 def column_totals(source: TableSource, tables: Iterable[Table]) -> DataFrame:
@@ -57,3 +73,54 @@ def sheet_balances(before: TableSource, after: TableSource, layout: Layout) -> D
             F.expr("count_if(state = 'unknown_product') AS unknown_rows"),
         )
     )
+
+
+def lossy_quantities(source: TableSource) -> DataFrame:
+    """Each original quantity that a takeover kept, beside the ``stored_value`` of its fact."""
+
+    def of_table(table: Table) -> DataFrame:
+        quantities = [name for name, kind in table.columns.items() if kind == QUANTITY]
+        originals = source.read(LOSSY_VALUES).where(
+            (F.col("table_name") == table.name) & F.col("column_name").isin(quantities)
+        )
+        by_name = " ".join(f"WHEN '{name}' THEN {name}" for name in quantities)
+        return originals.join(source.read(table), "row_id").selectExpr(
+            *LOSSY_VALUES.columns, f"CASE column_name {by_name} END AS stored_value"
+        )
+
+    return reduce(DataFrame.union, map(of_table, FACT_TABLES))
+
+
+def file_counts(source: TableSource, tables: Iterable[Table]) -> dict[Table, int]:
+    """How many data files a reader of each whole table opens."""
+    return {table: len(source.read(table).inputFiles()) for table in tables}
+
+
+def compaction_accounts(source: TableSource, files_before: Mapping[Table, int]) -> DataFrame:
+    """Per table and the day as stamped, what a compaction left and set aside, with file counts."""
+    files_after = file_counts(source, files_before)
+
+    def rows_of(table: Table, kept_in: Table) -> DataFrame:
+        return source.read(kept_in).selectExpr(
+            f"'{table.name}' AS table_name",
+            "left(stamp, 8) AS day",
+            f"{kept_in is table} AS stays",
+            "upload_id",
+            f"CAST({_CONTROL_WEIGHTS.get(kept_in, 'NULL')} AS {QUANTITY}) AS kg",
+            f"{files_before[table]}L AS files_before",
+            f"{files_after[table]}L AS files_after",
+        )
+
+    parts = [rows_of(table, table) for table in files_before]
+    parts += [rows_of(table, ORPHANS[table]) for table in files_before if table in ORPHANS]
+    return (
+        reduce(DataFrame.union, parts)
+        .groupBy("table_name", "day")
+        .agg(
+            F.expr("count_if(stays) AS row_count"),
+            F.expr("count(DISTINCT if(stays, upload_id, NULL)) AS upload_count"),
+            total("kg").alias("kg"),
+            F.expr("count_if(NOT stays) AS orphan_rows"),
+            *(F.max(name).alias(name) for name in ("files_before", "files_after")),
+        )
+    )

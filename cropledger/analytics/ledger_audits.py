@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.execution import computed_once, join_back
-from cropledger.functions.filenames import name_key
+from cropledger.functions.filenames import base_name, name_key
 from cropledger.functions.quantities import total, totals
 from cropledger.layouts import PREMIUM_CLOSING_STOCK, Balance
 from cropledger.operators.latest import dated, greatest_row, on_sheets, with_trimmed_code
@@ -97,6 +97,19 @@ def file_fates(source: TableSource) -> DataFrame:
     ).fillna(0, counts)
 
 
+def files_by_poll(files: DataFrame, versions: Sequence[TableSource]) -> DataFrame:
+    """Per file, the first ``poll`` from 1 after which the ledger had it, and what it has loaded."""
+    figures = ["harvest_rows", "movement_rows", "forecast_rows", "harvest_kg"]
+    ledgers = [v.read(UPLOADS).withColumn("poll", F.lit(n)) for n, v in enumerate(versions, 1)]
+    polls = _stack(ledgers).groupBy("path").agg(F.min("poll").alias("poll"))
+    loaded = control_totals(versions[-1], FACT_TABLES).join(polls, "path")
+    return (
+        files.join(loaded, "path", "left")
+        .select(base_name("path").alias("filename"), "poll", *figures)
+        .fillna(0, figures)
+    )
+
+
 def archive_accounts(layouts: DataFrame, source: TableSource) -> DataFrame:
     """For each workbook of ``detect_layouts``, what became of its rows, with control totals."""
     counts = ["harvest_rows", "movement_rows", "forecast_rows"]

@@ -1,29 +1,34 @@
-"""Load new workbooks into the ledger and the three fact tables."""
+"""Load new workbooks into the ledger and the three fact tables.
+
+An import stores two working tables, the screened names and the judged rows. Every count and list of
+days that steers it is taken while these are written.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections import Counter
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cropledger.execution import cached, join_back
+from cropledger.execution import join_back
 from cropledger.functions.filenames import base_name, upload_id
 from cropledger.layouts import V3, Layout, tables_filled
 from cropledger.operators.extraction import Extractor, abandon_sheets, refused_rows
 from cropledger.operators.screening import modified_in_month, screen_files, well_named
 from cropledger.sources.catalogues import Catalogues
 from cropledger.sources.decoders import Decoder, decode_any
-from cropledger.sources.drop_folder import contents_of, read_drop_folder
-from cropledger.sources.scratch import staged
-from cropledger.sources.store import Store, Transaction, storage_day
-from cropledger.sources.workbooks import decode_files, outcomes_of
-from cropledger.tables import HARVEST, REFUSED_FILES, REFUSED_ROWS, UPLOADS, Table
+from cropledger.sources.drop_folder import contents_of, extent_of, read_drop_folder
+from cropledger.sources.periods import storage_day
+from cropledger.sources.scratch import staged_with_figures
+from cropledger.sources.store import Store, Transaction
+from cropledger.sources.workbooks import decode_files, is_outcome, outcomes_of
+from cropledger.tables import HARVEST, ORPHANS, REFUSED_FILES, REFUSED_ROWS, UPLOADS, Table
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +59,14 @@ class ImportOptions:
 DEFAULT_OPTIONS = ImportOptions()
 
 
+@dataclass(frozen=True)
+class Intake:
+    """How many files load, and for which report days."""
+
+    file_count: int
+    days: Collection[str]
+
+
 @dataclass(frozen=True)
 class Load:
     """Decoded workbooks that are ready to be written.
@@ -62,13 +75,13 @@ class Load:
         extractor: The rules that the rows were judged by.
         rows: The judged rows of the files that load.
         outcomes: One row per opened file; ``refusal`` is null if it loads.
-        files_per_day: How many files load for each report day.
+        intake: What loads.
     """
 
     extractor: Extractor
     rows: DataFrame
     outcomes: DataFrame
-    files_per_day: Counter[str]
+    intake: Intake
 
     def ledger_entries(self) -> DataFrame:
         """One row per file that loads, even if it yields no facts."""
@@ -81,9 +94,15 @@ class Load:
         return {**facts, REFUSED_ROWS: refused_rows(self.rows)}
 
 
+def _intake_of(loads: Column) -> dict[str, Column]:
+    days = F.collect_set(F.when(loads, storage_day(HARVEST)))
+    return {"file_count": F.count_if(loads), "days": days}
+
+
 @contextmanager
 def open_workbooks(
     candidates: DataFrame,
+    extent: Row,
     files: DataFrame,
     catalogues: Catalogues,
     options: ImportOptions,
@@ -91,38 +110,44 @@ def open_workbooks(
 ) -> Iterator[Load]:
     """Decode and judge the screened ``candidates`` once, for all writes in the block.
 
-    If candidates may share a name, the readable one with the least ``precedence`` loads.
+    ``extent`` holds their ``extent_of``. If candidates may share a name, the readable one with the
+    least ``precedence`` loads.
     """
     extractor = Extractor(options.layout, catalogues, options.compat)
-    opened = well_named(contents_of(candidates, files), keep="content").drop("name_key")
+    contents = contents_of(candidates, files, extent)
+    opened = well_named(contents, keep=["modified_at", "content"]).drop("name_key")
     decoded = decode_files(opened.withColumn("upload_id", upload_id("filename")), options.decoder)
-    with (
-        staged(extractor.judge_each(decoded)) as rows,
-        cached(_choose_files(outcomes_of(rows), candidates, precedence)) as outcomes,
-    ):
-        counted = outcomes.groupBy("refusal", storage_day(HARVEST)).count().collect()
-        files_per_day = Counter({day: count for refusal, day, count in counted if not refusal})
-        if any(refusal in _REFUSED_WITH_ROWS for refusal, _, _ in counted):
-            surplus = outcomes.where(F.col("refusal").isin(*_REFUSED_WITH_ROWS))
-            rows = rows.join(surplus, "path", "left_anti")
+    judged = extractor.judge_each(decoded)
+    figures = _intake_of(is_outcome() & F.isnull("error")) | {"opened": F.count_if(is_outcome())}
+    with ExitStack() as tables:
+        rows, seen = tables.enter_context(staged_with_figures(judged, **figures))
+        outcomes = outcomes_of(rows).select(
+            *UPLOADS.columns, "error", F.when(F.isnotnull("error"), "unreadable").alias("refusal")
+        )
+        if precedence is not None or seen.opened != extent.file_count:
+            chosen = _choose_files(outcomes, candidates, precedence)
+            figures = _intake_of(F.isnull("refusal"))
+            outcomes, loading = tables.enter_context(staged_with_figures(chosen, **figures))
+            if loading.file_count < seen.file_count:
+                surplus = outcomes.where(F.col("refusal").isin(*_REFUSED_WITH_ROWS))
+                rows = rows.join(surplus, "path", "left_anti")
+            outcomes, seen = outcomes.where("refusal IS DISTINCT FROM 'not_wanted'"), loading
         if options.compat:
             rows = abandon_sheets(rows)
-        wanted = outcomes.where("refusal IS DISTINCT FROM 'not_wanted'")
-        yield Load(extractor, rows, wanted, files_per_day)
+        yield Load(extractor, rows, outcomes, Intake(seen.file_count, sorted(seen.days)))
 
 
 def _choose_files(
     outcomes: DataFrame, candidates: DataFrame, precedence: Column | None
 ) -> DataFrame:
-    """One row per opened file, with the ``refusal`` of those that do not load."""
-    wanted = candidates.selectExpr(*_FILE_VERSION, "true AS is_wanted")
-    outcomes = outcomes.join(wanted, "path", "left").select(*UPLOADS.columns, "error", "is_wanted")
-    refusal = F.when(F.isnull("is_wanted"), "not_wanted").when(F.isnotnull("error"), "unreadable")
+    """Also refuse the files that only came along with the candidates, or lose to a namesake."""
+    outcomes = outcomes.join(candidates.selectExpr("path", "true AS is_wanted"), "path", "left")
+    refusal = F.when(F.isnull("is_wanted"), "not_wanted").otherwise(F.col("refusal"))
     if precedence is not None:
         readable = outcomes.where("is_wanted AND error IS NULL")
         winners = readable.groupBy("upload_id").agg(F.min_by("path", precedence).alias("winner"))
         outcomes = join_back(outcomes, winners, ["upload_id"], "left")
-        refusal = refusal.when(F.expr("path != winner"), "duplicate_name")
+        refusal = F.coalesce(refusal, F.when(F.expr("path != winner"), "duplicate_name"))
     return outcomes.withColumn("refusal", refusal)
 
 
@@ -134,29 +159,52 @@ def _screen(transaction: Transaction, files: DataFrame, containment: bool) -> Da
     return screen_files(files, transaction.read_around(UPLOADS, names))
 
 
-def _new_refusals(transaction: Transaction, passed_over: DataFrame, load: Load) -> DataFrame:
-    """The refused files that no earlier run has loaded or refused."""
+def _new_refusals(
+    transaction: Transaction, passed_over: DataFrame, load: Load, days: Collection[str]
+) -> DataFrame:
+    """The refused files that no earlier run has loaded or refused as they now are."""
     by_name = passed_over.withColumnRenamed("status", "reason")
     by_content = load.outcomes.where("refusal IS NOT NULL").withColumnRenamed("refusal", "reason")
     refused = REFUSED_FILES.conform(by_name).unionByName(REFUSED_FILES.conform(by_content))
-    days = transaction.days_around(UPLOADS, refused)
     loaded, known = (
         transaction.read(t, days).select(_FILE_VERSION) for t in (UPLOADS, REFUSED_FILES)
     )
     return refused.join(loaded.unionByName(known), _FILE_VERSION, "left_anti")
 
 
+def _stage_refusals(
+    transaction: Transaction, refusals: DataFrame, load: Load, days: Collection[str]
+) -> None:
+    """Keep one refusal per path, that of its newest state, and none once it has loaded."""
+    outdated = refusals.select("path").union(load.ledger_entries().select("path"))
+    transaction.retract(REFUSED_FILES, outdated, transaction.folders_holding(REFUSED_FILES, days))
+    transaction.append(REFUSED_FILES, refusals)
+
+
+def _stage_rows(transaction: Transaction, load: Load, table: Table, rows: DataFrame) -> None:
+    """Write a table's rows in place of any that were stored under the same upload ids.
+
+    These uploads are new to the ledger, so such rows can only be quarantined ones or orphans.
+    """
+    ids, days = load.ledger_entries().select("upload_id"), load.intake.days
+    if table in ORPHANS:
+        transaction.retract(table, ids, transaction.unsettled_folders(table, days))
+    kept_apart = ORPHANS.get(table, table)
+    transaction.retract(kept_apart, ids, transaction.folders_holding(kept_apart, days))
+    transaction.append(table, rows, settled=True)
+
+
 def stage_import(
     transaction: Transaction,
     files: DataFrame,
     catalogues: Catalogues,
     options: ImportOptions = DEFAULT_OPTIONS,
     check_facts: Callable[[Transaction], None] | None = None,
-) -> Counter[str]:
-    """Write one import into an open transaction and count the files that load per report day.
+) -> Intake:
+    """Write one import into an open transaction.
 
     ``check_facts`` runs after the facts are written and before the ledger is. It can read them
-    from the transaction and raise to stop the run.
+    from the transaction and raise to stop the run. Without it all tables are written at once.
     """
     if options.month_of:
         files = modified_in_month(files, options.month_of)
@@ -164,20 +212,26 @@ def stage_import(
         statuses, precedence = ["accepted", "duplicate_name"], F.struct("modified_at", "path")
     else:
         statuses, precedence = ["accepted"], None
-    is_candidate = F.col("status").isin(statuses)
+    wanted = F.col("status").isin(statuses)
+    screened = _screen(transaction, files, options.compat)
+    figures = extent_of(wanted) | {"days": F.collect_set(storage_day(UPLOADS))}
     with (
-        staged(_screen(transaction, files, options.compat)) as listing,
-        open_workbooks(listing.where(is_candidate), files, catalogues, options, precedence) as load,
+        staged_with_figures(screened, **figures) as (listing, seen),
+        open_workbooks(listing.where(wanted), seen, files, catalogues, options, precedence) as load,
     ):
-        contents = load.contents() if load.files_per_day else {}
-        refusals = _new_refusals(transaction, listing.where(~is_candidate), load)
-        transaction.append_all({**contents, REFUSED_FILES: refusals})
+        refusals = _new_refusals(transaction, listing.where(~wanted), load, seen.days)
+        writes, entries = [partial(_stage_refusals, transaction, refusals, load, seen.days)], []
+        if load.intake.file_count:
+            writes += (partial(_stage_rows, transaction, load, *t) for t in load.contents().items())
+            entries.append(partial(transaction.append, UPLOADS, load.ledger_entries()))
         if check_facts:
+            transaction.together(*writes)
             check_facts(transaction)
-        if load.files_per_day:
-            transaction.append(UPLOADS, load.ledger_entries())
-    log.info("%d new workbooks for %s", load.files_per_day.total(), transaction.store.root)
-    return load.files_per_day
+            transaction.together(*entries)
+        else:
+            transaction.together(*writes, *entries)
+    log.info("%d new workbooks for %s", load.intake.file_count, transaction.store.root)
+    return load.intake
 
 
 def import_files(
@@ -193,7 +247,7 @@ def import_files(
     whole, so a stopped run is simply started again, and running it twice adds nothing.
     """
     with store.transaction() as transaction:
-        return stage_import(transaction, files, catalogues, options, check_facts).total()
+        return stage_import(transaction, files, catalogues, options, check_facts).file_count
 
 
 def import_drop_folder(

@@ -1,4 +1,4 @@
-"""Copying tables, correcting stored facts and tidying their files.
+"""Copying tables and correcting stored facts.
 
 A correction writes a new copy and then switches readers to it. If it stops before that, the old
 table is untouched.
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from cropledger.functions.stamps import date_text
 from cropledger.sources.catalogues import Catalogues
 from cropledger.sources.folder import TableFolder
-from cropledger.sources.store import MIXED_DAYS, Store
-from cropledger.tables import APPENDED_TABLES, FORECAST, HARVEST, Table, TableSource
+from cropledger.sources.store import Store
+from cropledger.tables import FORECAST, HARVEST, Table, TableSource
 
 
 def copy_tables(source: TableSource, store: Store, tables: Iterable[Table]) -> None:
@@ -36,10 +36,9 @@ def adopt_tables(folder: TableFolder, store: Store, tables: Iterable[Table]) ->
 
 
 def backfill_harvest_dates(store: Store) -> None:
-    """Set every picking line's harvest date to the date in its stamp."""
+    """Set every picking line's harvest date to the date in its stamp, without a shuffle."""
     with store.transaction() as transaction:
-        corrected = transaction.read(HARVEST).withColumn("harvest_date", date_text("stamp"))
-        transaction.replace(HARVEST, corrected)
+        transaction.update(HARVEST, {"harvest_date": date_text("stamp")})
 
 
 def with_current_names(forecast: DataFrame, catalogues: Catalogues) -> DataFrame:
@@ -70,12 +69,3 @@ def refresh_forecast_names(store: Store, catalogues: Catalogues) -> DataFrame:
     with store.transaction() as transaction:
         transaction.replace(annotated, with_current_names(transaction.read(FORECAST), catalogues))
     return transaction.read(annotated)
-
-
-def compact(store: Store, tables: Iterable[Table] = APPENDED_TABLES) -> None:
-    """Rewrite the days that lie in several folders, and split adopted rows by day."""
-    with store.transaction() as transaction:
-        for table in tables:
-            if table.by_day and MIXED_DAYS in transaction.folders(table):
-                transaction.replace(table, transaction.read(table, []), [MIXED_DAYS])
-            transaction.compact(table)

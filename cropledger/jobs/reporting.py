@@ -16,7 +16,8 @@ from cropledger.operators.latest import FARM_DAY_PRODUCT, dated, latest_harvest,
 from cropledger.operators.report import report_history
 from cropledger.operators.snapshots import derive_snapshots
 from cropledger.sources.catalogues import Catalogues
-from cropledger.sources.store import Store, Transaction, days_of
+from cropledger.sources.periods import days_of
+from cropledger.sources.store import Store, Transaction
 from cropledger.tables import (
     DAILY_REPORTS,
     FARM_SNAPSHOTS,
@@ -119,10 +120,10 @@ def stage_import_and_report(
     transaction: Transaction, files: DataFrame, catalogues: Catalogues, options: ImportOptions
 ) -> int:
     """Write an import and the rebuilt snapshots and reports of its days into a transaction."""
-    files_per_day = stage_import(transaction, files, catalogues, options)
-    if files_per_day:
-        _stage_reports(transaction, catalogues, SNAPSHOTS, list(files_per_day))
-    return files_per_day.total()
+    intake = stage_import(transaction, files, catalogues, options)
+    if intake.file_count:
+        _stage_reports(transaction, catalogues, SNAPSHOTS, intake.days)
+    return intake.file_count
 
 
 def import_and_report(

@@ -13,9 +13,11 @@ from cropledger.jobs.importing import DEFAULT_OPTIONS, ImportOptions, open_workb
 from cropledger.jobs.reporting import stage_corrections
 from cropledger.operators.screening import well_named
 from cropledger.sources.catalogues import Catalogues
-from cropledger.sources.scratch import staged
-from cropledger.sources.store import Store, Transaction, storage_day
-from cropledger.tables import FACT_TABLES, REFUSED_ROWS, UPLOADS, Table
+from cropledger.sources.drop_folder import extent_of
+from cropledger.sources.periods import storage_day
+from cropledger.sources.scratch import staged, staged_with_figures
+from cropledger.sources.store import Store, Transaction
+from cropledger.tables import FACT_TABLES, REFUSED_FILES, REFUSED_ROWS, UPLOADS, Table
 
 
 def _newest_first() -> Column:
@@ -57,7 +59,7 @@ def _swap_uploads(
     rows = transaction.read(table, days).join(outdated, "upload_id", "left_anti")
     if new_rows is not None:
         rows = rows.unionByName(table.conform(new_rows))
-    transaction.replace(table, rows, days)
+    transaction.replace(table, rows, days, settled=True)
 
 
 def replace_resent(
@@ -71,11 +73,12 @@ def replace_resent(
     """
     with store.transaction() as transaction:
         ledger = transaction.read(UPLOADS).withColumn("name_key", name_key("filename"))
+        resent = _resent_files(files, ledger)
         with (
-            staged(_resent_files(files, ledger)) as candidates,
-            open_workbooks(candidates, files, catalogues, options, _newest_first()) as load,
+            staged_with_figures(resent, **extent_of(F.lit(True))) as (candidates, extent),
+            open_workbooks(candidates, extent, files, catalogues, options, _newest_first()) as load,
         ):
-            if not load.files_per_day:
+            if not load.intake.file_count:
                 return 0
             names = load.ledger_entries().select(name_key("filename").alias("name_key"))
             new_rows = load.contents() | {UPLOADS: load.ledger_entries()}
@@ -84,5 +87,7 @@ def replace_resent(
                 swap = partial(_swap_uploads, transaction, outdated, days)
                 tables = (*FACT_TABLES, REFUSED_ROWS, UPLOADS)
                 transaction.together(*(partial(swap, t, new_rows.get(t)) for t in tables))
+            refusals = transaction.folders_holding(REFUSED_FILES, days)
+            transaction.retract(REFUSED_FILES, load.ledger_entries().select("path"), refusals)
             stage_corrections(transaction, catalogues, days)
-            return load.files_per_day.total()
+            return load.intake.file_count

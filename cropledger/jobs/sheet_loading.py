@@ -1,9 +1,13 @@
-"""Load sheet rows that are already decoded: another system's, an archive's or the quarantine's."""
+"""Load sheet rows that are already decoded: another system's, an archive's or the quarantine's.
+
+In whatever order and parts rows are loaded, each ends up at most once, and never both as a fact and
+in the quarantine. A row that loads leaves the quarantine in the same step, and a fact stays one
+even if a later load would refuse it.
+"""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import ExitStack, nullcontext
 from functools import partial, reduce
 
@@ -13,47 +17,76 @@ from pyspark.sql import functions as F
 from cropledger.execution import join_back, spread
 from cropledger.layouts import LAYOUTS, V3, Layout, tables_filled
 from cropledger.operators.detection import detect_layouts
-from cropledger.operators.extraction import Extractor, refused_rows
+from cropledger.operators.extraction import Extractor, fact_id, refused_rows
 from cropledger.sources.catalogues import Catalogues
-from cropledger.sources.scratch import cut_lineage, staged
-from cropledger.sources.store import Store, Transaction, storage_day
-from cropledger.tables import FACT_TABLES, REFUSED_ROWS, UPLOADS, Table
+from cropledger.sources.scratch import cut_lineage, staged, staged_with_figures
+from cropledger.sources.store import Store, Transaction
+from cropledger.tables import FACT_TABLES, ORPHANS, REFUSED_ROWS, SHEET_ROWS, UPLOADS, Table
+
+HELD = "unknown_layout"
+
+_POSITION = ["upload_id", "sheet_name", "row_no"]
+
+# Judged rows with the extractor that judged them.
+_Verdicts = Sequence[tuple[Extractor, DataFrame]]
+
 
-_KEYS = {
-    UPLOADS: ["upload_id"],
-    REFUSED_ROWS: ["upload_id", "sheet_name", "row_no"],
-    **{table: ["row_id"] for table in FACT_TABLES},
-}
+def _append_new(
+    transaction: Transaction, table: Table, rows: DataFrame, key: list[str], settled: bool = False
+) -> None:
+    """Append what the table lacks, row by row, since a workbook may come in several parts."""
+    if transaction.folders(table):
+        rows = rows.join(transaction.read_around(table, rows), key, "left_anti")
+    transaction.append(table, rows, settled)
 
 
-def _append_new_rows(transaction: Transaction, additions: Mapping[Table, DataFrame]) -> None:
-    """Append what each table lacks, row by row, since a workbook may come in several parts."""
+def _retract_refusals(transaction: Transaction, rows: DataFrame) -> None:
+    folders = transaction.folders_holding(REFUSED_ROWS, transaction.days_around(REFUSED_ROWS, rows))
+    transaction.retract(REFUSED_ROWS, rows.select(_POSITION), folders)
 
-    def append(table: Table, rows: DataFrame) -> None:
-        if transaction.folders(table):
-            rows = rows.join(transaction.read_around(table, rows), _KEYS[table], "left_anti")
-        transaction.append(table, rows)
 
-    transaction.together(*(partial(append, *addition) for addition in additions.items()))
+def _stage_facts(transaction: Transaction, verdicts: _Verdicts, settled: bool = False) -> None:
+    """Add the good rows to their tables and take them out of the quarantine."""
+    good = (judged.where("reason IS NULL").select(*_POSITION, "stamp") for _, judged in verdicts)
+    writes = [partial(_retract_refusals, transaction, reduce(DataFrame.union, good))]
+    for table in FACT_TABLES:
+        parts = [e.facts(rows, table) for e, rows in verdicts if table in tables_filled(e.layout)]
+        if parts:
+            facts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+            writes.append(partial(_append_new, transaction, table, facts, ["row_id"], settled))
+    transaction.together(*writes)
 
 
-def _facts(extractor: Extractor, judged: DataFrame) -> dict[Table, DataFrame]:
-    return {table: extractor.facts(judged, table) for table in tables_filled(extractor.layout)}
+def _stage_refusals(transaction: Transaction, refused: DataFrame, sheets: Layout) -> None:
+    """Quarantine the rows that are not facts already, whether in use or set aside."""
+    if tables := [t for t in (*FACT_TABLES, *ORPHANS.values()) if transaction.folders(t)]:
+        days = transaction.days_around(tables[0], refused)
+        ids = reduce(DataFrame.union, (transaction.read(t, days).select("row_id") for t in tables))
+        refused = refused.withColumn("row_id", fact_id(sheets)).join(ids, "row_id", "left_anti")
+    _append_new(transaction, REFUSED_ROWS, refused, _POSITION)
 
 
 def load_sheet_rows(sheet_rows: DataFrame, store: Store, extractor: Extractor) -> None:
-    """Append the rows that load to their fact tables, each once. The ledger is left alone."""
+    """Append the rows that load to their fact tables. The ledger is left alone."""
     rows = extractor.judge(spread(sheet_rows))
-    judged_once = staged(rows) if len(tables_filled(extractor.layout)) > 1 else nullcontext(rows)
-    with store.transaction() as transaction, judged_once as judged:
-        _append_new_rows(transaction, _facts(extractor, judged))
+    with store.transaction() as transaction:
+        is_read_once = len(tables_filled(extractor.layout)) == 1 and not transaction.all_folders()
+        with nullcontext(rows) if is_read_once else staged(rows) as judged:
+            _stage_facts(transaction, [(extractor, judged)])
 
 
 def quarantine_rows(sheet_rows: DataFrame, store: Store, extractor: Extractor) -> None:
-    """Append the rows that ``load_sheet_rows`` refuses to the quarantine table, also only once."""
+    """Append the rows that ``load_sheet_rows`` refuses to the quarantine table."""
     refused = refused_rows(extractor.judge(spread(sheet_rows)))
     with store.transaction() as transaction:
-        _append_new_rows(transaction, {REFUSED_ROWS: refused})
+        with staged(refused) if transaction.all_folders() else nullcontext(refused) as refused:
+            _stage_refusals(transaction, refused, extractor.layout)
+
+
+def _held_rows(transaction: Transaction, workbooks: DataFrame) -> DataFrame:
+    """The rows of these workbooks that earlier runs held back for want of a layout."""
+    held = transaction.read_around(REFUSED_ROWS, workbooks).where(F.col("reason") == HELD)
+    return held.join(workbooks.select("upload_id").distinct(), "upload_id", "left_semi")
 
 
 def load_mixed_layouts(
@@ -64,44 +97,49 @@ def load_mixed_layouts(
 ) -> DataFrame:
     """Load each workbook by the layout that its sheets show; return what ``detect_layouts`` found.
 
-    A workbook whose layout cannot be told gets no facts and no ledger entry. All its rows go to the
-    quarantine as ``unknown_layout``. The run is visible as a whole, and a repeat adds nothing.
+    A workbook whose layout cannot be told gets no facts and no ledger entry. Its rows are held in
+    the quarantine as ``unknown_layout``, and are judged along with any further sheets of it that a
+    later run brings. The run is visible as a whole, and a repeat adds nothing.
     """
-    workbooks = cut_lineage(detect_layouts(sheet_rows, layouts))
-    rows = join_back(sheet_rows, workbooks.select("upload_id", "detected_layout"), ["upload_id"])
     with store.transaction() as transaction, ExitStack() as tables:
+        earlier = _held_rows(transaction, sheet_rows)
+        only_earlier = earlier.join(sheet_rows, _POSITION, "left_anti")
+        rows = SHEET_ROWS.conform(sheet_rows).union(SHEET_ROWS.conform(only_earlier))
+        workbooks = cut_lineage(detect_layouts(rows, layouts))
+        rows = join_back(rows, workbooks.select("upload_id", "detected_layout"), ["upload_id"])
         rows = tables.enter_context(staged(rows.sortWithinPartitions("detected_layout")))
-        held = rows.where("detected_layout IS NULL").withColumn("reason", F.lit("unknown_layout"))
-        parts = defaultdict(list, {REFUSED_ROWS: [refused_rows(held)]})
-        parts[UPLOADS].append(workbooks.where("detected_layout IS NOT NULL"))
+
+        verdicts = []
         for name, layout in layouts.items():
             extractor = Extractor(layout, catalogues)
             own = spread(rows.where(F.col("detected_layout") == name))
-            judged = tables.enter_context(staged(extractor.judge(own)))
-            parts[REFUSED_ROWS].append(refused_rows(judged))
-            for table, facts in _facts(extractor, judged).items():
-                parts[table].append(table.conform(facts))
-        _append_new_rows(transaction, {t: reduce(DataFrame.union, own) for t, own in parts.items()})
+            verdicts.append((extractor, tables.enter_context(staged(extractor.judge(own)))))
+        told = workbooks.where("detected_layout IS NOT NULL")
+        held = rows.where("detected_layout IS NULL").withColumn("reason", F.lit(HELD))
+        refused = map(refused_rows, [held, *(judged for _, judged in verdicts)])
+
+        _retract_refusals(transaction, earlier.join(told, "upload_id", "left_semi"))
+        _stage_refusals(transaction, reduce(DataFrame.union, refused), sum(layouts.values(), ()))
+        transaction.together(
+            partial(_stage_facts, transaction, verdicts, settled=True),
+            partial(_append_new, transaction, UPLOADS, told, ["upload_id"]),
+        )
     return workbooks
 
 
 def release_rows(store: Store, catalogues: Catalogues, layout: Layout = V3) -> int:
     """Turn the quarantined rows that pass with corrected catalogues into facts; return how many.
 
-    Only rows that were read by ``layout`` and refused for their product are tried again. They leave
-    the quarantine in the step in which they become facts, and a repeat finds nothing to do.
+    Only rows that were read by ``layout`` and refused for their product are tried again. A repeat
+    finds nothing to do.
     """
     extractor, forms = Extractor(layout, catalogues), [sheet.form for sheet in layout]
     with store.transaction() as transaction:
         waiting = transaction.read(REFUSED_ROWS).where(
             (F.col("reason") == "unknown_product") & F.col("sheet_form").isin(forms)
         )
-        with staged(extractor.judge(waiting)) as judged:
-            released = judged.where("reason IS NULL")
-            per_day = dict(released.groupBy(storage_day(REFUSED_ROWS)).count().collect())
-            if days := list(per_day):
-                _append_new_rows(transaction, _facts(extractor, released))
-                refused = transaction.read(REFUSED_ROWS, days)
-                staying = refused.join(released, _KEYS[REFUSED_ROWS], "left_anti")
-                transaction.replace(REFUSED_ROWS, staying, days)
-    return sum(per_day.values())
+        passing = extractor.judge(waiting).where("reason IS NULL")
+        with staged_with_figures(passing, row_count=F.count("*")) as (released, figures):
+            if figures.row_count:
+                _stage_facts(transaction, [(extractor, released)])
+    return figures.row_count

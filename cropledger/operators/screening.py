@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,10 +13,10 @@ from cropledger.functions import filenames
 from cropledger.functions.stamps import utc_date
 
 
-def describe_files(files: DataFrame, keep: str = "modified_at") -> DataFrame:
+def describe_files(files: DataFrame, keep: Sequence[str] = ("modified_at",)) -> DataFrame:
     """List files with ``filename``, ``name_key``, ``stamp``, ``farm`` and name ``problem``."""
     described = (
-        files.select("path", keep)
+        files.select("path", *keep)
         .withColumn("filename", filenames.base_name("path"))
         .withColumns(
             {
@@ -28,7 +29,7 @@ def describe_files(files: DataFrame, keep: str = "modified_at") -> DataFrame:
     return computed_once(described, "problem", filenames.name_problem("filename", "stamp"))
 
 
-def well_named(files: DataFrame, keep: str = "modified_at") -> DataFrame:
+def well_named(files: DataFrame, keep: Sequence[str] = ("modified_at",)) -> DataFrame:
     """The described files whose name is that of a daily report."""
     return describe_files(files, keep).where("problem IS NULL").drop("problem")
 

@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Even a small write has a file to open for each of its days, so let all cores share them.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A year of day folders is listed faster directly than by a job with one task per folder.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "366",

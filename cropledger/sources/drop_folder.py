@@ -8,13 +8,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cropledger.execution import spread
 from cropledger.functions.ranges import near_spans
-from cropledger.functions.stamps import utc_date
-from cropledger.sources.file_tree import ENTRY_COLUMNS, list_folders, read_contents
+from cropledger.sources.file_tree import ENTRY_COLUMNS, examine, list_folders, read_contents
 from cropledger.sources.filesystem import FileSystem
 from cropledger.sources.scratch import cut_lineage
 
@@ -25,22 +24,29 @@ BROADCAST_PATHS = 2_000_000
 
 _FOLDERS_PER_TASK = 100
 _FILES_PER_TASK = 2_000
+_HOUR_MICROS = 3_600_000_000
 
 
 def _dealt_out(paths: DataFrame, count: int, per_task: int) -> DataFrame:
     cores = paths.sparkSession.sparkContext.defaultParallelism
-    return paths.select("path").repartition(max(min(count, cores), count // per_task, 1))
+    return paths.repartition(max(min(count, cores), count // per_task, 1))
 
 
 def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file, whatever its name or size. The executors list the tree level by level."""
+    """One row per file, whatever its name or size. The executors list the tree level by level.
+
+    A folder has a single cursor, so one task pages through its names. All tasks then share the
+    slower work of examining them. Names are dealt by their hash, so that a folder which is listed
+    again after the loss of an executor yields no file twice.
+    """
     files = FileSystem(spark, folder)
     if not files.exists(folder):
         raise FileNotFoundError(folder)
     folders, levels = spark.range(1).select(F.lit(files.qualified(folder)).alias("path")), []
     while count := folders.count():
-        tasks = _dealt_out(folders, count, _FOLDERS_PER_TASK)
-        levels.append(cut_lineage(tasks.mapInArrow(list_folders, ENTRY_COLUMNS)))
+        tasks = _dealt_out(folders.select("path"), count, _FOLDERS_PER_TASK)
+        names = tasks.mapInArrow(list_folders, ENTRY_COLUMNS).hint("rebalance", "path")
+        levels.append(cut_lineage(names.mapInArrow(examine, ENTRY_COLUMNS)))
         folders = levels[-1].where("is_folder")
     return (
         reduce(DataFrame.union, levels)
@@ -60,8 +66,8 @@ def watch_drop_folder(
 ) -> DataFrame:
     """A stream that delivers each path once with its content, oldest first.
 
-    It misses empty files and those under a name that starts with a dot or an underscore. The next
-    batch import of the folder picks them up.
+    It suits a folder in which files appear complete. It misses empty files and those under a name
+    that starts with a dot or an underscore; polling the folder does not.
     """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     reader = reader.options(recursiveFileLookup=True, **file_stream_options(files_per_batch))
@@ -70,24 +76,32 @@ def watch_drop_folder(
     )
 
 
-def contents_of(wanted: DataFrame, files: DataFrame) -> DataFrame:
-    """``path`` and ``content`` of at least the ``wanted`` ones among ``files``.
+def extent_of(is_wanted: Column) -> dict[str, Column]:
+    """Aggregates: how many files are wanted, and in which hours these were modified."""
+    moment = F.when(is_wanted, F.unix_micros("modified_at"))
+    return {
+        "file_count": F.count_if(is_wanted),
+        "first_moment": F.min(moment),
+        "hours": F.collect_set(moment - F.pmod(moment, F.lit(_HOUR_MICROS))),
+    }
+
+
+def contents_of(wanted: DataFrame, files: DataFrame, extent: Row | None = None) -> DataFrame:
+    """``path``, ``modified_at`` and ``content`` of at least the ``wanted`` ones among ``files``.
 
     No content is shuffled for this. Of a real folder only the paths move, and tasks open the files.
     A table is scanned only around the times at which wanted files were modified, and narrowed to
     their paths unless these are too many to broadcast; the caller drops what else comes along.
+    Passing the ``extent_of`` the wanted files saves the job that would find it.
     """
+    if extent is None:
+        extent = wanted.select(*(a.alias(n) for n, a in extent_of(F.lit(True)).items())).first()
     if "content" not in files.columns:
-        paths = _dealt_out(wanted, wanted.count(), _FILES_PER_TASK)
-        return paths.mapInArrow(read_contents, "path string, content binary")
-    moment = F.unix_micros("modified_at")
-    per_day = wanted.groupBy(F.unix_date(utc_date("modified_at"))).agg(
-        F.min(moment).alias("first"), F.max(moment).alias("last"), F.count("*").alias("files")
-    )
-    days = per_day.collect()
-    spans = [(day.first, day.last) for day in days]
+        paths = _dealt_out(wanted.select("path", "modified_at"), extent.file_count, _FILES_PER_TASK)
+        return paths.mapInArrow(read_contents, "path string, modified_at timestamp, content binary")
+    spans = [(max(hour, extent.first_moment), hour + _HOUR_MICROS - 1) for hour in extent.hours]
     near = files.where(near_spans("modified_at", spans, lambda end: F.timestamp_micros(F.lit(end))))
-    if sum(day.files for day in days) <= BROADCAST_PATHS:
+    if extent.file_count <= BROADCAST_PATHS:
         hashes = F.broadcast(wanted.select(F.xxhash64("path").alias("path_hash")))
         near = near.join(hashes, F.xxhash64("path") == F.col("path_hash"), "left_semi")
-    return spread(near.select("path", "content"))
+    return spread(near.select("path", "modified_at", "content"))

@@ -6,9 +6,12 @@ sources would hide empty files and everything under a name that starts with a do
 
 from __future__ import annotations
 
+import os
 import re
+import stat
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -21,6 +24,13 @@ ENTRY_COLUMNS = "path string, modified_ms bigint, size_bytes bigint, is_folder b
 
 _ARROW_SCHEMES = {"s3a": "s3"}
 _CONTENT_BYTES_PER_BATCH = 8 << 20
+_ENTRIES_PER_PAGE = 5_000
+_ENTRY_SCHEMA = pa.schema(
+    {"path": "string", "modified_ms": "int64", "size_bytes": "int64", "is_folder": "bool"}
+)
+
+# The values of ENTRY_COLUMNS. All but the path are None until the entry has been examined.
+_Entry = tuple[str, int | None, int | None, bool | None]
 
 
 class _FileSystems(dict):
@@ -37,23 +47,71 @@ class _FileSystems(dict):
         return filesystem, root.rstrip("/") + location.removeprefix(site)
 
 
+def _pages(entries: Iterable[_Entry | None]) -> Iterator[pa.RecordBatch]:
+    present = filter(None, entries)
+    while page := list(islice(present, _ENTRIES_PER_PAGE)):
+        yield pa.record_batch(list(zip(*page)), schema=_ENTRY_SCHEMA)
+
+
+def _examined(location: str, mounted_path: bytes) -> _Entry | None:
+    """``None`` for what has gone since the listing, or is neither a file nor a folder."""
+    try:
+        status = os.stat(mounted_path)
+    except FileNotFoundError:
+        return None
+    is_folder = stat.S_ISDIR(status.st_mode)
+    if not is_folder and not stat.S_ISREG(status.st_mode):
+        return None
+    return location, status.st_mtime_ns // 1_000_000, status.st_size, is_folder
+
+
+def _mounted_entries(folder: str, inner: str) -> Iterator[_Entry | None]:
+    """Just the names, one at a time. One that is not UTF-8 cannot be found again from its text."""
+    try:
+        cursor = os.scandir(inner.encode())
+    except FileNotFoundError:
+        return
+    with cursor:
+        for entry in cursor:
+            name = entry.name.decode(errors="replace")
+            if name.encode() == entry.name:
+                yield f"{folder}/{name}", None, None, None
+            else:
+                yield _examined(f"{folder}/{name}", entry.path)
+
+
+def _remote_entries(folder: str, inner: str, filesystem: fs.FileSystem) -> Iterator[_Entry]:
+    """PyArrow fetches the whole listing of a remote folder, complete with sizes and times."""
+    for entry in filesystem.get_file_info(fs.FileSelector(inner, allow_not_found=True)):
+        if entry.type in (fs.FileType.File, fs.FileType.Directory):
+            modified_ms = (entry.mtime_ns or 0) // 1_000_000
+            yield f"{folder}/{entry.base_name}", modified_ms, entry.size or 0, not entry.is_file
+
+
 def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The files and folders directly inside each ``path``, as ``ENTRY_COLUMNS``."""
+    """What lies directly inside each ``path``, in pages of ``ENTRY_COLUMNS`` for ``examine``."""
     filesystems = _FileSystems()
-    for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+
+    def entries(folder: str) -> Iterator[_Entry | None]:
         filesystem, inner = filesystems.resolve(folder)
-        entries = [
-            {
-                "path": f"{folder.rstrip('/')}/{entry.base_name}",
-                "modified_ms": (entry.mtime_ns or 0) // 1_000_000,
-                "size_bytes": entry.size or 0,
-                "is_folder": not entry.is_file,
-            }
-            for entry in filesystem.get_file_info(fs.FileSelector(inner, allow_not_found=True))
-            if entry.type in (fs.FileType.File, fs.FileType.Directory)
-        ]
-        if entries:
-            yield pa.RecordBatch.from_pylist(entries)
+        if isinstance(filesystem, fs.LocalFileSystem):
+            return _mounted_entries(folder.rstrip("/"), inner)
+        return _remote_entries(folder.rstrip("/"), inner, filesystem)
+
+    folders = (path for batch in batches for path in batch["path"].to_pylist())
+    return _pages(entry for folder in folders for entry in entries(folder))
+
+
+def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Look up the time, size and kind of the entries that were listed by name alone."""
+    filesystems = _FileSystems()
+
+    def completed(entry: _Entry) -> _Entry | None:
+        if entry[1] is not None:
+            return entry
+        return _examined(entry[0], filesystems.resolve(entry[0])[1].encode())
+
+    return _pages(completed(e) for batch in batches for e in zip(*batch.to_pydict().values()))
 
 
 def _content(filesystem: fs.FileSystem, path: str) -> bytes:
@@ -66,14 +124,14 @@ def _content(filesystem: fs.FileSystem, path: str) -> bytes:
 
 
 def read_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each ``path`` with its ``content``, a few megabytes at a time."""
+    """The rows with the ``content`` of their ``path``, a few megabytes at a time."""
     filesystems = _FileSystems()
-    files, held = [], 0
-    for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        files.append({"path": path, "content": _content(*filesystems.resolve(path))})
-        held += len(files[-1]["content"])
-        if held >= _CONTENT_BYTES_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(files)
-            files, held = [], 0
-    if files:
-        yield pa.RecordBatch.from_pylist(files)
+    for batch in batches:
+        contents, held = [], 0
+        for done, path in enumerate(batch["path"].to_pylist(), 1):
+            contents.append(_content(*filesystems.resolve(path)))
+            held += len(contents[-1])
+            if held >= _CONTENT_BYTES_PER_BATCH or done == len(batch):
+                files = batch[done - len(contents) : done]
+                yield files.append_column("content", pa.array(contents, pa.binary()))
+                contents, held = [], 0

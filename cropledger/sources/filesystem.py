@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -30,6 +32,20 @@ class FileSystem:
         statuses = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
         return sorted(status.getPath().getName() for status in statuses)
 
+    def age(self, path: str) -> timedelta:
+        """The time since a file was last modified."""
+        modified = self._fs.getFileStatus(self._path(path)).getModificationTime() / 1000
+        return timedelta(seconds=max(time.time() - modified, 0))
+
+    def mean_file_bytes(self, folder: str) -> float:
+        """The average size of the files in and below ``folder``."""
+        summary = self._fs.getContentSummary(self._path(folder))
+        return summary.getLength() / max(summary.getFileCount(), 1)
+
+    def remove(self, folder: str) -> None:
+        """Delete a folder that the caller has made itself, with all that it holds."""
+        self._fs.delete(self._path(folder), True)
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path(path))
@@ -57,4 +73,4 @@ class FileSystem:
         try:
             yield folder
         finally:
-            self._fs.delete(self._path(folder), True)
+            self.remove(folder)

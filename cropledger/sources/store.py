@@ -1,10 +1,13 @@
 """Parquet tables that change together or not at all.
 
 Parquet has no transaction across tables, yet an import must add its ledger rows and facts in one
-step. So every write goes to a new folder, ``<root>/<table>/<write id>/day=<day>``, and a job ends
-by publishing a small numbered JSON file that lists the folders now making up each table. Readers
-follow the newest list. A stopped job leaves only folders that no list names, and nothing is ever
-overwritten or deleted, so a reader keeps a consistent view for as long as it runs.
+step. So every write goes to new folders, such as ``<root>/<table>/<write id>/day=<day>``, and a job
+ends by publishing a small numbered JSON file that lists the folders now making up each table.
+Readers follow the newest list. A stopped job leaves only folders that no list names, and nothing is
+ever overwritten, so a reader keeps a consistent view for as long as it runs.
+
+Reports count only facts whose upload is in the ledger. The list also says which folders of facts
+are *settled*, that is, known to hold no others. These are read without opening the ledger.
 
 A store expects one writer at a time. A second writer is refused when it tries to publish.
 """
@@ -12,9 +15,11 @@ A store expects one writer at a time. A second writer is refused when it tries t
 from __future__ import annotations
 
 import json
+import time
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import timedelta
 from functools import partial
 from itertools import count
 from uuid import uuid4
@@ -23,40 +28,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropledger.execution import concurrently
-from cropledger.functions.filenames import stamp_from_filename
-from cropledger.functions.stamps import leading_date
 from cropledger.sources.filesystem import FileSystem
-from cropledger.tables import UPLOADS, Table
-
-# Days are named yyyy-MM-dd. These two names stand for rows without a date, and for the folders of
-# adopted data and of tables that are not kept by day.
-UNDATED = "undated"
-MIXED_DAYS = "mixed"
+from cropledger.sources.periods import (
+    MIXED_DAYS,
+    days_of,
+    on_days,
+    periods_around,
+    storage_day,
+    storage_period,
+)
+from cropledger.tables import FACT_TABLES, UPLOADS, Grain, Table
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another job published while this one ran. Nothing was changed; run it again."""
 
 
-def storage_day(table: Table) -> Column:
-    """The name of the day that a row of ``table`` belongs to.
-
-    Rows about a file go by the stamp in its name, so that equal names always share a day.
-    """
-    if not table.by_day:
-        return F.lit(MIXED_DAYS)
-    if "report_date" in table.columns:
-        day = F.col("report_date")
-    elif "filename" in table.columns:
-        day = leading_date(stamp_from_filename("filename"))
-    else:
-        day = leading_date("stamp")
-    return F.coalesce(day.cast("string"), F.lit(UNDATED))
-
-
-def days_of(table: Table, rows: DataFrame) -> list[str]:
-    """The days under which ``rows`` would be stored in ``table``. The calendar bounds the list."""
-    return sorted(day for (day,) in rows.select(storage_day(table)).distinct().collect())
+def _is_adopted(folder: str) -> bool:
+    return ":/" in folder
 
 
 class StoreVersion:
@@ -68,14 +57,18 @@ class StoreVersion:
         self._folders: dict[str, dict[str, list[str]]] = contents.get("folders", {})
         self._batches: dict[str, int] = contents.get("batches", {})
         self._sources: dict[str, str | None] = contents.get("sources", {})
+        self._unsettled: set[str] = set(contents.get("unsettled", self._fact_folders()))
 
     def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
-        """Every stored row of ``table``, or of some days without opening the others' folders."""
-        held = self._days_holding(table, days)
-        rows = self._read_folders(table, held)
-        if days is not None and MIXED_DAYS in held:
-            return rows.where(storage_day(table).isin(*days))
-        return rows
+        """Every stored row of ``table``, or of some days without opening other periods' folders."""
+        return self._read_days(table, self.folders_holding(table, days), days)
+
+    def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
+        if not folders:
+            return table.conform(self.store.spark.range(1).limit(0))
+        paths = map(self.store.resolve, sorted(folders))
+        return self.store.spark.read.schema(table.ddl).parquet(*paths)
 
     def days_around(self, table: Table, rows: DataFrame) -> list[str] | None:
         """The days of ``rows``, or ``None`` for all days if ``table`` has no folders to skip."""
@@ -83,20 +76,48 @@ class StoreVersion:
         return days_of(table, rows) if is_split else None
 
     def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Read ``table`` without the folders of the days on which none of ``rows`` falls."""
+        """Read ``table`` without the days on which none of ``rows`` falls."""
         return self.read(table, self.days_around(table, rows))
 
     def read_facts(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
         """The facts that reports count: those whose upload is in the ledger."""
-        return self.read(table, days).join(self.read(UPLOADS), "upload_id", "left_semi")
+        held = self.folders_holding(table, days)
+        facts = self._read_days(table, held - self._unsettled, days)
+        if held.isdisjoint(self._unsettled):
+            return facts
+        doubtful = self._read_days(table, held & self._unsettled, days)
+        return facts.unionByName(doubtful.join(self.read(UPLOADS), "upload_id", "left_semi"))
 
     def folders(self, table: Table) -> dict[str, list[str]]:
-        """The folders that hold each day of ``table``."""
-        return {day: list(held) for day, held in self._folders.get(table.name, {}).items()}
+        """The folders that hold each period of ``table``."""
+        return {period: list(held) for period, held in self._folders.get(table.name, {}).items()}
+
+    def folders_holding(self, table: Table, days: Collection[str] | None = None) -> set[str]:
+        """All folders of ``table``, or those that may have rows of some days."""
+        listed = self._folders.get(table.name, {})
+        periods = listed if days is None else periods_around(days)
+        return {folder for period in periods for folder in listed.get(period, ())}
+
+    def unsettled_folders(self, table: Table, days: Collection[str] | None = None) -> set[str]:
+        """Those of ``folders_holding`` that may have facts without a ledger entry."""
+        return self.folders_holding(table, days) & self._unsettled
+
+    def folders_matching(
+        self, table: Table, folders: Collection[str], keys: DataFrame, how: str = "left_semi"
+    ) -> set[str]:
+        """Which ``folders`` have a row that a join on all columns of ``keys`` lets through."""
+        if not folders:
+            return set()
+        parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -4), "/", 3)
+        held = self.read_folders(table, folders).select(*keys.columns, parent.alias("folder"))
+        passed = held.distinct().join(keys, keys.columns, how).select("folder").distinct()
+        found = {folder for (folder,) in passed.collect()}
+        adopted = set(filter(_is_adopted, folders)) if found.difference(folders) else set()
+        return found.intersection(folders) | adopted
 
     def all_folders(self) -> set[str]:
         """The folders of all tables."""
-        return {f for by_day in self._folders.values() for held in by_day.values() for f in held}
+        return {f for periods in self._folders.values() for held in periods.values() for f in held}
 
     def has_batch(self, stream_id: str, batch_id: int) -> bool:
         """Whether this micro-batch of a stream has been applied."""
@@ -106,51 +127,99 @@ class StoreVersion:
         """Whether ``table`` was built from the store's own ``source`` and has to follow it."""
         return self._sources.get(table.name) == source.name
 
-    def _days_holding(self, table: Table, days: Collection[str] | None) -> set[str]:
-        """The names under which the folders with rows of ``days`` are listed."""
-        listed = set(self._folders.get(table.name, ()))
-        if days is None:
-            return listed
-        return listed & {*days, MIXED_DAYS} if days else set()
+    def _fact_folders(self) -> set[str]:
+        return {folder for table in FACT_TABLES for folder in self.folders_holding(table)}
 
-    def _read_folders(self, table: Table, days: Collection[str]) -> DataFrame:
-        if not days:
-            return table.conform(self.store.spark.range(1).limit(0))
-        folders = (folder for day in sorted(days) for folder in self._folders[table.name][day])
-        return self.store.spark.read.schema(table.ddl).parquet(*map(self.store.resolve, folders))
+    def _read_days(self, table: Table, held: set[str], days: Collection[str] | None) -> DataFrame:
+        rows = self.read_folders(table, held)
+        listed = self._folders.get(table.name, {})
+        if days is None or not held.difference(*(listed.get(day, ()) for day in days)):
+            return rows
+        return rows.where(on_days(table, days))
 
 
 class Transaction(StoreVersion):
-    """Changes that only their author can read until they are published."""
+    """Changes that only their author can read until they are published.
+
+    Passing ``settled`` to a change vouches that it leaves no further fact without a ledger entry
+    once the transaction is complete. Other new facts are checked when they are published.
+    """
 
     def __init__(self, store: Store, number: int, contents: Mapping[str, dict]) -> None:
         super().__init__(store, number, contents)
+        self.written: set[str] = set()
+        self._inherited_facts = self._fact_folders()
         self._initial_json = self._to_json()
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to ``table``."""
-        write = f"{table.name}/{uuid4().hex}"
-        self._arranged(table, rows).write.partitionBy("day").parquet(self.store.resolve(write))
-        for day, folder in self.store.day_folders(write).items():
-            self._add_folder(table, day, folder)
+    def append(self, table: Table, rows: DataFrame, settled: bool = False) -> None:
+        """Add rows to ``table``.
 
-    def append_all(self, additions: Mapping[Table, DataFrame]) -> None:
-        """Append to several tables at the same time."""
-        self.together(*(partial(self.append, *addition) for addition in additions.items()))
+        Rebalancing gathers a small period into one file and spreads a huge one over many tasks.
+        """
+        placed = table.conform(rows).withColumn("period", storage_period(table))
+        self._write(table, placed.hint("rebalance", *(["period"] if table.grain else [])), settled)
 
-    def replace(self, table: Table, rows: DataFrame, days: Collection[str] | None = None) -> None:
+    def append_all(self, additions: Mapping[Table, DataFrame], settled: bool = False) -> None:
+        """Append to several tables at the same time."""
+        self.together(*(partial(self.append, *addition, settled) for addition in additions.items()))
+
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        days: Collection[str] | None = None,
+        settled: bool = False,
+    ) -> None:
         """Drop all of ``table``, or the given days of it, and add ``rows`` instead."""
-        dropped = self._days_holding(table, days)
-        if days is not None and MIXED_DAYS in dropped:
-            others = self._read_folders(table, [MIXED_DAYS]).where(~storage_day(table).isin(*days))
+        dropped, listed = self.folders_holding(table, days), self.folders(table)
+        if days and (wider := dropped.difference(*(listed.get(day, ()) for day in days))):
+            others = self.read_folders(table, wider).where(~storage_day(table).isin(*days))
             rows = table.conform(rows).unionByName(others)
-        for day in dropped:
-            del self._folders[table.name][day]
-        self.append(table, rows)
+        self.replace_folders(table, dropped, rows, settled and dropped.isdisjoint(self._unsettled))
+
+    def replace_folders(
+        self, table: Table, folders: Collection[str], rows: DataFrame, settled: bool = False
+    ) -> None:
+        """Drop some folders of ``table`` and add ``rows`` instead."""
+        self._drop(table, folders)
+        if table is UPLOADS and folders and not settled:
+            self._unsettled.update(self._inherited_facts, self.written)
+        self.append(table, rows, settled)
+
+    def update(self, table: Table, changes: Mapping[str, Column]) -> None:
+        """Set columns of every row without a shuffle: each task rewrites the files that it reads.
+
+        Rows keep their period, and adopted data stays unsplit, so what dates or identifies a row
+        cannot be changed.
+        """
+        if fixed := sorted(changes.keys() & {"upload_id", "stamp", "filename", "report_date"}):
+            raise ValueError(f"an update cannot change {', '.join(fixed)}")
+        held, mixed = self.folders_holding(table), set(self.folders(table).get(MIXED_DAYS, ()))
+        for folders, period in ((mixed, F.lit(MIXED_DAYS)), (held - mixed, storage_period(table))):
+            for alike, settled in self._by_settlement(folders):
+                rows = table.conform(self.read_folders(table, alike).withColumns(dict(changes)))
+                self._drop(table, alike)
+                self._write(table, rows.withColumn("period", period), settled)
+
+    def retract(self, table: Table, keys: DataFrame, folders: Collection[str]) -> None:
+        """Remove from ``folders`` the rows that equal one of ``keys`` in all of its columns.
+
+        The keys are looked up first, and only the folders that hold one are written again.
+        """
+        for alike, settled in self._by_settlement(self.folders_matching(table, folders, keys)):
+            staying = self.read_folders(table, alike).join(keys, keys.columns, "left_anti")
+            self.replace_folders(table, alike, staying, settled and table is not UPLOADS)
 
     def adopt(self, table: Table, path: str) -> None:
         """Add existing Parquet data to ``table`` where it lies. It is only ever read."""
-        self._add_folder(table, MIXED_DAYS, FileSystem(self.store.spark, path).qualified(path))
+        self._add(table, MIXED_DAYS, FileSystem(self.store.spark, path).qualified(path), False)
+
+    def settle(self, table: Table, folders: Collection[str]) -> None:
+        """Check folders of facts against the ledger, and mark those that hold no orphan."""
+        if folders and self.folders(UPLOADS):
+            ledger = self.read(UPLOADS).select("upload_id")
+            with_orphans = self.folders_matching(table, folders, ledger, "left_anti")
+            self._unsettled.difference_update(set(folders) - with_orphans)
 
     def together(self, *writes: Callable[[], None]) -> None:
         """Run writes to different tables as concurrent Spark jobs."""
@@ -164,14 +233,10 @@ class Transaction(StoreVersion):
         """Note which of the store's tables ``table`` is built from, if any."""
         self._sources[table.name] = source and source.name
 
-    def compact(self, table: Table, most_folders: int = 1) -> None:
-        """Rewrite each day of ``table`` that lies in more than so many folders as one."""
-        days = [day for day, held in self.folders(table).items() if len(held) > most_folders]
-        if days:
-            self.replace(table, self.read(table, days), days)
-
     def publish(self) -> None:
         """Make all changes visible in one step. Without changes nothing is written."""
+        new = {table: self.unsettled_folders(table) & self.written for table in FACT_TABLES}
+        self.together(*(partial(self.settle, *entry) for entry in new.items() if entry[1]))
         contents = self._to_json()
         if contents == self._initial_json:
             return
@@ -180,23 +245,39 @@ class Transaction(StoreVersion):
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.store.root} changed during this run") from error
 
-    def _arranged(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The rows with the ``day`` that names their folder, dealt out for well-sized files.
-
-        Rebalancing gathers a small day into one file and spreads a huge one over many tasks.
-        """
-        rows = table.conform(rows)
-        if not table.by_day:
-            return rows.withColumn("day", F.lit(MIXED_DAYS)).hint("rebalance")
-        by_day = rows.withColumn("day", storage_day(table)).hint("rebalance", "day")
-        return by_day.sortWithinPartitions("day", *table.sorted_by)
-
-    def _add_folder(self, table: Table, day: str, folder: str) -> None:
-        self._folders.setdefault(table.name, {}).setdefault(day, []).append(folder)
+    def _by_settlement(self, folders: set[str]) -> Sequence[tuple[set[str], bool]]:
+        groups = (folders - self._unsettled, True), (folders & self._unsettled, False)
+        return [group for group in groups if group[0]]
+
+    def _write(self, table: Table, rows: DataFrame, settled: bool) -> None:
+        """Write each task's rows, in the table's order, to the folders of their ``period``."""
+        write, label = f"{table.name}/{uuid4().hex}", (table.grain or Grain.DAY).name.lower()
+        ordered = rows.sortWithinPartitions("period", *table.sorted_by)
+        path = self.store.resolve(write)
+        ordered.withColumnRenamed("period", label).write.partitionBy(label).parquet(path)
+        folders = self.store.period_folders(write)
+        if not folders:
+            self.store.files.remove(path)
+        for period, folder in folders.items():
+            self.written.add(folder)
+            self._add(table, period, folder, settled)
+
+    def _add(self, table: Table, period: str, folder: str, settled: bool) -> None:
+        self._folders.setdefault(table.name, {}).setdefault(period, []).append(folder)
+        if not settled:
+            self._unsettled.add(folder)
+
+    def _drop(self, table: Table, folders: Collection[str]) -> None:
+        left = {p: [f for f in held if f not in folders] for p, held in self.folders(table).items()}
+        self._folders[table.name] = {period: held for period, held in left.items() if held}
 
     def _to_json(self) -> str:
-        folders = {name: by_day for name, by_day in self._folders.items() if by_day}
-        contents = {"folders": folders, "batches": self._batches, "sources": self._sources}
+        contents = {
+            "folders": {name: periods for name, periods in self._folders.items() if periods},
+            "unsettled": sorted(self._unsettled & self._fact_folders()),
+            "batches": self._batches,
+            "sources": self._sources,
+        }
         return json.dumps(contents, sort_keys=True)
 
 
@@ -207,10 +288,13 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.files = FileSystem(spark, self.root)
+        # The folders that this object wrote, and since when each has been seen out of use.
+        self._own_folders: dict[str, float | None] = {}
 
     def current(self) -> StoreVersion:
         """The newest published version. Read several tables from one version to see them agree."""
-        return StoreVersion(self, *self._newest())
+        number = self._newest()
+        return StoreVersion(self, number, self._contents(number))
 
     def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
         """The currently published rows of ``table``, or of some days of it."""
@@ -219,25 +303,51 @@ class Store:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Collect changes and publish them if the block ends without an exception."""
-        transaction = Transaction(self, *self._newest())
-        yield transaction
-        transaction.publish()
+        number = self._newest()
+        transaction = Transaction(self, number, self._contents(number))
+        try:
+            yield transaction
+            transaction.publish()
+        finally:
+            self._own_folders |= dict.fromkeys(transaction.written)
 
-    def unlisted_folders(self) -> list[str]:
-        """The folders of superseded data and stopped runs, which the newest version does not use.
+    def free_own_folders(self, grace: timedelta) -> int:
+        """Delete what this object wrote itself and has seen out of use for ``grace``; count it.
 
-        They may be deleted while no job is running. The store itself never deletes anything.
+        ``grace`` is the longest that a reader may take. What earlier runs wrote is never deleted,
+        only reported by ``unlisted_folders``.
+        """
+        now, unused = time.monotonic(), self._own_folders.keys() - self.current().all_folders()
+        for folder in unused:
+            self._own_folders[folder] = self._own_folders[folder] or now
+        due = [f for f in unused if now - self._own_folders[f] >= grace.total_seconds()]
+        for folder in due:
+            del self._own_folders[folder]
+        writes_in_use = {folder.rpartition("/")[0] for folder in self._own_folders}
+        for folder in due:
+            write = folder.rpartition("/")[0]
+            self.files.remove(self.resolve(folder if write in writes_in_use else write))
+        return len(due)
+
+    def unlisted_folders(self, grace: timedelta = timedelta(0)) -> list[str]:
+        """The folders of stopped runs, and of data that was superseded at least ``grace`` ago.
+
+        They may be deleted while no job is writing and no reader is older than ``grace``.
         """
-        listed = self.current().all_folders()
+        number, listed = self._newest(), set()
+        for needed in range(number, 0, -1):
+            listed |= StoreVersion(self, needed, self._contents(needed)).all_folders()
+            if self.files.age(self.version_path(needed)) >= grace:
+                break
         tables = (name for name in self.files.names(self.root) if not name.startswith("_"))
         writes = (f"{t}/{write}" for t in tables for write in self.files.names(self.resolve(t)))
-        written = (folder for write in writes for folder in self.day_folders(write).values())
+        written = (folder for write in writes for folder in self.period_folders(write).values())
         return [self.resolve(folder) for folder in written if folder not in listed]
 
-    def day_folders(self, write: str) -> dict[str, str]:
-        """The folder that one write made for each of its days."""
-        names = (name for name in self.files.names(self.resolve(write)) if name.startswith("day="))
-        return {name.removeprefix("day="): f"{write}/{name}" for name in names}
+    def period_folders(self, write: str) -> dict[str, str]:
+        """The folder that one write made for each of its periods."""
+        names = (name for name in self.files.names(self.resolve(write)) if "=" in name)
+        return {name.partition("=")[2]: f"{write}/{name}" for name in names}
 
     def version_path(self, number: int) -> str:
         """The file that lists the folders of one version."""
@@ -245,14 +355,16 @@ class Store:
 
     def resolve(self, folder: str) -> str:
         """The full path of a listed folder; only adopted ones lie outside the root."""
-        return folder if ":/" in folder else f"{self.root}/{folder}"
+        return folder if _is_adopted(folder) else f"{self.root}/{folder}"
 
-    def _newest(self) -> tuple[int, dict]:
+    def _newest(self) -> int:
         """Versions are numbered without gaps, so bisection finds the last without a listing."""
 
         def is_unused(number: int) -> bool:
             return not self.files.exists(self.version_path(number))
 
         beyond = next(2**power for power in count() if is_unused(2**power))
-        number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
-        return number, json.loads(self.files.read_text(self.version_path(number))) if number else {}
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
+
+    def _contents(self, number: int) -> dict:
+        return json.loads(self.files.read_text(self.version_path(number))) if number else {}

@@ -9,7 +9,8 @@ from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cropledger.sources import decoders
@@ -125,11 +126,16 @@ def decode_files(files: DataFrame, decoder: Decoder = decode_any) -> DataFrame:
     return files.mapInArrow(partial(_decode_partition, decoder=decoder), schema)
 
 
+def is_outcome() -> Column:
+    """Whether a row of ``decode_files`` is a file's outcome and not one of its sheet rows."""
+    return F.isnull("sheet_name")
+
+
 def sheet_rows_of(decoded: DataFrame) -> DataFrame:
     """The sheet rows among the output of ``decode_files``."""
-    return decoded.where("sheet_name IS NOT NULL").drop("error")
+    return decoded.where(~is_outcome()).drop("error")
 
 
 def outcomes_of(decoded: DataFrame) -> DataFrame:
     """One row per decoded file, with the ``error`` that made it unreadable or null."""
-    return decoded.where("sheet_name IS NULL").drop("sheet_name", "row_no", "cells")
+    return decoded.where(is_outcome()).drop("sheet_name", "row_no", "cells")

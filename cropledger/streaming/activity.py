@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cropledger.functions.filenames import name_key
 from cropledger.operators.latest import dated
-from cropledger.sources.store import Store, Transaction, days_of
+from cropledger.sources.periods import days_of
+from cropledger.sources.store import Store, Transaction
 from cropledger.streaming.runner import start_stream
 from cropledger.tables import UPLOAD_ACTIVITY, UPLOAD_TALLIES
 

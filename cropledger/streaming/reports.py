@@ -12,7 +12,8 @@ from cropledger.jobs.reporting import stage_latest_harvest
 from cropledger.operators.latest import dated, latest_snapshots
 from cropledger.operators.report import reports_by_day, stack_figures
 from cropledger.sources.catalogues import Catalogues
-from cropledger.sources.store import Store, Transaction, days_of
+from cropledger.sources.periods import days_of
+from cropledger.sources.store import Store, Transaction
 from cropledger.streaming.runner import start_stream
 from cropledger.tables import DAILY_REPORTS, FARM_SNAPSHOTS, LATEST_HARVEST, LATEST_SNAPSHOTS
 

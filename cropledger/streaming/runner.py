@@ -12,11 +12,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cropledger.jobs.compaction import stage_merges
 from cropledger.sources.drop_folder import file_stream_options
 from cropledger.sources.store import Store, Transaction
-from cropledger.tables import APPENDED_TABLES, Table
+from cropledger.tables import Table
 
-# A day that micro-batches have scattered over more folders is rewritten as one.
+# Where micro-batches have left more small folders for a day or month, these are merged.
 MOST_FOLDERS_PER_DAY = 16
 
 
@@ -28,6 +29,11 @@ def read_arrivals(
     return spark.readStream.schema(table.ddl).options(**options).parquet(folder)
 
 
+def trigger(interval: str | None) -> dict[str, str | bool]:
+    """The trigger that fires at every ``interval``, or without one until it has caught up."""
+    return {"processingTime": interval} if interval else {"availableNow": True}
+
+
 def start_stream(
     stream: DataFrame,
     store: Store,
@@ -47,14 +53,12 @@ def start_stream(
         with Store(session, store.root).transaction() as transaction:
             if not transaction.has_batch(stream_id, batch_id):
                 apply(transaction, batch)
-                for table in APPENDED_TABLES:
-                    transaction.compact(table, MOST_FOLDERS_PER_DAY)
+                stage_merges(transaction, MOST_FOLDERS_PER_DAY)
                 transaction.record_batch(stream_id, batch_id)
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(apply_once)
         .option("checkpointLocation", f"{store.root}/_streams/{name}")
-        .trigger(**trigger)
+        .trigger(**trigger(interval))
         .start()
     )

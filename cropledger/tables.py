@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from enum import Enum
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -12,17 +13,26 @@ QUANTITY = "decimal(18,3)"
 TOTAL = "decimal(38,3)"
 
 
+class Grain(Enum):
+    """The period that one folder of a table covers, as the length of its ISO name."""
+
+    DAY = len("yyyy-MM-dd")
+    MONTH = len("yyyy-MM")
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's name, column types and arrangement in a store.
 
-    A table that is kept ``by_day`` has one folder per day. Within a day's files rows are
-    ``sorted_by`` the columns that readers filter on, so that Parquet's statistics skip the rest.
+    A write makes one folder per period of the table's ``grain``, whatever its size. Large tables
+    and those whose days are replaced go by day; the others would only crumble, and go by month.
+    Within a file rows are ``sorted_by`` the columns that readers filter on, so that Parquet's
+    statistics skip the rest.
     """
 
     name: str
     columns: Mapping[str, str]
-    by_day: bool = False
+    grain: Grain | None = None
     sorted_by: tuple[str, ...] = ()
 
     @property
@@ -30,14 +40,15 @@ class Table:
         """The schema as a DDL string."""
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Give ``rows`` exactly this table's columns; those it lacks become null."""
+    def conform(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Give ``rows`` this table's columns, and those to ``keep``; missing ones become null."""
         present = set(rows.columns)
         return rows.selectExpr(
             *(
                 f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}"
                 for name, kind in self.columns.items()
-            )
+            ),
+            *keep,
         )
 
 
@@ -92,7 +103,7 @@ ARCHIVE_ROWS = Table("archive_rows", SHEET_ROWS.columns)
 FARM_SNAPSHOTS = Table(
     "farm_snapshots",
     {**_typed("string", "farm", "product_code", "stamp"), **_typed(QUANTITY, *SNAPSHOT_MEASURES)},
-    by_day=True,
+    grain=Grain.DAY,
 )
 REPORT_REQUESTS = Table(
     "report_requests",
@@ -113,7 +124,8 @@ UPLOADS = Table(
         **_typed("string", "upload_id", "stamp", "farm", "filename", "path"),
         "modified_at": "timestamp",
     },
-    by_day=True,
+    grain=Grain.MONTH,
+    sorted_by=("stamp",),
 )
 _FACT_PREFIX = {
     **_typed("string", "row_id", "upload_id"),
@@ -127,7 +139,7 @@ HARVEST = Table(
         **_typed("string", "sheet", "plot", "harvest_date", "picker", "production_order"),
         **_typed(QUANTITY, "harvest_kg", "residue_kg", "area"),
     },
-    by_day=True,
+    grain=Grain.DAY,
     sorted_by=("farm",),
 )
 MOVEMENTS = Table(
@@ -178,7 +190,7 @@ MOVEMENTS = Table(
         "standard_destination": "string",
         "standard_sold": QUANTITY,
     },
-    by_day=True,
+    grain=Grain.DAY,
     sorted_by=("sheet",),
 )
 FORECAST = Table(
@@ -188,10 +200,17 @@ FORECAST = Table(
         **_typed("string", "sheet", "product_name", "category_name"),
         **_typed(QUANTITY, *FORECAST_DAYS, *FORECAST_WEEKDAYS, "next_week_total", *FORECAST_MONTHS),
     },
-    by_day=True,
+    grain=Grain.MONTH,
+    sorted_by=("stamp",),
 )
 FACT_TABLES = (HARVEST, MOVEMENTS, FORECAST)
 
+# Where compaction keeps the facts of each table whose upload is not in the ledger.
+ORPHANS = {
+    table: replace(table, name=f"orphaned_{table.name}", grain=Grain.MONTH, sorted_by=("stamp",))
+    for table in FACT_TABLES
+}
+
 # Quarantine.
 
 REFUSED_FILES = Table(
@@ -201,7 +220,7 @@ REFUSED_FILES = Table(
         "modified_at": "timestamp",
         **_typed("string", "filename", "reason", "error"),
     },
-    by_day=True,
+    grain=Grain.MONTH,
 )
 REFUSED_ROWS = Table(
     "refused_rows",
@@ -215,7 +234,14 @@ REFUSED_ROWS = Table(
         # What it takes to judge the row again without its workbook.
         **_typed("string", "stamp", "farm", "sheet_form"),
     },
-    by_day=True,
+    grain=Grain.MONTH,
+    sorted_by=("stamp",),
+)
+# The originals of the values that a takeover could not store unchanged.
+LOSSY_VALUES = Table(
+    "lossy_values",
+    _typed("string", "table_name", "row_id", "column_name", "problem", "source_value"),
+    sorted_by=("table_name",),
 )
 
 # Tables derived from the facts.
@@ -224,20 +250,20 @@ _FARM_DAY_PRODUCT = {"farm": "string", "report_date": "date", "product_code": "s
 SNAPSHOTS = Table(
     "snapshots",
     {**_typed("string", "farm", "product_code", "stamp"), **_typed(TOTAL, *SNAPSHOT_MEASURES)},
-    by_day=True,
+    grain=Grain.DAY,
 )
 LATEST_HARVEST = Table(
     "latest_harvest",
     {**_FARM_DAY_PRODUCT, "stamp": "string", "line_count": "bigint", "harvest_kg": TOTAL},
-    by_day=True,
+    grain=Grain.DAY,
 )
 MERGED_UPLOADS = Table(
-    "merged_uploads", {"upload_id": "string", "report_date": "date"}, by_day=True
+    "merged_uploads", {"upload_id": "string", "report_date": "date"}, grain=Grain.MONTH
 )
 LATEST_SNAPSHOTS = Table(
     "latest_snapshots",
     {**_FARM_DAY_PRODUCT, "stamp": "string", **_typed(QUANTITY, *SNAPSHOT_MEASURES)},
-    by_day=True,
+    grain=Grain.DAY,
 )
 DAILY_REPORTS = Table(
     "daily_reports",
@@ -247,7 +273,7 @@ DAILY_REPORTS = Table(
         **_typed("string", "product_code", "product_name", "category_name"),
         **_typed(TOTAL, *REPORT_MEASURES),
     },
-    by_day=True,
+    grain=Grain.DAY,
 )
 TRANSFER_LEGS = Table(
     "transfer_legs",
@@ -256,7 +282,7 @@ TRANSFER_LEGS = Table(
         **_typed("string", "row_id", "grade", "direction", "transfer_order"),
         "kg": QUANTITY,
     },
-    by_day=True,
+    grain=Grain.DAY,
 )
 TRANSFER_PAIRS = Table(
     "transfer_pairs",
@@ -267,7 +293,7 @@ TRANSFER_PAIRS = Table(
         **_typed(QUANTITY, "sent_kg", "received_kg"),
         "report_date": "date",
     },
-    by_day=True,
+    grain=Grain.DAY,
 )
 UPLOAD_TALLIES = Table(
     "upload_tallies",
@@ -276,7 +302,7 @@ UPLOAD_TALLIES = Table(
         **_typed("string", "farm", "stamp", "name_key"),
         "upload_count": "bigint",
     },
-    by_day=True,
+    grain=Grain.DAY,
 )
 UPLOAD_ACTIVITY = Table(
     "upload_activity",
@@ -291,6 +317,7 @@ UPLOAD_ACTIVITY = Table(
 APPENDED_TABLES = (
     UPLOADS,
     *FACT_TABLES,
+    *ORPHANS.values(),
     REFUSED_FILES,
     REFUSED_ROWS,
     MERGED_UPLOADS,

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from cropledger.sources.store import Store
 from cropledger.tables import (
     CATEGORIES,
     FACT_TABLES,
@@ -90,6 +91,16 @@ def frame(
     return spark.createDataFrame(arrow_table(table, rows, columns))
 
 
+def append(store: Store, table: Table, rows: Iterable[tuple | dict]) -> None:
+    with store.transaction() as transaction:
+        transaction.append(table, frame(store.spark, table, rows))
+
+
+def row_ids(rows: DataFrame) -> str:
+    """The sorted ids of the rows, as one text."""
+    return "".join(row_id for (row_id,) in values(rows, "row_id"))
+
+
 def write_tables(folder: Path, tables: Mapping[Table, Iterable[tuple | dict]]) -> str:
     """Write tables as another system would: without the columns that record a row's origin."""
     origin_columns = {UPLOADS: ["path", "modified_at"], **dict.fromkeys(FACT_TABLES, ["row_no"])}

@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+from hashlib import md5
+from itertools import permutations
+
+import pytest
+
+from cropledger.jobs.importing import import_files
 from cropledger.jobs.sheet_loading import (
     load_mixed_layouts,
     load_sheet_rows,
@@ -9,6 +15,7 @@ from cropledger.jobs.sheet_loading import (
     release_rows,
 )
 from cropledger.layouts import V1, V3
+from cropledger.operators.detection import detect_layouts
 from cropledger.operators.extraction import Extractor
 from cropledger.plans.inputs import Inputs
 from cropledger.plans.loading import load_archive
@@ -16,13 +23,23 @@ from cropledger.tables import (
     ARCHIVE_ROWS,
     FORECAST,
     HARVEST,
+    LANDING_FILES,
     MOVEMENTS,
     PRODUCTS,
     REFUSED_ROWS,
     SHEET_ROWS,
     UPLOADS,
 )
-from tests.builders import CATALOGUE_ROWS, decoded, frame, values, write_tables
+from tests.builders import (
+    CATALOGUE_ROWS,
+    decoded,
+    frame,
+    landed,
+    report_name,
+    values,
+    workbook,
+    write_tables,
+)
 
 ARCHIVE = [
     *decoded({4: [[1001, "", "", 9, 0, 0, 1, 2, 50, "", " "]], "notes": [["x"]]}, "new", "v1"),
@@ -86,3 +103,72 @@ def test_corrected_catalogues_release_rows_by_their_own_layout(spark, store, cat
 
     assert release_rows(store, corrected, V1) == 1
     assert values(store.read(HARVEST), "plot harvest_kg") == [("A1", 5)]
+
+
+RECEIPT = [1, 1001, "", "", 10.0]
+PICKING = [1, 1001, "", "", "A1", "", "Li", 5, 0, "PO1"]
+NEW_STOCK = {4: [[1001, "", "", 9, 0, 0, 1, 2, 6]]}
+OLD_PICKING = {"harvest": [[1, 1001, "", "", "", "A1", 42475, "Li", 5, 1]]}
+CAPTIONS = ["no", "品名", "", "", "kg", "from"]
+
+TELLING_SHEETS = {
+    "loss before origin": ({5: [[*RECEIPT, 2.0, "上海", ""]]}, "v3"),
+    "loss but a cell short": ({5: [[*RECEIPT, 2.0, "上海"]]}, None),
+    "origin before order": ({5: [[*RECEIPT, "上海", "DB1", "", ""]]}, "v2"),
+    "origin or order": ({5: [[*RECEIPT, "", "上海", ""]]}, None),
+    "blank order": ({5: [[*RECEIPT, "上海", ""]]}, None),
+    "captioned blank order": ({5: [[*CAPTIONS, "order"], [*RECEIPT, "上海", ""]]}, "v2"),
+    "no area": ({"harvest": [PICKING], 13: [[*RECEIPT, "SO1"]]}, None),
+    "area": ({"harvest": [[*PICKING, 3]], 13: [[*RECEIPT, "SO1"]]}, "v3"),
+    "picker in place of weight": (OLD_PICKING, "v1"),
+    "spoilt figures": ({5: [[*RECEIPT[:4], "１２", " 2kg", "上海", ""]]}, "v3"),
+    "one odd line": ({5: [[*RECEIPT, "none", "上海", ""], *[[*RECEIPT, 1, "上海", ""]] * 2]}, "v3"),
+    "uncaptioned remark": (OLD_PICKING | {5: [CAPTIONS, [*RECEIPT, "上海", "came late"]]}, "v1"),
+    "a narrow sheet": (NEW_STOCK | {"harvest": [[*PICKING, 3]], 5: [RECEIPT]}, "v3"),
+    "mixed": (NEW_STOCK | {"harvest": [[*PICKING, 3]], 5: [[*RECEIPT, "上海", "DB1"]]}, None),
+    "unknown sheets": ({"notes": [["x"], []]}, None),
+}
+
+
+def test_a_layout_is_told_by_the_kinds_of_cells_and_never_by_blanks(spark):
+    rows = [row for name, (sheets, _) in TELLING_SHEETS.items() for row in decoded(sheets, name)]
+    detected = values(detect_layouts(frame(spark, SHEET_ROWS, rows)), "upload_id detected_layout")
+    assert dict(detected) == {name: layout for name, (_, layout) in TELLING_SHEETS.items()}
+
+
+def test_receipts_without_order_numbers_keep_their_loss_and_origin(spark, store, catalogues):
+    rows = decoded(TELLING_SHEETS["loss before origin"][0])
+    load_mixed_layouts(frame(spark, ARCHIVE_ROWS, rows), store, catalogues)
+    stored = values(store.read(MOVEMENTS), "transfer_loss premium_origin transfer_order")
+    assert stored == [(2, "上海", "")]
+
+
+@pytest.mark.parametrize("sent_again", [True, False])
+def test_a_further_sheet_frees_all_rows_of_a_held_workbook(spark, store, catalogues, sent_again):
+    first = decoded({3: [["品名"], [1001, "", "", 1, 2]], "notes": [["x"]]})
+    for rows in (first, first * sent_again + decoded(NEW_STOCK), first[:2]):
+        load_mixed_layouts(frame(spark, ARCHIVE_ROWS, rows), store, catalogues)
+    assert values(store.current().read_facts(MOVEMENTS), "sheet row_no") == [(3, 1), (4, 0)]
+    assert values(store.read(REFUSED_ROWS), "row_no reason") == [(0, "header")]
+    assert store.current().number == 2
+
+
+@pytest.mark.parametrize("order", list(permutations(["load", "refuse", "import"])), ids="-".join)
+def test_no_order_of_loads_leaves_a_row_both_a_fact_and_quarantined(
+    spark, store, catalogues, tmp_path, order
+):
+    sheets = {3: [[code, "", "", 1, 2] for code in (1001, 9999, 8888)]}
+    rows = frame(spark, SHEET_ROWS, decoded(sheets, md5(report_name().encode()).hexdigest()))
+    files = frame(spark, LANDING_FILES, [landed(report_name(), workbook(sheets))])
+    other = write_tables(tmp_path / "other", CATALOGUE_ROWS | {PRODUCTS: [("9999", "okra", 3)]})
+    other = Extractor(V3[2:3], Inputs(spark, other).catalogues)
+    jobs = {
+        "load": lambda: load_sheet_rows(rows, store, other),
+        "refuse": lambda: quarantine_rows(rows, store, other),
+        "import": lambda: import_files(files, store, catalogues),
+    }
+    for name in order:
+        jobs[name]()
+        stored = [n for t in (MOVEMENTS, REFUSED_ROWS) for n in values(store.read(t), "row_no")]
+        assert len(stored) == len(set(stored))
+    assert len(stored) == 3

@@ -1,20 +1,25 @@
-"""Publishing, day folders and the jobs that rewrite stored tables."""
+"""Publishing, period folders and the jobs that rewrite stored tables."""
 
 from __future__ import annotations
 
+import json
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from cropledger.jobs import maintenance
-from cropledger.plans.upkeep import backfill_harvest_date
+from cropledger.plans.loading import load_harvest
 from cropledger.sources.folder import TableFolder
+from cropledger.sources.periods import MIXED_DAYS, UNDATED
 from cropledger.sources.scratch import scratch_folder
-from cropledger.sources.store import UNDATED, ConcurrentWriteError, Store, Transaction
+from cropledger.sources.store import ConcurrentWriteError, Store, Transaction
 from cropledger.tables import FORECAST, HARVEST, MOVEMENTS, UPLOADS
-from tests.builders import frame, values, write_tables
+from tests.builders import append, frame, row_ids, values, write_tables
 
 LINES = [
     {"row_id": "a", "upload_id": "u", "stamp": "2016041508", "harvest_date": "42475.0"},
@@ -23,15 +28,6 @@ LINES = [
 ]
 
 
-def append(store, table, rows):
-    with store.transaction() as transaction:
-        transaction.append(table, frame(store.spark, table, rows))
-
-
-def row_ids(rows) -> str:
-    return "".join(row_id for (row_id,) in values(rows, "row_id"))
-
-
 def test_tables_become_visible_together(spark, store):
     with store.transaction() as transaction:
         transaction.append_all(
@@ -80,7 +76,7 @@ def test_a_huge_day_is_written_by_many_tasks_in_sheet_order(spark, store, settin
 
 
 def test_a_named_query_stores_even_a_small_table_by_day(spark, odd_folder):
-    files = backfill_harvest_date(spark, odd_folder).inputFiles()
+    files = load_harvest(spark, odd_folder).inputFiles()
     day = Store(spark, files[0].rsplit("/", 4)[0]).read(HARVEST, ["2016-04-15"])
     assert day.inputFiles() == [path for path in files if "day=2016-04-15" in path] != files
     assert {stamp[:8] for (stamp,) in values(day, "stamp")} == {"20160415"}
@@ -98,25 +94,107 @@ def test_adopted_data_is_read_in_place_and_never_changed(spark, store, tmp_path)
     assert Path(folder.path(HARVEST)).read_bytes() == original
 
 
-def test_compaction_splits_adopted_data_by_day(spark, store, tmp_path):
-    folder = TableFolder(spark, write_tables(tmp_path / "old", {HARVEST: LINES}))
-    maintenance.adopt_tables(folder, store, [HARVEST])
-    append(store, HARVEST, [{**LINES[0], "row_id": "d"}])
-    maintenance.compact(store)
-    folders = {day: len(held) for day, held in store.current().folders(HARVEST).items()}
-    assert folders == {"2016-04-15": 1, "2016-04-16": 1, UNDATED: 1}
-    assert row_ids(store.read(HARVEST)) == "abcd"
+def test_a_table_kept_by_month_is_still_read_and_replaced_by_day(spark, store, settings):
+    settings({"spark.sql.maxMetadataStringLength": "5000"})
+    append(store, FORECAST, [*LINES, {"row_id": "d", "stamp": "2016050100"}])
+    before = store.current().folders(FORECAST)
+    assert before.keys() == {"2016-04", "2016-05", UNDATED}
+    day = store.read(FORECAST, ["2016-04-16"])
+    assert row_ids(day) == "b" and len(day.inputFiles()) == 1
+    assert "GreaterThanOrEqual(stamp,20160416)" in day._jdf.queryExecution().toString()
+    assert row_ids(store.read(FORECAST, ["2016-04-15", UNDATED])) == "ac"
+
+    with store.transaction() as transaction:
+        new_day = frame(spark, FORECAST, [{**LINES[0], "row_id": "e"}])
+        transaction.replace(FORECAST, new_day, ["2016-04-15"])
+    assert row_ids(store.read(FORECAST)) == "bcde"
+    assert store.current().folders(FORECAST)["2016-05"] == before["2016-05"]
+
+
+def test_the_days_of_a_small_write_are_shared_by_several_tasks_one_file_each(spark, store):
+    stamp = "date_format(date_add(DATE '2016-01-01', int(id % 40)), 'yyyyMMdd08') AS stamp"
+    with store.transaction() as transaction:
+        transaction.append(HARVEST, spark.range(12_000).selectExpr("md5(string(id)) row_id", stamp))
+    files = store.read(HARVEST).inputFiles()
+    assert len(files) == 40 and len({re.search(r"part-\d+", path)[0] for path in files}) >= 3
+
+
+def test_a_store_from_before_months_and_settling_reads_the_same(store):
+    append(store, UPLOADS, [("u",)])
+    append(store, HARVEST, LINES)
+    folders = json.loads(Path(store.version_path(2)).read_text())["folders"]
+    old_list = {"folders": {"uploads": folders["uploads"], "forecast": folders["harvest"]}}
+    store.files.create_text(store.version_path(3), json.dumps(old_list))
+    append(store, FORECAST, [{**LINES[0], "row_id": "d"}, {**LINES[1], "row_id": "e"}])
+    assert row_ids(store.read(FORECAST, ["2016-04-15"])) == "ad"
+    assert row_ids(store.current().read_facts(FORECAST)) == "abde"
+
+
+def test_only_a_day_with_orphans_opens_the_ledger(store):
+    def opens_ledger(day: str) -> bool:
+        files = store.current().read_facts(HARVEST, [day]).inputFiles()
+        return any("/uploads/" in path for path in files)
+
+    append(store, UPLOADS, [("u",)])
+    append(store, HARVEST, [*LINES, {**LINES[1], "row_id": "d", "upload_id": "late"}])
+    assert list(map(opens_ledger, ["2016-04-15", "2016-04-16", UNDATED])) == [False, True, True]
+    assert row_ids(store.current().read_facts(HARVEST)) == "ab"
+    append(store, UPLOADS, [("late",)])
+    assert row_ids(store.current().read_facts(HARVEST)) == "abd"
+
+
+@pytest.mark.parametrize("by_key", [False, True])
+def test_settled_facts_vanish_with_their_ledger_entry(spark, store, by_key):
+    append(store, UPLOADS, [("u",), ("orphan",)])
+    append(store, HARVEST, LINES)
+    with store.transaction() as transaction:
+        if by_key:
+            gone = frame(spark, UPLOADS, [("u",)]).select("upload_id")
+            transaction.retract(UPLOADS, gone, transaction.folders_holding(UPLOADS))
+        else:
+            transaction.replace(UPLOADS, frame(spark, UPLOADS, [("orphan",)]))
+    assert row_ids(store.current().read_facts(HARVEST)) == "c"
+
+
+def test_a_retraction_rewrites_only_the_folders_that_hold_a_key(spark, store, tmp_path):
+    def retract(row_id: str) -> set[str]:
+        with store.transaction() as transaction:
+            keys = frame(spark, HARVEST, [(row_id,)]).select("row_id")
+            transaction.retract(HARVEST, keys, transaction.folders_holding(HARVEST))
+        return store.current().all_folders()
+
+    adopted = write_tables(tmp_path / "old data", {HARVEST: [{**LINES[0], "row_id": "z"}]})
+    maintenance.adopt_tables(TableFolder(spark, adopted), store, [HARVEST])
+    append(store, HARVEST, LINES)
+    before = store.current().all_folders()
+    append(store, HARVEST, [{**LINES[0], "row_id": name} for name in "de"])
+    assert before < retract("d") == retract("absent")
+    assert row_ids(store.read(HARVEST)) == "abcez"
+    assert len(before - retract("z")) == 1 and row_ids(store.read(HARVEST)) == "abce"
+
 
+def test_a_backfill_keeps_the_stored_arrangement_and_shuffles_nothing(
+    spark, store, tmp_path, monkeypatch
+):
+    def write_and_record(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
 
-def test_compaction_merges_scattered_days_and_keeps_their_rows(store):
+    append(store, UPLOADS, [("u",)])
     append(store, HARVEST, LINES)
-    append(store, HARVEST, [{**LINES[0], "row_id": "d"}])
-    before = store.current().folders(HARVEST)
-    maintenance.compact(store)
-    after = store.current().folders(HARVEST)
-    assert (len(before["2016-04-15"]), len(after["2016-04-15"])) == (2, 1)
-    assert after["2016-04-16"] == before["2016-04-16"]
-    assert row_ids(store.read(HARVEST)) == "abcd"
+    adopted = write_tables(tmp_path / "old", {HARVEST: LINES[:1]})
+    maintenance.adopt_tables(TableFolder(spark, adopted), store, [HARVEST])
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_record)
+    maintenance.backfill_harvest_dates(store)
+
+    after = store.current()
+    assert plans and "Exchange" not in "".join(plans)
+    assert after.folders(HARVEST).keys() == {"2016-04-15", "2016-04-16", UNDATED, MIXED_DAYS}
+    assert after.unsettled_folders(HARVEST) == set(after.folders(HARVEST)[UNDATED])
+    assert values(after.read(HARVEST, ["2016-04-15"]), "harvest_date") == [("2016-04-15",)] * 2
+    with pytest.raises(ValueError, match="cannot change stamp"), store.transaction() as transaction:
+        transaction.update(HARVEST, {"stamp": F.lit("2016010100")})
 
 
 def test_a_stopped_backfill_changes_nothing_and_a_repeated_one_is_stable(store, monkeypatch):
