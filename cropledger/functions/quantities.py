@@ -23,18 +23,27 @@ def parse_quantity(cell: Column) -> Column:
     numbers of 1e15 or more in size.
     """
     fitting = F.when(cell.rlike(_FITTING_NUMBER), cell.cast(QUANTITY))
-    return zero_if_null(fitting.when(cell.rlike(_ANY_NUMBER), _truncated(cell)))
+    return zero_if_null(fitting.when(is_number(cell), cut_at_thousandths(cell)[0]))
 
 
-def _truncated(number: Column) -> Column:
-    """Cut the digits at the thousandths as text, since a cast would make 12.9999 into 13."""
+def is_number(text: Column) -> Column:
+    """Whether a text is a decimal number of any size, with or without an exponent."""
+    return text.rlike(_ANY_NUMBER)
+
+
+def cut_at_thousandths(number: Column) -> tuple[Column, Column]:
+    """A number's text as a quantity, null if it is too large, and the digits that were cut off.
+
+    The cut is made in the text, since a cast would make 12.9999 into 13.
+    """
     sign, whole, fraction, exponent = (
         F.regexp_extract(number, _ANY_NUMBER, group) for group in (1, 2, 3, 4)
     )
     shift = F.when(exponent == "", 0.0).otherwise(exponent.cast("double"))
     places = F.least(F.length(whole) + shift + 3, F.length(number) + _OVERFLOWING_ZEROS)
-    digits = F.rpad(F.concat(whole, fraction), F.greatest(places, F.lit(0)).cast("int"), "0")
-    return F.concat(sign, F.lit("0"), digits, F.lit("e-3")).try_cast(QUANTITY)
+    digits, places = F.concat(whole, fraction), F.greatest(places, F.lit(0)).cast("int")
+    thousandths = F.concat(sign, F.lit("0"), F.rpad(digits, places, "0"), F.lit("e-3"))
+    return thousandths.try_cast(QUANTITY), F.substr(digits, places + 1)
 
 
 def legacy_cut(cell: Column) -> Column:

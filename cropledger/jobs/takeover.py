@@ -1,16 +1,36 @@
-"""Take over the tables of another system, whose tables and columns may bear other names."""
+"""Take over the tables of another system, whose names and types may differ.
+
+Nothing is lost without the caller's consent: no column on either side, no digit of a value and no
+row that the store already holds. All of this is checked before the first row is stored.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from cropledger.execution import concurrently
+from cropledger.functions.conversions import convert
+from cropledger.sources.scratch import staged_with_figures
+from cropledger.sources.store import Store, Transaction
+from cropledger.tables import FARM_SNAPSHOTS, LOSSY_VALUES, ORIGIN_COLUMNS, Table
+
+_LOSS = "struct<column_name: string, problem: string, source_value: string>"
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
+
 
-from cropledger.sources.store import Store
-from cropledger.tables import ORIGIN_COLUMNS, Table
+class LossyValuesError(ValueError):
+    """Some values cannot be stored as they are. Nothing was changed."""
+
+
+class OccupiedTableError(ValueError):
+    """The store holds rows that the source lacks. Nothing was changed."""
 
 
 class NamedTables(Protocol):
@@ -30,16 +50,18 @@ class ForeignTable:
         absent: The columns that it does not have; they are stored as null.
         partition_column: The column, by its name there, whose ranges are read by separate tasks.
             By default it is the stamp; catalogues, which have none, are read by one task.
+        ignored: The columns, by their names there, that are deliberately left behind.
     """
 
     name: str | None = None
     columns: Mapping[str, str] = field(default_factory=dict)
     absent: Collection[str] = ()
     partition_column: str | None = None
+    ignored: Collection[str] = ()
 
 
 def read_foreign(source: NamedTables, table: Table, foreign: ForeignTable) -> DataFrame:
-    """The rows under the table's own names and types. Raises if a column would be lost."""
+    """The rows under the table's names, in their old types. Raises if a column would be lost."""
     if unknown := sorted({*foreign.columns, *foreign.absent} - set(table.columns)):
         raise ValueError(f"{table.name} has no columns {', '.join(unknown)}")
     names = {c: foreign.columns.get(c, c) for c in table.columns if c not in foreign.absent}
@@ -50,16 +72,106 @@ def read_foreign(source: NamedTables, table: Table, foreign: ForeignTable) -> Da
     optional = set(ORIGIN_COLUMNS) - set(foreign.columns)
     if missing := [names[c] for c, at in found.items() if at is None and c not in optional]:
         raise ValueError(f"{name} lacks {', '.join(missing)}; map them or declare them absent")
+    unmapped = (column for at, column in enumerate(rows.columns) if at not in found.values())
+    if extra := [c for c in unmapped if c.lower() not in map(str.lower, foreign.ignored)]:
+        raise ValueError(f"{name} also has {', '.join(extra)}; map them or declare them ignored")
     numbered = rows.toDF(*(f"c{at}" for at in range(len(rows.columns))))
-    renamed = (f"c{at} AS {column}" for column, at in found.items() if at is not None)
-    return table.conform(numbered.selectExpr(*renamed))
+    return numbered.selectExpr(*(f"c{at} AS {c}" for c, at in found.items() if at is not None))
+
 
+def with_store_types(rows: DataFrame, table: Table) -> DataFrame:
+    """The rows as ``table`` stores them, each with the ``losses`` of values that this changes."""
+    conversions = {
+        column.name: convert(F.col(column.name), column.dataType, table.columns[column.name])
+        for column in rows.schema
+        if column.dataType.simpleString() != table.columns[column.name]
+    }
 
-def take_over(source: NamedTables, store: Store, mapping: Mapping[Table, ForeignTable]) -> None:
-    """Make the store's tables copies of the mapped ones, all together or not at all.
+    def loss(column: str) -> Column:
+        problem = F.col(f"{column}_problem")
+        return F.when(problem.isNotNull(), F.struct(F.lit(column), problem, column).cast(_LOSS))
 
-    Every table and column is checked before anything is written. A repeat adds no rows.
+    judged = rows.withColumns({f"{c}_problem": result.problem for c, result in conversions.items()})
+    losses = F.array_compact(F.array(*map(loss, conversions)).cast(f"array<{_LOSS}>"))
+    values = {column: result.value for column, result in conversions.items()}
+    return table.conform(judged.withColumns({"losses": losses, **values}), keep=["losses"])
+
+
+def _lossy_values(rows: DataFrame, table: Table) -> DataFrame:
+    """A row is named by its first column; a snapshot, lacking an id, by farm, code and stamp."""
+    key = list(table.columns)[: 3 if table is FARM_SNAPSHOTS else 1]
+    where = F.lit(table.name).alias("table_name"), F.concat_ws("/", *key).alias("row_id")
+    return rows.select(*where, F.inline("losses"))
+
+
+def _difference(transaction: Transaction, table: Table, rows: DataFrame) -> Row:
+    """How many stored rows ``rows`` lack and how many they bring, with only digests shuffled."""
+    digest = F.unhex(F.md5(F.to_json(F.struct(*table.columns), _EXACT_JSON))).alias("digest")
+    stored = transaction.read(table).select(digest, F.lit(-1).alias("change"))
+    both = stored.union(rows.select(digest, F.lit(1)))
+    changes = both.groupBy("digest").agg(F.sum("change").alias("change"))
+    return changes.selectExpr(
+        "coalesce(sum(greatest(-change, 0)), 0) AS lacking",
+        "coalesce(sum(greatest(change, 0)), 0) AS new",
+    ).first()
+
+
+@dataclass(frozen=True)
+class _Copy:
+    """A source table that has been read once and found fit to be stored."""
+
+    table: Table
+    rows: DataFrame
+    loss_count: int
+    is_stored: bool
+
+
+def take_over(
+    source: NamedTables,
+    store: Store,
+    mapping: Mapping[Table, ForeignTable],
+    allow_lossy: bool = False,
+    allow_replacing: bool = False,
+) -> int:
+    """Make the store's tables copies of the mapped ones; return the number of lossy values.
+
+    With ``allow_lossy``, a value that its column cannot hold is stored as ``convert`` says, and its
+    original goes to ``lossy_values``. With ``allow_replacing``, stored rows that the source lacks
+    are dropped. Everything becomes visible together, and a repeat changes nothing.
     """
-    tables = {table: read_foreign(source, table, foreign) for table, foreign in mapping.items()}
-    with store.transaction() as transaction:
-        transaction.together(*(partial(transaction.replace, *copy) for copy in tables.items()))
+    sources = {table: read_foreign(source, table, foreign) for table, foreign in mapping.items()}
+    with store.transaction() as transaction, ExitStack() as working_tables:
+
+        def checked(table: Table) -> _Copy:
+            figures = {"losses": F.sum(F.size("losses")), "example": F.max(F.get("losses", 0))}
+            copy = staged_with_figures(with_store_types(sources[table], table), **figures)
+            rows, seen = working_tables.enter_context(copy)
+            if seen.losses and not allow_lossy:
+                column, problem, value = seen.example
+                raise LossyValuesError(
+                    f"{seen.losses} values of {table.name} would change;"
+                    f" for example, {column} {value} is {problem}"
+                )
+            if not transaction.folders(table):
+                return _Copy(table, rows, seen.losses or 0, is_stored=False)
+            lacking, new = _difference(transaction, table, rows)
+            if lacking and not allow_replacing:
+                raise OccupiedTableError(f"{table.name} has {lacking} rows that the source lacks")
+            return _Copy(table, rows, seen.losses or 0, is_stored=not lacking and not new)
+
+        copies = concurrently(store.spark, *(partial(checked, table) for table in sources))
+        writes = [partial(transaction.replace, c.table, c.rows) for c in copies if not c.is_stored]
+        transaction.together(*writes, partial(_stage_originals, transaction, copies))
+    return sum(copy.loss_count for copy in copies)
+
+
+def _stage_originals(transaction: Transaction, copies: Collection[_Copy]) -> None:
+    """Replace the originals kept for these tables, and leave those of the others."""
+    parts = [_lossy_values(copy.rows, copy.table) for copy in copies if copy.loss_count]
+    is_copied = F.col("table_name").isin([copy.table.name for copy in copies])
+    originals = reduce(DataFrame.union, parts, transaction.read(LOSSY_VALUES).where(~is_copied))
+    if transaction.folders(LOSSY_VALUES):
+        if any(_difference(transaction, LOSSY_VALUES, originals)):
+            transaction.replace(LOSSY_VALUES, originals)
+    elif parts:
+        transaction.append(LOSSY_VALUES, originals)

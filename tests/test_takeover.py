@@ -2,18 +2,31 @@
 
 from __future__ import annotations
 
+from decimal import ROUND_DOWN, Decimal, localcontext
+from random import Random
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cropledger.analytics.column_profile import column_totals
-from cropledger.jobs.takeover import ForeignTable, read_foreign, take_over
+from cropledger.analytics.column_profile import column_totals, lossy_quantities
+from cropledger.functions.conversions import convert
+from cropledger.jobs.takeover import (
+    ForeignTable,
+    LossyValuesError,
+    OccupiedTableError,
+    read_foreign,
+    take_over,
+)
 from cropledger.sources.database import embedded_database
 from cropledger.sources.folder import TableFolder
-from cropledger.tables import CATEGORIES, PRODUCTS, UPLOADS
-from tests.builders import values
+from cropledger.sources.store import Transaction
+from cropledger.tables import CATEGORIES, HARVEST, LOSSY_VALUES, PRODUCTS, QUANTITY, UPLOADS
+from tests.builders import append, values
 
 KINDS = ForeignTable("kinds", {"category_id": "K", "category_name": "label"})
 GOODS = {"product_code": "sku", "category_id": "kind.no"}
+PICKED = ForeignTable("picked", absent=HARVEST.columns.keys() - {"row_id", "harvest_kg", "area"})
 
 
 @pytest.fixture(scope="module")
@@ -22,6 +35,8 @@ def old_folder(spark, tmp_path_factory):
     for name, rows in {
         "kinds": "VALUES ('叶菜 ', 2), (NULL, 3) AS t(label, k)",
         "goods": "VALUES (2, ''), (2, '') AS t(`kind.no`, sku)",
+        "picked": """VALUES ('a', 12.9999, '1.50'), ('b', -1000000000000000.0000, 'n/a'),
+                            ('c', 7.2500, NULL) AS t(row_id, harvest_kg, area)""",
     }.items():
         spark.sql(rows).write.parquet(f"{folder}/{name}.parquet")
     return TableFolder(spark, str(folder))
@@ -46,6 +61,7 @@ def test_mapped_tables_arrive_unchanged_and_only_once(old_folder, store):
     mapping = {CATEGORIES: KINDS, PRODUCTS: ForeignTable("goods", GOODS, absent=["product_name"])}
     for _ in range(2):
         take_over(old_folder, store, mapping)
+    assert store.current().number == 1
     assert values(store.read(PRODUCTS)) == [("", None, 2)] * 2
     assert values(column_totals(store, [CATEGORIES])) == [
         ("categories", "category_id", 2, 0, 5),
@@ -58,6 +74,7 @@ def test_mapped_tables_arrive_unchanged_and_only_once(old_folder, store):
     [
         (ForeignTable("goods", GOODS), "goods lacks product_name"),
         (ForeignTable("goods", GOODS, absent=["produce_name"]), "no columns produce_name"),
+        (ForeignTable("goods", GOODS, ["product_name", "category_id"]), "also has kind.no"),
     ],
 )
 def test_a_column_that_would_be_lost_changes_nothing(old_folder, store, goods, complaint):
@@ -68,8 +85,90 @@ def test_a_column_that_would_be_lost_changes_nothing(old_folder, store, goods, c
 
 @pytest.mark.parametrize("partition_column", [None, "upload_id", "serial", "arrival"])
 def test_a_database_table_is_read_by_several_tasks(old_database, partition_column):
-    foreign = ForeignTable("inbox", {"stamp": "sent"}, partition_column=partition_column)
+    foreign = ForeignTable("inbox", {"stamp": "sent"}, (), partition_column, ["serial", "Arrival"])
     rows = read_foreign(old_database, UPLOADS, foreign)
     per_task = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == rows.select("upload_id").distinct().count() == 200
     assert len(per_task) == 4 and max(per_task) < 70
+
+
+def converted(spark, column: pa.Array, target: str = QUANTITY) -> list[tuple]:
+    rows = spark.createDataFrame(pa.table({"value": column}))
+    result = rows.select(*convert(F.col("value"), rows.schema[0].dataType, target))
+    return list(map(tuple, result.collect()))
+
+
+def truncated(number: Decimal) -> tuple[Decimal | None, str | None]:
+    with localcontext(prec=80):
+        if abs(number) >= 10**15:
+            return None, "too_large"
+        cut = number.quantize(Decimal("0.001"), ROUND_DOWN)
+        return cut, None if cut == number else "too_fine"
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize(("precision", "scale"), [(38, 9), (38, 0), (38, 38), (5, 4), (9, 2)])
+def test_any_decimal_is_truncated_as_python_does(spark, settings, ansi, precision, scale):
+    settings({"spark.sql.ansi.enabled": ansi})
+    random = Random(5)
+    digits = ["9" * n for n in range(1, precision + 1)] + ["1" + "0" * n for n in range(precision)]
+    digits += ["".join(random.choices("00459", k=random.randint(1, precision))) for _ in range(300)]
+    numbers = [Decimal(f"{sign}{text}e-{scale}") for text in digits for sign in "+-"]
+    column = pa.array([*numbers, None], pa.decimal128(precision, scale))
+    assert converted(spark, column) == [*map(truncated, numbers), (None, None)]
+
+
+def test_floats_integers_and_texts_are_checked_too(spark):
+    floats = [0.1, -7.25, 2.9999999999999996, 1e-300, -1e15, float("inf")]
+    expected = [truncated(Decimal(repr(number))) for number in floats]
+    assert converted(spark, pa.array(floats)) == expected
+    assert converted(spark, pa.array([float("nan")])) == [(None, "unconvertible")]
+    integers = [5, -(2**63), 10**15 - 1]
+    assert converted(spark, pa.array(integers)) == [truncated(Decimal(n)) for n in integers]
+    texts = ["12.5", " +3.", "1.5e2", "-12.9999", "1e-30", "1." + "0" * 50 + "1", "1e15", "2.50000"]
+    expected = [truncated(Decimal(text)) for text in texts] + [(None, "unconvertible")] * 2
+    assert converted(spark, pa.array([*texts, "", "12kg", None])) == [*expected, (None, None)]
+    counts = converted(spark, pa.array([2.0, 2.5, 1e30, None]), "int")
+    assert counts == [(2, None), (None, "unconvertible"), (None, "unconvertible"), (None, None)]
+
+
+def test_lossy_values_need_consent_and_keep_their_originals(old_folder, store):
+    mapping = {CATEGORIES: KINDS, HARVEST: PICKED}
+    with pytest.raises(LossyValuesError, match="3 values of harvest would change"):
+        take_over(old_folder, store, mapping)
+    assert store.current().number == 0 and not store.unlisted_folders()
+
+    assert [take_over(old_folder, store, mapping, allow_lossy=True) for _ in range(2)] == [3, 3]
+    take_over(old_folder, store, {CATEGORIES: KINDS})
+    assert store.current().number == 1
+    facts = values(store.read(HARVEST), "row_id harvest_kg area")
+    assert facts == [("a", 12.999, 1.5), ("b", None, None), ("c", 7.25, None)]
+    assert values(lossy_quantities(store)) == [
+        ("harvest", "a", "harvest_kg", "too_fine", "12.9999", 12.999),
+        ("harvest", "b", "area", "unconvertible", "n/a", None),
+        ("harvest", "b", "harvest_kg", "too_large", "-1000000000000000.0000", None),
+    ]
+
+
+def test_facts_are_never_visible_without_their_originals(old_folder, store, monkeypatch):
+    def append_all_but_originals(transaction, table, *arguments):
+        if table is LOSSY_VALUES:
+            raise OSError("stopped")
+        write(transaction, table, *arguments)
+
+    write = Transaction.append
+    monkeypatch.setattr(Transaction, "append", append_all_but_originals)
+    with pytest.raises(OSError, match="stopped"):
+        take_over(old_folder, store, {HARVEST: PICKED}, allow_lossy=True)
+    assert store.read(HARVEST).isEmpty()
+
+
+def test_stored_rows_are_dropped_only_with_consent(old_folder, store):
+    append(store, CATEGORIES, [(3, None)])
+    take_over(old_folder, store, {CATEGORIES: KINDS})
+    append(store, CATEGORIES, [(3, None), (9, "herbs")])
+    with pytest.raises(OccupiedTableError, match="categories has 2 rows that the source lacks"):
+        take_over(old_folder, store, {CATEGORIES: KINDS})
+    assert store.read(CATEGORIES).count() == 4
+    take_over(old_folder, store, {CATEGORIES: KINDS}, allow_replacing=True)
+    assert values(store.read(CATEGORIES)) == [(2, "叶菜 "), (3, None)]
