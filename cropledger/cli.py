@@ -6,14 +6,14 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from cropledger.execution import cached
 from cropledger.functions.stamps import today
-from cropledger.jobs import maintenance
+from cropledger.jobs import compaction, maintenance
 from cropledger.jobs.exporting import export_tables
 from cropledger.jobs.importing import ImportOptions, import_drop_folder
 from cropledger.jobs.reporting import import_and_report, rebuild_derived_reports
@@ -30,6 +30,7 @@ from cropledger.sources.drop_folder import read_drop_folder, watch_drop_folder
 from cropledger.sources.folder import TableFolder
 from cropledger.sources.store import Store
 from cropledger.streaming.imports import start_importing
+from cropledger.streaming.polling import start_polling
 from cropledger.tables import CATALOGUES, FACT_TABLES, FARM_SNAPSHOTS, HARVEST, SNAPSHOTS, UPLOADS
 
 Arguments = argparse.Namespace
@@ -61,14 +62,15 @@ def _database(spark: SparkSession, settings: str) -> Database:
 
 
 def _copy(store: Store, arguments: Arguments) -> None:
-    """Replace catalogues, or a former system's tables, with copies from a folder or database."""
+    """Copy catalogues, or a former system's tables, from a folder or database."""
     if arguments.folder:
         source = TableFolder(store.spark, arguments.folder)
     else:
         source = _database(store.spark, arguments.database)
     names = _json_file(arguments.mapping) if arguments.mapping else {}
     mapping = {_COPYABLE[name]: ForeignTable(**names.get(name, {})) for name in arguments.tables}
-    take_over(source, store, mapping)
+    if lossy := take_over(source, store, mapping, arguments.allow_lossy, arguments.replace):
+        print(f"Kept the originals of {lossy} changed values in lossy_values.")
 
 
 def _import(store: Store, arguments: Arguments) -> None:
@@ -83,7 +85,14 @@ def _import(store: Store, arguments: Arguments) -> None:
 
 
 def _watch(store: Store, arguments: Arguments) -> None:
-    """Load workbooks as they land."""
+    """Poll a drop folder, whose files may change, and load what is new."""
+    catalogues, options = _catalogues(store), _import_options(arguments)
+    timing = arguments.interval, arguments.with_reports, arguments.reader_hours
+    start_polling(arguments.drop_folder, store, catalogues, options, *timing).awaitTermination()
+
+
+def _stream(store: Store, arguments: Arguments) -> None:
+    """Load workbooks that land complete, oldest first and a bounded number at a time."""
     files = watch_drop_folder(store.spark, arguments.drop_folder, arguments.files_per_batch)
     catalogues, options = _catalogues(store), _import_options(arguments)
     start_importing(
@@ -138,14 +147,19 @@ def _refresh_forecast_names(store: Store, _: Arguments) -> None:
     maintenance.refresh_forecast_names(store, _catalogues(store)).groupBy("outcome").count().show()
 
 
-def _compact(store: Store, _: Arguments) -> None:
+def _compact(store: Store, arguments: Arguments) -> None:
     """Merge the small files that frequent imports leave."""
-    maintenance.compact(store)
+    compaction.compact(store, arguments.set_orphans_aside)
 
 
-def _unused(store: Store, _: Arguments) -> None:
-    """Print the folders that may be deleted while no job is running."""
-    for folder in store.unlisted_folders():
+def _restore_orphans(store: Store, _: Arguments) -> None:
+    """Bring back the facts set aside whose upload is now in the ledger."""
+    compaction.restore_orphans(store)
+
+
+def _unused(store: Store, arguments: Arguments) -> None:
+    """Print the folders that no reader needs; they may be deleted while no job is writing."""
+    for folder in store.unlisted_folders(arguments.reader_hours):
         print(folder)
 
 
@@ -181,6 +195,16 @@ def _add_snapshot_option(command: argparse.ArgumentParser) -> argparse.ArgumentP
     return command
 
 
+def _add_reader_option(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    command.add_argument(
+        "--reader-hours",
+        type=lambda hours: timedelta(hours=float(hours)),
+        default=compaction.READER_GRACE,
+        help="how long readers may go on using replaced files; default: 24",
+    )
+    return command
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     parser = argparse.ArgumentParser(prog="cropledger", description=__doc__)
@@ -200,15 +224,20 @@ def build_parser() -> argparse.ArgumentParser:
     origin.add_argument("--folder", help="folder with a <table>.parquet for each table")
     origin.add_argument("--database", help=settings_help)
     copy.add_argument(
-        "--mapping", help="JSON file with each table's name, columns, absent and partition_column"
+        "--mapping",
+        help="JSON file with each table's name, columns, absent, ignored and partition_column",
     )
+    copy.add_argument("--allow-lossy", action="store_true", help="truncate what does not fit")
+    copy.add_argument("--replace", action="store_true", help="drop rows that the source lacks")
 
     load = _add_workbook_options(on_store(_import))
-    watch = _add_workbook_options(on_store(_watch))
-    for command in (load, watch):
+    watch = _add_reader_option(_add_workbook_options(on_store(_watch)))
+    stream = _add_workbook_options(on_store(_stream))
+    for command in (load, watch, stream):
         command.add_argument("--with-reports", action="store_true", help="derive reports as well")
-    watch.add_argument("--interval", help="such as '5 minutes'; without it, stop once caught up")
-    watch.add_argument("--files-per-batch", type=int)
+    for command in (watch, stream):
+        command.add_argument("--interval", help="such as '5 minutes'; default: stop once caught up")
+    stream.add_argument("--files-per-batch", type=int)
 
     _add_workbook_options(on_store(_replace_resent))
 
@@ -226,8 +255,11 @@ def build_parser() -> argparse.ArgumentParser:
     on_store(_release).add_argument("--layout", choices=LAYOUTS, default="v3")
     on_store(_backfill_harvest_dates)
     on_store(_refresh_forecast_names)
-    on_store(_compact)
-    on_store(_unused)
+    on_store(_compact).add_argument(
+        "--set-orphans-aside", action="store_true", help="move facts without a ledger entry away"
+    )
+    on_store(_restore_orphans)
+    _add_reader_option(on_store(_unused))
     on_store(_export).add_argument("database", help=settings_help)
 
     query = commands.add_parser(
