@@ -18,7 +18,7 @@ import pyarrow as pa
 import xxhash
 
 from cropledger.llm.batches import CHUNK_ROWS, offsets_of, ranks_within
-from cropledger.llm.shingles import STEP, scramble, shingle_hashes
+from cropledger.llm.shingles import STEP, scramble, shingle_hashes, spaced_words
 
 # A text's number within its chunk and a shingle's hash share one integer, so one sort groups both.
 _OWNER_BITS = (CHUNK_ROWS - 1).bit_length()
@@ -50,7 +50,7 @@ class Bags:
         """Count the shingles of each text."""
         if len(texts) > CHUNK_ROWS:
             raise ValueError(f"a chunk holds at most {CHUNK_ROWS} texts")
-        hashes, sizes = shingle_hashes(texts, shingle_words)
+        hashes, sizes = shingle_hashes(spaced_words(texts), shingle_words)
         owned = _owned(np.repeat(np.arange(len(sizes)), sizes), hashes)
         owned, weights = np.unique(owned, return_counts=True)
         return cls(sizes, _owner_of(owned), owned << _OWNER_BITS, weights)

@@ -5,13 +5,16 @@ As in LSH Ensemble (Zhu et al.), items are therefore partitioned by size, and ea
 the containment threshold into a Jaccard bound of its own. Documents are cut into windows as long as
 the partition's largest item, and the partition takes as many hash functions as that bound needs.
 An item whose MinHash equals that of any window is then verified against the whole document.
+
+An item with fewer words than a shingle is a single shingle of its own length. Such items make one
+partition per length, for which documents are shingled at that length too.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import pairwise
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cropledger.llm.batches import chunks, offsets_of, ranks_within
 from cropledger.llm.frames import id_and_text, lookup_side, or_empty, stored
-from cropledger.llm.shingles import PUNCTUATION, scramble, shingle_hashes
+from cropledger.llm.shingles import Hashes, plain_words, scramble, shingle_hashes
 from cropledger.sources.scratch import staged
 
 _PRESENCE_BITS = 22
@@ -39,19 +42,22 @@ class Containment:
 
     ``miss_rate`` bounds the chance of overlooking an item right at the threshold, wherever its
     shingles lie in the document. The benchmark is indexed in blocks of about ``block_bytes``, each
-    of which costs one scan of the documents; this bounds what is broadcast.
+    of which costs one scan of the documents; this bounds what is broadcast. Raise ``min_words`` to
+    pass over items, such as bare answers, that clean texts hold by chance.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     miss_rate: float = 1e-6
     block_bytes: int = 64 << 20
+    min_words: int = 1
 
 
 @dataclass(frozen=True)
 class _Partition:
     """Items of similar size: their sorted ``minima`` and the item that each belongs to."""
 
+    shingle_words: int
     window: int
     multipliers: np.ndarray
     minima: np.ndarray
@@ -88,66 +94,84 @@ def _presence_cell(minima: np.ndarray) -> np.ndarray:
     return minima.view(np.int64) & (1 << _PRESENCE_BITS) - 1
 
 
-def _partition(items: np.ndarray, sets: list[np.ndarray], containment: Containment) -> _Partition:
+def _partition(
+    shingle_words: int, items: np.ndarray, sets: list[np.ndarray], containment: Containment
+) -> _Partition:
     sizes = np.array([len(sets[item]) for item in items])
     window = int(sizes.max())
     # A shared shingle is the minimum of both the item and its window at least once in so many
-    # hash functions as the two have shingles together.
+    # hash functions as the two have shingles together. A lone shingle always is.
     agreement = (containment.threshold * sizes / (sizes + window)).min()
     n_hashes = math.ceil(math.log(containment.miss_rate) / math.log1p(-agreement))
-    multipliers = scramble(np.arange(n_hashes, dtype=np.uint64)) | 1
+    multipliers = scramble(np.arange(n_hashes if window > 1 else 1, dtype=np.uint64)) | 1
     shingles, starts = np.concatenate([sets[item] for item in items]), offsets_of(sizes)[:-1]
     minima = np.concatenate([np.minimum.reduceat(shingles * m, starts) for m in multipliers])
     order, presence = np.argsort(minima), np.zeros(1 << _PRESENCE_BITS, bool)
     presence[_presence_cell(minima)] = True
-    return _Partition(window, multipliers, minima[order], np.tile(items, n_hashes)[order], presence)
+    owners = np.tile(items, len(multipliers))[order]
+    return _Partition(shingle_words, window, multipliers, minima[order], owners, presence)
 
 
 def _index(items: pa.Table, containment: Containment) -> _ItemIndex:
-    texts, sets = items["text"].combine_chunks(), []
-    for rows in chunks(texts):
-        shingles, counts = shingle_hashes(texts[rows], containment.shingle_words, PUNCTUATION)
-        sets += [np.unique(shingles[start:stop]) for start, stop in pairwise(offsets_of(counts))]
-    sizes = np.array(list(map(len, sets)), np.int64)
-    size_classes = np.where(sizes > 0, np.ceil(np.log2(np.maximum(sizes, 1))), -1)
+    texts, sets, n_words = items["text"].combine_chunks(), [], []
+    for words in (plain_words(texts[rows]) for rows in chunks(texts)):
+        lengths = words.counts.clip(1, containment.shingle_words)
+        shingled = {n: _per_text(shingle_hashes(words, n)) for n in np.unique(lengths)}
+        sets += [np.unique(shingled[length][item]) for item, length in enumerate(lengths)]
+        n_words += words.counts.tolist()
+    members = defaultdict(list)
+    for item, (length, shingles) in enumerate(zip(n_words, sets)):
+        if length >= max(containment.min_words, 1):
+            size_class = (len(shingles) - 1).bit_length()
+            members[min(length, containment.shingle_words), size_class].append(item)
     partitions = tuple(
-        _partition(np.flatnonzero(size_classes == size_class), sets, containment)
-        for size_class in np.unique(size_classes[sizes > 0])
+        _partition(length, np.array(own), sets, containment) for (length, _), own in members.items()
     )
     shingles = np.concatenate([np.empty(0, np.uint64), *sets])
-    return _ItemIndex(items["item_id"].combine_chunks(), shingles, offsets_of(sizes), partitions)
+    offsets = offsets_of(np.array(list(map(len, sets)), np.int64))
+    return _ItemIndex(items["item_id"].combine_chunks(), shingles, offsets, partitions)
+
+
+def _per_text(shingles: Hashes) -> list[np.ndarray]:
+    return [shingles.values[start:stop] for start, stop in pairwise(offsets_of(shingles.counts))]
 
 
-def _candidates(index: _ItemIndex, shingles: np.ndarray, counts: np.ndarray) -> _Candidates:
+def _candidates(partitions: Iterable[_Partition], shingles: Hashes) -> _Candidates:
     """Each document's distinct candidates, listed for one document at a time.
 
     Items that share a prompt template are all candidates of every document that quotes it, so the
     list for a whole chunk could be a thousand times as large as the index.
     """
     found = defaultdict(list)
-    for partition in index.partitions:
-        for document, items in partition.candidates(shingles, counts):
+    for partition in partitions:
+        for document, items in partition.candidates(*shingles):
             found[document].append(items)
     for document in sorted(found):
         yield document, np.unique(np.concatenate(found[document]))
 
 
+def _shares(index: _ItemIndex, items: np.ndarray, document: np.ndarray) -> np.ndarray:
+    """The exact containment of some items in the shingles of one document."""
+    present, first = np.sort(document), index.offsets[items]
+    sizes = index.offsets[items + 1] - first
+    wanted = index.shingles[np.repeat(first, sizes) + ranks_within(sizes)]
+    is_present = present.take(np.searchsorted(present, wanted), mode="clip") == wanted
+    return np.diff(offsets_of(is_present)[offsets_of(sizes)]) / sizes
+
+
 def _search(
     texts: pa.Array, index: _ItemIndex, containment: Containment
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Document, item and exact containment of the leaks in a chunk, document after document."""
-    shingles, counts = shingle_hashes(texts, containment.shingle_words, PUNCTUATION)
-    bounds = offsets_of(counts)
-    for document, items in _candidates(index, shingles, counts):
-        present = np.sort(shingles[bounds[document] : bounds[document + 1]])
-        first = index.offsets[items]
-        sizes = index.offsets[items + 1] - first
-        wanted = index.shingles[np.repeat(first, sizes) + ranks_within(sizes)]
-        is_present = present.take(np.searchsorted(present, wanted), mode="clip") == wanted
-        shares = np.diff(offsets_of(is_present)[offsets_of(sizes)]) / sizes
-        leaked = shares >= containment.threshold
-        if leaked.any():
-            yield np.full(leaked.sum(), document), items[leaked], shares[leaked]
+    """Document, item and exact containment of the leaks in a chunk."""
+    words = plain_words(texts)
+    for length in {partition.shingle_words for partition in index.partitions}:
+        partitions = (p for p in index.partitions if p.shingle_words == length)
+        shingles = shingle_hashes(words, length)
+        documents = _per_text(shingles)
+        for document, items in _candidates(partitions, shingles):
+            shares = _shares(index, items, documents[document])
+            if (leaked := shares >= containment.threshold).any():
+                yield np.full(leaked.sum(), document), items[leaked], shares[leaked]
 
 
 def _search_partition(
@@ -184,12 +208,12 @@ def find_leaks(
     """``doc_id``, ``text_hash``, ``item_id`` and ``containment`` of each item that a text holds.
 
     ``benchmark`` has ``item_id`` and ``text``. Containment is the share of the item's distinct
-    shingles that occur anywhere in the document, regardless of case and of punctuation around
-    words. The documents are not shuffled.
+    shingles that occur anywhere in the whole document. Words are ``plain_words``, so case,
+    punctuation and markup around an item do not hide it. The documents are not shuffled.
 
-    Null and wordless texts match nothing on either side. An item with fewer words than a shingle
-    is too weak as evidence and matches only a document of just those words. A repeated item counts
-    once, a repeated document is reported each time, and null ids are passed on.
+    Null and wordless texts match nothing on either side, nor does an empty table. A repeated item
+    counts once, a repeated document is reported each time, null ids are passed on, and other
+    columns are ignored.
     """
     texts = id_and_text(docs, id_col, text_col).withColumns(
         {"text_hash": F.xxhash64("text"), "text": F.make_valid_utf8("text")}

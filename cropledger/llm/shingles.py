@@ -1,8 +1,9 @@
-"""Hashed word shingles of a chunk of texts."""
+"""Hashed words and word shingles of a chunk of texts."""
 
 from __future__ import annotations
 
-from string import punctuation
+import unicodedata
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,9 @@ import xxhash
 
 from cropledger.llm.batches import offsets_of, ranks_within
 
-PUNCTUATION = punctuation + "‘’‚“”„«»‹›–—…¡¿·•。，、；：？！（）"
+# How the names of letters start in the scripts that are written without spaces.
+_UNSPACED_SCRIPTS = ("CJK", "HIRAGANA", "KATAKANA", "THAI", "LAO", "KHMER", "MYANMAR", "TIBETAN")
+_SEPARATOR, _LETTER, _WHOLE_WORD = range(3)
 
 # The increment and the two multipliers of the SplitMix64 generator.
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -28,31 +31,62 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def _word_hashes(texts: pa.Array, trim: str) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words in order, and the number of words in each text."""
+class Hashes(NamedTuple):
+    """64-bit ``values``, text after text, and the ``counts`` that each text has of them."""
+
+    values: np.ndarray
+    counts: np.ndarray
+
+
+def spaced_words(texts: pa.Array) -> Hashes:
+    """The words between white space, in lower case."""
     split = pc.utf8_split_whitespace(texts)
     coded = split.flatten().dictionary_encode()
-    words = pc.utf8_lower(pc.utf8_trim(coded.dictionary, trim)).cast(pa.large_binary())
+    words = pc.utf8_lower(coded.dictionary).cast(pa.large_binary())
     digests = map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False))
     hashes = np.fromiter(digests, np.uint64, len(words))
     codes = coded.indices.to_numpy()
     is_word = (pc.binary_length(words).to_numpy() > 0)[codes]
-    return hashes[codes[is_word]], np.diff(offsets_of(is_word)[split.offsets.to_numpy()])
+    return Hashes(hashes[codes[is_word]], np.diff(offsets_of(is_word)[split.offsets.to_numpy()]))
+
 
+def _kind_and_lower_case(code_point: int) -> tuple[int, int]:
+    character = chr(code_point)
+    if unicodedata.category(character)[0] not in "LMN":
+        return _SEPARATOR, 0
+    is_unspaced = unicodedata.name(character, "").startswith(_UNSPACED_SCRIPTS)
+    return _WHOLE_WORD if is_unspaced else _LETTER, ord(character.lower()[0])
 
-def shingle_hashes(texts: pa.Array, size: int, trim: str = "") -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hashes of all runs of ``size`` words in order, and their number in each text.
 
-    Words are split at white space, lower-cased and stripped of the characters in ``trim``. A text
-    with fewer words is one shingle, and a text without any has none.
+def plain_words(texts: pa.Array) -> Hashes:
+    """The runs of letters and digits in lower case, so that no markup sticks to a word.
+
+    In a script without spaces every character is a word.
     """
-    words, n_words = _word_hashes(texts, trim)
+    ended = "".join(f"{text} " for text in texts.to_numpy(zero_copy_only=False))
+    points = np.frombuffer(ended.encode("utf-32-le"), np.uint32)
+    seen = np.flatnonzero(np.bincount(points))
+    kind_of, lower_case = np.zeros(seen[-1] + 1, np.int8), np.zeros(seen[-1] + 1, np.int64)
+    kind_of[seen], lower_case[seen] = zip(*map(_kind_and_lower_case, seen))
+    kinds = kind_of[points]
+    in_word, goes_on = kinds != _SEPARATOR, (kinds == _LETTER) & (np.roll(kinds, 1) == _LETTER)
+    starts = np.flatnonzero(in_word & ~goes_on)
+    lengths = np.flatnonzero(in_word & ~np.roll(goes_on, -1)) - starts + 1
+    placed_letters = ranks_within(lengths) << 32 | lower_case[points[in_word]]
+    hashes = np.add.reduceat(scramble(placed_letters.view(np.uint64)), offsets_of(lengths)[:-1])
+    text_starts = offsets_of(pc.utf8_length(texts).to_numpy() + 1)
+    return Hashes(hashes, np.diff(np.searchsorted(starts, text_starts)))
+
+
+def shingle_hashes(words: Hashes, size: int) -> Hashes:
+    """All runs of ``size`` words. A text with fewer is one shingle, and one without has none."""
+    n_words = words.counts
     room = offsets_of(np.maximum(n_words, size))
     padded = np.zeros(room[-1] + size, np.uint64)
-    padded[np.repeat(room[:-1], n_words) + ranks_within(n_words)] = words
+    padded[np.repeat(room[:-1], n_words) + ranks_within(n_words)] = words.values
     runs = np.zeros(room[-1], np.uint64)
     for position in range(size):
         runs *= STEP
         runs += padded[position : position + len(runs)]
     counts = np.maximum(n_words - size + 1, n_words > 0)
-    return scramble(runs[np.repeat(room[:-1], counts) + ranks_within(counts)]), counts
+    return Hashes(scramble(runs[np.repeat(room[:-1], counts) + ranks_within(counts)]), counts)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
+import re
 import tracemalloc
 from random import Random
-from string import punctuation
 
 import pyarrow as pa
 import pytest
@@ -31,19 +32,22 @@ from tests.llm.corpora import (
 ITEMS = "item_id bigint, text string"
 
 
-def shingles(text: str | None) -> set[tuple]:
-    words = [word for raw in (text or "").lower().split() if (word := raw.strip(punctuation))]
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
+def words(text: str | None) -> list[str]:
+    return re.findall(r"(?:[^\W_]|[\u0300-\u036f])+", (text or "").lower())
+
+
+def shingles(words: list[str], size: int) -> set[tuple]:
+    return {tuple(words[at : at + size]) for at in range(len(words) - size + 1)}
 
 
 def brute_force(docs: list[tuple], items: list[tuple]) -> list[tuple]:
-    doc_sets, item_sets = ({key: shingles(text) for key, text in rows} for rows in (docs, items))
-    return sorted(
-        (doc_id, item_id, share)
-        for doc_id, held in doc_sets.items()
-        for item_id, wanted in item_sets.items()
-        if wanted and (share := len(wanted & held) / len(wanted)) >= 0.8
-    )
+    sized = [(key, min(len(own), 5), own) for key, text in items if (own := words(text))]
+    wanted, leaks = [(key, size, shingles(own, size)) for key, size, own in sized], []
+    for doc_id, text in docs:
+        held = {size: shingles(words(text), size) for size in {size for _, size, _ in wanted}}
+        shares = ((key, len(own & held[size]) / len(own)) for key, size, own in wanted)
+        leaks += [(doc_id, item_id, share) for item_id, share in shares if share >= 0.8]
+    return sorted(leaks)
 
 
 @pytest.mark.parametrize("block_bytes", [30_000, 64 << 20])
@@ -66,6 +70,32 @@ def test_leaks_match_a_comparison_of_all_pairs(spark, block_bytes):
     assert sum(share < 0.9 for _, _, share in expected) > 10
 
 
+def test_every_quotation_that_a_substring_search_finds_is_found(spark):
+    random = Random(14)
+    items = ["Who wrote Moby Dick?", "Zugzwang", "E=mc2", "谁写了《白鲸》这本小说？", "東京タワー", "ใครเขียน"]
+    items += ["Which of the nine planets has the most known moons?", "Où est né Molière ?"]
+    wrappers = ["{}", "<p>{}</p>", json.dumps({"q": "@"}).replace("@", "{}"), "|1|{}|B|", "问：{}答"]
+    quoted = [wrapper.replace("{}", item) for item in items for wrapper in wrappers]
+    texts = [f"{prose(random, 2000)}\n{quotation}\n{prose(random, 40)}" for quotation in quoted]
+    texts += [*quoted, "Who wrote Moby's Dick?", "Who", "谁写了这本小说？", prose(random, 500)]
+    benchmark = table(spark, enumerate(items), ITEMS)
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark).drop("text_hash")
+    assert tuples(leaks) == [
+        (doc_id, item_id, 1.0)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if item in text
+    ]
+    longer = find_leaks(documents(spark, enumerate(quoted)), benchmark, Containment(min_words=3))
+    assert tuples(longer.select("item_id").distinct()) == [(0,), (3,), (4,), (5,), (6,), (7,)]
+
+
+def test_the_greatest_of_equally_complete_items_is_named(spark, tmp_path):
+    documents(spark, [(1, "a b c")]).write.parquet(f"{tmp_path}/documents.parquet")
+    table(spark, [(4, "a b"), (9, "c")], ITEMS).write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert tuples(benchmark_contamination(spark, str(tmp_path))) == [(1, True, 2, 9, 1.0)]
+
+
 def test_a_template_that_all_items_and_documents_share_takes_little_memory():
     random = Random(13)
     template = prose(random, 20)
