@@ -1,108 +1,126 @@
 """Proposing the pairs within MinHash buckets that deserve an exact comparison.
 
-A bucket may hold a third of the corpus, so it is cut into blocks, and a task only ever holds a
-tile of one or two blocks. Members are rows of ``bucket``, ``doc_id``, ``size`` and ``bitmap``, and
-proposals are distinct pairs of a ``high`` and a ``low`` id.
+A bucket may hold a third of the corpus, so every bucket is cut into blocks, and a task only ever
+holds whole tiles of one or two blocks. Tiles are laid out on ids alone; a document's ``size`` and
+``bitmap`` then join them from a table of outlines. Proposals are pairs of a ``high`` and a ``low``
+id.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import chain, combinations, groupby, islice, product
-from operator import itemgetter
-from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.execution import join_back
+from cropledger.llm.batches import offsets_of, ranks_within, slices
 
 _TILE = ["bucket", "row_block", "column_block"]
-_PAIRS_PER_BATCH = 50_000
 _FIRST_PARTNERS = 3
+_WORDS_PER_STEP = 1 << 19
 
 
-class _Member(NamedTuple):
-    doc_id: int
-    class_id: int
-    block: int
-    size: int
-    width: int
-    bitmap: int
-
-
-def _may_be_similar(one: _Member, other: _Member, threshold: float) -> bool:
-    """False only if the sizes or the bitmaps prove a similarity below ``threshold``."""
-    if one.size < other.size:
-        one, other = other, one
-    allowed = (one.size + other.size) * (1 - threshold) / (1 + threshold) + 1e-6
-    if one.size - other.size > allowed:
-        return False
-    bitmap, width = one.bitmap, one.width
-    while width > other.width:
-        width //= 2
-        bitmap = (bitmap >> width) ^ (bitmap & ((1 << width) - 1))
-    return (bitmap ^ other.bitmap).bit_count() <= allowed
-
-
-def _spanning_pairs(members: list[_Member], _: bool, threshold: float) -> Iterator[tuple[int, int]]:
-    """Just enough plausible pairs to connect what all of them would: fewer than the members."""
-    clusters: list[list[_Member]] = []
-    for member in members:
-        joined, apart = [], []
-        for cluster in clusters:
-            partner = next((m for m in cluster if _may_be_similar(member, m, threshold)), None)
-            if partner is None:
-                apart.append(cluster)
-            else:
-                joined += cluster
-                yield member.doc_id, partner.doc_id
-        clusters = [*apart, [*joined, member]]
-
-
-def _bridging_pairs(
-    members: list[_Member], one_block: bool, threshold: float
-) -> Iterator[tuple[int, int]]:
-    """The plausible pairs between different classes that belong to this tile and no other."""
-    groups = defaultdict(list)
-    for member in members:
-        groups[member.class_id, member.block].append(member)
-    for left, right in combinations(groups.values(), 2):
-        if left[0].class_id != right[0].class_id and (one_block or left[0].block != right[0].block):
-            for one, other in product(left, right):
-                if _may_be_similar(one, other, threshold):
-                    yield one.doc_id, other.doc_id
+def _run_starts(rows: pa.RecordBatch, key: list[str]) -> np.ndarray:
+    """For each of the sorted rows, the first one with the same key."""
+    changes = np.any([np.diff(rows[name].to_numpy()) != 0 for name in key], axis=0)
+    return np.maximum.accumulate(np.arange(len(rows)) * np.append(True, changes))
+
+
+class _Tiles:
+    """The members of some whole tiles, and for each the ``first`` of its ``n_partners`` there.
+
+    In a tile of one block these are the members before it. In one of two blocks, the first block
+    holds the partners of the second.
+    """
+
+    def __init__(self, members: pa.RecordBatch, threshold: float) -> None:
+        self.ids, self._classes, self._sizes = (
+            members[name].to_numpy() for name in ("doc_id", "class_id", "size")
+        )
+        self._slack = (1 - threshold) / (1 + threshold)
+        self._words = np.frombuffer(b"".join(members["bitmap"].to_pylist()), np.uint64)
+        self._widths = pc.binary_length(members["bitmap"]).to_numpy().astype(np.int64) // 8
+        self._offsets = offsets_of(self._widths)
+        is_single = members["row_block"].to_numpy() == members["column_block"].to_numpy()
+        self.first, own_block = _run_starts(members, _TILE), _run_starts(members, [*_TILE, "block"])
+        self.n_partners = np.where(is_single, np.arange(len(members)), own_block) - self.first
+
+    def plausible_pairs(self, members: np.ndarray, start: int, stop: int) -> Iterator[np.ndarray]:
+        """The members with those of their partners from ``start`` to ``stop`` that may be alike.
+
+        A pair is left out only if it shares a class, or sizes or bitmaps prove it too different.
+        """
+        counts = np.minimum(self.n_partners[members], stop) - start
+        for part in slices(counts * self._widths[members], _WORDS_PER_STEP, len(members)):
+            one = np.repeat(members[part], counts[part])
+            pairs = np.stack([one, self.first[one] + start + ranks_within(counts[part])])
+            sizes, classes = self._sizes[pairs], self._classes[pairs]
+            allowed = sizes.sum(axis=0) * self._slack + 1e-6
+            is_open = (classes[0] != classes[1]) & (np.abs(sizes[0] - sizes[1]) <= allowed)
+            pairs = pairs[:, is_open]
+            yield pairs[:, self._flipped_bits(pairs) <= allowed[is_open]]
+
+    def _flipped_bits(self, pairs: np.ndarray) -> np.ndarray:
+        """In how many bits each pair's bitmaps differ, once the wider is folded onto the other."""
+        flipped, widths = np.zeros(pairs.shape[1], np.int64), self._widths[pairs]
+        shapes = widths[0] << 32 | widths[1]
+        for shape in np.unique(shapes):
+            alike, both = np.flatnonzero(shapes == shape), divmod(int(shape), 1 << 32)
+            words = [self._offsets[at, None] + np.arange(n) for at, n in zip(pairs[:, alike], both)]
+            layers = self._words[np.hstack(words)].reshape(len(alike), -1, min(both))
+            flipped[alike] = np.bitwise_count(np.bitwise_xor.reduce(layers, axis=1)).sum(axis=1)
+        return flipped
+
+
+def _one_partner_each(tiles: _Tiles) -> Iterator[np.ndarray]:
+    """Each member's first plausible partner. Most find it at once; the rest look ever further."""
+    start, has_found = 0, np.zeros(len(tiles.ids), bool)
+    while len(searching := np.flatnonzero(~has_found & (tiles.n_partners > start))):
+        for pairs in tiles.plausible_pairs(searching, start, 4 * start + 1):
+            members, firsts = np.unique(pairs[0], return_index=True)
+            has_found[members] = True
+            yield pairs[:, firsts]
+        start = 4 * start + 1
+
+
+def _all_partners(tiles: _Tiles) -> Iterator[np.ndarray]:
+    return tiles.plausible_pairs(np.flatnonzero(tiles.n_partners), 0, len(tiles.ids))
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted batches anew, so that no tile is split."""
+    unfinished = []
+    for batch in filter(len, batches):
+        members = pa.concat_batches([*unfinished, batch])
+        if last := _run_starts(members, _TILE)[-1]:
+            yield members[:last]
+        unfinished = [members[last:]]
+    yield from unfinished
 
 
 def _propose_in_partition(
     batches: Iterator[pa.RecordBatch], propose: Callable, threshold: float
 ) -> Iterator[pa.RecordBatch]:
-    def of_tile(tile: tuple[int, int, int], rows: Iterator[tuple]) -> Iterator[tuple[int, int]]:
-        members = [
-            _Member(*row[3:-1], 8 * len(row[-1]), int.from_bytes(row[-1], "little")) for row in rows
-        ]
-        return propose(members, tile[1] == tile[2], threshold)
-
-    rows = chain.from_iterable(
-        zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
-        for batch in batches
-    )
-    pairs = chain.from_iterable(of_tile(*tile) for tile in groupby(rows, itemgetter(0, 1, 2)))
-    while part := list(islice(pairs, _PAIRS_PER_BATCH)):
-        yield pa.record_batch({"high": list(map(max, part)), "low": list(map(min, part))})
+    for tiles in (_Tiles(members, threshold) for members in _whole_tiles(batches)):
+        for ids in (tiles.ids[pairs] for pairs in propose(tiles) if pairs.size):
+            yield pa.record_batch({"high": ids.max(axis=0), "low": ids.min(axis=0)})
 
 
-def _proposals(tiled: DataFrame, propose: Callable, threshold: float) -> DataFrame:
+def _proposals(
+    tiled: DataFrame, outlines: DataFrame, propose: Callable, threshold: float
+) -> DataFrame:
     in_partition = partial(_propose_in_partition, propose=propose, threshold=threshold)
     return (
-        tiled.select(*_TILE, "doc_id", "class_id", "block", "size", "bitmap")
+        tiled.select(*_TILE, "block", "doc_id", "class_id")
+        .join(outlines.select("doc_id", "size", "bitmap"), "doc_id")
         .repartition(*_TILE)
-        .sortWithinPartitions(*_TILE, "doc_id")
+        .sortWithinPartitions(*_TILE, "block", F.xxhash64("bucket", "doc_id"))
         .mapInArrow(in_partition, "high bigint, low bigint")
-        .where("high > low")
     )
 
 
@@ -114,11 +132,13 @@ def _random_block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("bucket", "doc_id"), blocks)
 
 
-def connecting_pairs(members: DataFrame, threshold: float, block_size: int) -> DataFrame:
+def connecting_pairs(
+    members: DataFrame, outlines: DataFrame, threshold: float, block_size: int
+) -> DataFrame:
     """A few partners per document, found within single blocks at a cost linear in the members.
 
-    Members also state their ``bucket_size``. Every band cuts its blocks differently, so these pairs
-    join up even a huge group of near copies. Whatever they leave apart, ``remaining_pairs`` covers.
+    Members are rows of ``doc_id``, ``bucket`` and ``bucket_size``. Every band cuts its blocks
+    differently, so these pairs join up even a huge group of copies that resemble one another.
     """
     block = _random_block(_blocks_for(F.col("bucket_size"), block_size))
     tiled = members.withColumns(
@@ -126,48 +146,41 @@ def connecting_pairs(members: DataFrame, threshold: float, block_size: int) -> D
     )
     shuffled = F.sort_array(F.collect_set(F.struct(F.xxhash64("high", "low"), "low")))["low"]
     return (
-        _proposals(tiled, _spanning_pairs, threshold)
+        _proposals(tiled, outlines, _one_partner_each, threshold)
         .groupBy("high")
         .agg(F.slice(shuffled, 1, _FIRST_PARTNERS).alias("partners"))
         .select("high", F.explode("partners").alias("low"))
     )
 
 
-def rare_shingle_buckets(docs: DataFrame, threshold: float) -> DataFrame:
-    """New ``buckets`` per document, one of which any similar pair from two classes shares.
+def hub_pairs(shared: DataFrame) -> DataFrame:
+    """Each document with the most central member of the largest of its shared ``buckets``.
 
-    A passage that many documents share crowds them into one MinHash bucket although few are alike.
-    This is the lossless way out, a prefix filter: with all ``occurrences`` ordered rarest first, a
-    similar pair's first common one is followed by at least ``threshold`` of either document.
-    Occurrences within a single ``class_id`` cannot be that one, so a document with enough text of
-    its own gets no bucket at all. The smaller of the pair needs a still larger share, and
-    ``can_be_smaller`` says whether a member has it.
+    Copies may resemble their original and yet not one another. The original then shares the most
+    bands with the others, so these pairs join up such a group without a search.
     """
-    # A plain explode would make Spark compute the occurrences twice, to skip empty lists.
-    held = docs.select("doc_id", "class_id", "size", F.explode_outer("occurrences").alias("bucket"))
-    bridging = (
-        held.groupBy("bucket")
-        .agg(F.count("*").alias("holders"), F.expr("min(class_id) < max(class_id) AS bridges"))
-        .where("bridges")
+    centrality = F.expr("aggregate(buckets.bucket_size, 0L, (sum, size) -> sum + size - 1)")
+    hubs = (
+        shared.select("doc_id", centrality.alias("centrality"), F.inline("buckets"))
+        .groupBy("bucket")
+        .agg(F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("hub"))
     )
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "bucket")
-    share_of_smaller = 2 * threshold / (1 + threshold)
-    can_be_smaller = (F.col("share_left") >= share_of_smaller).alias("can_be_smaller")
+    largest = F.expr("array_max(transform(buckets, b -> struct(b.bucket_size, b.bucket))).bucket")
     return (
-        join_back(held, bridging, ["bucket"])
-        .withColumn("share_left", (F.row_number().over(commonest_first) + 1e-6) / F.col("size"))
-        .where(F.col("share_left") >= threshold)
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("bucket", can_be_smaller)).alias("buckets"))
+        join_back(shared.select("doc_id", largest.alias("bucket")), hubs, ["bucket"])
+        .where("doc_id != hub")
+        .selectExpr("greatest(doc_id, hub) AS high", "least(doc_id, hub) AS low")
     )
 
 
-def remaining_pairs(members: DataFrame, threshold: float, block_size: int) -> DataFrame:
+def remaining_pairs(
+    members: DataFrame, outlines: DataFrame, threshold: float, block_size: int
+) -> DataFrame:
     """Every plausible pair in a bucket that differs in ``class_id`` and may have a smaller member.
 
-    Members of one class need not meet, nor need those that lack ``can_be_smaller``. In a bucket of
-    several blocks the larger of these two groups gets blocks of its own, which never meet each
-    other. A huge group thus costs only its comparisons with the outsiders.
+    Members of one class need not meet, nor need those that lack ``can_be_smaller``. The larger of
+    these two groups gets blocks of its own, which never meet each other. A huge group thus costs
+    only its comparisons with the outsiders, and nothing if there are none.
     """
     mixed = (
         members.groupBy("bucket", "class_id")
@@ -181,12 +194,10 @@ def remaining_pairs(members: DataFrame, threshold: float, block_size: int) -> Da
         .withColumn("aloof", F.greatest("largest.count", "larger_only"))
         .where("aloof < total")
     )
-    inside = F.when(F.col("total") > block_size, F.col("aloof")).otherwise(0)
-    inner, outer = _blocks_for(inside, block_size), _blocks_for(F.col("total") - inside, block_size)
+    inner, outer = (_blocks_for(F.expr(count), block_size) for count in ("aloof", "total - aloof"))
     is_aloof = F.expr("if(aloof = larger_only, NOT can_be_smaller, class_id = largest.class_id)")
-    is_inside = (inside > 0) & is_aloof
-    block = F.when(is_inside, outer + _random_block(inner)).otherwise(_random_block(outer))
-    blocks_to_meet = F.when(is_inside, outer).otherwise(outer + inner)
+    block = F.when(is_aloof, outer + _random_block(inner)).otherwise(_random_block(outer))
+    blocks_to_meet = F.when(is_aloof, outer).otherwise(outer + inner)
     tiled = (
         join_back(members, mixed, ["bucket"])
         .withColumn("block", block)
@@ -194,4 +205,4 @@ def remaining_pairs(members: DataFrame, threshold: float, block_size: int) -> Da
         .withColumn("row_block", F.least("block", "other_block"))
         .withColumn("column_block", F.greatest("block", "other_block"))
     )
-    return _proposals(tiled, _bridging_pairs, threshold).distinct()
+    return _proposals(tiled, outlines, _all_partners, threshold).distinct()

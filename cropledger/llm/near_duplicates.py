@@ -5,7 +5,9 @@
 3. Documents that share a band key are suspects. Only their texts are read again.
 4. A first pass verifies a few pairs per suspect and connects the dense groups. A second verifies
    every plausible pair that shares a bucket but not yet a class, so the first one loses nothing.
-   Buckets too large to compare within are first replaced through an exact prefix filter.
+   Documents with too many shingles that no other class has are spared it.
+
+Every link comes from a shared band, and buckets of all sizes are treated alike.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from cropledger.llm.bag_minhash import (
     weighted_jaccard,
 )
 from cropledger.llm.batches import map_chunks, offsets_of
-from cropledger.llm.bucket_tiles import connecting_pairs, rare_shingle_buckets, remaining_pairs
+from cropledger.llm.bucket_tiles import connecting_pairs, hub_pairs, remaining_pairs
 from cropledger.llm.frames import id_and_text, in_few_files, lookup_side, stored
 from cropledger.operators.graph import connected_components
 from cropledger.sources.scratch import staged
@@ -49,11 +51,6 @@ class Similarity:
     rows: int = 5
     block_size: int = 256
 
-    @property
-    def crowd_size(self) -> int:
-        """Beyond so many members, comparing them costs more than shuffling all their shingles."""
-        return 8 * self.block_size
-
 
 def _sketch(texts: pa.Array, similarity: Similarity) -> pa.Array:
     bags = Bags.of(texts, similarity.shingle_words)
@@ -102,20 +99,46 @@ def _with_class(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(labels, "doc_id", "left").withColumn("class_id", class_id).drop("component")
 
 
-def _second_pass_members(
-    suspects: DataFrame, shared: DataFrame, groups: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """The members of the buckets that are not crowded, and of those that replace the others."""
-    fitting = f"filter(buckets, b -> b.bucket_size <= {similarity.crowd_size})"
-    small = shared.selectExpr(
-        "doc_id", f"transform({fitting}, b -> struct(b.bucket AS bucket, true AS can_be_smaller))"
+def _bridged(rows: DataFrame, key: str) -> DataFrame:
+    """Per ``key``, its least ``class_id`` and whether it ``bridges`` to another one."""
+    bridges = F.expr("min(class_id) < max(class_id) AS bridges")
+    return rows.groupBy(key).agg(F.min("class_id").alias("class_id"), bridges)
+
+
+def shareable_counts(docs: DataFrame) -> DataFrame:
+    """Per ``class_id``, how many of its distinct ``occurrences`` another class has too.
+
+    No pair from two classes overlaps in more. A passage that many documents share crowds them into
+    one bucket although few are alike, and this bound clears the others without comparing them.
+    """
+    # A plain explode would make Spark compute the occurrences twice, to skip empty lists.
+    held = docs.select("class_id", F.explode_outer("occurrences").alias("occurrence")).distinct()
+    private = _bridged(held, "occurrence").where("NOT bridges").selectExpr("class_id", "-1")
+    signed = held.selectExpr("class_id", "1 AS sign").union(private)
+    return signed.groupBy("class_id").agg(F.sum("sign").alias("shareable"))
+
+
+def _contenders(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents that share any bucket with another class, with ``class_id`` and ``buckets``."""
+    members = _with_class(shared, groups).select("doc_id", "class_id", F.inline("buckets"))
+    mixed = _bridged(members, "bucket").where("bridges").select("bucket")
+    per_document = join_back(members, mixed, ["bucket"]).groupBy("doc_id", "class_id")
+    return per_document.agg(F.collect_list("bucket").alias("buckets"))
+
+
+def _shareable(contenders: DataFrame, suspects: DataFrame, shingle_words: int) -> DataFrame:
+    listed = map_chunks(partial(_occurrences, shingle_words=shingle_words), "array<bigint>", "text")
+    texts = suspects.join(contenders.drop("buckets"), "doc_id")
+    return shareable_counts(texts.withColumn("occurrences", listed))
+
+
+def _linkable_members(contenders: DataFrame, threshold: float) -> DataFrame:
+    """A similar pair shares ``threshold`` of either document, and still more of the smaller one."""
+    share = (F.col("shareable") + 1e-6) / F.greatest("size", F.lit(1))
+    can_be_smaller = (share >= 2 * threshold / (1 + threshold)).alias("can_be_smaller")
+    return contenders.where(share >= threshold).select(
+        "doc_id", "class_id", can_be_smaller, F.explode("buckets").alias("bucket")
     )
-    listed = partial(_occurrences, shingle_words=similarity.shingle_words)
-    crowded = _with_class(suspects.where("is_crowded"), groups)
-    crowded = crowded.withColumn("occurrences", map_chunks(listed, "array<bigint>", "text"))
-    buckets = rare_shingle_buckets(crowded, similarity.threshold).union(small)
-    members = _with_class(suspects.drop("text").join(buckets, "doc_id"), groups)
-    return members.select("*", F.inline("buckets"))
 
 
 def _components(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
@@ -128,24 +151,26 @@ def _components(texts: DataFrame, originals: DataFrame, similarity: Similarity)
         def stage(rows: DataFrame) -> DataFrame:
             return tables.enter_context(staged(rows))
 
-        def stage_links(pairs: DataFrame) -> DataFrame:
-            return stage(in_few_files(_verified(pairs, suspects, similarity), originals))
+        def stage_shuffled(rows: DataFrame) -> DataFrame:
+            return stage(in_few_files(rows, originals))
 
-        shared = stage(in_few_files(_shared_buckets(originals), originals))
-        is_crowded = F.array_max("buckets.bucket_size") > similarity.crowd_size
-        wanted = stage(shared.select("doc_id", is_crowded.alias("is_crowded")))
+        shared = stage_shuffled(_shared_buckets(originals))
         suspects = stage(
-            texts.join(lookup_side(wanted), "doc_id")
+            texts.join(lookup_side(stage(shared.select("doc_id"))), "doc_id")
             .withColumn("outline", outline)
-            .select("doc_id", "text", "is_crowded", "outline.*")
+            .select("doc_id", "text", "outline.*")
         )
-        outlines = suspects.drop("text").join(shared, "doc_id")
 
-        pairs = connecting_pairs(outlines.select("*", F.inline("buckets")), *limits)
-        groups = connected_components(stage_links(pairs))
+        pairs = connecting_pairs(shared.select("doc_id", F.inline("buckets")), suspects, *limits)
+        pairs = pairs.union(hub_pairs(shared)).distinct()
+        groups = connected_components(stage_shuffled(_verified(pairs, suspects, similarity)))
 
-        members = _second_pass_members(suspects, shared, groups, similarity)
-        bridges = stage_links(remaining_pairs(members, *limits))
+        contenders = stage_shuffled(_contenders(shared, groups))
+        shareable = _shareable(contenders, suspects, similarity.shingle_words)
+        sized = join_back(contenders.join(suspects, "doc_id"), shareable, ["class_id"])
+        members = stage_shuffled(_linkable_members(sized, similarity.threshold))
+        pairs = remaining_pairs(members, suspects, *limits)
+        bridges = stage_shuffled(_verified(pairs, suspects, similarity))
         return stored(connected_components(bridges.union(groups)), "near-duplicate-links")
 
 
@@ -160,7 +185,8 @@ def near_duplicate_classes(
     Two documents are linked if their whole texts reach the threshold, directly or through others.
     Words are split at white space and compared in lower case. A text with fewer words than a
     shingle matches only the same words, and all null, empty and blank texts form one class.
-    Repeated rows are returned as often as they came. A row with a null id has a null class.
+    Repeated rows are returned as often as they came. A row with a null id has a null class. Other
+    columns are ignored, and an empty table gives no rows.
     """
     texts = id_and_text(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("bigint"))
     sketch = map_chunks(
@@ -189,7 +215,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each class of ``near_duplicate_classes``, unchanged: that with the smallest id.
 
-    Of rows that repeat that id one stays. Rows with a null id all stay.
+    Rows that share an id stay or go together, but only one of each text stays. Rows with a null id
+    all stay.
     """
     exceptions = (
         near_duplicate_classes(docs, similarity, id_col, text_col)
@@ -202,5 +229,5 @@ def drop_near_duplicates(
     def compared_with(ids: DataFrame, how: str) -> DataFrame:
         return docs.join(lookup_side(ids), docs[id_col] == ids["doc_id"], how)
 
-    repeated = compared_with(exceptions.where("leads"), "left_semi").dropDuplicates([id_col])
-    return compared_with(exceptions, "left_anti").union(repeated)
+    repeated = compared_with(exceptions.where("leads"), "left_semi")
+    return compared_with(exceptions, "left_anti").union(repeated.dropDuplicates([id_col, text_col]))

@@ -80,6 +80,12 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """What the tasks of this one-process session have written to shuffles so far."""
+    executor = spark._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    return executor.metricRegistry().counter("shuffleBytesWritten").getCount()
+
+
 def assert_built_in_only(rows: DataFrame) -> None:
     """Require a plan without Python and without a join of everything with everything."""
     plan = plan_of(rows)

@@ -9,9 +9,16 @@ from random import Random
 import pyarrow as pa
 import pytest
 
+from cropledger.llm import near_duplicates
 from cropledger.llm.bag_minhash import Bags, parity_bitmaps, signatures, weighted_jaccard
-from cropledger.llm.bucket_tiles import connecting_pairs, rare_shingle_buckets, remaining_pairs
-from cropledger.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
+from cropledger.llm.bucket_tiles import connecting_pairs, remaining_pairs
+from cropledger.llm.frames import stored
+from cropledger.llm.near_duplicates import (
+    Similarity,
+    drop_near_duplicates,
+    near_duplicate_classes,
+    shareable_counts,
+)
 from cropledger.llm.queries import duplicate_classes, read_table
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -19,6 +26,7 @@ from tests.llm.corpora import (
     documents,
     edited,
     prose,
+    shuffled_bytes,
     tuples,
     with_clashes,
 )
@@ -104,23 +112,55 @@ def test_a_pair_exactly_at_the_threshold_is_linked(spark):
 
 
 def test_a_huge_group_of_near_copies_costs_few_pairs(spark):
-    members = spark.range(3000).selectExpr(
-        "id AS doc_id", "explode(sequence(1L, 8L)) AS bucket", "3000 AS bucket_size", "50L AS size"
-    )
-    members = members.selectExpr("*", "unhex(repeat('00', 32)) AS bitmap")
-    assert 2999 <= connecting_pairs(members, 0.8, 100).count() <= 3 * 3000
+    ids = spark.range(3000).toDF("doc_id")
+    members = ids.selectExpr("*", "explode(sequence(1L, 8L)) AS bucket", "3000 AS bucket_size")
+    outlines = ids.selectExpr("*", "50L AS size", "unhex(repeat('00', 32)) AS bitmap")
+    assert 2999 <= connecting_pairs(members, outlines, 0.8, 100).count() <= 3 * 3000
     labelled = members.selectExpr("*", "if(doc_id = 7, 7, 0) AS class_id", "true AS can_be_smaller")
-    assert remaining_pairs(labelled, 0.8, 100).count() == 2999
+    assert remaining_pairs(labelled, outlines, 0.8, 100).count() == 2999
 
 
-def test_a_shared_passage_alone_puts_no_document_into_a_bucket(spark):
-    own = "sequence(1000 * id, 1000 * id + CASE id WHEN 1 THEN 5 WHEN 2 THEN 15 ELSE 25 END)"
-    docs = spark.range(1, 500).selectExpr(
-        "id AS doc_id", "id AS class_id", f"concat(sequence(1L, 80L), {own}) AS occurrences"
+def test_only_what_another_class_has_too_is_shareable(spark):
+    docs = spark.sql(
+        """VALUES (1, array(1, 2, 3, 4)), (1, array(1, 2, 4, 5)), (2, array(1, 5, 6)), (3, array(7))
+           AS t(class_id, occurrences)"""
     )
-    buckets = rare_shingle_buckets(docs.selectExpr("*", "size(occurrences) AS size"), 0.8)
-    kinds = buckets.selectExpr("doc_id", "array_max(buckets.can_be_smaller)")
-    assert tuples(kinds) == [(1, True), (2, False)]
+    assert tuples(shareable_counts(docs)) == [(1, 2), (2, 2), (3, 0)]
+
+
+def test_neither_a_shared_passage_nor_a_much_edited_original_is_searched_pair_by_pair(
+    spark, monkeypatch
+):
+    def count_and_propose(members, *arguments):
+        searched.extend(tuples(members.where("can_be_smaller").select("doc_id").distinct()))
+        return remaining_pairs(members, *arguments)
+
+    random, searched = Random(16), []
+    monkeypatch.setattr(near_duplicates, "remaining_pairs", count_and_propose)
+    original, passage = prose(random, 200), prose(random, 100)
+    texts = [edited(random, original, 4) for _ in range(600)] + [original]
+    texts += [f"{passage} {prose(random, random.randint(18, 40))}" for _ in range(600)]
+    classes = tuples(near_duplicate_classes(documents(spark, enumerate(texts))))
+    assert classes == [(doc_id, doc_id * (doc_id > 600)) for doc_id in range(1201)]
+    assert not searched
+
+
+def test_what_a_group_shuffles_per_member_is_level_in_its_size_and_linear_in_their_length(
+    spark, no_broadcasts
+):
+    def bytes_per_member(n_copies: int, n_words: int) -> float:
+        random = Random(n_copies)
+        original = prose(random, n_words)
+        texts = [edited(random, original, 1) for _ in range(n_copies)]
+        texts += [edited(random, original, n_words // 22) for _ in range(5)]
+        docs = stored(documents(spark, enumerate(texts)), "copies")
+        before = shuffled_bytes(spark)
+        assert near_duplicate_classes(docs).where("class_id = 0").count() == n_copies
+        return (shuffled_bytes(spark) - before) / n_copies
+
+    usual = bytes_per_member(1900, 250)
+    assert bytes_per_member(2600, 250) == pytest.approx(usual, rel=0.15)
+    assert bytes_per_member(1900, 1000) < 4 * usual
 
 
 def test_one_row_of_each_class_stays_unchanged(spark):
@@ -129,8 +169,9 @@ def test_one_row_of_each_class_stays_unchanged(spark):
     rows = [(5, text), (5, text), (6, edited(random, text, 1)), (7, other), (None, text)]
     rows += [(8, None), (9, ""), (10, long_text), (11, edited(random, long_text, 500))]
     rows += [(12, long_text[:300_000] + prose(random, 100_000)), (None, text)]
+    rows += [(7, prose(random, 50))]
     kept = drop_near_duplicates(with_clashes(documents(spark, rows)))
-    assert [row[0] for row in tuples(kept.select("doc_id"))] == [None, None, 5, 7, 8, 10, 12]
+    assert [row[0] for row in tuples(kept.select("doc_id"))] == [None, None, 5, 7, 7, 8, 10, 12]
     assert_clashes_survive(kept)
 
 
