@@ -93,17 +93,20 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
 def assemble_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
     """One row per sequence: its ``ids``, padded to ``window``, its ``doc_ids`` and ``lengths``.
 
-    The lengths tell a trainer where attention has to stop.
+    The lengths tell a trainer where attention has to stop. A sequence whose length is a power of
+    two already has a shape that batches well, and is not padded.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     padding = F.lit(pad_id.to_bytes(ID_BYTES, "little"))
+    is_power_of_two = F.expr("bit_count(aggregate(parts.length, 0L, (sum, n) -> sum + n)) = 1")
+    padded = F.when(is_power_of_two, joined).otherwise(F.rpad(joined, window * ID_BYTES, padding))
     return (
         placed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.rpad(joined, window * ID_BYTES, padding).alias("ids"),
+            padded.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
         )
