@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,21 @@ _LEAN_SETTINGS = {
 }
 
 
-def limit_off_heap_buffers(spark: SparkSession) -> None:
-    """Keep long texts from piling up outside the JVM's heap. The session's own settings stay."""
-    for name, value in _LEAN_SETTINGS.items():
-        if not any(spark.conf.get(key, None) for key in (name, f"spark.hadoop.{name}")):
-            spark.conf.set(name, value)
+@contextmanager
+def lean_buffers(spark: SparkSession) -> Iterator[None]:
+    """Keep long texts from piling up outside the JVM's heap during the actions in the block.
+
+    Settings that the session has of its own are respected, and afterwards it is as it was.
+    """
+    given = spark.conf.getAll
+    unset = [name for name in _LEAN_SETTINGS if not {name, f"spark.hadoop.{name}"} & given.keys()]
+    try:
+        for name in unset:
+            spark.conf.set(name, _LEAN_SETTINGS[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:

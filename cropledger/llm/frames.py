@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,11 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from cropledger.execution import BROADCAST_LIMIT_BYTES, source_bytes
+from cropledger.sources.filesystem import FileSystem
 from cropledger.sources.scratch import scratch_folder
 
 _FILE_BYTES = 16 << 20
 _FEWEST_FILES = 24
 
+_collected_folders: ContextVar[list[str]] = ContextVar("collected_folders")
+
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Just ``doc_id`` and ``text``, so that no other column can clash; a null text is empty."""
@@ -77,15 +82,38 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     The table outlives any executor and stays after the call, since results are read from it.
     """
     folder = scratch_folder(rows.sparkSession, purpose)
+    _collected_folders.get([]).append(folder)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+class WorkingTables:
+    """The tables that operators have ``stored`` for a caller, who frees them when done."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self.folders: list[str] = []
+
+    @contextmanager
+    def collecting(self) -> Iterator[None]:
+        """Take note of the tables that this thread stores in the block."""
+        token = _collected_folders.set(self.folders)
+        try:
+            yield
+        finally:
+            _collected_folders.reset(token)
+
+    def free(self) -> None:
+        """Delete them. DataFrames that read from them are then no longer usable."""
+        while self.folders:
+            folder = self.folders.pop()
+            FileSystem(self._spark, folder).remove(folder)
+
+
 def lookup_side(table: DataFrame) -> DataFrame:
     """Prepare a stored table of narrow rows for a join with documents.
 
-    It is broadcast if its files are small. Beyond that each partition hashes its share of it, so
-    that texts are shuffled but never sorted.
+    It is broadcast if its files are small. Beyond that it is a sort-merge join, which can spill.
     """
     is_small = source_bytes(table) <= BROADCAST_LIMIT_BYTES
-    return table.hint("broadcast" if is_small else "shuffle_hash")
+    return table.hint("broadcast" if is_small else "merge")

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropledger.execution import spread
-from cropledger.llm.batches import limit_off_heap_buffers
 from cropledger.llm.decontamination import find_leaks
 from cropledger.llm.frames import literal_table, or_empty
 from cropledger.llm.language_id import LanguageProfiles, language_of, learn_profiles
@@ -46,14 +45,8 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{table}.parquet")
 
 
-def prepared(docs: DataFrame) -> DataFrame:
-    """Ready documents for costly work: on all cores, and with small buffers."""
-    limit_off_heap_buffers(docs.sparkSession)
-    return spread(docs)
-
-
 def _documents(spark: SparkSession, folder: str, *more_columns: str) -> DataFrame:
-    return prepared(read_table(spark, folder, "documents").select("doc_id", "text", *more_columns))
+    return spread(read_table(spark, folder, "documents").select("doc_id", "text", *more_columns))
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,7 +148,10 @@ def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, whether it holds benchmark items, how many, and the most complete one."""
+    """Per document, whether it holds benchmark items, how many, and the most complete one.
+
+    Of equally complete items, that with the greatest id is named.
+    """
     docs = _documents(spark, folder)
     leaks = find_leaks(docs, read_table(spark, folder, "benchmark"))
     per_document = leaks.groupBy("doc_id").agg(

@@ -6,6 +6,7 @@ import zlib
 from itertools import accumulate
 from random import Random
 
+import pytest
 from pyspark import TaskContext
 
 import corpus_pipeline
@@ -58,7 +59,9 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, tmp_path):
 def test_sequences_hold_exactly_the_pieces_of_the_layout(spark, small_folder):
     pieces = []
     for row in corpus_pipeline.run_to_sequences(spark, small_folder).collect():
-        assert len(row.ids) == 4 * 2048 and not any(row.ids[4 * sum(row.lengths) :])
+        filled = sum(row.lengths)
+        assert len(row.ids) == 4 * (filled if filled.bit_count() == 1 else 2048)
+        assert not any(row.ids[4 * filled :])
         for doc_id, length, end in zip(row.doc_ids, row.lengths, accumulate(row.lengths)):
             pieces.append((doc_id, length, zlib.crc32(row.ids[4 * (end - length) : 4 * end])))
     layout = corpus_pipeline.run(spark, small_folder).select("doc_id", "length", "ids_crc32")
@@ -86,3 +89,39 @@ def test_bytes_that_are_not_utf8_stop_no_stage(spark, small_folder):
 
 def test_empty_tables_pass_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, {}, [])).count() == 0
+
+
+def test_a_stopped_run_resumes_and_frees_what_it_has_superseded(
+    spark, small_folder, tmp_path, monkeypatch
+):
+    def watched(name: str, stage):
+        def apply(*arguments, **named):
+            seen.append((name, sorted(path.name.split("-")[0] for path in space.glob("*"))))
+            if len(seen) == 4:
+                raise OSError("stopped")
+            return stage(*arguments, **named)
+
+        return name, apply
+
+    expected, journal = tuples(corpus_pipeline.run(spark, small_folder)), str(tmp_path / "journal")
+    seen, space, settings = [], tmp_path / "space", spark.conf.getAll
+    monkeypatch.setattr("cropledger.sources.scratch._shared_folder", lambda _: str(space))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*s) for s in corpus_pipeline.STAGES])
+    with pytest.raises(OSError, match="stopped"):
+        corpus_pipeline.run(spark, small_folder, journal)
+    assert tuples(corpus_pipeline.run(spark, small_folder, journal)) == expected
+    assert seen == [
+        ("language_id", []),
+        ("line_dedup", ["language_id"]),
+        ("near_dedup", ["line_dedup"]),
+        *[("decontamination", ["near_dedup"])] * 2,
+        ("packing", ["decontamination", "near_dedup"]),
+    ]
+    assert spark.conf.getAll == settings and "parquet.hadoop.vectored.io.enabled" not in settings
+    with pytest.raises(ValueError, match="has the stages"):
+        corpus_pipeline.run_to_sequences(spark, small_folder, journal)
+
+
+def test_documents_without_labels_lose_only_texts_without_a_letter(spark, small_folder):
+    docs = table(spark, [(1, "ελληνικό"), (2, "12345"), (3, None)], "doc_id bigint, text string")
+    assert tuples(corpus_pipeline.filter_languages(spark, docs, small_folder)) == [(1, "ελληνικό")]
