@@ -9,29 +9,38 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cropledger.execution import spread
+from cropledger.llm.batches import lean_buffers
 from cropledger.llm.decontamination import drop_contaminated
-from cropledger.llm.frames import stored, unused_name
+from cropledger.llm.frames import unused_name
 from cropledger.llm.language_id import keep_known_languages
 from cropledger.llm.line_dedup import dedup_lines
 from cropledger.llm.near_duplicates import drop_near_duplicates
 from cropledger.llm.queries import (
     packing_layout,
-    prepared,
     profiles_from_training_fold,
     read_table,
     training_sequences,
 )
+from cropledger.llm.stages import run_stages
 from cropledger.session import build_session
+from cropledger.sources.scratch import scratch_folder
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or resemble none of the labelled languages."""
-    docs = prepared(docs)
-    return keep_known_languages(docs, profiles_from_training_fold(docs))
+    """Drop texts that are null, have no letter, or resemble none of the labelled languages.
+
+    If ``lang`` is missing or all null, no language is learnt and all texts with a letter stay.
+    """
+    docs = spread(docs)
+    labelled = docs if "lang" in docs.columns else docs.withColumn("lang", F.expr("string(NULL)"))
+    with lean_buffers(spark):
+        return keep_known_languages(docs, profiles_from_training_fold(labelled))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,22 +50,26 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     changes = {"text": text}
     if "n_chars" in docs.columns:
         changes["n_chars"] = F.when(is_cut, F.length(text)).otherwise(F.col("n_chars"))
-    return dedup_lines(prepared(docs), output_col=name).withColumns(changes).drop(name)
+    with lean_buffers(spark):
+        return dedup_lines(spread(docs), output_col=name).withColumns(changes).drop(name)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of copies; texts without a word are one group."""
-    return drop_near_duplicates(prepared(docs))
+    with lean_buffers(spark):
+        return drop_near_duplicates(spread(docs))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item; null and empty texts stay."""
-    return drop_contaminated(prepared(docs), read_table(spark, sf_dir, "benchmark"))
+    with lean_buffers(spark):
+        return drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every token in a sequence, one row per piece; a null or empty text is one token."""
-    return packing_layout(prepared(docs))
+    with lean_buffers(spark):
+        return packing_layout(spread(docs))
 
 
 STAGES = [
@@ -68,21 +81,30 @@ STAGES = [
 ]
 
 
-def _apply(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in stages:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+def _apply(
+    stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str, journal: str | None
+) -> DataFrame:
+    bound = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in stages]
+    journal = journal or scratch_folder(spark, "journal")
+    with lean_buffers(spark):
+        return run_stages(read_table(spark, sf_dir, "documents"), bound, journal, str(sf_dir))
+
+
+def run(spark: SparkSession, sf_dir: str, journal: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, storing each one's result for the next to read.
+
+    A run that is given the ``journal`` folder of a stopped one skips the stages finished there.
+    """
+    return _apply(STAGES, spark, sf_dir, journal)
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each one's result for the next to read."""
-    return _apply(STAGES, spark, sf_dir)
+def _pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return training_sequences(spread(docs))
 
 
-def run_to_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run_to_sequences(spark: SparkSession, sf_dir: str, journal: str | None = None) -> DataFrame:
     """Like ``run``, but end with what a trainer reads: one row of token ids per sequence."""
-    return training_sequences(prepared(_apply(STAGES[:-1], spark, sf_dir)))
+    return _apply([*STAGES[:-1], ("sequences", _pack_sequences)], spark, sf_dir, journal)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -93,9 +115,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument(
         "--sequences", action="store_true", help="write the token ids, not the layout of the pieces"
     )
+    parser.add_argument("--journal", help="shared folder by which a stopped run can be resumed")
     arguments = parser.parse_args(argv)
     job = run_to_sequences if arguments.sequences else run
-    job(build_session(), arguments.folder).write.parquet(arguments.output)
+    job(build_session(), arguments.folder, arguments.journal).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
