@@ -21,6 +21,8 @@ from cropledger.llm.line_dedup import dedup_lines
 from cropledger.llm.near_duplicates import near_duplicate_classes
 from cropledger.llm.packing import WINDOW, assemble_sequences, place_pieces
 from cropledger.llm.quality import clean_lines, is_thin, text_statistics
+from cropledger.llm.secret_examples import made_up_findings
+from cropledger.llm.secret_scan import SecretModel, find_secrets, train_secret_model
 from cropledger.llm.sharding import assign_shards
 from cropledger.llm.tokenizing import Vocabulary, cut_into_pieces
 from cropledger.llm.url_filter import ALLOW, BLOCK, judge_urls
@@ -55,6 +57,18 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_urls(read_table(spark, folder, "pages"), rules).drop("url")
 
 
+def secrets_in_documents(
+    spark: SparkSession, folder: str, model: SecretModel | None = None
+) -> DataFrame:
+    """Position, length and score of every secret in the documents, whose source is their path.
+
+    Without a ``model``, one is trained on ``made_up_findings``.
+    """
+    model = model or train_secret_model(made_up_findings(spark))
+    docs = _documents(spark, folder, "source")
+    return find_secrets(docs, model, path_col="source").drop("text_hash")
+
+
 def _listed(labels: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
 

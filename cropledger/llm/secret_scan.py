@@ -6,35 +6,47 @@ a scan consists of built-in functions alone and a model is plain text that can b
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from string import ascii_lowercase, ascii_uppercase, digits
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cropledger.execution import cached, computed_once
 from cropledger.llm.frames import ascii_lower, lookup_side, or_empty, stored, unused_name
+from cropledger.sources.filesystem import FileSystem
 
 MAX_TRAINING_ROWS = 100_000
 CONTEXT_CHARS = 40
 
-# Either a long run of key characters that is not just a word, or any value that is assigned to a
-# name with "=", or with ":" if it is quoted or holds a digit.
+# A long run of key characters that is not just a word.
 _KEY_CHARACTER = r"[A-Za-z0-9+/_-]"
 _LONG_TOKEN = (
     rf"(?<!{_KEY_CHARACTER})(?={_KEY_CHARACTER}{{16}})(?![A-Z]?[a-z]++(?!{_KEY_CHARACTER}))"
     rf"{_KEY_CHARACTER}++(?:\.{_KEY_CHARACTER}{{16,}}+){{0,4}}(?:={{1,2}}+(?![\w\"']))?"
 )
+_PASSWORD = "pass|passwd|password|passphrase|pwd"
+# Whatever stands in quotes after a name for a password, spaces included.
+_QUOTED_PASSWORD = (
+    rf"""(?<=["'])(?<=(?i:{_PASSWORD})["']?\s{{0,8}}[:=][=>]?\s{{0,8}}["'])"""
+    r"""[^"'\n]{6,200}+(?=["'])"""
+)
+# The password between user and host in an address.
+_LOGIN = r"(?<=:)(?<=://[^\s/:@]{0,64}:)[^\s/@]{2,}+(?=@)"
+# A value after "=" or "=>", after ":" if it is quoted or holds a digit, or after a secret's option.
 _ASSIGNED_VALUE = (
-    r"""(?:(?<==\s?["']?)|(?<=:\s?["'])|(?<=:\s)(?=\S{0,40}[0-9]))[^\s"'=][^\s"',;]{5,}+"""
+    r"""(?<![.,!?]\s)(?=[^\s"'=>][^\s"',;]{5})"""
+    r"""(?:(?<==>?\s{0,8}["']?)|(?<=:\s{0,8}["'])|(?<=:\s)(?=\S{0,40}[0-9])"""
+    rf"""|(?<=-(?:{_PASSWORD}|secret|token|key)\s["']?))(?![a-z+]++://)[^\s"',;]++"""
 )
-_CANDIDATE = rf"(?<![A-Za-z0-9])(?:{_ASSIGNED_VALUE}|{_LONG_TOKEN})"
+_CANDIDATE = rf"(?<![A-Za-z0-9])(?:{_QUOTED_PASSWORD}|{_LOGIN}|{_ASSIGNED_VALUE}|{_LONG_TOKEN})"
 
-# A candidate has at least six characters, so a context reaches over no more than so many others.
+# Candidates end six or more characters apart, so a context reaches over at most so many others.
 _NEIGHBOURS = CONTEXT_CHARS // 6 + 1
 
 # Words that identifiers, placeholders and paths are commonly made of.
@@ -53,8 +65,11 @@ COMMON_WORDS = tuple(
     """.split()
 )
 
+# How the keys of some widely used services, and signed web tokens, start.
+KEY_PREFIXES = "AIza", "AKIA", "eyJ", "ghp_", "gho_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-"
+
 _NEAR = r"[^\n]{0,12}$"
-_SECRET_WORDS = "(?i)(secret|token|key|passw|pwd|credential|bearer|auth)"
+_SECRET_WORDS = rf"(?i)({_PASSWORD}|secret|token|key|credentials?|bearer|auth)(?-i:(?![a-z]))"
 _HARMLESS_WORDS = r"(?i)(sha\d|md5|commit|checksum|digest|hash|etag|uuid|[\W_]id\b|version|public)"
 _SAMPLE_WORDS = "(?i)(example|sample|dummy|placeholder|fake)"
 _SAMPLE_PATH = r"(?i)(test|example|sample|fixture|docs?/|readme|\.md$|lock)"
@@ -68,6 +83,16 @@ class SecretModel:
     dictionary: tuple[str, ...]
     trees: tuple[str, ...]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new JSON file, so that scans need not train it again."""
+        FileSystem(spark, path).create_text(path, json.dumps(asdict(self)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SecretModel:
+        """Read a saved model. Its trees run as SQL, so trust the file as you would code."""
+        fields = json.loads(FileSystem(spark, path).read_text(path))
+        return cls(tuple(fields["dictionary"]), tuple(fields["trees"]))
+
 
 def find_candidates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = None
@@ -76,7 +101,8 @@ def find_candidates(
 
     The columns are ``doc_id``, ``text_hash``, ``path``, ``start`` in code points from 0, the
     ``candidate``, and the text just ``before`` and ``after`` it. A null or empty text has none, a
-    missing path is empty, and rows equal in id, path and text are reported once.
+    missing path is empty, and rows equal in id, path and text are reported once. Texts of any
+    length are searched whole, other columns are ignored, and an empty table gives no rows.
     """
     path = or_empty(docs[path_col]) if path_col else F.lit("")
     texts = docs.select(
@@ -139,7 +165,14 @@ def _features(dictionary: tuple[str, ...]) -> dict[str, Column]:
         "secret_word_before": before.rlike(_SECRET_WORDS + _NEAR),
         "harmless_word_before": before.rlike(_HARMLESS_WORDS + _NEAR),
         "sample_word_near": F.concat_ws(" ", before, after).rlike(_SAMPLE_WORDS),
-        "assigned": before.rlike(r"""[=:]\s?["']?$"""),
+        "assigned": before.rlike(r"""[=:>]\s*["']?$"""),
+        "quoted": before.rlike("""["']$"""),
+        "password_word_before": before.rlike(rf"(?i:{_PASSWORD})\W*$"),
+        "key_prefix": candidate.rlike(f"^({'|'.join(KEY_PREFIXES)})"),
+        "code_marks": candidate.rlike(r"^[$%<{]|[(\[]|^[A-Za-z_]+\.[a-z_.]+$"),
+        "in_address": before.rlike(r"[/?&][^\s\"']*$|\w\.$"),
+        "login_in_address": before.rlike(r"://[^\s/]*:$") & after.startswith("@"),
+        "encoded_data": before.endswith("base64,") | candidate.rlike(r"^sha\d+-"),
     }
     return {name: value.cast("double").alias(name) for name, value in features.items()}
 
@@ -153,6 +186,41 @@ def _tree_sql(nodes: Iterator[re.Match], names: list[str]) -> str:
     return f"if({test}, {_tree_sql(nodes, names)}, {_tree_sql(nodes, names)})"
 
 
+def feature_vector(dictionary: tuple[str, ...]) -> Column:
+    """The features of a finding as MLlib takes them."""
+    return array_to_vector(F.array(*_features(dictionary).values())).alias("features")
+
+
+def fit_forest(
+    findings: DataFrame, dictionary: tuple[str, ...], n_trees: int, max_depth: int, max_rows: int
+) -> RandomForestClassificationModel:
+    """The MLlib forest behind ``train_secret_model``."""
+    sample = (
+        findings.where("is_secret IS NOT NULL")
+        .orderBy(F.xxhash64("candidate", "before", "after", "path", "is_secret"))
+        .limit(max_rows)
+        .select(feature_vector(dictionary), F.col("is_secret").cast("double").alias("label"))
+    )
+    with cached(sample) as cases:
+        if cases.select("label").distinct().count() < 2:
+            raise ValueError("training needs both real secrets and false alarms")
+        return RandomForestClassifier(
+            numTrees=n_trees,
+            maxDepth=max_depth,
+            minInstancesPerNode=3,
+            featureSubsetStrategy="onethird",
+            seed=0,
+        ).fit(cases)
+
+
+def as_sql(forest: RandomForestClassificationModel, dictionary: tuple[str, ...]) -> SecretModel:
+    """Write out the trees of a forest that was fitted with ``dictionary``."""
+    node = r"If \(feature (?P<feature>\d+) <= (?P<limit>\S+)\)|Predict: (?P<vote>\S+)"
+    trees = (re.finditer(node, tree.toDebugString) for tree in forest.trees)
+    names = list(_features(dictionary))
+    return SecretModel(dictionary, tuple(_tree_sql(nodes, names) for nodes in trees))
+
+
 def train_secret_model(
     findings: DataFrame,
     dictionary: Iterable[str] = COMMON_WORDS,
@@ -166,25 +234,7 @@ def train_secret_model(
     null texts count as empty. Raises unless both real secrets and false alarms remain.
     """
     dictionary = tuple(sorted({word.lower() for word in dictionary}))
-    features = _features(dictionary)
-    sample = (
-        findings.where("is_secret IS NOT NULL")
-        .orderBy(F.xxhash64("candidate", "before", "after", "path", "is_secret"))
-        .limit(max_rows)
-        .select(
-            array_to_vector(F.array(*features.values())).alias("features"),
-            F.col("is_secret").cast("double").alias("label"),
-        )
-    )
-    with cached(sample) as cases:
-        if cases.select("label").distinct().count() < 2:
-            raise ValueError("training needs both real secrets and false alarms")
-        forest = RandomForestClassifier(
-            numTrees=n_trees, maxDepth=max_depth, minInstancesPerNode=3, seed=0
-        ).fit(cases)
-    node = r"If \(feature (?P<feature>\d+) <= (?P<limit>\S+)\)|Predict: (?P<vote>\S+)"
-    trees = (re.finditer(node, tree.toDebugString) for tree in forest.trees)
-    return SecretModel(dictionary, tuple(_tree_sql(nodes, list(features)) for nodes in trees))
+    return as_sql(fit_forest(findings, dictionary, n_trees, max_depth, max_rows), dictionary)
 
 
 def score_candidates(candidates: DataFrame, model: SecretModel) -> DataFrame:

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import re
 from random import Random
 from string import ascii_letters, digits
 
 import pytest
 from pyspark.sql import functions as F
 
+from cropledger.llm.queries import read_table, secrets_in_documents
+from cropledger.llm.secret_examples import made_up_findings
 from cropledger.llm.secret_scan import (
     COMMON_WORDS,
+    SecretModel,
+    as_sql,
+    feature_vector,
     find_candidates,
     find_secrets,
+    fit_forest,
     redact_secrets,
     score_candidates,
     train_secret_model,
@@ -25,6 +32,7 @@ from tests.llm.corpora import (
     tuples,
     with_clashes,
 )
+from tests.llm.secret_cases import HARMLESS, WITH_A_SECRET
 
 FINDINGS = "candidate string, before string, after string, path string, is_secret boolean"
 KEY = "q7Zt2LmX9vB4nR8kW1sYc5Hd"
@@ -112,3 +120,43 @@ def test_context_reaches_across_neighbouring_candidates(spark):
     for row in found:
         text, stop = texts[row.doc_id], row.start + len(row.candidate)
         assert (row.before, row.after) == (text[: row.start][-40:], text[stop : stop + 40])
+
+
+@pytest.fixture(scope="module")
+def default_model(spark):
+    return train_secret_model(made_up_findings(spark))
+
+
+def test_every_tree_votes_in_sql_as_it_does_in_mllib(spark):
+    forest = fit_forest(made_up_findings(spark, 1000), COMMON_WORDS, 5, 8, 2000)
+    unseen = made_up_findings(spark, 400, seed=1).withColumn("vector", feature_vector(COMMON_WORDS))
+    unseen = spark.createDataFrame(unseen.collect())
+    for tree, sql in zip(forest.trees, as_sql(forest, COMMON_WORDS).trees, strict=True):
+        votes = score_candidates(unseen, SecretModel(COMMON_WORDS, (sql,))).collect()
+        assert [row.score for row in votes] == [tree.predict(row.vector) for row in votes]
+
+
+def test_hand_written_lines_are_judged_with_high_precision_and_recall(spark, default_model):
+    marks = (re.search("«(.*)»", line) for line in WITH_A_SECRET)
+    secrets = {(number, mark.start(), len(mark[1])) for number, mark in enumerate(marks)}
+    lines = [re.sub("[«»]", "", line) for line in WITH_A_SECRET + HARMLESS]
+    found = find_secrets(documents(spark, enumerate(lines)), default_model)
+    found = set(tuples(found.select("doc_id", "start", "length")))
+    mistakes = [lines[n][start : start + length] for n, start, length in sorted(found ^ secrets)]
+    assert len(found & secrets) >= 0.9 * max(len(found), len(secrets)), mistakes
+
+
+def test_a_saved_model_loads_as_it_was(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model.json"))
+    assert SecretModel.load(spark, str(tmp_path / "model.json")) == model
+
+
+def test_the_query_finds_the_assigned_tokens_and_nothing_else(spark, data_dir, default_model):
+    folder = str(data_dir / "sf0.01")
+    expected = [
+        (row.doc_id, token.start(1), 40)
+        for row in read_table(spark, folder, "documents").collect()
+        for token in re.finditer(r'(?i)token = "([0-9a-f]{40})"', row.text or "")
+    ]
+    found = secrets_in_documents(spark, folder, default_model).select("doc_id", "start", "length")
+    assert expected and tuples(found) == sorted(expected)
