@@ -2,12 +2,15 @@
 
 Words are runs of anything but ASCII controls, spaces and punctuation, with A to Z in lower case. A
 block ends at a blank line or at a line that ends a sentence, so a wrapped notice stays in one.
+Blocks and templates are compared as sets of pairs of neighbouring words, so prose that merely uses
+a notice's words here and there does not match it.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +26,7 @@ _BLOCK_END = r"\n(?:(?<=[.!?][\p{Punct} \t\r]{0,4}\n)|[ \t\r]*\n)"
 
 
 class Notice(NamedTuple):
-    """A wording and the license that it stands for."""
+    """A wording and the license that it stands for. Parts around ``...`` may lie apart."""
 
     label: str
     text: str
@@ -33,6 +36,12 @@ class Notice(NamedTuple):
         """The words of the text, read like those of documents."""
         return re.findall(_WORD, self.text.encode().lower().decode())
 
+    @property
+    def pairs(self) -> list[str]:
+        """Every two neighbouring words, in sorted order."""
+        parts = (self._replace(text=part).words for part in self.text.split("..."))
+        return [" ".join(sorted(pair)) for words in parts for pair in pairwise(words)]
+
 
 # Phrases that name a license beyond doubt if their words stand consecutively.
 PHRASES = (
@@ -51,6 +60,7 @@ TEMPLATES = (
         "software and associated documentation files, to deal in the Software without restriction",
     ),
     Notice("apache-2", "Licensed under the Apache License, Version 2.0"),
+    Notice("apache-2", "under the Apache 2.0 License"),
     Notice(
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are "
@@ -61,11 +71,11 @@ TEMPLATES = (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
         "without fee is hereby granted",
     ),
-    Notice("gpl-2", "GNU General Public License, version 2"),
-    Notice("gpl-3", "GNU General Public License, version 3"),
-    Notice("lgpl-2", "GNU Lesser General Public License, version 2.1"),
-    Notice("lgpl-3", "GNU Lesser General Public License, version 3"),
-    Notice("agpl-3", "GNU Affero General Public License, version 3"),
+    Notice("gpl-2", "GNU General Public License ... version 2"),
+    Notice("gpl-3", "GNU General Public License ... version 3"),
+    Notice("lgpl-2", "GNU Lesser General Public License ... version 2.1"),
+    Notice("lgpl-3", "GNU Lesser General Public License ... version 3"),
+    Notice("agpl-3", "GNU Affero General Public License ... version 3"),
     Notice("mpl-2", "subject to the terms of the Mozilla Public License, v. 2.0"),
     Notice("cc-by", "Licensed under CC BY 4.0"),
     Notice("cc-by", "Creative Commons Attribution 4.0 International License"),
@@ -97,9 +107,10 @@ def _outlines(
 ) -> DataFrame:
     """All that is needed of each text, so that it is split into words only once.
 
-    A block keeps just the words that some template has, since no other can add to an overlap.
+    A block keeps just the pairs that some template has, since no other can add to an overlap.
     """
     vocabulary = sorted({word for template in templates for word in template.words})
+    pairs = sorted({pair for template in templates for pair in template.pairs})
     split = F.split(ascii_lower("text"), _BLOCK_END)
     places = F.flatten(F.array(F.array(), *(_places(F.col("words"), phrase) for phrase in phrases)))
 
@@ -107,7 +118,11 @@ def _outlines(
         return F.regexp_extract_all(block, F.lit(_WORD), 0)
 
     def template_tokens(words: Column) -> Column:
-        return F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary)))
+        def with_next(word: Column, at: Column) -> Column:
+            pair = F.concat_ws(" ", F.sort_array(F.array(word, F.get(words, at + 1))))
+            return F.when(word.isin(vocabulary), pair)
+
+        return F.array_distinct(F.filter(F.transform(words, with_next), lambda p: p.isin(pairs)))
 
     return (
         texts.withColumn("text_hash", F.xxhash64("text"))
@@ -151,8 +166,9 @@ def scan_licenses(
 
     ``phrases`` lists ``start``, in words from 0, and ``label`` of every exact phrase. ``notices``
     lists ``block_no``, ``label`` and ``containment`` of every block that holds ``threshold`` of a
-    template's distinct words, in any order. Both are sorted, and empty for a null or empty text.
-    Rows that share an id, or have none, are each returned with the notices of their own text.
+    template's distinct word pairs. Both are sorted, and empty for a null or empty text. Rows that
+    share an id, or have none, are each returned with the notices of their own text. Texts of any
+    length are searched whole, other columns are ignored, and an empty table gives no rows.
     """
     outlines = _outlines(id_and_text(docs, id_col, text_col), templates, phrases)
     outlines = stored(outlines, "license-outlines")
@@ -163,7 +179,7 @@ def scan_licenses(
     label = F.get(F.lit([notice.label for notice in templates]).cast("array<string>"), "template")
     notice = F.struct("block_no", label.alias("label"), "containment")
     found = (
-        containment_join(blocks, [template.words for template in templates], threshold)
+        containment_join(blocks, [template.pairs for template in templates], threshold)
         .groupBy("found_in", "block_no")
         .agg(F.collect_set(F.struct("template", "shared", "containment")).alias("matches"))
         .select("found_in", "block_no", F.inline(_unexplained(F.col("matches"))))

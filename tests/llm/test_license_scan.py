@@ -58,7 +58,15 @@ def test_hand_worked_notices(spark):
         ("Licensed under CC BY-NC 4.0.", [(2, "cc-by-nc")], [(0, "cc-by-nc", 1.0)]),
         ("version 3 of the GNU Lesser\nGeneral Public License", [], [(0, "lgpl-3", 1.0)]),
         ("GNU General Public\n\nLicense version 3", [], []),
-        ("Licensed under the Apache 2.0 License", [], [(0, "apache-2", 0.875)]),
+        ("Licensed under the Apache 2.0 License", [], [(0, "apache-2", 1.0)]),
+        ("Under the Apache License, Version 2.0", [(2, "apache-2")], [(0, "apache-2", 6 / 7)]),
+        ("The MIT graduate was released under bail and lost the driving license.", [], []),
+        ("All seats are reserved, and the rights to the film are sold.", [], []),
+        (
+            "the GNU General Public License as published by the FSF, either version 3 of it",
+            [],
+            [(0, "gpl-3", 1.0)],
+        ),
         (
             "Licensed under the MIT License or the GNU General Public License version 2",
             [(1, "mit")],
