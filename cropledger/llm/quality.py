@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Mapping
 from types import MappingProxyType
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.execution import computed_once
-from cropledger.functions.text import trim_text
+from cropledger.functions.text import ASCII_SPACE, trim_text
 from cropledger.llm.batches import map_chunks
 from cropledger.llm.frames import or_empty, unused_name
+from cropledger.sources.scratch import staged_with_figures
 
 MAX_LOSS = 0.4
 
@@ -28,12 +30,12 @@ _BOILERPLATE_PHRASES = (
     "all rights reserved|privacy policy|cookie policy|uses? cookies|terms of (use|service)|"
     "enable javascript|subscribe to our|click here|lorem ipsum"
 )
+# What marks a footer in any language: a copyright or trademark sign, or a line that is one address.
+_FOOTER_MARKS = r"[©®™]|\([cC]\) ?\d{4}|^(https?://|www\.)\S+$"
 
 # Lines of more characters are taken for prose, even if they lack an end or mention cookies.
 _SHORT_LINE = 200
 
-_STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-
 LineRule = Callable[[Column], Column]
 
 
@@ -48,8 +50,31 @@ def is_navigation(line: Column) -> Column:
 
 
 def is_boilerplate(line: Column) -> Column:
-    """A short line with a stock phrase of footers and banners."""
-    return (F.length(line) <= _SHORT_LINE) & line.rlike(rf"(?i)\b({_BOILERPLATE_PHRASES})")
+    """A short line with the marks of a footer, or an English stock phrase of one."""
+    is_marked = line.rlike(_FOOTER_MARKS) | line.rlike(rf"(?i)\b({_BOILERPLATE_PHRASES})")
+    return (F.length(line) <= _SHORT_LINE) & is_marked
+
+
+def recurring_line_rule(
+    docs: DataFrame, min_texts: int = 10, rarest: int = 10_000, text_col: str = "text"
+) -> LineRule:
+    """A rule against the short lines that recur across ``docs``, whatever their language.
+
+    Such a line is in ``min_texts`` different texts and makes up one in ``rarest`` of all short
+    lines, so there are at most ``rarest`` of them. Remove near copies first, or theirs count too.
+    """
+    text = or_empty(docs[text_col])
+    counted = (
+        docs.select(F.xxhash64(text).alias("text"), F.explode(F.split(text, "\n")).alias("line"))
+        .withColumn("line", trim_text("line"))
+        .where(F.length("line").between(1, _SHORT_LINE))
+        .groupBy(F.xxhash64("line").alias("line"))
+        .agg(F.count_distinct("text").alias("n"))
+    )
+    with staged_with_figures(counted, total=F.sum("n")) as (counts, figures):
+        least = max(min_texts, (figures.total or 0) / rarest)
+        common = [line for line, _ in counts.where(F.col("n") >= least).collect()]
+    return lambda line: F.xxhash64(line).isin(common)
 
 
 def is_badly_punctuated(line: Column) -> Column:
@@ -79,7 +104,7 @@ def clean_lines(
     characters, and whether the document ``passed`` by losing at most ``max_loss``.
 
     Blank lines break no rule. A null, empty or blank text counts as wholly lost, and null becomes
-    empty. Rows are judged one by one, so repeated ones fare alike.
+    empty. Rows are judged one by one, so repeated ones fare alike and an empty table stays so.
     """
     lines, faults = unused_name(docs, "lines"), unused_name(docs, "faults")
 
@@ -118,27 +143,26 @@ def keep_clean_text(
     return passed.withColumn(text_col, F.col(name)["text"]).drop(name)
 
 
-def _repeated_words(words: list[bytes]) -> int:
-    windows = list(zip(words, words[1:], words[2:]))
-    counts = Counter(windows)
-    if len(counts) == len(windows):
-        return 0
-    starts = [at for at, window in enumerate(windows) if counts[window] > 1]
-    return 3 + sum(min(later - earlier, 3) for earlier, later in zip(starts, starts[1:]))
-
-
-def _measure(text: bytes) -> tuple[int, ...]:
-    """Unlike strings, bytes split and strip at ASCII white space alone."""
-    words = text.split()
-    lines = [line for line in text.split(b"\n") if line.strip()]
-    n_symbols = len(text) - len(text.translate(None, SYMBOLS.encode()))
-    word_chars = len(b"".join(words).decode(errors="replace"))
-    return len(words), word_chars, n_symbols, len(lines) - len(set(lines)), _repeated_words(words)
+def _numbered(*columns: np.ndarray) -> np.ndarray:
+    """Number the distinct rows of columns whose values are below 2 to the 31."""
+    numbers = columns[0]
+    for column in columns[1:]:
+        pairs = pa.array(numbers.astype(np.int64) << 32 | column)
+        numbers = pairs.dictionary_encode().indices.to_numpy()
+    return numbers
 
 
-def _measure_chunk(texts: pa.Array) -> pa.Array:
-    measured = map(_measure, texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
-    return pa.array(list(measured), pa.struct([(name, pa.int64()) for name in _STATISTICS]))
+def _repeated_words(texts: pa.Array) -> pa.Array:
+    """For all texts of a chunk at once, how many words lie in a run of three that recurs there."""
+    split = pc.ascii_split_whitespace(texts)
+    is_word = pc.binary_length(split.flatten()).to_numpy() > 0
+    words = split.flatten().dictionary_encode().indices.to_numpy()[is_word]
+    owners = split.value_parent_indices().to_numpy()[is_word]
+    starts = np.flatnonzero(owners[:-2] == owners[2:])
+    runs = _numbered(owners[starts], words[starts], words[starts + 1], words[starts + 2])
+    is_repeated = np.zeros(len(words), bool)
+    is_repeated[starts[np.bincount(runs)[runs] > 1, None] + np.arange(3)] = True
+    return pa.array(np.bincount(owners[is_repeated], minlength=len(texts)))
 
 
 def text_statistics(text: Column | str) -> Column:
@@ -148,7 +172,16 @@ def text_statistics(text: Column | str) -> Column:
     points. ``n_symbols`` counts ``SYMBOLS``, ``n_dup_lines`` the lines with a word that equal an
     earlier line, and ``n_repeat_words`` the words within runs of three that occur more than once.
     """
-    return map_chunks(_measure_chunk, ", ".join(f"{name} bigint" for name in _STATISTICS), text)
+    text = or_empty(text)
+    lines = F.filter(F.split(text, "\n"), lambda line: trim_text(line) != "")
+    counts = {
+        "n_words": _count(text, f"[^{ASCII_SPACE}]+"),
+        "word_chars": F.length(F.regexp_replace(text, f"[{ASCII_SPACE}]+", "")),
+        "n_symbols": _count(text, f"[{SYMBOLS}]"),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": map_chunks(_repeated_words, "bigint", text),
+    }
+    return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
 
 
 def is_thin(statistics: Column, min_words: int = 50, max_repeat_percent: int = 50) -> Column:

@@ -5,7 +5,14 @@ from __future__ import annotations
 import re
 from random import Random
 
-from cropledger.llm.quality import clean_lines, is_thin, keep_clean_text, text_statistics
+from cropledger.llm.quality import (
+    LINE_RULES,
+    clean_lines,
+    is_thin,
+    keep_clean_text,
+    recurring_line_rule,
+    text_statistics,
+)
 from cropledger.llm.queries import document_quality, read_table
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -25,6 +32,8 @@ LINES = {
     "Home | News | Sport | Contact.": "navigation",
     "» Skip to content": "navigation",
     "We use cookies to improve this site.": "boilerplate",
+    "© 2024 Beispiel GmbH. Alle Rechte vorbehalten.": "boilerplate",
+    "版权所有 (C) 2016 示例公司。": "boilerplate",
     "a heading without an end": "punctuation",
     "buy cheap pills " * 20: "punctuation",
     "Win### big$$$ now***.": "punctuation",
@@ -89,3 +98,30 @@ def test_query_agrees_with_the_quality_labels(spark, data_dir):
     assert not any(row.kept for row in rows if row.base_failed)
     agreements = [row.kept == row.quality for row in rows if not row.base_failed]
     assert sum(agreements) >= 0.98 * len(agreements) > 0
+
+
+def test_verdicts_follow_from_the_faults_of_the_lines(spark, tmp_path):
+    random = Random(19)
+    faults = LINES | {prose(random, 25): None for _ in range(25)}
+    texts = ["\n".join(random.choices(list(faults), k=random.randint(1, 9))) for _ in range(150)]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def is_kept(text: str) -> bool:
+        n_words, *_, n_repeated = counted(text)
+        sizes = [(len(line.strip()), faults[line]) for line in text.split("\n")]
+        lost, whole = sum(size for size, fault in sizes if fault), sum(size for size, _ in sizes)
+        return n_words >= 50 and 2 * n_repeated <= n_words and 10 * lost <= 4 * whole
+
+    verdicts = tuples(document_quality(spark, str(tmp_path)).select("doc_id", "kept"))
+    assert verdicts == list(enumerate(map(is_kept, texts)))
+    assert 20 < sum(kept for _, kept in verdicts) < 130
+
+
+def test_recurring_lines_go_in_any_language_but_copies_do_not_count(spark):
+    random, banner = Random(20), "Nous utilisons des témoins pour améliorer ce site."
+    bodies = [prose(random, 20) for _ in range(12)]
+    texts = [f"{body}\n {banner}" for body in bodies] + bodies[:1] * 30
+    docs = documents(spark, [*enumerate(texts), (99, None)])
+    rules = {**LINE_RULES, "recurring": recurring_line_rule(docs)}
+    assert tuples(keep_clean_text(docs, rules)) == list(enumerate(bodies + bodies[:1] * 30))
+    assert keep_clean_text(docs, {"none": recurring_line_rule(docs.limit(0))}).count() == 42
