@@ -12,7 +12,7 @@ from collections import Counter
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cropledger.llm.frames import literal, or_empty, unused_name
+from cropledger.llm.frames import literal, or_empty, shuffle_partitions, unused_name
 from cropledger.llm.slot_map import N_SLOTS, TOLERANCE, SlotMap, SlotMapHistory
 
 RECORD_OVERHEAD_BYTES = 16
@@ -36,6 +36,15 @@ def _first_positions(slot_map: SlotMap, slot_rows: list[int]) -> list[int]:
     return starts
 
 
+def _tasks(slot_map: SlotMap, slot_bytes: list[int], n_tasks: int) -> list[int]:
+    """The task of each slot, if tasks take equal stretches of the shards laid end to end."""
+    tasks, passed, total = [0] * len(slot_bytes), 0, sum(slot_bytes) + 1
+    for slot in sorted(range(len(slot_bytes)), key=slot_map.shards.__getitem__):
+        tasks[slot] = passed * n_tasks // total
+        passed += slot_bytes[slot]
+    return tasks
+
+
 def assign_shards(
     docs: DataFrame,
     map_folder: str,
@@ -73,24 +82,25 @@ def assign_shards(
         history.save(slot_map)
 
     first = F.get(literal(_first_positions(slot_map, slot_rows), "array<bigint>"), "virtual_slot")
-    within_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(record_hash))
-    return records.withColumns(
-        {
-            "shard": F.get(literal(slot_map.shards, "array<int>"), "virtual_slot"),
-            "position": first + within_slot - 1,
-            "map_version": F.lit(slot_map.version),
-        }
-    ).drop(record_hash)
+    n_tasks, task = shuffle_partitions(docs.sparkSession), unused_name(docs, "task")
+    by_slot = {"shard": slot_map.shards, task: _tasks(slot_map, slot_bytes, n_tasks)}
+    in_slot = Window.partitionBy(task, "shard", "virtual_slot").orderBy(record_hash)
+    return (
+        records.withColumns(
+            {name: F.get(literal(of, "array<int>"), "virtual_slot") for name, of in by_slot.items()}
+        )
+        .repartitionById(n_tasks, task)
+        .withColumn("position", first + F.row_number().over(in_slot) - 1)
+        .withColumn("map_version", F.lit(slot_map.version))
+        .drop(record_hash, task)
+    )
 
 
-def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Write the result of ``assign_shards`` to a new folder with one ``shard=N`` folder each.
+def write_shards(docs: DataFrame, folder: str, map_folder: str, n_shards: int, **options) -> None:
+    """Write what ``assign_shards`` gives to a new folder with one ``shard=N`` folder each.
 
-    Many tasks share a large shard. Read in name order, its files give its records by position.
+    The one shuffle that numbers the records also arranges them. Many tasks share a large shard, and
+    read in name order, its files give its records by position.
     """
-    (
-        assigned.repartitionByRange("shard", "position")
-        .sortWithinPartitions("shard", "position")
-        .write.partitionBy("shard")
-        .parquet(folder)
-    )
+    assigned = assign_shards(docs, map_folder, n_shards, **options)
+    assigned.sortWithinPartitions("shard", "position").write.partitionBy("shard").parquet(folder)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections import Counter, defaultdict
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
+from cropledger.llm.frames import stored
 from cropledger.llm.queries import read_table, shard_assignment
 from cropledger.llm.sharding import assign_shards, write_shards
 from cropledger.llm.slot_map import SlotMap, SlotMapHistory
@@ -18,6 +21,7 @@ from tests.llm.corpora import (
     assert_clashes_survive,
     documents,
     in_order,
+    shuffled_bytes,
     tuples,
     with_clashes,
 )
@@ -73,7 +77,7 @@ def test_copies_spread_and_maps_are_versioned(spark, tmp_path):
     for result, slot_map in (assigned, history.load(1)), (grown, history.load(2)):
         assert all(row.shard == slot_map.shards[row.virtual_slot] for row in result.collect())
 
-    write_shards(grown, str(tmp_path / "shards"))
+    write_shards(docs, str(tmp_path / "shards"), maps, 6)
     assert tuples(
         spark.read.parquet(str(tmp_path / "shards")).select(grown.columns)
     ) == tuples(grown)
@@ -104,3 +108,24 @@ def test_query_fills_forty_shards_evenly(spark, data_dir):
     totals = loads(*zip(*((row.shard, row.size) for row in rows)))
     limit = max(1.02 * totals.total() / 40, 1.1 * max(row.size for row in rows))
     assert sorted(totals) == list(range(40)) and max(totals.values()) <= limit
+
+
+def test_written_shards_match_dealing_the_records_one_by_one(spark, tmp_path):
+    def record_hash(doc_id: int, text: str) -> int:
+        seed = xxhash.xxh64_intdigest(struct.pack("<q", doc_id), 42)
+        return int.from_bytes(xxhash.xxh64_digest(text.encode(), seed), "big", signed=True)
+
+    random, maps = Random(22), str(tmp_path / "maps")
+    rows = [(n, random.randbytes(random.randint(500, 1500)).hex()) for n in range(-200, 200)]
+    docs = stored(documents(spark, rows), "records")
+    before = shuffled_bytes(spark)
+    write_shards(docs, str(tmp_path / "shards"), maps, 3, n_slots=64)
+    assert shuffled_bytes(spark) - before < 1.2 * sum(len(text) for _, text in rows)
+
+    history, expected, filled = SlotMapHistory(spark, maps), [], Counter()
+    shard_of = history.load(history.versions()[-1]).shards
+    for slot, _, doc_id in sorted((record_hash(*r) % 64, record_hash(*r), r[0]) for r in rows):
+        expected.append((doc_id, slot, shard_of[slot], filled[shard_of[slot]]))
+        filled[shard_of[slot]] += 1
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert tuples(written.select("doc_id", "virtual_slot", "shard", "position")) == sorted(expected)
