@@ -120,7 +120,7 @@ def dedup_lines(
 
     A null or empty text is one empty line and stays as it is. The owner keeps all its copies of a
     line, and another document may end up empty. Rows with one id count as one document. Rows with
-    a null id count as none and own nothing.
+    a null id count as none and own nothing. An empty table stays empty.
     """
     spark = docs.sparkSession
     with (

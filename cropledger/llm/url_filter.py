@@ -65,7 +65,8 @@ def judge_urls(
 
     A URL that is null or lacks ``://`` has an empty host and path, and no rule fits it. Rows equal
     in id and URL are judged once. A rule without a host or verdict is ignored, one without a path
-    fits every path, and of two that contradict each other the blocking one holds.
+    fits every path, and of two that contradict each other the blocking one holds. URLs of any
+    length count whole, other columns are ignored, and no pages give no rows.
     """
     urls = pages.select(pages[id_col].alias("page_id"), pages[url_col].alias("url"))
     rules = stored(_canonical(rules), "url-rules")

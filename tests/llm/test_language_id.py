@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import zlib
 from collections import Counter
 from random import Random
@@ -55,6 +56,29 @@ def test_a_profile_is_the_weighted_sum_of_bound_letter_vectors():
         assert (profile == expected).all()
 
 
+def test_predictions_and_scores_match_the_cosines_of_summed_trigram_vectors(spark, profiles):
+    def profile(text: str) -> np.ndarray:
+        letters = f" {' '.join(re.findall(r'[^ .]+', text))} "
+        vectors = dict(zip(letters, _letter_vectors(np.array(list(map(ord, letters)))) * 1.0))
+        return sum(
+            round(math.sqrt(count)) * np.roll(vectors[a], 2) * np.roll(vectors[b], 1) * vectors[c]
+            for (a, b, c), count in Counter(zip(letters, letters[1:], letters[2:])).items()
+        )
+
+    def unit(vector: np.ndarray) -> np.ndarray:
+        return vector / np.linalg.norm(vector)
+
+    taught = examples(20, 50, 0)
+    prototypes = {k: unit(sum(profile(t) for t, lang in taught if lang == k)) for k in SYLLABLES}
+    assert np.allclose(profiles.prototypes, list(prototypes.values()))
+    unseen = [text for text, _ in examples(8, 4, 2)]
+    texts = [f"{one} {other}" for one, other in zip(unseen, Random(6).sample(unseen, len(unseen)))]
+    docs = documents(spark, enumerate(texts))
+    for text, guess in docs.select("text", language_of("text", profiles)).collect():
+        score, lang = max((unit(profile(text)) @ own, lang) for lang, own in prototypes.items())
+        assert tuple(guess) == (lang, pytest.approx(score))
+
+
 def test_short_unseen_texts_are_recognised(spark, profiles):
     assert profiles.languages == ("aa", "bb", "cc")
     unseen = table(spark, examples(50, 3, 1), LABELLED)

@@ -6,6 +6,7 @@ import os
 import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
+from itertools import combinations_with_replacement
 from random import Random
 
 import numpy as np
@@ -57,6 +58,36 @@ def test_the_plan_finds_a_perfect_fit_that_greedy_packing_misses():
     assert sum(pack.repeats for pack in packs) == 1200
 
 
+def fewest_sequences(lengths: tuple[int, ...], window: int) -> int:
+    """Try every way of putting the pieces into sequences."""
+    states = {()}
+    for length in lengths:
+        states = {
+            tuple(sorted([*loads[:at], load + length, *loads[at + 1 :]]))
+            for loads in states
+            for at, load in enumerate([*loads, 0])
+            if load + length <= window
+        }
+    return min(map(len, states))
+
+
+def test_every_small_plan_is_at_most_one_sequence_from_the_best():
+    cases = [c for n in range(1, 7) for c in combinations_with_replacement(range(1, 8), n)]
+    excess = Counter(
+        sum(pack.repeats for pack in plan_packs(Counter(case), 8)) - fewest_sequences(case, 8)
+        for case in cases
+    )
+    assert excess.keys() <= {0, 1} and excess[0] >= 0.95 * len(cases)
+
+
+def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark):
+    placed = spark.range(1, 9).selectExpr(
+        "id AS sequence_id", "id doc_id", "id length", "0 offset", "binary(repeat('abcd', id)) ids"
+    )
+    sizes = assemble_sequences(placed, 8).selectExpr("sequence_id", "length(ids) DIV 4")
+    assert [size for _, size in tuples(sizes)] == [1, 2, 8, 4, 8, 8, 8, 8]
+
+
 def test_many_tiny_pieces_share_a_sequence():
     assert sum(pack.repeats for pack in plan_packs({1: 4096, 3: 10}, 2048)) == 3
 
