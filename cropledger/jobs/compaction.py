@@ -22,8 +22,8 @@ READER_GRACE = timedelta(days=1)
 
 
 def _small_folders(store: Store, folders: Iterable[str]) -> set[str]:
-    sizes = {folder: store.files.mean_file_bytes(store.resolve(folder)) for folder in folders}
-    return {folder for folder, size in sizes.items() if size < SMALL_FILE_BYTES}
+    usage = {folder: store.files.usage(store.resolve(folder)) for folder in folders}
+    return {folder for folder, (files, size) in usage.items() if size < files * SMALL_FILE_BYTES}
 
 
 def _worth_rewriting(

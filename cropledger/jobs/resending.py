@@ -55,11 +55,11 @@ def _swap_uploads(
     table: Table,
     new_rows: DataFrame | None,
 ) -> None:
-    """Rewrite only the days that hold rows of the outdated uploads, adding the new rows."""
-    rows = transaction.read(table, days).join(outdated, "upload_id", "left_anti")
+    """Rewrite only the files that hold rows of the outdated uploads, and add the new rows."""
+    folders = transaction.folders_holding(table, days)
+    transaction.retract(table, outdated.select("upload_id"), folders, settled=True)
     if new_rows is not None:
-        rows = rows.unionByName(table.conform(new_rows))
-    transaction.replace(table, rows, days, settled=True)
+        transaction.append(table, new_rows, settled=True)
 
 
 def replace_resent(

@@ -37,10 +37,10 @@ class FileSystem:
         modified = self._fs.getFileStatus(self._path(path)).getModificationTime() / 1000
         return timedelta(seconds=max(time.time() - modified, 0))
 
-    def mean_file_bytes(self, folder: str) -> float:
-        """The average size of the files in and below ``folder``."""
+    def usage(self, folder: str) -> tuple[int, int]:
+        """The number of files in and below ``folder``, and their bytes."""
         summary = self._fs.getContentSummary(self._path(folder))
-        return summary.getLength() / max(summary.getFileCount(), 1)
+        return summary.getFileCount(), summary.getLength()
 
     def remove(self, folder: str) -> None:
         """Delete a folder that the caller has made itself, with all that it holds."""

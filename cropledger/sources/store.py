@@ -4,7 +4,8 @@ Parquet has no transaction across tables, yet an import must add its ledger rows
 step. So every write goes to new folders, such as ``<root>/<table>/<write id>/day=<day>``, and a job
 ends by publishing a small numbered JSON file that lists the folders now making up each table.
 Readers follow the newest list. A stopped job leaves only folders that no list names, and nothing is
-ever overwritten, so a reader keeps a consistent view for as long as it runs.
+ever overwritten, so a reader keeps a consistent view for as long as it runs. Where a few rows have
+to go, just their files are written again, and the list marks the old ones as *retired*.
 
 Reports count only facts whose upload is in the ledger. The list also says which folders of facts
 are *settled*, that is, known to hold no others. These are read without opening the ledger.
@@ -48,6 +49,11 @@ def _is_adopted(folder: str) -> bool:
     return ":/" in folder
 
 
+def _file_in_store() -> Column:
+    """The path of a row's file from the root on: table, write, period and name."""
+    return F.substring_index("_metadata.file_path", "/", -4)
+
+
 class StoreVersion:
     """The tables of a store at one moment."""
 
@@ -57,6 +63,7 @@ class StoreVersion:
         self._folders: dict[str, dict[str, list[str]]] = contents.get("folders", {})
         self._batches: dict[str, int] = contents.get("batches", {})
         self._sources: dict[str, str | None] = contents.get("sources", {})
+        self._retired: dict[str, list[str]] = contents.get("retired", {})
         self._unsettled: set[str] = set(contents.get("unsettled", self._fact_folders()))
 
     def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
@@ -64,11 +71,13 @@ class StoreVersion:
         return self._read_days(table, self.folders_holding(table, days), days)
 
     def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
-        """The rows in some of the table's folders."""
+        """The rows in some of the table's folders, or in single files of them."""
         if not folders:
             return table.conform(self.store.spark.range(1).limit(0))
         paths = map(self.store.resolve, sorted(folders))
-        return self.store.spark.read.schema(table.ddl).parquet(*paths)
+        rows = self.store.spark.read.schema(table.ddl).parquet(*paths)
+        retired = self.retired_files(folders)
+        return rows.where(~_file_in_store().isin(retired)) if retired else rows
 
     def days_around(self, table: Table, rows: DataFrame) -> list[str] | None:
         """The days of ``rows``, or ``None`` for all days if ``table`` has no folders to skip."""
@@ -102,18 +111,9 @@ class StoreVersion:
         """Those of ``folders_holding`` that may have facts without a ledger entry."""
         return self.folders_holding(table, days) & self._unsettled
 
-    def folders_matching(
-        self, table: Table, folders: Collection[str], keys: DataFrame, how: str = "left_semi"
-    ) -> set[str]:
-        """Which ``folders`` have a row that a join on all columns of ``keys`` lets through."""
-        if not folders:
-            return set()
-        parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -4), "/", 3)
-        held = self.read_folders(table, folders).select(*keys.columns, parent.alias("folder"))
-        passed = held.distinct().join(keys, keys.columns, how).select("folder").distinct()
-        found = {folder for (folder,) in passed.collect()}
-        adopted = set(filter(_is_adopted, folders)) if found.difference(folders) else set()
-        return found.intersection(folders) | adopted
+    def retired_files(self, folders: Collection[str]) -> list[str]:
+        """The files in these folders that no longer count."""
+        return sorted(file for folder in folders for file in self._retired.get(folder, ()))
 
     def all_folders(self) -> set[str]:
         """The folders of all tables."""
@@ -163,19 +163,13 @@ class Transaction(StoreVersion):
         """Append to several tables at the same time."""
         self.together(*(partial(self.append, *addition, settled) for addition in additions.items()))
 
-    def replace(
-        self,
-        table: Table,
-        rows: DataFrame,
-        days: Collection[str] | None = None,
-        settled: bool = False,
-    ) -> None:
+    def replace(self, table: Table, rows: DataFrame, days: Collection[str] | None = None) -> None:
         """Drop all of ``table``, or the given days of it, and add ``rows`` instead."""
         dropped, listed = self.folders_holding(table, days), self.folders(table)
         if days and (wider := dropped.difference(*(listed.get(day, ()) for day in days))):
             others = self.read_folders(table, wider).where(~storage_day(table).isin(*days))
             rows = table.conform(rows).unionByName(others)
-        self.replace_folders(table, dropped, rows, settled and dropped.isdisjoint(self._unsettled))
+        self.replace_folders(table, dropped, rows)
 
     def replace_folders(
         self, table: Table, folders: Collection[str], rows: DataFrame, settled: bool = False
@@ -201,14 +195,22 @@ class Transaction(StoreVersion):
                 self._drop(table, alike)
                 self._write(table, rows.withColumn("period", period), settled)
 
-    def retract(self, table: Table, keys: DataFrame, folders: Collection[str]) -> None:
+    def retract(
+        self, table: Table, keys: DataFrame, folders: Collection[str], settled: bool = False
+    ) -> None:
         """Remove from ``folders`` the rows that equal one of ``keys`` in all of its columns.
 
-        The keys are looked up first, and only the folders that hold one are written again.
+        The keys are looked up first, and only the files that hold one are written again.
         """
-        for alike, settled in self._by_settlement(self.folders_matching(table, folders, keys)):
-            staying = self.read_folders(table, alike).join(keys, keys.columns, "left_anti")
-            self.replace_folders(table, alike, staying, settled and table is not UPLOADS)
+        hits = self._files_matching(table, folders, keys, "left_semi")
+        for alike, were_settled in self._by_settlement(set(hits)):
+            spared = {folder for folder in alike if self._has_other_files(folder, hits[folder])}
+            touched = (alike - spared).union(*(hits[folder] for folder in spared))
+            staying = self.read_folders(table, touched).join(keys, keys.columns, "left_anti")
+            for folder in spared:
+                self._retired[folder] = sorted(self._retired.get(folder, []) + hits[folder])
+            is_settled = settled if table is UPLOADS else were_settled
+            self.replace_folders(table, alike - spared, staying, is_settled)
 
     def adopt(self, table: Table, path: str) -> None:
         """Add existing Parquet data to ``table`` where it lies. It is only ever read."""
@@ -218,8 +220,8 @@ class Transaction(StoreVersion):
         """Check folders of facts against the ledger, and mark those that hold no orphan."""
         if folders and self.folders(UPLOADS):
             ledger = self.read(UPLOADS).select("upload_id")
-            with_orphans = self.folders_matching(table, folders, ledger, "left_anti")
-            self._unsettled.difference_update(set(folders) - with_orphans)
+            with_orphans = self._files_matching(table, folders, ledger, "left_anti")
+            self._unsettled.difference_update(set(folders) - with_orphans.keys())
 
     def together(self, *writes: Callable[[], None]) -> None:
         """Run writes to different tables as concurrent Spark jobs."""
@@ -245,6 +247,30 @@ class Transaction(StoreVersion):
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.store.root} changed during this run") from error
 
+    def _files_matching(
+        self, table: Table, folders: Collection[str], keys: DataFrame, how: str
+    ) -> dict[str, list[str]]:
+        """Per folder, the files with a row that passes a join on all columns of ``keys``.
+
+        Adopted folders are not told apart: a match in one names them all, without files.
+        """
+        found = {}
+        if folders:
+            held = self.read_folders(table, folders).select(*keys.columns, _file_in_store())
+            passed = held.distinct().join(keys, keys.columns, how).drop(*keys.columns)
+            for (file,) in passed.distinct().collect():
+                if (folder := file.rpartition("/")[0]) in folders:
+                    found.setdefault(folder, []).append(file)
+                else:
+                    found |= {adopted: [] for adopted in filter(_is_adopted, folders)}
+        return found
+
+    def _has_other_files(self, folder: str, files: Collection[str]) -> bool:
+        if _is_adopted(folder):
+            return False
+        file_count, _ = self.store.files.usage(self.store.resolve(folder))
+        return file_count > len(files) + len(self._retired.get(folder, ()))
+
     def _by_settlement(self, folders: set[str]) -> Sequence[tuple[set[str], bool]]:
         groups = (folders - self._unsettled, True), (folders & self._unsettled, False)
         return [group for group in groups if group[0]]
@@ -274,6 +300,7 @@ class Transaction(StoreVersion):
     def _to_json(self) -> str:
         contents = {
             "folders": {name: periods for name, periods in self._folders.items() if periods},
+            "retired": {f: self._retired[f] for f in self._retired.keys() & self.all_folders()},
             "unsettled": sorted(self._unsettled & self._fact_folders()),
             "batches": self._batches,
             "sources": self._sources,
@@ -330,19 +357,21 @@ class Store:
         return len(due)
 
     def unlisted_folders(self, grace: timedelta = timedelta(0)) -> list[str]:
-        """The folders of stopped runs, and of data that was superseded at least ``grace`` ago.
+        """The folders of stopped runs, and the folders and files superseded ``grace`` ago or more.
 
         They may be deleted while no job is writing and no reader is older than ``grace``.
         """
-        number, listed = self._newest(), set()
-        for needed in range(number, 0, -1):
-            listed |= StoreVersion(self, needed, self._contents(needed)).all_folders()
+        listed, retired = set(), []
+        for needed in range(self._newest(), 0, -1):
+            version = StoreVersion(self, needed, self._contents(needed))
+            listed |= version.all_folders()
+            retired = version.retired_files(listed)
             if self.files.age(self.version_path(needed)) >= grace:
                 break
         tables = (name for name in self.files.names(self.root) if not name.startswith("_"))
         writes = (f"{t}/{write}" for t in tables for write in self.files.names(self.resolve(t)))
         written = (folder for write in writes for folder in self.period_folders(write).values())
-        return [self.resolve(folder) for folder in written if folder not in listed]
+        return [self.resolve(path) for path in (*written, *retired) if path not in listed]
 
     def period_folders(self, write: str) -> dict[str, str]:
         """The folder that one write made for each of its periods."""

@@ -173,6 +173,23 @@ def test_a_retraction_rewrites_only_the_folders_that_hold_a_key(spark, store, tm
     assert len(before - retract("z")) == 1 and row_ids(store.read(HARVEST)) == "abce"
 
 
+def test_a_retraction_from_a_large_folder_rewrites_one_file(spark, store, settings):
+    settings({"spark.sql.files.maxRecordsPerFile": "2"})
+    append(store, UPLOADS, [("u",)])
+    append(store, FORECAST, [{**LINES[0], "row_id": name} for name in "abcdef"])
+    reader, (large,) = store.read(FORECAST), store.current().folders_holding(FORECAST)
+    for row_id, left, n_retired in (("a", "bcdef", 1), ("c", "bdef", 2), ("f", "bde", 0)):
+        with store.transaction() as transaction:
+            keys = frame(spark, FORECAST, [(row_id,), ("a",)]).select("row_id")
+            transaction.retract(FORECAST, keys, transaction.folders_holding(FORECAST))
+        assert transaction.read_folders(FORECAST, transaction.written).count() == 1
+        assert row_ids(store.current().read_facts(FORECAST, ["2016-04-15"])) == left
+        retired = list(map(store.resolve, store.current().retired_files([large])))
+        assert len(retired) == n_retired
+        assert store.unlisted_folders() == (retired or [store.resolve(large)])
+    assert row_ids(reader) == "abcdef"
+
+
 def test_a_backfill_keeps_the_stored_arrangement_and_shuffles_nothing(
     spark, store, tmp_path, monkeypatch
 ):
