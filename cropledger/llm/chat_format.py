@@ -2,7 +2,8 @@
 
 Visitors flatten every message into pieces: a header, its escaped texts and placeholders, and an end
 mark. A running sum places the pieces in the conversation's text, which gives the spans that the
-loss covers and the position of every attachment. Messages are shuffled once.
+loss covers and the position of every attachment. Messages are shuffled once; only those of long
+conversations are first numbered by a range sort, so that they can be cut into segments.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from cropledger.llm.chat_template import ChatTemplate
 from cropledger.llm.content_parts import TEXT, ExpandedTokens
 from cropledger.llm.frames import lookup_side, or_empty, stored
+from cropledger.sources.scratch import staged
 
 _SEGMENT = ["conv_id", "segment", "is_whole"]
 
@@ -28,8 +30,8 @@ class ChatFormat:
         tokens: The number of tokens that each attachment expands to.
         learnt_roles: The roles whose texts the loss covers. It never covers a placeholder.
         learn_turn_end: Whether it also covers the end marks of their turns.
-        segment_turns: A conversation with more rows is cut at the multiples of this turn number, so
-            that no task has to hold it whole.
+        segment_turns: A conversation with more turns is cut into segments of so many, so that no
+            task has to hold it whole.
     """
 
     template: ChatTemplate = ChatTemplate()
@@ -72,19 +74,53 @@ def _flattened(role: Column, parts: Column, chat: ChatFormat) -> Column:
     )
 
 
-def _segmented(messages: DataFrame, segment_turns: int) -> DataFrame:
-    """Add ``is_whole`` and ``segment``. The long conversations are found from their ids alone."""
-    sizes = messages.groupBy(F.col("conv_id").alias("long_id")).count()
-    long = lookup_side(stored(sizes.where(F.col("count") > segment_turns), "long-conversations"))
-    start = F.col("turn") - F.pmod("turn", F.lit(segment_turns))
+def _turn_order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), "role", "parts"]
+
+
+def _numbered(ranged: DataFrame) -> DataFrame:
+    """Add the places, from ``first`` to ``last``, that a row's copies take in its conversation.
+
+    Each range numbers its own rows, starting after those of the conversation's earlier ranges.
+    """
+    rows = ranged.withColumn("run", F.struct("conv_id", "range"))
+    so_far = F.sum("turns").over(Window.partitionBy("run.conv_id").orderBy("run.range"))
+    runs = rows.groupBy("run").agg(F.sum("copies").alias("turns"))
+    in_run = F.sum("copies").over(Window.partitionBy("run").orderBy(*_turn_order()))
     return (
-        messages.join(long, F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
-        .withColumn("is_whole", F.isnull("count"))
-        .withColumn("segment", F.when(F.col("is_whole"), 0).otherwise(start))
-        .drop("long_id", "count")
+        rows.join(runs.select("run", (so_far - F.col("turns")).alias("earlier")), "run")
+        .withColumn("last", F.col("earlier") + in_run - 1)
+        .withColumn("first", F.expr("last - copies + 1"))
     )
 
 
+def _cut_into_segments(messages: DataFrame, size: int) -> DataFrame:
+    """Add a ``segment`` that holds ``size`` rows, even if many share a turn number or repeat."""
+    ranged = (
+        messages.groupBy(messages.columns)
+        .agg(F.count("*").alias("copies"))
+        .repartitionByRange("conv_id", *_turn_order())
+        .withColumn("range", F.spark_partition_id())
+    )
+    segments = F.expr(f"explode(sequence(first DIV {size}, last DIV {size}))")
+    with staged(ranged) as rows:
+        cut = stored(_numbered(rows).withColumn("segment", segments), "long-conversations")
+    ends = f"greatest(first, segment * {size}), least(last, segment * {size} + {size - 1})"
+    return cut.selectExpr(*messages.columns, "segment", f"explode(sequence({ends}))").drop("col")
+
+
+def _segmented(messages: DataFrame, size: int) -> DataFrame:
+    """Add ``segment`` and ``is_whole``. The long conversations are found from their ids alone."""
+    counts = messages.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ids = stored(counts.where(F.col("count") > size), "long-ids")
+    matching = lookup_side(long_ids), F.col("conv_id").eqNullSafe(F.col("long_id"))
+    whole = messages.join(*matching, "left_anti").selectExpr("*", "0L segment", "true is_whole")
+    if long_ids.isEmpty():
+        return whole
+    cut = _cut_into_segments(messages.join(*matching, "left_semi"), size)
+    return whole.unionByName(cut.withColumn("is_whole", F.lit(False)))
+
+
 def _in_order(condition: Column, *fields: Column | str) -> Column:
     """Aggregate: ``start`` and the ``fields`` of the pieces that meet the condition, in order."""
     return F.sort_array(F.collect_list(F.when(condition, F.struct("start", *fields))))
@@ -100,17 +136,16 @@ def format_conversations(
 ) -> DataFrame:
     """One row per conversation, or per segment of a long one, with these columns:
 
-    - ``conv_id``, ``is_whole`` and ``segment``: 0, or the turn number at which it was cut off;
+    - ``conv_id``, ``is_whole`` and ``segment``, counted from 0;
     - ``n_turns`` and the formatted ``text``;
     - ``loss_spans``: the ``start``, from 0, and ``length`` in code points of what is learnt;
     - ``attachments``: the ``start``, ``turn``, ``type``, ``uri`` and ``n_tokens`` of each
       placeholder in order, and ``attachment_tokens``, the sum of the last.
 
     Each row is a turn, however long it is and however often it repeats. Rows with one turn number
-    follow each other by role and content, and those without a number come last; in a long
-    conversation they make a segment of their own, numbered null. A null role is empty, and null or
-    empty texts and lists of parts leave no trace. Rows with a null id are one conversation. Other
-    columns are ignored, and an empty table gives no rows.
+    follow each other by role and content, and those without a number come last. A null role is
+    empty, and null or empty texts and lists of parts leave no trace. Rows with a null id are one
+    conversation. Other columns are ignored, and an empty table gives no rows.
     """
     parts = F.filter(messages[parts_col], lambda part: ~_is_text(part) | (part["text"] != ""))
     named = messages.select(
@@ -120,7 +155,7 @@ def format_conversations(
         F.coalesce(parts, F.array()).alias("parts"),
     )
     in_segment = Window.partitionBy(*_SEGMENT)
-    by_turn = in_segment.orderBy(F.asc_nulls_last("turn"), "role", "parts")
+    by_turn = in_segment.orderBy(*_turn_order())
     so_far = in_segment.orderBy("turn_no", "pos").rowsBetween(Window.unboundedPreceding, 0)
     pieces = (
         _segmented(named, chat.segment_turns)
@@ -164,8 +199,8 @@ def conversation_digests(
         return F.concat(turn["role"], F.lit("\n"), said, F.lit("\n"))
 
     def joined(name: str) -> Column:
-        placed = F.struct(F.isnull("segment"), "segment", name)
-        return F.array_join(F.sort_array(F.collect_list(placed))[name], "").alias(name)
+        segments = F.sort_array(F.collect_list(F.struct("segment", name)))
+        return F.array_join(segments[name], "").alias(name)
 
     read_back = formatted.withColumn("turns", template.parse(F.col("text"))).select(
         *_SEGMENT,

@@ -126,15 +126,21 @@ def test_digests_of_odd_rows_equal_those_of_the_source(spark, no_broadcasts, seg
     assert tuples(conversation_digests(formatted).drop("formatted_chars")) == source_digests(rows)
 
 
-def test_a_conversation_with_a_third_of_all_turns_is_spread_and_shuffled_once(spark):
+@pytest.mark.parametrize(
+    ("turn", "text"), [("id * id", "id"), ("id % 2", "id"), ("NULL", "id"), ("7", "id DIV 1000")]
+)
+def test_a_conversation_with_a_third_of_all_rows_is_cut_evenly(spark, settings, turn, text):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     turns = spark.range(9000).selectExpr(
-        "if(id < 3000, 0, id) AS conv_id", "id AS turn", "'user' AS role", "string(id) AS text"
+        "if(id < 3000, 0, id) conv_id", f"{turn} turn", "'assistant' role", f"string({text}) text"
     )
     formatted = format_conversations(turns.withColumn("parts", plain_parts(F.col("text"))))
-    assert_built_in_only(conversation_digests(formatted))
     assert plan_of(formatted).count("Exchange hashpartitioning") == 1
     segments = tuples(formatted.where("NOT is_whole").select("conv_id", "segment", "n_turns"))
-    assert segments == [(0, start, min(256, 3000 - start)) for start in range(0, 3000, 256)]
+    assert segments == [(0, number, min(256, 3000 - 256 * number)) for number in range(12)]
+    digests = conversation_digests(formatted).drop("formatted_chars")
+    assert_built_in_only(digests)
+    assert tuples(digests) == source_digests(tuples(turns))
 
 
 def test_logged_content_is_either_typed_parts_or_plain_text(spark):
