@@ -161,6 +161,16 @@ def _steps(classes: pa.RecordBatch, index: _QueryIndex) -> Iterator[pa.RecordBat
     return (classes[rows] for rows in slices(products + len(index.query_ids), _PRODUCTS_PER_STEP))
 
 
+def _pruned(field: list[pa.RecordBatch], top: int, least_scores: np.ndarray) -> pa.RecordBatch:
+    """Each query's ``top`` classes. If it has so many, its least score rises to the last one's."""
+    classes = pa.concat_batches(field)
+    query, score, first_id = (classes[name].to_numpy() for name in ("query", "score", "first_id"))
+    kept, places = leading_rows(query, (-score, first_id), top)
+    last = kept[places == top - 1]
+    least_scores[query[last]] = score[last]
+    return classes.take(kept)
+
+
 def _leading_classes(
     batches: Iterator[pa.RecordBatch], index: _QueryIndex, ranking: Ranking
 ) -> Iterator[pa.RecordBatch]:
@@ -168,21 +178,19 @@ def _leading_classes(
 
     A class's first member ranks before its others, so these classes hold the best documents.
     """
-    leaders, least_scores = [], np.ones(len(index.query_ids), np.int64)
+    field, n_new, least_scores = [], 0, np.ones(len(index.query_ids), np.int64)
     for classes in (step for batch in batches for step in _steps(batch, index)):
         scores = _scores(classes, index, ranking)
         rows, queries = np.nonzero(scores >= least_scores)
-        if not len(rows):
-            continue
-        found = {name: classes[name].take(rows) for name in ("first_id", "members")}
-        found |= {"query": queries, "score": scores[rows, queries]}
-        field = pa.concat_batches([*leaders, pa.record_batch(found)])
-        query, score, first_id = (field[name].to_numpy() for name in ("query", "score", "first_id"))
-        kept, places = leading_rows(query, (-score, first_id), ranking.top)
-        last = kept[places == ranking.top - 1]
-        least_scores[query[last]] = score[last]
-        leaders = [field.take(kept)]
-    for best in leaders:
+        if len(rows):
+            found = {name: classes[name].take(rows) for name in ("first_id", "members")}
+            found |= {"query": queries, "score": scores[rows, queries]}
+            field.append(pa.record_batch(found))
+            n_new += len(rows)
+        if n_new >= ranking.top * len(least_scores):
+            field, n_new = [_pruned(field, ranking.top, least_scores)], 0
+    if field:
+        best = _pruned(field, ranking.top, least_scores)
         query_ids = index.query_ids.take(best["query"])
         yield best.select(["score", "members"]).add_column(0, "query_id", query_ids)
 
