@@ -26,6 +26,7 @@ from cropledger.tables import (
     SNAPSHOT_MEASURES,
     TOTAL,
     UPLOADS,
+    WORKBOOK_LAYOUTS,
     Table,
     TableSource,
 )
@@ -128,6 +129,16 @@ def archive_accounts(layouts: DataFrame, source: TableSource) -> DataFrame:
     )
 
 
+def archive_progress(before: TableSource, after: TableSource) -> DataFrame:
+    """Per workbook, its rows in the quarantine ``before``, and its layout and rows ``after``."""
+    counted = [(before, REFUSED_ROWS, "held_rows"), *((after, t, "fact_rows") for t in FACT_TABLES)]
+    counted.append((after, REFUSED_ROWS, "quarantined_rows"))
+    rows = [source.read(t).selectExpr("upload_id", f"1 AS {name}") for source, t, name in counted]
+    counts = (F.count(name).alias(name) for name in dict.fromkeys(name for *_, name in counted))
+    workbooks = _stack([after.read(WORKBOOK_LAYOUTS), *rows]).groupBy("upload_id")
+    return workbooks.agg(F.max("layout").alias("layout"), *counts)
+
+
 def visible_counts(version: StoreVersion) -> DataFrame:
     """The rows and distinct ids that readers see in the ledger and in each fact table."""
     ids = {UPLOADS: version.read(UPLOADS).selectExpr("upload_id AS id")}

@@ -21,7 +21,15 @@ from cropledger.operators.extraction import Extractor, fact_id, refused_rows
 from cropledger.sources.catalogues import Catalogues
 from cropledger.sources.scratch import cut_lineage, staged, staged_with_figures
 from cropledger.sources.store import Store, Transaction
-from cropledger.tables import FACT_TABLES, ORPHANS, REFUSED_ROWS, SHEET_ROWS, UPLOADS, Table
+from cropledger.tables import (
+    FACT_TABLES,
+    ORPHANS,
+    REFUSED_ROWS,
+    SHEET_ROWS,
+    UPLOADS,
+    WORKBOOK_LAYOUTS,
+    Table,
+)
 
 HELD = "unknown_layout"
 
@@ -99,13 +107,15 @@ def load_mixed_layouts(
 
     A workbook whose layout cannot be told gets no facts and no ledger entry. Its rows are held in
     the quarantine as ``unknown_layout``, and are judged along with any further sheets of it that a
-    later run brings. The run is visible as a whole, and a repeat adds nothing.
+    later run brings. Once a workbook has loaded, its further sheets are read by the same layout.
+    The run is visible as a whole, and a repeat adds nothing.
     """
     with store.transaction() as transaction, ExitStack() as tables:
         earlier = _held_rows(transaction, sheet_rows)
         only_earlier = earlier.join(sheet_rows, _POSITION, "left_anti")
         rows = SHEET_ROWS.conform(sheet_rows).union(SHEET_ROWS.conform(only_earlier))
-        workbooks = cut_lineage(detect_layouts(rows, layouts))
+        known = transaction.read_around(WORKBOOK_LAYOUTS, sheet_rows)
+        workbooks = cut_lineage(detect_layouts(rows, layouts, known))
         rows = join_back(rows, workbooks.select("upload_id", "detected_layout"), ["upload_id"])
         rows = tables.enter_context(staged(rows.sortWithinPartitions("detected_layout")))
 
@@ -114,7 +124,7 @@ def load_mixed_layouts(
             extractor = Extractor(layout, catalogues)
             own = spread(rows.where(F.col("detected_layout") == name))
             verdicts.append((extractor, tables.enter_context(staged(extractor.judge(own)))))
-        told = workbooks.where("detected_layout IS NOT NULL")
+        told = workbooks.withColumn("layout", F.col("detected_layout")).where("layout IS NOT NULL")
         held = rows.where("detected_layout IS NULL").withColumn("reason", F.lit(HELD))
         refused = map(refused_rows, [held, *(judged for _, judged in verdicts)])
 
@@ -123,6 +133,7 @@ def load_mixed_layouts(
         transaction.together(
             partial(_stage_facts, transaction, verdicts, settled=True),
             partial(_append_new, transaction, UPLOADS, told, ["upload_id"]),
+            partial(_append_new, transaction, WORKBOOK_LAYOUTS, told, ["upload_id"]),
         )
     return workbooks
 

@@ -317,6 +317,12 @@ def sheets_filling(layout: Layout, table: Table) -> Layout:
     return tuple(sheet for sheet in layout if sheet.table is table)
 
 
+def unchanged_sheets(layouts: Collection[Layout]) -> list[str]:
+    """The names of the sheets that have the same cells in all layouts, and so tell none apart."""
+    forms = [{(sheet.name, *sheet.cells.items()) for sheet in layout} for layout in layouts]
+    return sorted(name for name, *_ in set.intersection(*forms))
+
+
 def tables_filled(layout: Layout) -> list[Table]:
     """The fact tables that the layout's sheets fill."""
     return list(dict.fromkeys(sheet.table for sheet in layout))

@@ -65,12 +65,17 @@ def _evidence(layout: Layout) -> Column:
     return F.struct(misreads.alias("misreads"), F.coalesce(fits, F.lit(False)).alias("fits"))
 
 
-def detect_layouts(sheet_rows: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
+def detect_layouts(
+    sheet_rows: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS, known: DataFrame | None = None
+) -> DataFrame:
     """Per workbook its ledger columns, named ``layout``, ``row_count`` and ``detected_layout``.
 
     The layout that fits the most sheets wins. It is null if several tie, as they do when the
     telling sheets or columns are missing or blank. It is also null if the winner would misread a
     sheet that fits another layout, since such a mixed workbook would be stored with wrong values.
+
+    ``known`` has the ``upload_id`` and ``layout`` of workbooks whose other sheets have already
+    decided the winner.
     """
     code_cells = sorted({sheet.code_cell for layout in layouts.values() for sheet in layout})
     totals = F.min("origin").alias("origin"), F.sum("row_count").alias("row_count")
@@ -86,14 +91,13 @@ def detect_layouts(sheet_rows: DataFrame, layouts: Mapping[str, Layout] = LAYOUT
         )
         for at, name in enumerate(layouts)
     )
-    return (
-        sheets.groupBy("upload_id")
-        .agg(*totals, F.sort_array(F.array(*scores), asc=False).alias("ranked"))
-        .selectExpr(
-            "upload_id",
-            "origin.*",
-            "row_count",
-            """if(ranked[0].sheets > coalesce(get(ranked, 1).sheets, 0) AND NOT ranked[0].is_mixed,
-                  ranked[0].name, NULL) AS detected_layout""",
-        )
+    ranked = F.sort_array(F.array(*scores), asc=False).alias("ranked")
+    workbooks = sheets.groupBy("upload_id").agg(*totals, ranked)
+    winner = "if(ranked[0].sheets > coalesce(get(ranked, 1).sheets, 0), ranked[0], NULL)"
+    if known is not None:
+        workbooks = workbooks.join(known.select("upload_id", "layout"), "upload_id", "left")
+        winner = f"if(layout IS NULL, {winner}, get(filter(ranked, r -> r.name = layout), 0))"
+    return workbooks.withColumn("winner", F.expr(winner)).selectExpr(
+        *("upload_id", "origin.*", "row_count"),
+        "if(winner.is_mixed, NULL, winner.name) AS detected_layout",
     )

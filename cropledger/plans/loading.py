@@ -6,10 +6,18 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cropledger.analytics.ledger_audits import archive_accounts
+from cropledger.analytics.ledger_audits import archive_accounts, archive_progress
 from cropledger.analytics.sales import SALES_TAGS, as_purchases
 from cropledger.jobs.sheet_loading import load_mixed_layouts, load_sheet_rows, quarantine_rows
-from cropledger.layouts import LAYOUTS, V2, V3, requiring_orders, sheets_filling, sheets_tagged
+from cropledger.layouts import (
+    LAYOUTS,
+    V2,
+    V3,
+    requiring_orders,
+    sheets_filling,
+    sheets_tagged,
+    unchanged_sheets,
+)
 from cropledger.operators import fact_views
 from cropledger.operators.extraction import Extractor
 from cropledger.plans.inputs import Inputs
@@ -73,6 +81,17 @@ def load_archive(spark: SparkSession, folder: str) -> DataFrame:
     return archive_accounts(layouts, store.current())
 
 
+def load_archive_in_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Load an archive whose telling sheets come last, and show that the held rows are freed."""
+    inputs = Inputs(spark, folder)
+    store, rows = inputs.new_store(), inputs.read(ARCHIVE_ROWS)
+    comes_first = rows["sheet_name"].isin(unchanged_sheets(LAYOUTS.values()))
+    load_mixed_layouts(rows.where(comes_first), store, inputs.catalogues)
+    halfway = store.current()
+    load_mixed_layouts(rows.where(~comes_first), store, inputs.catalogues)
+    return archive_progress(halfway, store.current())
+
+
 def load_layout_v1(spark: SparkSession, folder: str) -> DataFrame:
     """Load workbooks of the oldest template and read every stored cell back."""
     return _load_layout(Inputs(spark, folder), "v1")

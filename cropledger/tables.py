@@ -211,6 +211,11 @@ ORPHANS = {
     for table in FACT_TABLES
 }
 
+# The layout that each workbook of an archive was found to have and was loaded by.
+WORKBOOK_LAYOUTS = Table(
+    "workbook_layouts", _typed("string", "upload_id", "stamp", "layout"), grain=Grain.MONTH
+)
+
 # Quarantine.
 
 REFUSED_FILES = Table(
@@ -318,6 +323,7 @@ APPENDED_TABLES = (
     UPLOADS,
     *FACT_TABLES,
     *ORPHANS.values(),
+    WORKBOOK_LAYOUTS,
     REFUSED_FILES,
     REFUSED_ROWS,
     MERGED_UPLOADS,

@@ -153,6 +153,16 @@ def test_a_further_sheet_frees_all_rows_of_a_held_workbook(spark, store, catalog
     assert store.current().number == 2
 
 
+def test_later_sheets_follow_the_workbooks_layout_unless_it_would_misread_them(
+    spark, store, catalogues
+):
+    ambiguous, older = {5: [[*RECEIPT, "", "上海", ""]]}, {7: [[*RECEIPT, "广州", "DB1"]]}
+    for sheets in (NEW_STOCK, ambiguous, older):
+        load_mixed_layouts(frame(spark, ARCHIVE_ROWS, decoded(sheets)), store, catalogues)
+    assert values(store.read(MOVEMENTS), "sheet premium_origin") == [(4, None), (5, "上海")]
+    assert values(store.read(REFUSED_ROWS), "reason") == [("unknown_layout",)]
+
+
 @pytest.mark.parametrize("order", list(permutations(["load", "refuse", "import"])), ids="-".join)
 def test_no_order_of_loads_leaves_a_row_both_a_fact_and_quarantined(
     spark, store, catalogues, tmp_path, order
