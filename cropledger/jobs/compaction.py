@@ -14,8 +14,8 @@ from cropledger.sources.scratch import staged
 from cropledger.sources.store import Store, Transaction
 from cropledger.tables import APPENDED_TABLES, ORPHANS, UPLOADS, Table
 
-# A folder whose files are smaller than this on average is merged with others of its period.
-SMALL_FILE_BYTES = 16 << 20
+# A folder below this size is merged with the other small ones of its period.
+SMALL_FOLDER_BYTES = 512 << 20
 
 # How long a reader may go on with a version after it has been superseded.
 READER_GRACE = timedelta(days=1)
@@ -23,20 +23,18 @@ READER_GRACE = timedelta(days=1)
 
 def _small_folders(store: Store, folders: Iterable[str]) -> set[str]:
     usage = {folder: store.files.usage(store.resolve(folder)) for folder in folders}
-    return {folder for folder, (files, size) in usage.items() if size < files * SMALL_FILE_BYTES}
+    return {folder for folder, (_, size) in usage.items() if size < SMALL_FOLDER_BYTES}
 
 
-def _worth_rewriting(
-    transaction: Transaction, table: Table, required: set[str], most_small: int
-) -> set[str]:
-    """The ``required`` folders, and the small ones wherever a period would be left with too many.
+def _worth_rewriting(transaction: Transaction, table: Table, required: set[str]) -> set[str]:
+    """The ``required`` folders, and the small ones wherever a period would be left with several.
 
-    Well-filled folders stay, so a few late rows never cause a huge day to be written again.
+    Large folders stay, so a few late rows never cause a huge day to be written again.
     """
     periods, chosen = transaction.folders(table), set(required)
     reaches_all = any(required & set(periods[p]) for p in periods if not has_grain(table, p))
     for held in map(set, periods.values()):
-        room = most_small - (reaches_all or not required.isdisjoint(held))
+        room = 0 if reaches_all or held & required else 1
         if len(held - required) > room:
             small = _small_folders(transaction.store, held - required)
             chosen |= small if len(small) > room else set()
@@ -51,9 +49,12 @@ def _merge(transaction: Transaction, table: Table, folders: set[str]) -> None:
 
 
 def stage_merges(transaction: Transaction, most_small: int) -> None:
-    """Merge the small folders of each period that has more than so many, as streams do."""
+    """Merge the small folders of each period just written to, if it has more than so many."""
     for table in APPENDED_TABLES:
-        _merge(transaction, table, _worth_rewriting(transaction, table, set(), most_small))
+        periods = transaction.folders(table).values()
+        grown = (f for f in periods if len(f) > most_small and transaction.written.intersection(f))
+        small = [_small_folders(transaction.store, folders) for folders in grown]
+        _merge(transaction, table, set().union(*(f for f in small if len(f) > most_small)))
 
 
 def _unsplit_folders(transaction: Transaction, table: Table) -> set[str]:
@@ -63,7 +64,7 @@ def _unsplit_folders(transaction: Transaction, table: Table) -> set[str]:
 
 def _compact_table(transaction: Transaction, table: Table) -> None:
     unsplit = _unsplit_folders(transaction, table)
-    _merge(transaction, table, _worth_rewriting(transaction, table, unsplit, most_small=1))
+    _merge(transaction, table, _worth_rewriting(transaction, table, unsplit))
 
 
 def _compact_facts(transaction: Transaction, table: Table, set_orphans_aside: bool) -> None:
@@ -74,7 +75,7 @@ def _compact_facts(transaction: Transaction, table: Table, set_orphans_aside: bo
         _compact_table(transaction, table)
         return
     required = with_orphans | _unsplit_folders(transaction, table)
-    folders = _worth_rewriting(transaction, table, required, most_small=1)
+    folders = _worth_rewriting(transaction, table, required)
     doubtful, ledger = transaction.read_folders(table, with_orphans), transaction.read(UPLOADS)
     with staged(doubtful.select("upload_id").distinct().join(ledger, "upload_id", "anti")) as ids:
         staying = transaction.read_folders(table, folders).join(ids, "upload_id", "anti")

@@ -23,7 +23,7 @@ from cropledger.operators.extraction import Extractor, abandon_sheets, refused_r
 from cropledger.operators.screening import modified_in_month, screen_files, well_named
 from cropledger.sources.catalogues import Catalogues
 from cropledger.sources.decoders import Decoder, decode_any
-from cropledger.sources.drop_folder import contents_of, extent_of, read_drop_folder
+from cropledger.sources.drop_folder import contents_of, extent_of, listing_of
 from cropledger.sources.periods import storage_day
 from cropledger.sources.scratch import staged_with_figures
 from cropledger.sources.store import Store, Transaction
@@ -254,4 +254,5 @@ def import_drop_folder(
     drop_folder: str, store: Store, catalogues: Catalogues, options: ImportOptions = DEFAULT_OPTIONS
 ) -> int:
     """Run ``import_files`` on a folder and its subfolders."""
-    return import_files(read_drop_folder(store.spark, drop_folder), store, catalogues, options)
+    with listing_of(store.spark, drop_folder) as files:
+        return import_files(files, store, catalogues, options)

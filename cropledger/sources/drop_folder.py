@@ -6,6 +6,8 @@ has their ``content``; a listing of a real folder does not, and its files are op
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -15,7 +17,7 @@ from cropledger.execution import spread
 from cropledger.functions.ranges import near_spans
 from cropledger.sources.file_tree import ENTRY_COLUMNS, examine, list_folders, read_contents
 from cropledger.sources.filesystem import FileSystem
-from cropledger.sources.scratch import cut_lineage
+from cropledger.sources.scratch import cut_lineage, staged
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -32,8 +34,10 @@ def _dealt_out(paths: DataFrame, count: int, per_task: int) -> DataFrame:
     return paths.repartition(max(min(count, cores), count // per_task, 1))
 
 
-def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file, whatever its name or size. The executors list the tree level by level.
+def _list_tree(
+    spark: SparkSession, folder: str, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Have the executors list the tree level by level, and ``keep`` each level in shared storage.
 
     A folder has a single cursor, so one task pages through its names. All tasks then share the
     slower work of examining them. Names are dealt by their hash, so that a folder which is listed
@@ -46,7 +50,7 @@ def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     while count := folders.count():
         tasks = _dealt_out(folders.select("path"), count, _FOLDERS_PER_TASK)
         names = tasks.mapInArrow(list_folders, ENTRY_COLUMNS).hint("rebalance", "path")
-        levels.append(cut_lineage(names.mapInArrow(examine, ENTRY_COLUMNS)))
+        levels.append(keep(names.mapInArrow(examine, ENTRY_COLUMNS)))
         folders = levels[-1].where("is_folder")
     return (
         reduce(DataFrame.union, levels)
@@ -55,6 +59,18 @@ def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file in and below ``folder``, whatever its name or size."""
+    return _list_tree(spark, folder, cut_lineage)
+
+
+@contextmanager
+def listing_of(spark: SparkSession, folder: str) -> Iterator[DataFrame]:
+    """Like ``read_drop_folder``, for jobs that leave no working table behind the block."""
+    with ExitStack() as levels:
+        yield _list_tree(spark, folder, lambda level: levels.enter_context(staged(level)))
+
+
 def file_stream_options(files_per_batch: int | None) -> dict[str, str | int]:
     """Options under which a file stream takes files of any age, not just the last week's."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}

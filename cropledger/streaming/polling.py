@@ -16,7 +16,7 @@ from cropledger.jobs.compaction import READER_GRACE, stage_merges
 from cropledger.jobs.importing import DEFAULT_OPTIONS, ImportOptions, stage_import
 from cropledger.jobs.reporting import stage_import_and_report
 from cropledger.sources.catalogues import Catalogues
-from cropledger.sources.drop_folder import read_drop_folder
+from cropledger.sources.drop_folder import listing_of
 from cropledger.sources.scratch import scratch_folder
 from cropledger.sources.store import Store
 from cropledger.streaming import runner
@@ -40,8 +40,8 @@ def start_polling(
     job = stage_import_and_report if with_reports else stage_import
 
     def poll(*_) -> None:
-        with store.transaction() as transaction:
-            job(transaction, read_drop_folder(store.spark, drop_folder), catalogues, options)
+        with listing_of(store.spark, drop_folder) as files, store.transaction() as transaction:
+            job(transaction, files, catalogues, options)
             stage_merges(transaction, runner.MOST_FOLDERS_PER_DAY)
         store.free_own_folders(reader_grace)
 

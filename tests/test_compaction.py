@@ -62,8 +62,8 @@ def test_scattered_days_are_merged_and_keep_their_rows(scattered):
     assert row_ids(scattered.current().read_facts(HARVEST)) == "abd"
 
 
-def test_late_rows_do_not_cause_a_well_filled_folder_to_be_rewritten(store, monkeypatch):
-    monkeypatch.setattr("cropledger.jobs.compaction.SMALL_FILE_BYTES", 10_000)
+def test_late_rows_do_not_cause_a_large_folder_to_be_rewritten(store, monkeypatch):
+    monkeypatch.setattr("cropledger.jobs.compaction.SMALL_FOLDER_BYTES", 10_000)
     append(store, HARVEST, [another(str(number**9)) for number in range(2000)])
     large = store.current().all_folders()
     for row_id in "xy":
