@@ -109,7 +109,7 @@ def _restore(transaction: Transaction, table: Table) -> None:
     stored = transaction.read_around(table, claimed)
     missing = claimed.join(stored, "row_id", "left_anti")
     transaction.append(table, missing.dropDuplicates(["row_id"]), settled=True)
-    transaction.retract(aside, ledger, transaction.folders_holding(aside))
+    transaction.retract(aside, ledger)
 
 
 def restore_orphans(store: Store) -> None:

@@ -177,7 +177,7 @@ def _stage_refusals(
 ) -> None:
     """Keep one refusal per path, that of its newest state, and none once it has loaded."""
     outdated = refusals.select("path").union(load.ledger_entries().select("path"))
-    transaction.retract(REFUSED_FILES, outdated, transaction.folders_holding(REFUSED_FILES, days))
+    transaction.retract(REFUSED_FILES, outdated, days)
     transaction.append(REFUSED_FILES, refusals)
 
 
@@ -188,9 +188,8 @@ def _stage_rows(transaction: Transaction, load: Load, table: Table, rows: DataFr
     """
     ids, days = load.ledger_entries().select("upload_id"), load.intake.days
     if table in ORPHANS:
-        transaction.retract(table, ids, transaction.unsettled_folders(table, days))
-    kept_apart = ORPHANS.get(table, table)
-    transaction.retract(kept_apart, ids, transaction.folders_holding(kept_apart, days))
+        transaction.retract(ORPHANS[table], ids, days)
+    transaction.retract(table, ids, days, only_orphans=table in ORPHANS)
     transaction.append(table, rows, settled=True)
 
 

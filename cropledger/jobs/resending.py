@@ -56,8 +56,7 @@ def _swap_uploads(
     new_rows: DataFrame | None,
 ) -> None:
     """Rewrite only the files that hold rows of the outdated uploads, and add the new rows."""
-    folders = transaction.folders_holding(table, days)
-    transaction.retract(table, outdated.select("upload_id"), folders, settled=True)
+    transaction.retract(table, outdated.select("upload_id"), days, settled=True)
     if new_rows is not None:
         transaction.append(table, new_rows, settled=True)
 
@@ -87,7 +86,6 @@ def replace_resent(
                 swap = partial(_swap_uploads, transaction, outdated, days)
                 tables = (*FACT_TABLES, REFUSED_ROWS, UPLOADS)
                 transaction.together(*(partial(swap, t, new_rows.get(t)) for t in tables))
-            refusals = transaction.folders_holding(REFUSED_FILES, days)
-            transaction.retract(REFUSED_FILES, load.ledger_entries().select("path"), refusals)
+            transaction.retract(REFUSED_FILES, load.ledger_entries().select("path"), days)
             stage_corrections(transaction, catalogues, days)
             return load.intake.file_count

@@ -49,8 +49,8 @@ def _append_new(
 
 
 def _retract_refusals(transaction: Transaction, rows: DataFrame) -> None:
-    folders = transaction.folders_holding(REFUSED_ROWS, transaction.days_around(REFUSED_ROWS, rows))
-    transaction.retract(REFUSED_ROWS, rows.select(_POSITION), folders)
+    days = transaction.days_around(REFUSED_ROWS, rows)
+    transaction.retract(REFUSED_ROWS, rows.select(_POSITION), days)
 
 
 def _stage_facts(transaction: Transaction, verdicts: _Verdicts, settled: bool = False) -> None:

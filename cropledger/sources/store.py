@@ -196,13 +196,20 @@ class Transaction(StoreVersion):
                 self._write(table, rows.withColumn("period", period), settled)
 
     def retract(
-        self, table: Table, keys: DataFrame, folders: Collection[str], settled: bool = False
+        self,
+        table: Table,
+        keys: DataFrame,
+        days: Collection[str] | None = None,
+        only_orphans: bool = False,
+        settled: bool = False,
     ) -> None:
-        """Remove from ``folders`` the rows that equal one of ``keys`` in all of its columns.
+        """Remove the rows that equal one of ``keys`` in all of its columns.
 
-        The keys are looked up first, and only the files that hold one are written again.
+        The keys are looked up first, and only the files that hold one are written again. Knowing
+        the rows' ``days``, or that they can be ``only_orphans``, narrows that search.
         """
-        hits = self._files_matching(table, folders, keys, "left_semi")
+        folders = (self.unsettled_folders if only_orphans else self.folders_holding)(table, days)
+        hits = self._files_matching(table, folders, days, keys, "left_semi")
         for alike, were_settled in self._by_settlement(set(hits)):
             spared = {folder for folder in alike if self._has_other_files(folder, hits[folder])}
             touched = (alike - spared).union(*(hits[folder] for folder in spared))
@@ -216,12 +223,12 @@ class Transaction(StoreVersion):
         """Add existing Parquet data to ``table`` where it lies. It is only ever read."""
         self._add(table, MIXED_DAYS, FileSystem(self.store.spark, path).qualified(path), False)
 
-    def settle(self, table: Table, folders: Collection[str]) -> None:
+    def settle(self, table: Table, folders: set[str]) -> None:
         """Check folders of facts against the ledger, and mark those that hold no orphan."""
         if folders and self.folders(UPLOADS):
             ledger = self.read(UPLOADS).select("upload_id")
-            with_orphans = self._files_matching(table, folders, ledger, "left_anti")
-            self._unsettled.difference_update(set(folders) - with_orphans.keys())
+            with_orphans = self._files_matching(table, folders, None, ledger, "left_anti")
+            self._unsettled.difference_update(folders - with_orphans.keys())
 
     def together(self, *writes: Callable[[], None]) -> None:
         """Run writes to different tables as concurrent Spark jobs."""
@@ -248,7 +255,12 @@ class Transaction(StoreVersion):
             raise ConcurrentWriteError(f"{self.store.root} changed during this run") from error
 
     def _files_matching(
-        self, table: Table, folders: Collection[str], keys: DataFrame, how: str
+        self,
+        table: Table,
+        folders: set[str],
+        days: Collection[str] | None,
+        keys: DataFrame,
+        how: str,
     ) -> dict[str, list[str]]:
         """Per folder, the files with a row that passes a join on all columns of ``keys``.
 
@@ -256,7 +268,7 @@ class Transaction(StoreVersion):
         """
         found = {}
         if folders:
-            held = self.read_folders(table, folders).select(*keys.columns, _file_in_store())
+            held = self._read_days(table, folders, days).select(*keys.columns, _file_in_store())
             passed = held.distinct().join(keys, keys.columns, how).drop(*keys.columns)
             for (file,) in passed.distinct().collect():
                 if (folder := file.rpartition("/")[0]) in folders:

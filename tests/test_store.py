@@ -150,7 +150,7 @@ def test_settled_facts_vanish_with_their_ledger_entry(spark, store, by_key):
     with store.transaction() as transaction:
         if by_key:
             gone = frame(spark, UPLOADS, [("u",)]).select("upload_id")
-            transaction.retract(UPLOADS, gone, transaction.folders_holding(UPLOADS))
+            transaction.retract(UPLOADS, gone)
         else:
             transaction.replace(UPLOADS, frame(spark, UPLOADS, [("orphan",)]))
     assert row_ids(store.current().read_facts(HARVEST)) == "c"
@@ -160,7 +160,7 @@ def test_a_retraction_rewrites_only_the_folders_that_hold_a_key(spark, store, tm
     def retract(row_id: str) -> set[str]:
         with store.transaction() as transaction:
             keys = frame(spark, HARVEST, [(row_id,)]).select("row_id")
-            transaction.retract(HARVEST, keys, transaction.folders_holding(HARVEST))
+            transaction.retract(HARVEST, keys)
         return store.current().all_folders()
 
     adopted = write_tables(tmp_path / "old data", {HARVEST: [{**LINES[0], "row_id": "z"}]})
@@ -181,7 +181,7 @@ def test_a_retraction_from_a_large_folder_rewrites_one_file(spark, store, settin
     for row_id, left, n_retired in (("a", "bcdef", 1), ("c", "bdef", 2), ("f", "bde", 0)):
         with store.transaction() as transaction:
             keys = frame(spark, FORECAST, [(row_id,), ("a",)]).select("row_id")
-            transaction.retract(FORECAST, keys, transaction.folders_holding(FORECAST))
+            transaction.retract(FORECAST, keys, ["2016-04-15"])
         assert transaction.read_folders(FORECAST, transaction.written).count() == 1
         assert row_ids(store.current().read_facts(FORECAST, ["2016-04-15"])) == left
         retired = list(map(store.resolve, store.current().retired_files([large])))
