@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 1 << 10
 
-_LEAN_SETTINGS = {
-    # An Arrow batch is held several times over, and may otherwise be 64 MB.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
-    # Each thread of a vectored read keeps a direct buffer as large as a whole column chunk.
-    "parquet.hadoop.vectored.io.enabled": "false",
-}
+# Each thread of a vectored read keeps a direct buffer as large as a whole column chunk.
+LEAN_READING = {"parquet.hadoop.vectored.io.enabled": "false"}
+# An Arrow batch is held several times over, and may otherwise be 64 MB.
+_LEAN_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4000000", **LEAN_READING}
 
 
 @contextmanager

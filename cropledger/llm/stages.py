@@ -4,22 +4,45 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from functools import wraps
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from cropledger.execution import spread
+from cropledger.llm.batches import LEAN_READING, lean_buffers
 from cropledger.llm.frames import WorkingTables, stored
 from cropledger.sources.filesystem import FileSystem
 
-Stage = tuple[str, Callable[[DataFrame], DataFrame]]
+# A stage takes the session, the documents and the folder of the input tables.
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
-def run_stages(docs: DataFrame, stages: Sequence[Stage], journal: str, source: str) -> DataFrame:
-    """Apply the named stages in turn, each to the stored result of the one before.
+def stored_stage(compute: Stage) -> Stage:
+    """Make a stage do all its work with ``lean_buffers``, and keep just its result as a table."""
+
+    @wraps(compute)
+    def stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        working = WorkingTables(spark)
+        try:
+            with lean_buffers(spark):
+                with working.collecting():
+                    rows = compute(spark, spread(docs), sf_dir)
+                return stored(rows, compute.__name__, LEAN_READING)
+        finally:
+            working.free()
+
+    return stage
+
+
+def run_stages(
+    docs: DataFrame, stages: Sequence[tuple[str, Stage]], source: str, journal: str
+) -> DataFrame:
+    """Apply the named stages in turn, each of which is a ``stored_stage``.
 
     Every finished stage is noted in the folder ``journal``. Given the journal of a stopped run over
-    the same ``source``, this goes on after the last stage noted there, and raises if that was
-    another job's. Once a stage is stored, its working tables and its input are deleted, as far as
-    this run has written them, so at most two of its results exist at a time.
+    the same ``source`` folder, this goes on after the last stage noted there, and raises if that
+    was another job's. Once a stage is noted, its input is deleted if this run has written it, so at
+    most two of its results exist at a time.
     """
     spark, files = docs.sparkSession, FileSystem(docs.sparkSession, journal)
     names = [name for name, _ in stages]
@@ -31,16 +54,11 @@ def run_stages(docs: DataFrame, stages: Sequence[Stage], journal: str, source: s
         docs = spark.read.parquet(note["result"])
 
     superseded = WorkingTables(spark)
-    for number, (name, stage) in enumerate(stages[done:], done + 1):
-        working, result = WorkingTables(spark), WorkingTables(spark)
-        try:
-            with working.collecting():
-                rows = stage(docs)
-            with result.collecting():
-                docs = stored(rows, name)
-        finally:
-            working.free()
-        note = {"source": source, "stages": names[:number], "result": result.folders[0]}
+    for number, (_, stage) in enumerate(stages[done:], done + 1):
+        result = WorkingTables(spark)
+        with result.collecting():
+            docs = stage(spark, docs, source)
+        note = {"source": source, "stages": names[:number], "result": result.folders[-1]}
         files.create_text(f"{journal}/{number}.json", json.dumps(note))
         superseded.free()
         superseded = result

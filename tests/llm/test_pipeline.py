@@ -10,7 +10,6 @@ import pytest
 from pyspark import TaskContext
 
 import corpus_pipeline
-from cropledger.llm.frames import stored
 from cropledger.llm.queries import read_table
 from tests.llm.corpora import assert_clashes_survive, edited, prose, table, tuples, with_clashes
 
@@ -38,7 +37,7 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, tmp_path):
 
     docs, removed = read_table(spark, folder, "documents"), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        kept = stored(stage(spark, docs, folder), name)
+        kept = stage(spark, docs, folder)
         assert kept.dtypes == docs.dtypes
         removed[name] = tuples(docs.select("doc_id").subtract(kept.select("doc_id")))
         docs = kept
@@ -112,10 +111,10 @@ def test_a_stopped_run_resumes_and_frees_what_it_has_superseded(
     assert tuples(corpus_pipeline.run(spark, small_folder, journal)) == expected
     assert seen == [
         ("language_id", []),
-        ("line_dedup", ["language_id"]),
-        ("near_dedup", ["line_dedup"]),
-        *[("decontamination", ["near_dedup"])] * 2,
-        ("packing", ["decontamination", "near_dedup"]),
+        ("line_dedup", ["filter_languages"]),
+        ("near_dedup", ["remove_repeated_lines"]),
+        *[("decontamination", ["remove_near_duplicates"])] * 2,
+        ("packing", ["remove_benchmark_leaks", "remove_near_duplicates"]),
     ]
     assert spark.conf.getAll == settings and "parquet.hadoop.vectored.io.enabled" not in settings
     with pytest.raises(ValueError, match="has the stages"):
