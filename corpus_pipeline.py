@@ -1,21 +1,19 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the ``documents`` and
-``benchmark`` tables. All but the last return the columns that they were given, extra ones included.
-An empty table passes through every stage; the operators say what happens to other odd rows.
+``benchmark`` tables, and returns its result as read back from Parquet. All but the last keep the
+columns that they were given, extra ones included. An empty table passes through every stage; the
+operators say what happens to other odd rows.
 """
 
 from __future__ import annotations
 
 import argparse
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropledger.execution import spread
-from cropledger.llm.batches import lean_buffers
 from cropledger.llm.decontamination import drop_contaminated
 from cropledger.llm.frames import unused_name
 from cropledger.llm.language_id import keep_known_languages
@@ -27,22 +25,22 @@ from cropledger.llm.queries import (
     read_table,
     training_sequences,
 )
-from cropledger.llm.stages import run_stages
+from cropledger.llm.stages import Stage, run_stages, stored_stage
 from cropledger.session import build_session
 from cropledger.sources.scratch import scratch_folder
 
 
+@stored_stage
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the labelled languages.
 
     If ``lang`` is missing or all null, no language is learnt and all texts with a letter stay.
     """
-    docs = spread(docs)
     labelled = docs if "lang" in docs.columns else docs.withColumn("lang", F.expr("string(NULL)"))
-    with lean_buffers(spark):
-        return keep_known_languages(docs, profiles_from_training_fold(labelled))
+    return keep_known_languages(docs, profiles_from_training_fold(labelled))
 
 
+@stored_stage
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut common lines out and correct ``n_chars`` where any were; every row stays."""
     name = unused_name(docs, "deduped")
@@ -50,26 +48,25 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     changes = {"text": text}
     if "n_chars" in docs.columns:
         changes["n_chars"] = F.when(is_cut, F.length(text)).otherwise(F.col("n_chars"))
-    with lean_buffers(spark):
-        return dedup_lines(spread(docs), output_col=name).withColumns(changes).drop(name)
+    return dedup_lines(docs, output_col=name).withColumns(changes).drop(name)
 
 
+@stored_stage
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of copies; texts without a word are one group."""
-    with lean_buffers(spark):
-        return drop_near_duplicates(spread(docs))
+    return drop_near_duplicates(docs)
 
 
+@stored_stage
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item; null and empty texts stay."""
-    with lean_buffers(spark):
-        return drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@stored_stage
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every token in a sequence, one row per piece; a null or empty text is one token."""
-    with lean_buffers(spark):
-        return packing_layout(spread(docs))
+    return packing_layout(docs)
 
 
 STAGES = [
@@ -82,12 +79,10 @@ STAGES = [
 
 
 def _apply(
-    stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str, journal: str | None
+    stages: Sequence[tuple[str, Stage]], spark: SparkSession, sf_dir: str, journal: str | None
 ) -> DataFrame:
-    bound = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in stages]
     journal = journal or scratch_folder(spark, "journal")
-    with lean_buffers(spark):
-        return run_stages(read_table(spark, sf_dir, "documents"), bound, journal, str(sf_dir))
+    return run_stages(read_table(spark, sf_dir, "documents"), stages, str(sf_dir), journal)
 
 
 def run(spark: SparkSession, sf_dir: str, journal: str | None = None) -> DataFrame:
@@ -98,13 +93,15 @@ def run(spark: SparkSession, sf_dir: str, journal: str | None = None) -> DataFra
     return _apply(STAGES, spark, sf_dir, journal)
 
 
-def _pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return training_sequences(spread(docs))
+@stored_stage
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Like ``pack``, but with one row of token ids per sequence."""
+    return training_sequences(docs)
 
 
 def run_to_sequences(spark: SparkSession, sf_dir: str, journal: str | None = None) -> DataFrame:
     """Like ``run``, but end with what a trainer reads: one row of token ids per sequence."""
-    return _apply([*STAGES[:-1], ("sequences", _pack_sequences)], spark, sf_dir, journal)
+    return _apply([*STAGES[:-1], ("sequences", pack_sequences)], spark, sf_dir, journal)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
