@@ -9,6 +9,8 @@ from collections.abc import Iterable
 from datetime import timedelta
 from functools import partial
 
+from pyspark.sql import functions as F
+
 from cropledger.sources.periods import has_grain
 from cropledger.sources.scratch import staged
 from cropledger.sources.store import Store, Transaction
@@ -77,10 +79,12 @@ def _compact_facts(transaction: Transaction, table: Table, set_orphans_aside: bo
     required = with_orphans | _unsplit_folders(transaction, table)
     folders = _worth_rewriting(transaction, table, required)
     doubtful, ledger = transaction.read_folders(table, with_orphans), transaction.read(UPLOADS)
-    with staged(doubtful.select("upload_id").distinct().join(ledger, "upload_id", "anti")) as ids:
-        staying = transaction.read_folders(table, folders).join(ids, "upload_id", "anti")
+    unknown = doubtful.select("upload_id").distinct().join(ledger, "upload_id", "left_anti")
+    is_orphan = F.col("upload_id").eqNullSafe(F.col("unknown_id"))
+    with staged(unknown.toDF("unknown_id")) as ids:
+        staying = transaction.read_folders(table, folders).join(ids, is_orphan, "left_anti")
         transaction.together(
-            partial(transaction.append, ORPHANS[table], doubtful.join(ids, "upload_id", "semi")),
+            partial(transaction.append, ORPHANS[table], doubtful.join(ids, is_orphan, "left_semi")),
             partial(transaction.replace_folders, table, folders, staying, settled=True),
         )
 

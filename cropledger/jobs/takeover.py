@@ -19,7 +19,7 @@ from cropledger.execution import concurrently
 from cropledger.functions.conversions import convert
 from cropledger.sources.scratch import staged_with_figures
 from cropledger.sources.store import Store, Transaction
-from cropledger.tables import FARM_SNAPSHOTS, LOSSY_VALUES, ORIGIN_COLUMNS, Table
+from cropledger.tables import FARM_SNAPSHOTS, LOSSY_VALUES, ORIGIN_COLUMNS, ORPHANS, Table
 
 _LOSS = "struct<column_name: string, problem: string, source_value: string>"
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
@@ -105,10 +105,15 @@ def _lossy_values(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def _difference(transaction: Transaction, table: Table, rows: DataFrame) -> Row:
-    """How many stored rows ``rows`` lack and how many they bring, with only digests shuffled."""
+    """How many stored rows ``rows`` lack and how many they bring, with only digests shuffled.
+
+    Facts that have been set aside count as stored.
+    """
+    stored = transaction.read(table)
+    if table in ORPHANS:
+        stored = stored.union(transaction.read(ORPHANS[table]))
     digest = F.unhex(F.md5(F.to_json(F.struct(*table.columns), _EXACT_JSON))).alias("digest")
-    stored = transaction.read(table).select(digest, F.lit(-1).alias("change"))
-    both = stored.union(rows.select(digest, F.lit(1)))
+    both = stored.select(digest, F.lit(-1).alias("change")).union(rows.select(digest, F.lit(1)))
     changes = both.groupBy("digest").agg(F.sum("change").alias("change"))
     return changes.selectExpr(
         "coalesce(sum(greatest(-change, 0)), 0) AS lacking",
@@ -125,6 +130,12 @@ class _Copy:
     loss_count: int
     is_stored: bool
 
+    def stage(self, transaction: Transaction) -> None:
+        """Put the rows in the place of the table's, including those set aside."""
+        transaction.replace(self.table, self.rows)
+        if self.table in ORPHANS and transaction.folders(ORPHANS[self.table]):
+            transaction.replace(ORPHANS[self.table], self.rows.limit(0))
+
 
 def take_over(
     source: NamedTables,
@@ -160,7 +171,7 @@ def take_over(
             return _Copy(table, rows, seen.losses or 0, is_stored=not lacking and not new)
 
         copies = concurrently(store.spark, *(partial(checked, table) for table in sources))
-        writes = [partial(transaction.replace, c.table, c.rows) for c in copies if not c.is_stored]
+        writes = [partial(copy.stage, transaction) for copy in copies if not copy.is_stored]
         transaction.together(*writes, partial(_stage_originals, transaction, copies))
     return sum(copy.loss_count for copy in copies)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cropledger.analytics.column_profile import column_totals, lossy_quantities
 from cropledger.functions.conversions import convert
+from cropledger.jobs.compaction import compact
 from cropledger.jobs.takeover import (
     ForeignTable,
     LossyValuesError,
@@ -150,6 +151,13 @@ def test_lossy_values_need_consent_and_keep_their_originals(old_folder, store):
     ]
 
 
+def test_a_second_takeover_leaves_orphans_where_compaction_put_them(old_folder, store):
+    take_over(old_folder, store, {HARVEST: PICKED}, allow_lossy=True)
+    compact(store, set_orphans_aside=True)
+    take_over(old_folder, store, {HARVEST: PICKED}, allow_lossy=True)
+    assert store.current().number == 2 and store.read(HARVEST).isEmpty()
+
+
 def test_facts_are_never_visible_without_their_originals(old_folder, store, monkeypatch):
     def append_all_but_originals(transaction, table, *arguments):
         if table is LOSSY_VALUES:
