@@ -104,14 +104,14 @@ def _lossy_values(rows: DataFrame, table: Table) -> DataFrame:
     return rows.select(*where, F.inline("losses"))
 
 
-def _difference(transaction: Transaction, table: Table, rows: DataFrame) -> Row:
-    """How many stored rows ``rows`` lack and how many they bring, with only digests shuffled.
+def _holding(transaction: Transaction, table: Table) -> list[Table]:
+    """Where rows of ``table`` are stored: in it, set aside from it, or nowhere."""
+    return [held for held in (table, ORPHANS.get(table)) if held and transaction.folders(held)]
 
-    Facts that have been set aside count as stored.
-    """
-    stored = transaction.read(table)
-    if table in ORPHANS:
-        stored = stored.union(transaction.read(ORPHANS[table]))
+
+def _difference(transaction: Transaction, table: Table, rows: DataFrame) -> Row:
+    """How many stored rows ``rows`` lack and how many they bring, with only digests shuffled."""
+    stored = reduce(DataFrame.union, map(transaction.read, _holding(transaction, table)))
     digest = F.unhex(F.md5(F.to_json(F.struct(*table.columns), _EXACT_JSON))).alias("digest")
     both = stored.select(digest, F.lit(-1).alias("change")).union(rows.select(digest, F.lit(1)))
     changes = both.groupBy("digest").agg(F.sum("change").alias("change"))
@@ -132,9 +132,8 @@ class _Copy:
 
     def stage(self, transaction: Transaction) -> None:
         """Put the rows in the place of the table's, including those set aside."""
-        transaction.replace(self.table, self.rows)
-        if self.table in ORPHANS and transaction.folders(ORPHANS[self.table]):
-            transaction.replace(ORPHANS[self.table], self.rows.limit(0))
+        for table in {self.table, *_holding(transaction, self.table)}:
+            transaction.replace(table, self.rows if table is self.table else self.rows.limit(0))
 
 
 def take_over(
@@ -163,7 +162,7 @@ def take_over(
                     f"{seen.losses} values of {table.name} would change;"
                     f" for example, {column} {value} is {problem}"
                 )
-            if not transaction.folders(table):
+            if not _holding(transaction, table):
                 return _Copy(table, rows, seen.losses or 0, is_stored=False)
             lacking, new = _difference(transaction, table, rows)
             if lacking and not allow_replacing:
