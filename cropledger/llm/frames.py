@@ -76,15 +76,16 @@ def in_few_files(rows: DataFrame, source: DataFrame) -> DataFrame:
     return rows.repartition(files) if files < shuffle_partitions(rows.sparkSession) else rows
 
 
-def stored(rows: DataFrame, purpose: str, read_options: dict[str, str] | None = None) -> DataFrame:
+def stored(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
     """Write ``rows`` to the shared working space and continue from there.
 
     The table outlives any executor and stays after the call, since results are read from it.
+    ``options`` go to Parquet's writer and reader.
     """
     folder = scratch_folder(rows.sparkSession, purpose)
     _collected_folders.get([]).append(folder)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).options(**read_options or {}).parquet(folder)
+    rows.write.options(**options).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).options(**options).parquet(folder)
 
 
 class WorkingTables:

@@ -27,7 +27,7 @@ def stored_stage(compute: Stage) -> Stage:
             with lean_buffers(spark):
                 with working.collecting():
                     rows = compute(spark, spread(docs), sf_dir)
-                return stored(rows, compute.__name__, LEAN_READING)
+                return stored(rows, compute.__name__, compression="zstd", **LEAN_READING)
         finally:
             working.free()
 
