@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.execution import computed_once
-from cropledger.functions.text import ASCII_SPACE, trim_text
+from cropledger.functions.text import trim_text
 from cropledger.llm.batches import map_chunks
 from cropledger.llm.frames import or_empty, unused_name
 from cropledger.sources.scratch import staged_with_figures
@@ -174,9 +174,12 @@ def text_statistics(text: Column | str) -> Column:
     """
     text = or_empty(text)
     lines = F.filter(F.split(text, "\n"), lambda line: trim_text(line) != "")
+    # Most gaps are one space already, so this matches far less often than a pattern for words.
+    spaced = F.trim(F.regexp_replace(text, r"\s\s+|[\t-\r]", " "))
+    word_chars = F.length(F.replace(spaced, F.lit(" ")))
     counts = {
-        "n_words": _count(text, f"[^{ASCII_SPACE}]+"),
-        "word_chars": F.length(F.regexp_replace(text, f"[{ASCII_SPACE}]+", "")),
+        "n_words": F.length(spaced) - word_chars + F.least(word_chars, F.lit(1)),
+        "word_chars": word_chars,
         "n_symbols": _count(text, f"[{SYMBOLS}]"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": map_chunks(_repeated_words, "bigint", text),
