@@ -7,14 +7,14 @@ even if a later load would refuse it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from contextlib import ExitStack, nullcontext
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager, nullcontext
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropledger.execution import join_back, spread
+from cropledger.execution import broadcast_if_light, join_back, spread
 from cropledger.layouts import LAYOUTS, V3, Layout, tables_filled
 from cropledger.operators.detection import detect_layouts
 from cropledger.operators.extraction import Extractor, fact_id, refused_rows
@@ -39,13 +39,27 @@ _POSITION = ["upload_id", "sheet_name", "row_no"]
 _Verdicts = Sequence[tuple[Extractor, DataFrame]]
 
 
+@contextmanager
+def _without(rows: DataFrame, keys: DataFrame) -> Iterator[DataFrame]:
+    """The rows that equal none of ``keys``, for the actions in the block.
+
+    Both sides may be huge, but they seldom share much. So only keys are shuffled to find the shared
+    ones, and whole rows move only if those are many.
+    """
+    shared = rows.select(keys.columns).join(keys.hint("merge"), keys.columns, "left_semi")
+    with staged(shared) as taken:
+        yield rows.join(broadcast_if_light(taken), keys.columns, "left_anti")
+
+
 def _append_new(
     transaction: Transaction, table: Table, rows: DataFrame, key: list[str], settled: bool = False
 ) -> None:
     """Append what the table lacks, row by row, since a workbook may come in several parts."""
-    if transaction.folders(table):
-        rows = rows.join(transaction.read_around(table, rows), key, "left_anti")
-    transaction.append(table, rows, settled)
+    with ExitStack() as working_tables:
+        if transaction.folders(table):
+            stored = transaction.read_around(table, rows).select(key)
+            rows = working_tables.enter_context(_without(rows, stored))
+        transaction.append(table, rows, settled)
 
 
 def _retract_refusals(transaction: Transaction, rows: DataFrame) -> None:
@@ -67,11 +81,13 @@ def _stage_facts(transaction: Transaction, verdicts: _Verdicts, settled: bool =
 
 def _stage_refusals(transaction: Transaction, refused: DataFrame, sheets: Layout) -> None:
     """Quarantine the rows that are not facts already, whether in use or set aside."""
-    if tables := [t for t in (*FACT_TABLES, *ORPHANS.values()) if transaction.folders(t)]:
-        days = transaction.days_around(tables[0], refused)
-        ids = reduce(DataFrame.union, (transaction.read(t, days).select("row_id") for t in tables))
-        refused = refused.withColumn("row_id", fact_id(sheets)).join(ids, "row_id", "left_anti")
-    _append_new(transaction, REFUSED_ROWS, refused, _POSITION)
+    with ExitStack() as working_tables:
+        if tables := [t for t in (*FACT_TABLES, *ORPHANS.values()) if transaction.folders(t)]:
+            days = transaction.days_around(tables[0], refused)
+            ids = (transaction.read(table, days).select("row_id") for table in tables)
+            named = refused.withColumn("row_id", fact_id(sheets))
+            refused = working_tables.enter_context(_without(named, reduce(DataFrame.union, ids)))
+        _append_new(transaction, REFUSED_ROWS, refused, _POSITION)
 
 
 def load_sheet_rows(sheet_rows: DataFrame, store: Store, extractor: Extractor) -> None:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from hashlib import md5
 from itertools import permutations
 
 import pytest
 
+from cropledger import execution
 from cropledger.jobs.importing import import_files
 from cropledger.jobs.sheet_loading import (
     load_mixed_layouts,
@@ -182,3 +184,18 @@ def test_no_order_of_loads_leaves_a_row_both_a_fact_and_quarantined(
         stored = [n for t in (MOVEMENTS, REFUSED_ROWS) for n in values(store.read(t), "row_no")]
         assert len(stored) == len(set(stored))
     assert len(stored) == 3
+
+
+def test_heavy_keys_are_not_broadcast_however_small_their_files(
+    spark, store, catalogues, tmp_path, monkeypatch, write_plans
+):
+    monkeypatch.setattr(execution, "WEIGHED_LIMIT_BYTES", -1)
+    rows = decoded({3: [["品名"], [1001, "", "", 1, 2], [7777, "", "", 1, 2]]})
+    load(spark, rows, store, Extractor(V3, catalogues))
+    products = [*CATALOGUE_ROWS[PRODUCTS], ("7777", "kale", 1)]
+    corrected = write_tables(tmp_path / "corrected", {**CATALOGUE_ROWS, PRODUCTS: products})
+    assert release_rows(store, Inputs(spark, corrected).catalogues) == 1
+    assert values(store.read(MOVEMENTS), "row_no") == [(1,), (2,)]
+    assert values(store.read(REFUSED_ROWS), "row_no reason") == [(0, "header")]
+    joins = re.findall(r"(\w+Join) .*Left(?:Anti|Semi)", "".join(write_plans))
+    assert set(joins) == {"SortMergeJoin"}
