@@ -11,23 +11,27 @@ from collections.abc import Callable, Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cropledger.execution import gathered_by
 from cropledger.layouts import LAYOUTS, NAME_COLUMNS, Layout, Sheet
 
 # A cell holds a figure if it starts like a number, even if a unit or full-width digits spoil it.
 _CELL_KIND = r"""CASE WHEN cell RLIKE r'^\s*[-+]?\.?[0-9０-９]' THEN 'n'
                       WHEN cell RLIKE r'\S' THEN 't' ELSE '_' END"""
 _PRODUCT_CODE = r"^\s*\d{4}"
+_ROWS_PER_TASK = 200_000
 
 
 def _row_shapes(sheet_rows: DataFrame, code_cells: Collection[int]) -> DataFrame:
     """Count each sheet's rows by ``kinds``: per cell, n for a figure, t for a text, _ for a blank.
 
-    A sheet has few shapes however long it is, so little is left to shuffle and to compare.
+    A sheet has few shapes however long it is, so little is left to compare. Shapes are shuffled
+    once, without their cells and by workbook, which also serves the votes per sheet and workbook.
     """
     kinds = F.expr(f"array_join(transform(cells, cell -> {_CELL_KIND}), '')").alias("kinds")
     codes = (F.get("cells", at).rlike(_PRODUCT_CODE).alias(f"code_in_{at}") for at in code_cells)
     origin = F.struct("stamp", "farm", "filename", "layout").alias("origin")
-    shapes = sheet_rows.groupBy("upload_id", "sheet_name", origin, kinds, *codes)
+    rows = sheet_rows.select("upload_id", "sheet_name", origin, kinds, *codes)
+    shapes = gathered_by(rows, "upload_id", _ROWS_PER_TASK).groupBy(rows.columns)
     return shapes.agg(F.count("*").alias("row_count"))
 
 

@@ -65,6 +65,15 @@ def test_a_catalogue_beyond_the_limit_is_not_broadcast(plan, monkeypatch):
     assert "Broadcast" not in plan("extract_stock")
 
 
+def test_more_rows_get_more_tasks_however_well_they_compress(spark, monkeypatch):
+    monkeypatch.setattr(execution, "BROADCAST_LIMIT_BYTES", 10)
+    for count in (10_000, 40_000):
+        rows = spark.range(count).selectExpr("id div 10 AS workbook")
+        tasks = execution.gathered_by(rows, "workbook", 1000).groupBy(F.spark_partition_id())
+        sizes = [size for _, size in tasks.count().collect()]
+        assert sum(sizes) == count and max(sizes) < 1500
+
+
 def test_the_report_day_reaches_both_scans(plan):
     assert plan("daily_product_report").count("GreaterThanOrEqual(stamp,2016041500)") == 2
 

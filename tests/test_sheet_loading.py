@@ -199,3 +199,10 @@ def test_heavy_keys_are_not_broadcast_however_small_their_files(
     assert values(store.read(REFUSED_ROWS), "row_no reason") == [(0, "header")]
     joins = re.findall(r"(\w+Join) .*Left(?:Anti|Semi)", "".join(write_plans))
     assert set(joins) == {"SortMergeJoin"}
+
+
+def test_layouts_are_told_with_one_shuffle(spark):
+    workbooks = detect_layouts(frame(spark, SHEET_ROWS, ARCHIVE))
+    assert workbooks._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    told = [("any", None), ("mid", "v2"), ("new", "v3"), ("old", "v1")]
+    assert values(workbooks, "upload_id detected_layout") == told
