@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cropledger.execution import likely_matches
 from cropledger.functions.quantities import total
 from cropledger.layouts import Layout, sheets_filling, tables_filled
 from cropledger.tables import (
@@ -84,7 +85,8 @@ def lossy_quantities(source: TableSource) -> DataFrame:
             (F.col("table_name") == table.name) & F.col("column_name").isin(quantities)
         )
         by_name = " ".join(f"WHEN '{name}' THEN {name}" for name in quantities)
-        return originals.join(source.read(table), "row_id").selectExpr(
+        facts = likely_matches(source.read(table), originals, "row_id")
+        return originals.join(facts.hint("merge"), "row_id").selectExpr(
             *LOSSY_VALUES.columns, f"CASE column_name {by_name} END AS stored_value"
         )
 

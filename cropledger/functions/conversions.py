@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType
+from pyspark.sql.types import DataType, DecimalType, NumericType
 
 from cropledger.functions.quantities import cut_at_thousandths, is_number
 from cropledger.tables import QUANTITY
@@ -21,6 +21,7 @@ UNCONVERTIBLE = "unconvertible"
 
 # A quantity with one more digit, into which the largest one can be rounded up.
 _ROUNDED = "decimal(19,3)"
+_WHOLE_DIGITS, _DECIMALS = 15, 3
 
 
 class Conversion(NamedTuple):
@@ -41,11 +42,30 @@ def convert(value: Column, source: DataType, target: str) -> Conversion:
         cast = value.try_cast(target)
         is_intact = cast.try_cast(source).eqNullSafe(value)
         return Conversion(F.when(is_intact, cast), F.when(~is_intact, UNCONVERTIBLE))
+    if isinstance(source, DecimalType):
+        return _quantity_from_decimal(value, source)
     if isinstance(source, NumericType):
         return _quantity_from_number(value, source)
     return _quantity_from_text(value.cast("string"))
 
 
+def _quantity_from_decimal(number: Column, source: DecimalType) -> Conversion:
+    """The size is compared first, since a cast that overflows costs Spark an exception."""
+    cut, fits = number, F.lit(True)
+    if source.scale > _DECIMALS:
+        is_negative = number < F.lit(0).cast(source)
+        cut = F.when(is_negative, F.ceil(number, _DECIMALS)).otherwise(F.floor(number, _DECIMALS))
+    if source.precision - source.scale > _WHOLE_DIGITS:
+        low, high = (F.lit(sign * 10**_WHOLE_DIGITS).cast(source) for sign in (-1, 1))
+        fits = (number > low) & (number < high)
+    problem = (
+        F.when(number.isNull(), None)
+        .when(~fits, TOO_LARGE)
+        .when(cut.cast(source) != number, TOO_FINE)
+    )
+    return Conversion(F.when(fits, cut.cast(QUANTITY)), problem)
+
+
 def _quantity_from_number(number: Column, source: DataType) -> Conversion:
     rounded = number.try_cast(_ROUNDED)
     restored, is_positive = rounded.try_cast(source), number > F.lit(0).cast(source)

@@ -80,7 +80,10 @@ def read_foreign(source: NamedTables, table: Table, foreign: ForeignTable) -> Da
 
 
 def with_store_types(rows: DataFrame, table: Table) -> DataFrame:
-    """The rows as ``table`` stores them, each with the ``losses`` of values that this changes."""
+    """The rows as ``table`` stores them, each with the ``losses`` of values that this changes.
+
+    The list is put together only for the few rows that have a loss.
+    """
     conversions = {
         column.name: convert(F.col(column.name), column.dataType, table.columns[column.name])
         for column in rows.schema
@@ -88,13 +91,16 @@ def with_store_types(rows: DataFrame, table: Table) -> DataFrame:
     }
 
     def loss(column: str) -> Column:
-        problem = F.col(f"{column}_problem")
+        problem = conversions[column].problem
         return F.when(problem.isNotNull(), F.struct(F.lit(column), problem, column).cast(_LOSS))
 
-    judged = rows.withColumns({f"{c}_problem": result.problem for c, result in conversions.items()})
-    losses = F.array_compact(F.array(*map(loss, conversions)).cast(f"array<{_LOSS}>"))
+    losses = F.array().cast(f"array<{_LOSS}>")
+    if conversions:
+        is_lossy = F.coalesce(*(result.problem for result in conversions.values())).isNotNull()
+        listed = F.array_compact(F.array(*map(loss, conversions)))
+        losses = F.when(is_lossy, listed).otherwise(losses)
     values = {column: result.value for column, result in conversions.items()}
-    return table.conform(judged.withColumns({"losses": losses, **values}), keep=["losses"])
+    return table.conform(rows.withColumns({"losses": losses, **values}), keep=["losses"])
 
 
 def _lossy_values(rows: DataFrame, table: Table) -> DataFrame:

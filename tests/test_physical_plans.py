@@ -74,6 +74,12 @@ def test_more_rows_get_more_tasks_however_well_they_compress(spark, monkeypatch)
         assert sum(sizes) == count and max(sizes) < 1500
 
 
+def test_a_bitmap_of_keys_keeps_every_match_and_few_other_rows(spark):
+    rows = spark.range(50_000).selectExpr("id", "md5(string(id)) AS row_id")
+    kept = execution.likely_matches(rows, rows.where("id % 50 = 0"), "row_id")
+    assert kept.where("id % 50 = 0").count() == 1000 and kept.count() < 1020
+
+
 def test_the_report_day_reaches_both_scans(plan):
     assert plan("daily_product_report").count("GreaterThanOrEqual(stamp,2016041500)") == 2
 

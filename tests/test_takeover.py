@@ -18,6 +18,7 @@ from cropledger.jobs.takeover import (
     OccupiedTableError,
     read_foreign,
     take_over,
+    with_store_types,
 )
 from cropledger.sources.database import embedded_database
 from cropledger.sources.folder import TableFolder
@@ -180,3 +181,18 @@ def test_stored_rows_are_dropped_only_with_consent(old_folder, store):
     assert store.read(CATEGORIES).count() == 4
     take_over(old_folder, store, {CATEGORIES: KINDS}, allow_replacing=True)
     assert values(store.read(CATEGORIES)) == [(2, "叶菜 "), (3, None)]
+
+
+def test_wide_decimals_are_checked_without_casts_that_overflow(spark):
+    texts = ["999999999999999.9999", "-1000000000000000", "-0.0009", "2.5"]
+    wide = pa.array([*map(Decimal, texts), None], pa.decimal128(38, 9))
+    rows = spark.createDataFrame(pa.table({"row_id": list("abcde"), "area": wide}))
+    stored = with_store_types(rows, HARVEST)
+    assert "try_cast" not in stored._jdf.queryExecution().analyzed().toString()
+    assert [(row.area, [loss.problem for loss in row.losses]) for row in stored.collect()] == [
+        (Decimal("999999999999999.999"), ["too_fine"]),
+        (None, ["too_large"]),
+        (0, ["too_fine"]),
+        (2.5, []),
+        (None, []),
+    ]
