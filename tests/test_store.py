@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,8 +13,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from cropledger import execution
 from cropledger.jobs import maintenance
 from cropledger.plans.loading import load_harvest
+from cropledger.sources import placement
 from cropledger.sources.folder import TableFolder
 from cropledger.sources.periods import MIXED_DAYS, UNDATED
 from cropledger.sources.scratch import scratch_folder
@@ -75,6 +78,22 @@ def test_a_huge_day_is_written_by_many_tasks_in_sheet_order(spark, store, settin
     assert all(tags == sorted(tags) for tags in files)
 
 
+def test_a_task_sorts_a_bounded_number_of_wide_rows(spark, store, monkeypatch):
+    monkeypatch.setattr(execution, "BROADCAST_LIMIT_BYTES", 10)
+    monkeypatch.setattr(placement, "CELLS_PER_TASK", 1000 * len(MOVEMENTS.columns))
+    stamp = "CASE WHEN id < 9000 THEN 2016041508 WHEN id % 9 > 0 THEN 2016050008 + id % 9 * 100 END"
+    rows = spark.range(0, 12_000, numPartitions=1).selectExpr("id AS row_id", f"{stamp} AS stamp")
+    with store.transaction() as transaction:
+        transaction.append(MOVEMENTS, rows)
+        transaction.append(MOVEMENTS, rows.where("row_id < 0"))
+    per_task, files_per_day = Counter(), Counter()
+    for path in Path(store.root).rglob("*.parquet"):
+        per_task[path.name.split("-")[1]] += pq.read_metadata(path).num_rows
+        files_per_day[path.parent.name] += 1
+    assert per_task.total() == 12_000 and max(per_task.values()) < 2000
+    assert sorted(files_per_day.values()) == [1] * 9 + [9]
+
+
 def test_a_named_query_stores_even_a_small_table_by_day(spark, odd_folder):
     files = load_harvest(spark, odd_folder).inputFiles()
     day = Store(spark, files[0].rsplit("/", 4)[0]).read(HARVEST, ["2016-04-15"])
