@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cropledger import execution
 from cropledger.analytics.column_profile import column_totals, lossy_quantities
 from cropledger.functions.conversions import convert
 from cropledger.jobs.compaction import compact
@@ -20,11 +21,20 @@ from cropledger.jobs.takeover import (
     take_over,
     with_store_types,
 )
+from cropledger.sources import placement
 from cropledger.sources.database import embedded_database
 from cropledger.sources.folder import TableFolder
 from cropledger.sources.store import Transaction
-from cropledger.tables import CATEGORIES, HARVEST, LOSSY_VALUES, PRODUCTS, QUANTITY, UPLOADS
-from tests.builders import append, values
+from cropledger.tables import (
+    CATEGORIES,
+    HARVEST,
+    LOSSY_VALUES,
+    MOVEMENTS,
+    PRODUCTS,
+    QUANTITY,
+    UPLOADS,
+)
+from tests.builders import append, values, write_tables
 
 KINDS = ForeignTable("kinds", {"category_id": "K", "category_name": "label"})
 GOODS = {"product_code": "sku", "category_id": "kind.no"}
@@ -196,3 +206,17 @@ def test_wide_decimals_are_checked_without_casts_that_overflow(spark):
         (2.5, []),
         (None, []),
     ]
+
+
+def test_a_huge_day_from_one_source_file_is_stored_by_several_tasks(
+    spark, store, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(execution, "BROADCAST_LIMIT_BYTES", 10)
+    monkeypatch.setattr(placement, "CELLS_PER_TASK", 100 * len(MOVEMENTS.columns))
+    rows = [{"row_id": f"{number:03d}", "stamp": "2016041508"} for number in range(600)]
+    source = TableFolder(spark, write_tables(tmp_path / "source", {MOVEMENTS: rows}))
+    take_over(source, store, {MOVEMENTS: ForeignTable()})
+    stored = store.read(MOVEMENTS)
+    assert values(stored, "row_id") == [(row["row_id"],) for row in rows]
+    per_file = [count for _, count in stored.groupBy("_metadata.file_name").count().collect()]
+    assert len(per_file) == 6 and max(per_file) < 200
