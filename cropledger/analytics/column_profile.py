@@ -27,6 +27,8 @@ from cropledger.tables import (
 )
 
 _CONTROL_WEIGHTS = {HARVEST: "harvest_kg", MOVEMENTS: "premium_stock", FORECAST: "day_1"}
+# A column takes three running figures, and Spark generates no code for over 100 of them.
+_COLUMNS_PER_SCAN = 16
 
 
 def column_totals(source: TableSource, tables: Iterable[Table]) -> DataFrame:
@@ -39,8 +41,13 @@ def column_totals(source: TableSource, tables: Iterable[Table]) -> DataFrame:
                           count(*) - count({column}) AS null_count, {total} AS total)"""
 
     def of_table(table: Table) -> DataFrame:
-        columns = (figures(*c) for c in table.columns.items() if c[0] not in ORIGIN_COLUMNS)
-        summed = source.read(table).selectExpr(f"array({', '.join(columns)}) AS figures")
+        rows = source.read(table)
+        columns = [figures(*c) for c in table.columns.items() if c[0] not in ORIGIN_COLUMNS]
+        scans = (
+            rows.selectExpr(f"array({', '.join(columns[at : at + _COLUMNS_PER_SCAN])}) AS figures")
+            for at in range(0, len(columns), _COLUMNS_PER_SCAN)
+        )
+        summed = reduce(DataFrame.union, scans)
         return summed.selectExpr(f"'{table.name}' AS table_name", "inline(figures)")
 
     return reduce(DataFrame.union, map(of_table, tables))

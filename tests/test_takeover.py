@@ -220,3 +220,47 @@ def test_a_huge_day_from_one_source_file_is_stored_by_several_tasks(
     assert values(stored, "row_id") == [(row["row_id"],) for row in rows]
     per_file = [count for _, count in stored.groupBy("_metadata.file_name").count().collect()]
     assert len(per_file) == 6 and max(per_file) < 200
+
+
+def largest_shuffle(plan) -> int:
+    """The most rows that one exchange of an executed plan has written."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return largest_shuffle(plan.executedPlan())
+    if name == "InMemoryTableScan":
+        return largest_shuffle(plan.relation().cachedPlan())
+    if name.endswith("QueryStage"):
+        return largest_shuffle(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+    children = map(plan.children().apply, range(plan.children().size()))
+    return max([own, *map(largest_shuffle, children)])
+
+
+@pytest.mark.parametrize("broadcast_bytes", [100, -1])
+def test_a_heavy_ledger_is_merged_with_uploads_and_not_with_every_fact(
+    spark, store, tmp_path, monkeypatch, broadcast_bytes
+):
+    ids = [(f"u{number % 20}", 15) for number in range(2000)] + [("lost", 16), (None, 17)]
+    tables = {
+        UPLOADS: [(f"u{number}", "2016041508") for number in range(20)] + [(None, "2016041708")],
+        HARVEST: [{"upload_id": upload, "stamp": f"201604{day}08"} for upload, day in ids],
+    }
+    source = TableFolder(spark, write_tables(tmp_path / "source", tables))
+    frames = type(spark.range(1))
+    shuffles, collect = [], frames.collect
+
+    def collect_and_record(rows):
+        collected = collect(rows)
+        shuffles.append(largest_shuffle(rows._jdf.queryExecution().executedPlan()))
+        return collected
+
+    monkeypatch.setattr(execution, "WEIGHED_LIMIT_BYTES", broadcast_bytes)
+    monkeypatch.setattr(frames, "collect", collect_and_record)
+    take_over(source, store, dict.fromkeys(tables, ForeignTable()))
+    assert 20 <= max(shuffles) < 100
+    unsettled = store.current().unsettled_folders(HARVEST)
+    assert sorted(folder[-10:] for folder in unsettled) == ["2016-04-16", "2016-04-17"]
+    assert store.current().read_facts(HARVEST).count() == 2000
+    with store.transaction() as transaction:
+        transaction.retract(HARVEST, source.read(UPLOADS).select("upload_id"))
+    assert max(shuffles) < 100 and store.read(HARVEST).count() == 2
