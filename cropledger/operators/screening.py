@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropledger.execution import computed_once, join_back
+from cropledger.execution import computed_once, is_small, join_back
 from cropledger.functions import filenames
 from cropledger.functions.stamps import utc_date
 
@@ -51,7 +51,7 @@ def screen_files(files: DataFrame, uploads: DataFrame, containment: bool = False
     if containment:
         loaded = _contained_names(candidates, uploads)
     else:
-        loaded = uploads.withColumn("name_key", filenames.name_key("filename"))
+        loaded = _ledger_names(uploads)
     per_name = (
         candidates.selectExpr("name_key", "path", "false AS loaded")
         .unionByName(loaded.selectExpr("name_key", "true AS loaded"), allowMissingColumns=True)
@@ -72,6 +72,14 @@ def screen_files(files: DataFrame, uploads: DataFrame, containment: bool = False
     )
 
 
+def _ledger_names(uploads: DataFrame) -> DataFrame:
+    """The ``name_key`` of each entry. A month is often one file, so a large ledger is dealt out."""
+    names = uploads.select("filename")
+    if not is_small(names):
+        names = names.hint("rebalance", "filename")
+    return names.select(filenames.name_key("filename").alias("name_key"))
+
+
 def _contained_names(candidates: DataFrame, uploads: DataFrame) -> DataFrame:
     """Count the ledger rows that contain or equal each text that could be a candidate's name.
 

@@ -12,12 +12,21 @@ from cropledger import execution
 from cropledger.layouts import V3
 from cropledger.operators.extraction import Extractor
 from cropledger.operators.latest import rows_of_latest_stamp
+from cropledger.operators.screening import screen_files
 from cropledger.operators.serving import answer_pages, on_days
 from cropledger.plans.inputs import Inputs
 from cropledger.plans.registry import named_queries
+from cropledger.sources import periods
 from cropledger.sources.scratch import cut_lineage, staged
-from cropledger.tables import FARM_SNAPSHOTS, HARVEST, MOVEMENTS, REPORT_REQUESTS
-from tests.builders import values
+from cropledger.tables import (
+    FARM_SNAPSHOTS,
+    HARVEST,
+    LANDING_FILES,
+    MOVEMENTS,
+    REPORT_REQUESTS,
+    UPLOADS,
+)
+from tests.builders import frame, landed, report_name, small_workbook, values
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_PARTITIONS = {
@@ -136,3 +145,24 @@ def test_a_hot_key_is_split_when_its_aggregate_is_joined_back(spark, settings):
     current = rows_of_latest_stamp(rows, ["key"]).agg(F.count("*"), F.max("payload"))
     assert current.collect()[0][0] == 29_999
     assert "skew=true" in plan_of(current)
+
+
+def test_days_in_a_row_are_tested_as_one_range(spark):
+    days = [f"2016-04-{day:02d}" for day in (*range(2, 21), 25)]
+    rows = spark.range(1, 31).selectExpr("string(2016040024 + id * 100) AS stamp")
+    kept = rows.where(periods.on_days(HARVEST, days))
+    assert len(re.findall(r">= 201604\d\d", plan_of(kept))) == 2
+    assert values(kept, "stamp") == [(f"{day.replace('-', '')}24",) for day in days]
+
+
+def test_a_name_is_searched_once_for_its_day(spark):
+    entries = spark.range(3).selectExpr("string(id) AS filename")
+    assert plan_of(entries.where(periods.on_days(UPLOADS, ["2016-04-15"]))).count("RLIKE") == 1
+
+
+def test_the_names_of_a_large_ledger_are_dealt_out_for_screening(spark, monkeypatch):
+    monkeypatch.setattr(execution, "BROADCAST_LIMIT_BYTES", 10)
+    files = frame(spark, LANDING_FILES, [landed(report_name(), small_workbook(1), 0)])
+    screened = screen_files(files, frame(spark, UPLOADS, [{"filename": report_name().upper()}]))
+    assert re.search(r"hashpartitioning\(filename.*REBALANCE", plan_of(screened))
+    assert values(screened, "status") == [("already_loaded",)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
+from itertools import combinations, product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,11 +15,13 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cropledger import execution
+from cropledger.functions.filenames import stamp_from_filename
+from cropledger.functions.stamps import leading_date
 from cropledger.jobs import maintenance
 from cropledger.plans.loading import load_harvest
 from cropledger.sources import placement
 from cropledger.sources.folder import TableFolder
-from cropledger.sources.periods import MIXED_DAYS, UNDATED
+from cropledger.sources.periods import MIXED_DAYS, UNDATED, storage_day
 from cropledger.sources.scratch import scratch_folder
 from cropledger.sources.store import ConcurrentWriteError, Store, Transaction
 from cropledger.tables import FORECAST, HARVEST, MOVEMENTS, UPLOADS
@@ -94,6 +97,37 @@ def test_a_task_sorts_a_bounded_number_of_wide_rows(spark, store, monkeypatch):
     assert sorted(files_per_day.values()) == [1] * 9 + [9]
 
 
+def test_a_write_matches_no_pattern_and_copies_no_sorted_row(store, write_plans):
+    append(store, MOVEMENTS, [{"row_id": "a", "stamp": "2016041508"}])
+    (plan,) = write_plans
+    assert "RLIKE" not in plan and "Project" not in plan.partition("Exchange")[0]
+
+
+def test_a_row_is_stored_under_the_date_that_leads_its_stamp(spark):
+    # The damaged stamps are made up for the test.
+    stamp, marks = "2016041508", "019 \t\n\x00+-T:.x１"
+    texts = [None, "0000010108", "0001010108", "1582101008", *(stamp[:end] for end in range(10))]
+    for (first, second), (one, other) in product(combinations(range(9), 2), product(marks, marks)):
+        texts.append(stamp[:first] + one + stamp[first + 1 : second] + other + stamp[second + 1 :])
+    texts += (f"{year}{day:04d}24" for year in (1900, 2000, 2015, 2016) for day in range(1400))
+    stamps = spark.createDataFrame([(text,) for text in texts], "stamp string")
+    expected = F.coalesce(leading_date("stamp").cast("string"), F.lit(UNDATED))
+    assert stamps.where(~storage_day(HARVEST).eqNullSafe(expected)).collect() == []
+    names = stamps.selectExpr("concat('北京农场', stamp, '每日采收表.xls') AS filename")
+    names = names.withColumn("stamp", stamp_from_filename("filename"))
+    assert names.where(~storage_day(UPLOADS).eqNullSafe(expected)).collect() == []
+
+
+def test_generated_methods_are_limited_only_while_a_transaction_is_open(spark, store):
+    setting = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(setting)
+    with pytest.raises(OSError, match="stopped"), store.transaction():
+        append(store, HARVEST, LINES)
+        assert spark.conf.get(setting) == "8000" != before
+        raise OSError("stopped")
+    assert spark.conf.get(setting) == before
+
+
 def test_a_named_query_stores_even_a_small_table_by_day(spark, odd_folder):
     files = load_harvest(spark, odd_folder).inputFiles()
     day = Store(spark, files[0].rsplit("/", 4)[0]).read(HARVEST, ["2016-04-15"])
